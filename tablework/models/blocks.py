@@ -1,0 +1,92 @@
+"""Training rows as cached NumPy blocks, over which a fit sums its statistics once per pass.
+
+Fits that Spark ML lacks share one shape: every partition computes a small array, such as a gradient or a
+histogram, and the arrays are added up. Hundreds of such passes may be needed, and only the RDD interface
+runs one without planning a query and adds the results in a tree, so this module is the one place that uses it.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablework.functions.numbers import as_column
+
+# Below the first size a task costs more to start than to run; the second keeps a partition's blocks small.
+_FEWEST_ROWS_PER_TASK = 10_000
+_MOST_ROWS_PER_TASK = 2_000_000
+_RESULTS_PER_REDUCER = 64
+
+
+def training_partitions(rows: DataFrame, row_cost: int = 1) -> DataFrame:
+    """Deal the rows out evenly, to as many tasks as it pays to start in every pass of a fit.
+
+    The rows should still have their id, so that copies of one record are dealt out too. ``row_cost`` says
+    for how many ordinary rows one of these counts.
+    """
+    count = rows.count() * row_cost
+    if count == 0:
+        raise ValueError("There are no rows to fit a model to.")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, math.ceil(count / _FEWEST_ROWS_PER_TASK)), math.ceil(count / _MOST_ROWS_PER_TASK))
+    return rows.repartition(tasks, F.xxhash64(*rows.columns))
+
+
+def as_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+    """The named columns of an Arrow batch as a matrix of doubles, with NaN for null."""
+    return np.column_stack([batch.column(name).to_numpy(zero_copy_only=False) for name in columns]).astype(float)
+
+
+class Blocks:
+    """Cached blocks of rows. A lost executor's blocks are computed again from their lineage."""
+
+    def __init__(self, blocks: RDD):
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._replaced: list[RDD] = []
+
+    def sum(self, statistic: Callable[[Any], np.ndarray]) -> np.ndarray:
+        """One pass: the sum of ``statistic`` over all blocks."""
+        depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), _RESULTS_PER_REDUCER)))
+        total = self._blocks.map(statistic).treeReduce(np.add, depth)
+        while self._replaced:
+            self._replaced.pop().unpersist()
+        return total
+
+    def update(self, change: Callable[[Any], Any]) -> None:
+        """Replace every block by ``change(block)``, as part of the next pass."""
+        self._replaced.append(self._blocks)
+        self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        for blocks in (self._blocks, *self._replaced):
+            blocks.unpersist()
+
+
+@contextmanager
+def cached_blocks(rows: DataFrame, convert: Callable[[pa.RecordBatch], Any]) -> Iterator[Blocks]:
+    """What ``convert`` makes of each Arrow batch of the rows, for the length of a ``with`` block."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"block": [cloudpickle.dumps(convert(batch))]})
+
+    blocks = Blocks(rows.mapInArrow(pack, "block binary").rdd.map(lambda row: cloudpickle.loads(row.block)))
+    try:
+        yield blocks
+    finally:
+        blocks.release()
+
+
+def numeric_blocks(
+    rows: DataFrame, columns: Sequence[Column | str], convert: Callable[[np.ndarray], Any] = np.asarray, row_cost: int = 1
+) -> AbstractContextManager[Blocks]:
+    """The columns as matrices of doubles, or as whatever ``convert`` makes of each matrix."""
+    names = [f"c{position}" for position in range(len(columns))]
+    doubles = training_partitions(rows, row_cost).select([as_column(column).cast("double") for column in columns])
+    return cached_blocks(doubles.toDF(*names), lambda batch: convert(as_matrix(batch, names)))

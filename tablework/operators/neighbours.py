@@ -1,0 +1,231 @@
+"""Nearest neighbours in Euclidean distance, without comparing every query with every point.
+
+The points are partitioned into cells of feature space. A query first looks into its own cell, which gives a
+radius that is sure to hold its neighbours. It then visits only the cells that come within that radius, and
+the candidates they return are merged. Crowded cells are cut into tiles, so no task sees more than a bounded
+number of queries and points.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablework.functions.numbers import seeded_uniform
+from tablework.operators.ordering import top_per_key
+from tablework.operators.space_cells import SpaceCells
+from tablework.session import materialize, task_count
+
+CELL_ROWS = 4096
+
+_MAX_CELLS = 2**15
+_SAMPLE_PER_CELL = 64
+_QUERIES_PER_STEP = 256
+
+
+def nearest_neighbours(
+    queries: DataFrame,
+    points: DataFrame,
+    k: int,
+    tie_tolerance: float = 1e-9,
+    slack: float = 0.0,
+    cell_rows: int = CELL_ROWS,
+) -> DataFrame:
+    """The ``k`` nearest points of every query, or all points if there are fewer.
+
+    ``points`` has the columns ``id``, ``label`` and ``vector``. ``queries`` has ``vector`` and columns that
+    identify a query; the result has those, and the arrays ``ids``, ``labels`` and ``distances``, nearest
+    first. Distances within ``tie_tolerance`` are tied, and the lower id wins.
+
+    The search is exact unless ``slack`` is positive. Then fewer cells are visited, and a returned neighbour
+    is at most ``1 + slack`` times as far away as the true one of its rank.
+    """
+    identity = queries.drop("vector")
+    id_type, label_type = (points.schema[name].dataType.simpleString() for name in ("id", "label"))
+    found = f"ids array<{id_type}>, labels array<{label_type}>, distances array<double>"
+    search = _Search(k, tie_tolerance, slack, cell_rows, identity.columns, f"{identity.schema.toDDL()}, {found}")
+
+    # Of many points on one spot, only the k with the lowest ids can ever be anybody's neighbour.
+    eligible = materialize(top_per_key(points, ["vector"], ["id"], k, "copy").select("id", "label", "vector"))
+    point_count = eligible.count()
+    if point_count <= cell_rows:
+        return search.in_one_cell(queries, eligible)
+    return search.across_cells(queries, eligible, point_count)
+
+
+@dataclass(frozen=True)
+class _Search:
+    k: int
+    tie_tolerance: float
+    slack: float
+    cell_rows: int
+    identity: list[str]
+    result_schema: str
+
+    def in_one_cell(self, queries: DataFrame, points: DataFrame) -> DataFrame:
+        """Points that fit one cell are broadcast, and the queries need not move."""
+        shared = queries.sparkSession.sparkContext.broadcast(points.toArrow())
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from self._closest(pa.table(batch), shared.value).to_batches()
+
+        return queries.mapInArrow(answer, self.result_schema)
+
+    def across_cells(self, queries: DataFrame, points: DataFrame, point_count: int) -> DataFrame:
+        context = queries.sparkSession.sparkContext
+        sample_share = _SAMPLE_PER_CELL / max(self.cell_rows, point_count / _MAX_CELLS)
+        sample = points.where(seeded_uniform(0, "cells", "id") < sample_share).select("vector").toArrow()
+        cells = SpaceCells.fit(_vectors(sample), min(_SAMPLE_PER_CELL, self.cell_rows))
+        shared_cells = context.broadcast(cells)
+
+        @F.arrow_udf("int")
+        def cell_of(vectors: pa.Array) -> pa.Array:
+            return pa.array(shared_cells.value.locate(_vectors(pa.table({"vector": vectors}))))
+
+        housed = materialize(points.withColumn("cell", cell_of("vector")))
+        axes = [F.col("vector")[axis] for axis in range(_vectors(sample).shape[1])]
+        extents = housed.groupBy("cell").agg(
+            F.ceil(F.count("*") / (2 * self.cell_rows)).alias("point_parts"),
+            F.array(*map(F.min, axes)).alias("low"),
+            F.array(*map(F.max, axes)).alias("high"),
+        ).toArrow()
+        boxes = cells.boxes(extents["cell"].to_numpy(), _vectors(extents, "low"), _vectors(extents, "high"))
+        shared_boxes = context.broadcast(boxes)
+        point_parts = queries.sparkSession.createDataFrame(extents.select(["cell", "point_parts"]))
+
+        def plan_visits(residents: pa.Table, local_points: pa.Table) -> pa.Table:
+            vectors = _vectors(residents)
+            radius = self._radius(vectors, _vectors(local_points))
+            index, cell = shared_cells.value.within_reach(shared_boxes.value, vectors, radius / (1 + self.slack))
+            home = residents["cell"].to_numpy()
+            away = cell != home[index]
+            visits = residents.select([*self.identity, "vector"]).append_column("radius", [radius])
+            visitor = np.concatenate([np.arange(len(home)), index[away]])
+            return visits.take(visitor).append_column("cell", [np.concatenate([home, cell[away]])])
+
+        at_home = queries.select(*self.identity, "vector")
+        visits = self._in_tiles(
+            at_home.withColumn("cell", cell_of("vector")),
+            housed,
+            point_parts,
+            plan_visits,
+            f"{at_home.schema.toDDL()}, radius double, cell int",
+            all_points=False,
+        )
+        candidates = self._in_tiles(visits, housed, point_parts, self._closest, self.result_schema, all_points=True)
+        gathered = candidates.groupBy(self.identity).agg(
+            F.flatten(F.collect_list(F.arrays_zip("ids", "labels", "distances"))).alias("all")
+        )
+        return gathered.select(*self.identity, "all.ids", "all.labels", "all.distances").mapInArrow(
+            lambda batches: (part for batch in batches for part in self._merge(batch).to_batches()), self.result_schema
+        )
+
+    def _in_tiles(
+        self,
+        queries: DataFrame,
+        points: DataFrame,
+        point_parts: DataFrame,
+        work: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+        all_points: bool,
+    ) -> DataFrame:
+        """Let each part of a cell's queries meet each part of its points, or just the first such part."""
+        queries = materialize(queries)
+        loads = queries.groupBy("cell").agg(F.ceil(F.count("*") / self.cell_rows).alias("query_parts"))
+        parts = F.broadcast(loads.join(point_parts, "cell", "left").fillna(1))
+
+        def every(count: str):
+            return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+        query_side = (
+            queries.join(parts, "cell")
+            .withColumn("query_part", F.pmod(F.xxhash64(*self.identity), "query_parts"))
+            .withColumn("point_part", every("point_parts"))
+        )
+        point_side = (
+            points.join(parts, "cell")
+            .withColumn("point_part", F.pmod(F.xxhash64("id"), "point_parts"))
+            .withColumn("query_part", every("query_parts"))
+        )
+        tile = ["cell", "query_part", "point_part"]
+        query_tiles, point_tiles = (
+            side.where(F.lit(all_points) | (F.col("point_part") == 0))
+            .drop("query_parts", "point_parts")
+            .repartition(task_count(queries.sparkSession), *tile)
+            .groupBy(tile)
+            for side in (query_side, point_side)
+        )
+        return query_tiles.cogroup(point_tiles).applyInArrow(lambda left, right: work(left, right), schema)
+
+    def _radius(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """For each query a distance within which lie ``k`` of the points and all that tie with them."""
+        if len(points) < self.k:
+            return np.full(len(queries), np.inf)
+        kth = [np.partition(squares, self.k - 1)[:, self.k - 1] + error for _, squares, error in _steps(queries, points)]
+        return np.sqrt(np.concatenate(kth)) + self.tie_tolerance
+
+    def _closest(self, queries: pa.Table, points: pa.Table) -> pa.Table:
+        """Each query's ``k`` nearest of the given points, as far as they lie within its radius."""
+        q, p = _vectors(queries), _vectors(points)
+        radius = queries["radius"].to_numpy() if "radius" in queries.column_names else self._radius(q, p)
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for rows, squares, error in _steps(q, p):
+            inside = squares <= (radius[rows] ** 2 + error)[:, None]
+            query, point = np.divmod(np.flatnonzero(inside), len(p))
+            distance = np.linalg.norm(q[rows][query] - p[point], axis=1)
+            kept = self._first_k(query, distance, points["id"].take(point))
+            found.append((query[kept] + rows.start, point[kept], distance[kept]))
+        query, point, distance = map(np.concatenate, zip(*found))
+        return self._result(queries, query, points["id"].take(point), points["label"].take(point), distance)
+
+    def _merge(self, gathered: pa.RecordBatch) -> pa.Table:
+        query = gathered["ids"].value_parent_indices().to_numpy()
+        ids, labels, distances = (gathered[name].flatten() for name in ("ids", "labels", "distances"))
+        kept = self._first_k(query, distances.to_numpy(), ids)
+        return self._result(pa.table(gathered), query[kept], ids.take(kept), labels.take(kept), distances.take(kept))
+
+    def _first_k(self, query: np.ndarray, distance: np.ndarray, ids: pa.Array) -> np.ndarray:
+        """The positions of each query's ``k`` best candidates, by query and then by rank."""
+        order = np.lexsort((distance, query))
+        query = query[order]
+        untied = (np.diff(query, prepend=-1) != 0) | (np.diff(distance[order], prepend=0) > self.tie_tolerance)
+        if not untied.all():
+            ties = pa.table({"tie": np.cumsum(untied), "id": ids.take(order)})
+            order = order[pc.sort_indices(ties, [("tie", "ascending"), ("id", "ascending")]).to_numpy()]
+        return order[np.arange(len(query)) - np.searchsorted(query, query) < self.k]
+
+    def _result(self, queries: pa.Table, query: np.ndarray, *columns) -> pa.Table:
+        offsets = np.searchsorted(query, np.arange(queries.num_rows + 1)).astype(np.int32)
+        result = queries.select(self.identity)
+        for name, values in zip(("ids", "labels", "distances"), columns):
+            flat = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+            result = result.append_column(name, pa.ListArray.from_arrays(offsets, flat))
+        return result
+
+
+def _vectors(rows: pa.Table, name: str = "vector") -> np.ndarray:
+    values = pc.list_flatten(rows[name]).to_numpy()
+    return values.reshape(rows.num_rows, -1) if rows.num_rows else np.empty((0, 0))
+
+
+def _steps(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Squared distances from a few queries at a time to all points, and a bound on each query's error.
+
+    They come from one matrix product, which is fast but inexact, so they only serve to pick candidates.
+    """
+    if len(points) == 0:
+        return
+    centre = points.mean(axis=0)
+    q, p = queries - centre, points - centre
+    q_norms, p_norms = (q * q).sum(axis=1), (p * p).sum(axis=1)
+    left = np.column_stack([q, q_norms, np.ones(len(q))])
+    right = np.column_stack([-2 * p, np.ones(len(p)), p_norms]).T
+    error = 1e-13 * (q_norms + p_norms.max())
+    for start in range(0, len(q), _QUERIES_PER_STEP):
+        rows = slice(start, start + _QUERIES_PER_STEP)
+        yield rows, left[rows] @ right, error[rows]

@@ -1,0 +1,84 @@
+"""A division of feature space into cells of similar population, by which Spark partitions a neighbour search."""
+
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+
+_LEAF = -1
+
+
+@dataclass(frozen=True)
+class SpaceCells:
+    """A k-d tree whose leaves are the cells. Node ``n`` has the children ``below[n]`` and ``below[n] + 1``."""
+
+    axis: np.ndarray
+    cut: np.ndarray
+    below: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, rows_per_cell: float) -> Self:
+        """Halve the sample until no part has more than ``rows_per_cell`` rows.
+
+        The sample only balances the cells; where the cuts lie has no effect on a search's result.
+        """
+        parts, nodes = [sample], []
+        while len(nodes) < len(parts):
+            part = parts[len(nodes)]
+            parts[len(nodes)] = None
+            split = _best_split(part) if len(part) > rows_per_cell else None
+            if split is None:
+                nodes.append((0, 0.0, _LEAF))
+            else:
+                axis, cut = split
+                nodes.append((axis, cut, len(parts)))
+                parts += [part[part[:, axis] <= cut], part[part[:, axis] > cut]]
+        return cls(*map(np.array, zip(*nodes)))
+
+    def locate(self, vectors: np.ndarray) -> np.ndarray:
+        """The cell of each vector."""
+        node = np.zeros(len(vectors), np.int32)
+        while len(moving := np.flatnonzero(self.below[node] != _LEAF)):
+            at = node[moving]
+            node[moving] = self.below[at] + (vectors[moving, self.axis[at]] > self.cut[at])
+        return node
+
+    def boxes(self, cells: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bounding box of every node, given those of the cells that hold points."""
+        low = np.full((len(self.below), lows.shape[1]), np.inf)
+        high = -low
+        low[cells], high[cells] = lows, highs
+        for node in np.flatnonzero(self.below != _LEAF)[::-1]:
+            children = slice(self.below[node], self.below[node] + 2)
+            low[node], high[node] = low[children].min(axis=0), high[children].max(axis=0)
+        return low, high
+
+    def within_reach(
+        self, boxes: tuple[np.ndarray, np.ndarray], vectors: np.ndarray, reach: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a vector's index and a cell whose box comes within that vector's ``reach``."""
+        low, high = boxes
+        index, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int32)
+        found = []
+        while len(index):
+            gap = np.maximum(np.maximum(low[node] - vectors[index], vectors[index] - high[node]), 0)
+            near = np.linalg.norm(gap, axis=1) <= reach[index]
+            leaf = self.below[node] == _LEAF
+            found.append((index[near & leaf], node[near & leaf]))
+            first_child = self.below[node[near & ~leaf]]
+            index, node = np.tile(index[near & ~leaf], 2), np.concatenate([first_child, first_child + 1])
+        indexes, cells = map(np.concatenate, zip(*found))
+        return indexes, cells.astype(np.int32)
+
+
+def _best_split(part: np.ndarray) -> tuple[int, float] | None:
+    """The cut beside some axis's median that removes the most variance and leaves no side nearly empty."""
+    medians = np.median(part, axis=0)
+    cuts = np.stack([medians, np.nextafter(medians, -np.inf)])
+    lower = part[:, None, :] <= cuts
+    share = lower.mean(axis=0)
+    shift = (lower * (part - part.mean(axis=0))[:, None, :]).mean(axis=0)
+    balanced = np.minimum(share, 1 - share) >= 0.04
+    gain = np.divide(shift**2, share * (1 - share), out=np.zeros_like(shift), where=balanced)
+    side, axis = np.unravel_index(gain.argmax(), gain.shape)
+    return (int(axis), float(cuts[side, axis])) if balanced[side, axis] else None
