@@ -5,6 +5,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -96,6 +97,12 @@ def sigmoid(value: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-value))
 
 
+def logistic(values: np.ndarray) -> np.ndarray:
+    """:func:`sigmoid` for the arrays within a task."""
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-values))
+
+
 def seeded_uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
     """A draw from [0, 1) that depends only on the seed, the purpose and the row's keys.
 

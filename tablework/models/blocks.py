@@ -2,12 +2,14 @@
 
 Fits that Spark ML lacks share one shape: every partition computes a small array, such as a gradient or a
 histogram, and the arrays are added up. Hundreds of such passes may be needed, and only the RDD interface
-runs one without planning a query and adds the results in a tree, so this module is the one place that uses it.
+runs one without planning a query and adds the results in a tree, so this is the one module that uses it.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -17,11 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import as_column
+from tablework.session import shared_folder
 
-# Below the first size a task costs more to start than to run; the second keeps a partition's blocks small.
-_FEWEST_ROWS_PER_TASK = 10_000
+# Below the first size a task costs more to start than to run; the second keeps a partition small.
+_FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 2_000_000
+_BATCHES_PER_BLOCK = 4
 _RESULTS_PER_REDUCER = 64
+_UPDATES_PER_CHECKPOINT = 10
 
 
 def training_partitions(rows: DataFrame, row_cost: int = 1) -> DataFrame:
@@ -30,17 +35,17 @@ def training_partitions(rows: DataFrame, row_cost: int = 1) -> DataFrame:
     The rows should still have their id, so that copies of one record are dealt out too. ``row_cost`` says
     for how many ordinary rows one of these counts.
     """
-    count = rows.count() * row_cost
-    if count == 0:
+    work = rows.count() * row_cost
+    if work == 0:
         raise ValueError("There are no rows to fit a model to.")
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(count / _FEWEST_ROWS_PER_TASK)), math.ceil(count / _MOST_ROWS_PER_TASK))
+    tasks = max(min(cores, math.ceil(work / _FEWEST_ROWS_PER_TASK)), math.ceil(work / _MOST_ROWS_PER_TASK))
     return rows.repartition(tasks, F.xxhash64(*rows.columns))
 
 
-def as_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    """The named columns of an Arrow batch as a matrix of doubles, with NaN for null."""
-    return np.column_stack([batch.column(name).to_numpy(zero_copy_only=False) for name in columns]).astype(float)
+def as_matrix(rows: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
+    """The named columns as a matrix of doubles, with NaN for null."""
+    return np.column_stack([np.asarray(rows.column(name), float) for name in columns])
 
 
 class Blocks:
@@ -48,20 +53,32 @@ class Blocks:
 
     def __init__(self, blocks: RDD):
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _RESULTS_PER_REDUCER)))
         self._replaced: list[RDD] = []
+        self._updates = 0
 
     def sum(self, statistic: Callable[[Any], np.ndarray]) -> np.ndarray:
         """One pass: the sum of ``statistic`` over all blocks."""
-        depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), _RESULTS_PER_REDUCER)))
-        total = self._blocks.map(statistic).treeReduce(np.add, depth)
+
+        def partial_sum(blocks: Iterator[Any]) -> list[np.ndarray]:
+            # A worker sweeps its whole heap after every task, which takes longer than a short pass.
+            # Freezing what it has imported so far leaves that out of the sweeps.
+            if not gc.get_freeze_count():
+                gc.freeze()
+            return [sum(map(statistic, blocks))]
+
+        total = self._blocks.mapPartitions(partial_sum).treeReduce(np.add, self._depth)
         while self._replaced:
             self._replaced.pop().unpersist()
         return total
 
     def update(self, change: Callable[[Any], Any]) -> None:
-        """Replace every block by ``change(block)``, as part of the next pass."""
+        """Replace every block by ``change(block)`` during the next pass, now and then with a checkpoint."""
         self._replaced.append(self._blocks)
         self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._updates += 1
+        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+            self._blocks.checkpoint()
 
     def release(self) -> None:
         for blocks in (self._blocks, *self._replaced):
@@ -69,13 +86,14 @@ class Blocks:
 
 
 @contextmanager
-def cached_blocks(rows: DataFrame, convert: Callable[[pa.RecordBatch], Any]) -> Iterator[Blocks]:
-    """What ``convert`` makes of each Arrow batch of the rows, for the length of a ``with`` block."""
+def cached_blocks(rows: DataFrame, convert: Callable[[pa.Table], Any]) -> Iterator[Blocks]:
+    """What ``convert`` makes of each few Arrow batches of the rows, for the length of a ``with`` block."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"block": [cloudpickle.dumps(convert(batch))]})
+        while several := list(islice(batches, _BATCHES_PER_BLOCK)):
+            yield pa.record_batch({"block": [cloudpickle.dumps(convert(pa.Table.from_batches(several)))]})
 
+    shared_folder(rows.sparkSession)
     blocks = Blocks(rows.mapInArrow(pack, "block binary").rdd.map(lambda row: cloudpickle.loads(row.block)))
     try:
         yield blocks
@@ -84,9 +102,13 @@ def cached_blocks(rows: DataFrame, convert: Callable[[pa.RecordBatch], Any]) ->
 
 
 def numeric_blocks(
-    rows: DataFrame, columns: Sequence[Column | str], convert: Callable[[np.ndarray], Any] = np.asarray, row_cost: int = 1
+    rows: DataFrame,
+    columns: Sequence[Column | str],
+    convert: Callable[[np.ndarray], Any] = np.asarray,
+    row_cost: int = 1,
 ) -> AbstractContextManager[Blocks]:
     """The columns as matrices of doubles, or as whatever ``convert`` makes of each matrix."""
     names = [f"c{position}" for position in range(len(columns))]
-    doubles = training_partitions(rows, row_cost).select([as_column(column).cast("double") for column in columns])
-    return cached_blocks(doubles.toDF(*names), lambda batch: convert(as_matrix(batch, names)))
+    doubles = [as_column(column).cast("double").alias(name) for column, name in zip(columns, names)]
+    dealt = training_partitions(rows, row_cost).select(doubles)
+    return cached_blocks(dealt, lambda table: convert(as_matrix(table, names)))

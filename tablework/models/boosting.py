@@ -1,26 +1,48 @@
-"""Gradient boosting that starts from the mean label and weights every tree alike.
+"""Gradient-boosted trees, grown from histograms that Spark sums over all training rows.
 
-Spark ML's boosting gives its first tree full weight and so fits another model. Here every level of a tree is
-one pass in which the tasks sum residuals into histograms; only those histograms leave the executors.
+The model starts from the mean label and weights every tree alike, and for classes its leaves take Newton
+steps. Spark ML's boosting does none of the three. Every level of a tree is one pass over the cached, binned
+rows, and only the histograms leave the executors.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablework.models.blocks import Blocks, as_matrix, numeric_blocks
+from tablework.functions.numbers import logistic
+from tablework.models.blocks import Blocks, numeric_blocks
 from tablework.operators.distributions import distribution
 from tablework.operators.reshaping import numeric_values
 
 _BINS = 64
-_TREES_PER_UPDATE = 10
 _TRACE_EVERY = 10
+# Each side of a split needs about this much weight, which for squared error is one row.
+_LEAST_WEIGHT = 0.999
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """How to boost. Each tree sees ``row_share`` of the rows and ``feature_share`` of the features.
+
+    ``leaf_penalty`` shrinks the leaves' values. With ``classify`` the labels are 0 and 1 under log loss;
+    otherwise the loss is the squared error.
+    """
+
+    trees: int = 100
+    depth: int = 3
+    learning_rate: float = 0.1
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    leaf_penalty: float = 0.0
+    classify: bool = False
+    seed: int = 42
 
 
 class Tree(NamedTuple):
@@ -31,88 +53,78 @@ class Tree(NamedTuple):
     values: list[float]
 
     def leaf_of(self, columns: np.ndarray) -> np.ndarray:
-        """The position in the lowest level of each row of ``columns``, which holds one array per feature."""
-        features, thresholds = np.array(self.features, int), np.array(self.thresholds)
-        rows = np.arange(columns.shape[1])
-        node = np.zeros_like(rows)
-        for _ in range(len(features).bit_length()):
-            node = 2 * node + 1 + (columns[features[node], rows] > thresholds[node])
-        return node - len(features)
+        """Each row's position in the lowest level; ``columns`` holds one array per feature."""
+        row_count = columns.shape[1]
+        starts, thresholds = np.array(self.features, int) * row_count, np.array(self.thresholds, columns.dtype)
+        rows, node = np.arange(row_count), np.zeros(row_count, int)
+        for _ in range(len(starts).bit_length()):
+            node += node + 1 + (columns.take(starts.take(node) + rows) > thresholds.take(node))
+        return node - len(starts)
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
-        return np.array(self.values)[self.leaf_of(columns)]
-
-
-class _Block(NamedTuple):
-    bins: np.ndarray
-    residuals: np.ndarray
-    row_keys: np.ndarray
+        return np.take(self.values, self.leaf_of(columns))
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """The mean label plus trees; ``trace`` has the number of trees, train MSE and train R² along the way."""
+    """A starting score plus trees. ``trace`` has the number of trees, train MSE and R² along the way."""
 
     features: list[str]
-    mean: float
+    classify: bool
+    start: float
     trees: list[Tree]
+    importances: dict[str, float]
     trace: list[tuple[int, float, float | None]]
 
     @classmethod
-    def fit(
-        cls,
-        train: DataFrame,
-        features: Sequence[str],
-        label: str,
-        key: str,
-        tree_count: int = 100,
-        depth: int = 3,
-        learning_rate: float = 0.1,
-        row_share: float = 0.8,
-        seed: int = 42,
-    ) -> Self:
-        """Fit each tree to the residuals of a random ``row_share`` of the rows, drawn by their ``key``."""
+    def fit(cls, train: DataFrame, features: Sequence[str], label: str, keys: Sequence[str], how: Boosting) -> Self:
+        """Fit the trees one after another. Rows are drawn by their ``keys``, whatever the partitioning."""
         edges = _bin_edges(train, features)
         count, mean, variance = train.agg(F.count("*"), F.avg(label), F.var_pop(label)).first()
+        start = math.log((mean + 1e-9) / (1 - mean + 1e-9)) if how.classify and count else mean
 
         def to_block(matrix: np.ndarray) -> _Block:
-            bins = [np.searchsorted(column_edges, column) for column_edges, column in zip(edges, matrix.T)]
-            return _Block(np.array(bins, np.uint8), matrix[:, -2] - mean, matrix[:, -1].astype(np.uint64))
+            *columns, labels, row_keys = matrix.T.copy()
+            bins = np.array(list(map(np.searchsorted, edges, columns)), np.uint8)
+            return bins, labels, np.full(len(labels), start), row_keys.astype(np.uint32)
 
-        row_key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11)
-        trees, pending, trace = [], (), []
+        row_key = F.shiftrightunsigned(F.xxhash64(F.lit(how.seed), *keys), 32)
+        random, gains, trees, trace = np.random.default_rng(how.seed), np.zeros(len(features)), [], []
         with numeric_blocks(train, [*features, label, row_key], to_block) as blocks:
-            for number in range(1, tree_count + 1):
-                tree = _grow(blocks, pending, number, depth, learning_rate, row_share)
-                pending += (tree,)
+            for number in range(1, how.trees + 1):
+                tree, split_gains = _grow(blocks, how, len(features), random)
+                blocks.update(partial(_with_tree, tree))
+                np.add.at(gains, tree.features, split_gains)
                 trees.append(tree._replace(thresholds=edges[tree.features, tree.thresholds].tolist()))
-                if len(pending) == _TREES_PER_UPDATE:
-                    blocks.update(partial(_after, pending))
-                    pending = ()
                 if number == 1 or number % _TRACE_EVERY == 0:
-                    mse = float(blocks.sum(partial(_squared_error, pending))) / count
+                    mse = float(blocks.sum(partial(_squared_error, how.classify))) / count
                     trace.append((number, mse, 1 - mse / variance if variance else None))
-        return cls(list(features), mean, trees, trace)
+        importances = dict(zip(features, (gains / (gains.sum() or 1)).tolist()))
+        return cls(list(features), how.classify, start, trees, importances, trace)
+
+    def prediction(self) -> Column:
+        """The estimate from a row's feature columns; for a classifier, the chance of label 1."""
+        start, classify, trees = self.start, self.classify, [Tree(*tree) for tree in self.trees]
+
+        @F.arrow_udf("double")
+        def predict(*features: pa.Array) -> pa.Array:
+            columns = np.array(features, float)
+            scores = start + sum(tree.predict(columns) for tree in trees)
+            return pa.array(logistic(scores) if classify else scores)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``prediction``."""
+        return predict(*self.features)
 
-        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                columns = as_matrix(batch, self.features).T
-                total = sum((Tree(*tree).predict(columns) for tree in self.trees), np.full(len(batch), self.mean))
-                yield batch.append_column("prediction", pa.array(total))
 
-        return rows.mapInArrow(predict, f"{rows.schema.toDDL()}, prediction double")
+# The bin numbers by feature, and each row's label, score so far and random key.
+_Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def _bin_edges(train: DataFrame, features: Sequence[str]) -> np.ndarray:
-    """Per feature, the upper edges of equally full bins. Unused edges are so high that no value passes them."""
+    """Per feature, the upper edges of equally full bins. Unused edges are so high that nothing passes them."""
     counted = distribution(numeric_values(train, features), ["column_name"])
-    through, before = F.col("count_so_far"), F.col("count_so_far") - F.col("count")
-    per_bin = F.col("count_total") / _BINS
-    closes_bin = (F.floor(through / per_bin) > F.floor(before / per_bin)) & (through < F.col("count_total"))
-    found = counted.where(closes_bin).select("column_name", "value").collect()
+    through, total = F.col("count_so_far"), F.col("count_total")
+    bins_through, bins_before = (F.ceil(rows * (_BINS - 1) / total) for rows in (through, through - F.col("count")))
+    found = counted.where((bins_through > bins_before) & (through < total)).select("column_name", "value").collect()
     edges = np.full((len(features), _BINS), np.finfo(float).max)
     for row, name in zip(edges, features):
         values = sorted(value for column, value in found if column == name)
@@ -120,38 +132,47 @@ def _bin_edges(train: DataFrame, features: Sequence[str]) -> np.ndarray:
     return edges
 
 
-def _after(trees: Sequence[Tree], block: _Block) -> _Block:
-    return block._replace(residuals=block.residuals - sum(tree.predict(block.bins) for tree in trees))
-
-
-def _squared_error(pending: Sequence[Tree], block: _Block) -> np.ndarray:
-    return np.square(_after(pending, block).residuals).sum()
-
-
-def _histograms(pending: Sequence[Tree], stem: Tree, number: int, row_share: float, block: _Block) -> np.ndarray:
-    """Counts and residual sums of the tree's rows, by feature, by leaf of the stem so far, and by bin."""
-    multiplier = np.random.default_rng(number).integers(2**64, dtype=np.uint64) | np.uint64(1)
-    drawn = (block.row_keys * multiplier) / 2.0**64 < row_share
-    bins, residuals, _ = _after(pending, _Block(block.bins[:, drawn], block.residuals[drawn], block.row_keys))
-    size = (len(stem.features) + 1) * _BINS
-    slots = stem.leaf_of(bins) * _BINS + bins
-    sums = [[np.bincount(column, weights, size) for column in slots] for weights in (None, residuals)]
-    return np.array(sums).reshape(2, len(bins), -1, _BINS)
-
-
-def _grow(blocks: Blocks, pending: Sequence[Tree], number: int, depth: int, learning_rate: float, row_share: float) -> Tree:
-    """Grow a tree whose thresholds are bin numbers. A node that no split improves sends all rows left."""
-    tree = Tree([], [], [])
-    for _ in range(depth):
-        left = blocks.sum(partial(_histograms, pending, tree, number, row_share)).cumsum(axis=-1)
-        counts, sums = np.stack([left, left[..., -1:] - left], axis=-1)
-        means = sums / np.maximum(counts, 1)
-        gain = counts.prod(axis=-1) * np.diff(means)[..., 0] ** 2
-        splits = [
-            np.unravel_index(node.argmax(), node.shape) if node.max() > 0 else (0, _BINS - 1)
-            for node in gain.swapaxes(0, 1)
-        ]
-        features, bins = np.array(splits).T
-        values = learning_rate * means[features, np.arange(len(splits)), bins]
-        tree = Tree(tree.features + features.tolist(), tree.thresholds + bins.tolist(), values.ravel().tolist())
-    return tree
+def _grow(blocks: Blocks, how: Boosting, feature_count: int, random: np.random.Generator) -> tuple[Tree, list[float]]:
+    """A tree whose thresholds are bin numbers, and its splits' gains. An unsplit node sends all rows left."""
+    offered = np.sort(random.permutation(feature_count)[: max(1, int(how.feature_share * feature_count))])
+    draw = random.integers(2**31, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    tree, gains = Tree([], [], []), []
+    for _ in range(how.depth):
+        left = blocks.sum(partial(_histograms, tree, offered, draw, how.row_share, how.classify)).cumsum(axis=-1)
+        whole = np.broadcast_to(left[..., -1:], left.shape)
+        weights, residuals = np.stack([left, whole - left, whole], axis=1)
+        steps = residuals / np.maximum(weights + how.leaf_penalty, _LEAST_WEIGHT)
+        explained = steps * residuals
+        gain = np.where(weights.min(axis=0) >= _LEAST_WEIGHT, explained[0] + explained[1] - explained[2], -1)
+        gain[:, 0, -1] = 0
+        nodes = np.arange(len(gain))
+        feature, last_left_bin = np.divmod(gain.reshape(len(nodes), -1).argmax(axis=1), _BINS)
+        values = how.learning_rate * steps[:2, nodes, feature, last_left_bin].T.ravel()
+        tree = Tree(tree.features + offered[feature].tolist(), tree.thresholds + last_left_bin.tolist(), values.tolist())
+        gains += gain[nodes, feature, last_left_bin].tolist()
+    return tree, gains
+
+
+def _histograms(stem: Tree, offered: np.ndarray, draw: np.uint32, row_share: float, classify: bool, block: _Block) -> np.ndarray:
+    """Summed weights and residuals of the drawn rows, by leaf of the stem so far, feature and bin."""
+    bins, labels, scores, row_keys = block
+    drawn = (row_keys * draw < row_share * 2**32).astype(float)
+    estimates = logistic(scores) if classify else scores
+    amounts = (drawn * estimates * (1 - estimates) if classify else drawn, drawn * (labels - estimates))
+    first_slot = stem.leaf_of(bins) * _BINS
+    sums = np.empty((2, len(stem.features) + 1, len(offered), _BINS))
+    for position, feature in enumerate(offered):
+        slots = first_slot + bins[feature]
+        for histogram, amount in zip(sums[:, :, position], amounts):
+            histogram[:] = np.bincount(slots, amount, histogram.size).reshape(histogram.shape)
+    return sums
+
+
+def _with_tree(tree: Tree, block: _Block) -> _Block:
+    bins, labels, scores, row_keys = block
+    return bins, labels, scores + tree.predict(bins), row_keys
+
+
+def _squared_error(classify: bool, block: _Block) -> np.ndarray:
+    _, labels, scores, _ = block
+    return np.square(labels - (logistic(scores) if classify else scores)).sum()

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import weighted_sum
@@ -39,6 +39,6 @@ class LinearModel:
         weights = np.linalg.pinv(scatter[:-1, :-1], _RANK_TOLERANCE, hermitian=True) @ scatter[:-1, -1]
         return cls(float(means[-1] - means[:-1] @ weights), dict(zip(features, weights.tolist())))
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``prediction``."""
-        return rows.withColumn("prediction", weighted_sum(self.coefficients, self.coefficients.values(), self.intercept))
+    def prediction(self) -> Column:
+        """The estimate from a row's feature columns."""
+        return weighted_sum(self.coefficients, self.coefficients.values(), self.intercept)

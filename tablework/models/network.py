@@ -13,6 +13,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
+from tablework.functions.numbers import logistic
 from tablework.models.blocks import Blocks
 
 _ADAM_DECAYS = (0.9, 0.999)
@@ -72,7 +73,7 @@ class Network:
         return _activations(_layers(self.state[0], self.sizes), inputs)[-1]
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
-        return _logistic(self.logits(inputs))
+        return logistic(self.logits(inputs))
 
 
 def train_epoch(blocks: Blocks, network: Network, settings: Settings, rate: float, seed: int) -> tuple[Network, float]:
@@ -98,7 +99,7 @@ def loss_and_gradient(
     """The mean binary cross-entropy of a batch and its gradient, by backpropagation."""
     layers, gradient = _layers(parameters, sizes), np.zeros_like(parameters)
     *signals, logits = _activations(layers, batch.inputs, dropout, random)
-    error = (_logistic(logits) - batch.labels) / logits.size
+    error = (logistic(logits) - batch.labels) / logits.size
     for layer, slope, signal in reversed(list(zip(layers, _layers(gradient, sizes), signals))):
         slope[:-1], slope[-1] = signal.T @ error, error.sum(axis=0)
         error = error @ layer[:-1].T * (signal > 0) / (1 - dropout)
@@ -120,10 +121,6 @@ def _activations(layers: list[np.ndarray], inputs: np.ndarray, dropout: float =
     return [*signals, signals[-1] @ layers[-1][:-1] + layers[-1][-1]]
 
 
-def _logistic(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
-
-
 def _cross_entropy(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, logits) - logits * labels
 

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablework.functions.numbers import add_all, sigmoid, weighted_sum
+from tablework.functions.numbers import add_all, logistic, sigmoid, weighted_sum
 from tablework.models.blocks import numeric_blocks
 from tablework.sources.tables import small_table
 
@@ -51,7 +51,7 @@ class OrdinalModel:
     def chances_at(self, vectors: np.ndarray) -> np.ndarray:
         """The chance of each level for each row of a matrix of features."""
         scores = vectors @ np.array(list(self.weights.values()))
-        return np.diff(_logistic(np.array(self.cuts) - scores[:, None]))
+        return np.diff(logistic(np.array(self.cuts) - scores[:, None]))
 
 
 def fit_ordinal_models(
@@ -145,11 +145,6 @@ class _Search:
         self.finished = gradient @ step < _TOLERANCE * self.row_count
 
 
-def _logistic(values: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-values))
-
-
 def _rows_of(variant: Variant, block: np.ndarray) -> np.ndarray:
     return block if variant.held_out_fold is None else block[block[:, -1] != variant.held_out_fold]
 
@@ -180,7 +175,7 @@ def _derivatives(weights: np.ndarray, cuts: np.ndarray, block: np.ndarray) -> np
             if math.isinf(cuts[cut]):
                 continue
             margin = sign * (cuts[cut] - scores)
-            miss = _logistic(-margin)
+            miss = logistic(-margin)
             curvature = miss * (1 - miss)
             sums[0, 0] += (np.log1p(np.exp(-np.abs(margin))) - np.minimum(margin, 0)).sum()
             gradient[:p] += sign * (miss @ x)

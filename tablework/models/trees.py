@@ -1,54 +1,39 @@
-"""Spark ML's tree models, fitted on named feature columns and saved together with their description."""
+"""Spark ML's single trees and forests, fitted on named feature columns."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any, Self
+from typing import Self
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tablework.models.blocks import training_partitions
-from tablework.session import materialize
-from tablework.sources.filesystem import Location
-from tablework.sources.versions import publishing, require_version
+from tablework.session import cached
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted tree, forest or boosted ensemble behind the assembler of its features."""
+    """A fitted tree or forest behind the assembler of its features."""
 
-    stages: PipelineModel
+    assembler: VectorAssembler
+    model: Model
 
     @classmethod
-    def fit(cls, estimator: Estimator, train: DataFrame, features: Sequence[str]) -> Self:
-        """Fit ``estimator`` to the column that it names as its label."""
+    def fit(cls, estimator: Estimator, train: DataFrame, features: Sequence[str], trees: int = 1) -> Self:
+        """Fit ``estimator``, which grows ``trees`` trees, to the column that it names as its label."""
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        columns = [*features, estimator.getLabelCol()]
+        label = estimator.getLabelCol()
         # Row sampling follows the order of the rows, so a fixed order makes the seed reproduce the model.
-        examples = training_partitions(train).sortWithinPartitions(columns).select(columns)
-        return cls(PipelineModel([assembler, estimator.fit(assembler.transform(materialize(examples)))]))
-
-    @classmethod
-    def load(cls, spark: SparkSession, root: str) -> Self:
-        return cls(PipelineModel.load(f"{require_version(spark, root, 'trained model')}/stages"))
-
-    @property
-    def features(self) -> list[str]:
-        return self.stages.stages[0].getInputCols()
+        ordered = training_partitions(train, trees).sortWithinPartitions(*features, label)
+        with cached(assembler.transform(ordered).select("features", label)) as examples:
+            return cls(assembler, estimator.fit(examples))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in impurity; equal shares if no tree splits."""
-        shares = self.stages.stages[-1].featureImportances.toArray().tolist()
-        return dict(zip(self.features, shares if any(shares) else [1 / len(shares)] * len(shares)))
+        shares = self.model.featureImportances.toArray().tolist()
+        return dict(zip(self.assembler.getInputCols(), shares if any(shares) else [1 / len(shares)] * len(shares)))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` and, for a classifier, the vector ``probability``."""
-        return self.stages.transform(rows).drop("features", "rawPrediction")
-
-    def save(self, spark: SparkSession, root: str, **description: Any) -> None:
-        """Publish the model and a ``model.json`` with its features, importances and ``description``."""
-        with publishing(spark, root) as folder:
-            self.stages.save(f"{folder}/stages")
-            content = {"features": self.features, "importances": self.importances(), **description}
-            Location(spark, f"{folder}/model.json").write_json(content)
+        """Add the column ``prediction``."""
+        return self.model.transform(self.assembler.transform(rows)).select(*rows.columns, "prediction")

@@ -77,15 +77,13 @@ class _Search:
         return queries.mapInArrow(answer, self.result_schema)
 
     def across_cells(self, queries: DataFrame, points: DataFrame, point_count: int) -> DataFrame:
-        context = queries.sparkSession.sparkContext
         sample_share = _SAMPLE_PER_CELL / max(self.cell_rows, point_count / _MAX_CELLS)
         sample = points.where(seeded_uniform(0, "cells", "id") < sample_share).select("vector").toArrow()
         cells = SpaceCells.fit(_vectors(sample), min(_SAMPLE_PER_CELL, self.cell_rows))
-        shared_cells = context.broadcast(cells)
-
+        
         @F.arrow_udf("int")
         def cell_of(vectors: pa.Array) -> pa.Array:
-            return pa.array(shared_cells.value.locate(_vectors(pa.table({"vector": vectors}))))
+            return pa.array(cells.locate(_vectors(pa.table({"vector": vectors}))))
 
         housed = materialize(points.withColumn("cell", cell_of("vector")))
         axes = [F.col("vector")[axis] for axis in range(_vectors(sample).shape[1])]
@@ -95,13 +93,12 @@ class _Search:
             F.array(*map(F.max, axes)).alias("high"),
         ).toArrow()
         boxes = cells.boxes(extents["cell"].to_numpy(), _vectors(extents, "low"), _vectors(extents, "high"))
-        shared_boxes = context.broadcast(boxes)
         point_parts = queries.sparkSession.createDataFrame(extents.select(["cell", "point_parts"]))
 
         def plan_visits(residents: pa.Table, local_points: pa.Table) -> pa.Table:
             vectors = _vectors(residents)
             radius = self._radius(vectors, _vectors(local_points))
-            index, cell = shared_cells.value.within_reach(shared_boxes.value, vectors, radius / (1 + self.slack))
+            index, cell = cells.within_reach(boxes, vectors, radius / (1 + self.slack))
             home = residents["cell"].to_numpy()
             away = cell != home[index]
             visits = residents.select([*self.identity, "vector"]).append_column("radius", [radius])

@@ -13,7 +13,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablework.models.boosting import BoostedTrees
+from tablework.models.boosting import BoostedTrees, Boosting
 from tablework.models.knn import mean_label, with_neighbours
 from tablework.models.linear import LinearModel
 from tablework.operators.metrics import regression_metrics
@@ -50,7 +50,8 @@ def train_linear(data: CalorieData, home_path: str) -> Training:
     _save(data, home_path, LINEAR, asdict(model))
     terms = [("intercept", model.intercept), *model.coefficients.items()]
     summary = small_table(data.prepared.sparkSession, terms, "term string, coefficient double")
-    return _logged(summary, model.transform(data.scaled()), home_path, LINEAR, seconds)
+    scored = data.scaled().withColumn("prediction", model.prediction())
+    return _logged(summary, scored, home_path, LINEAR, seconds)
 
 
 def train_knn(data: CalorieData, home_path: str, max_k: int = MAX_K) -> Training:
@@ -65,19 +66,21 @@ def train_knn(data: CalorieData, home_path: str, max_k: int = MAX_K) -> Training
     return _logged(summary, neighbours.withColumn("prediction", mean_label(k)), home_path, KNN, seconds)
 
 
-def train_boosting(data: CalorieData, home_path: str, tree_count: int = 100) -> Training:
+def train_boosting(data: CalorieData, home_path: str, trees: int = 100) -> Training:
     """Fit, save and log boosted trees on the unscaled features, with a trace of the training error."""
     started = time.perf_counter()
-    model = BoostedTrees.fit(data.prepared.where(is_train()), FEATURES, LABEL, "member_id", tree_count)
+    how = Boosting(trees=trees, depth=3, learning_rate=0.1, row_share=0.8)
+    model = BoostedTrees.fit(data.prepared.where(is_train()), FEATURES, LABEL, ["member_id"], how)
     seconds = time.perf_counter() - started
     _save(data, home_path, BOOSTING, asdict(model))
     summary = small_table(data.prepared.sparkSession, model.trace, "trees int, train_mse double, train_r2 double")
-    return _logged(summary, model.transform(data.prepared), home_path, BOOSTING, seconds)
+    scored = data.prepared.withColumn("prediction", model.prediction())
+    return _logged(summary, scored, home_path, BOOSTING, seconds)
 
 
-def compare_models(data: CalorieData, home_path: str, tree_count: int = 100) -> DataFrame:
+def compare_models(data: CalorieData, home_path: str, trees: int = 100) -> DataFrame:
     """Train all three models on the same split and return the rows they added to the run log."""
-    trainings = train_linear(data, home_path), train_knn(data, home_path), train_boosting(data, home_path, tree_count)
+    trainings = train_linear(data, home_path), train_knn(data, home_path), train_boosting(data, home_path, trees)
     return reduce(DataFrame.union, [training.run for training in trainings])
 
 
@@ -88,13 +91,14 @@ def score_members(members: DataFrame, home_path: str, model: str = LINEAR) -> Da
     data = CalorieData.as_saved(members, folder)
     saved = Location(spark, f"{folder}/model.json").read_json()
     if model == LINEAR:
-        scored = LinearModel(**saved).transform(data.scaled())
+        rows, prediction = data.scaled(), LinearModel(**saved).prediction()
     elif model == BOOSTING:
-        scored = BoostedTrees(**saved).transform(data.prepared)
+        rows, prediction = data.prepared, BoostedTrees(**saved).prediction()
     else:
-        neighbours = with_neighbours(data.scaled(), FEATURES, spark.read.parquet(f"{folder}/points"), saved["k"])
-        scored = neighbours.withColumn("prediction", mean_label(saved["k"]))
-    return _predictions(scored).withColumn("residual", F.col(LABEL) - F.col("prediction"))
+        rows = with_neighbours(data.scaled(), FEATURES, spark.read.parquet(f"{folder}/points"), saved["k"])
+        prediction = mean_label(saved["k"])
+    scored = _predictions(rows.withColumn("prediction", prediction))
+    return scored.withColumn("residual", F.col(LABEL) - F.col("prediction"))
 
 
 def metrics_by_split(scored: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def rank_by_forest(members: DataFrame, csv_path: str, trees: int = 100, depth: i
     complete = members.withColumns({**numbers, LABEL: F.col(LABEL).cast("string")}).dropna()
     train = encode_labels(complete, [*CATEGORICAL, LABEL]).where(split_by_id("member_id") == "train")
     forest = RandomForestClassifier(labelCol=LABEL, numTrees=trees, maxDepth=depth, seed=SEED)
-    shares = TreeModel.fit(forest, train, CANDIDATES).importances()
+    shares = TreeModel.fit(forest, train, CANDIDATES, trees).importances()
     importances = small_table(members.sparkSession, shares.items(), "feature string, importance double")
     return _publish_ranking(importances, F.col("importance"), csv_path)
 

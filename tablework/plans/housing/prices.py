@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.ml import Estimator
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablework.models.boosting import BoostedTrees, Boosting
 from tablework.models.knn import labelled_points, mean_label, with_neighbours
 from tablework.models.trees import TreeModel
 from tablework.operators.encoding import one_hot_indicators
@@ -44,14 +44,17 @@ def feature_names(vectors: DataFrame) -> list[str]:
 
 def predict_by_tree(listings: DataFrame, depth: int = 5) -> DataFrame:
     """Every listing's price as estimated by one regression tree."""
+    rows, features = _feature_columns(listings)
     tree = DecisionTreeRegressor(labelCol="price", maxDepth=depth, maxBins=_SPLIT_CANDIDATES, seed=SEED)
-    return _predict_by(tree, listings)
+    return _reported(TreeModel.fit(tree, rows.where(is_train()), features).transform(rows), len(features))
 
 
 def predict_by_boosting(listings: DataFrame, trees: int = 100, depth: int = 3) -> DataFrame:
     """Every listing's price as estimated by gradient-boosted trees."""
-    boosting = GBTRegressor(labelCol="price", maxIter=trees, maxDepth=depth, stepSize=0.1, maxBins=_SPLIT_CANDIDATES, seed=SEED)
-    return _predict_by(boosting, listings)
+    rows, features = _feature_columns(listings)
+    how = Boosting(trees=trees, depth=depth, learning_rate=0.1, seed=SEED)
+    model = BoostedTrees.fit(rows.where(is_train()), features, "price", ["listing_id"], how)
+    return _reported(rows.withColumn("prediction", model.prediction()), len(features))
 
 
 def predict_by_neighbours(listings: DataFrame, k: int = 5) -> DataFrame:
@@ -60,9 +63,7 @@ def predict_by_neighbours(listings: DataFrame, k: int = 5) -> DataFrame:
     scaled = Scaling.fit(rows.where(is_train()), features).apply(rows)
     points = labelled_points(scaled.where(is_train()), "listing_id", features, "price")
     neighbours = with_neighbours(scaled.where(is_test()), features, points, k)
-    predictions = materialize(neighbours.select("listing_id", "price", mean_label(k).alias("prediction")))
-    _report(predictions, len(features))
-    return predictions
+    return _reported(neighbours.withColumn("prediction", mean_label(k)), len(features)).drop("split")
 
 
 def _feature_columns(listings: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -72,14 +73,8 @@ def _feature_columns(listings: DataFrame) -> tuple[DataFrame, list[str]]:
     return vectors.withColumns({"split": split_by_id("listing_id"), **columns}).drop("features"), list(columns)
 
 
-def _predict_by(estimator: Estimator, listings: DataFrame) -> DataFrame:
-    rows, features = _feature_columns(listings)
-    model = TreeModel.fit(estimator, rows.where(is_train()), features)
-    predictions = model.transform(rows).select("listing_id", "split", "price", "prediction")
-    _report(predictions.where(is_test()), len(features))
-    return predictions
-
-
-def _report(test: DataFrame, feature_count: int) -> None:
-    metrics = regression_metrics(test, "price", feature_count).first()
+def _reported(scored: DataFrame, feature_count: int) -> DataFrame:
+    predictions = materialize(scored.select("listing_id", "split", "price", "prediction"))
+    metrics = regression_metrics(predictions.where(is_test()), "price", feature_count).first()
     log.info("On %d test listings the MSE is %s and R² is %s.", metrics.row_count, metrics.mse, metrics.r2)
+    return predictions

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tablework.functions.json_objects import number_value, parse_object, text_value
 from tablework.functions.numbers import finite
 from tablework.functions.times import parse_offset_timestamp, parse_utc_timestamp, utc_parts, utc_text
-from tablework.models.trees import TreeModel
+from tablework.models.boosting import BoostedTrees
 from tablework.operators.ordering import first_per_key
 from tablework.operators.reshaping import evaluate_once
+from tablework.plans.weather.rain_models import load_model
 from tablework.sources.keyed_table import KeyedTable
 from tablework.streaming.runner import DEFAULT_INTERVAL_SECONDS, for_each_batch, run_stream
 from tablework.streaming.topics import Topic
@@ -70,23 +71,21 @@ def latest_readings(messages: DataFrame) -> DataFrame:
     return first_per_key(decode_messages(messages).drop("payload"), READING_KEY, _latest_first())
 
 
-def score_readings(readings: DataFrame, model: TreeModel) -> DataFrame:
+def score_readings(readings: DataFrame, model: BoostedTrees) -> DataFrame:
     """Add the model's features and ``predicted_rain``, which is null where the temperature is.
 
     A message is scored on its own, so its trailing features are those of a first reading in dry weather.
     """
     temperature = F.col("temperature")
-    known_temperature = F.coalesce(temperature, F.lit(0.0))
     features = {
         **utc_parts("timestamp"),
-        "temperature_2m": known_temperature,
+        "temperature_2m": temperature,
         "temp_change": F.lit(0.0),
-        "temp_3h_avg": known_temperature,
+        "temp_3h_avg": temperature,
         "rain_3h_sum": F.lit(0.0),
     }
-    return model.transform(readings.withColumns(features)).withColumns(
-        {"temp_3h_avg": temperature, "predicted_rain": F.when(temperature.isNotNull(), F.col("prediction"))}
-    )
+    estimate = F.when(temperature.isNotNull(), model.prediction())
+    return readings.withColumns(features).withColumn("predicted_rain", estimate)
 
 
 def open_live_table(spark: SparkSession, serving_path: str, name: str) -> KeyedTable:
@@ -122,7 +121,7 @@ def store_and_score_readings(
     After a stop between the two writes the batch is given again, and the first write changes nothing.
     """
     spark = messages.sparkSession
-    model = TreeModel.load(spark, model_path)
+    model = load_model(spark, model_path)
     realtime = open_live_table(spark, serving_path, "weather_realtime")
     predictions = open_live_table(spark, serving_path, "rain_predictions")
 

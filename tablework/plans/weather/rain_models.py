@@ -2,76 +2,86 @@
 
 import logging
 import time
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
+from typing import Any
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.models.trees import TreeModel
+from tablework.models.boosting import BoostedTrees, Boosting
 from tablework.operators.metrics import regression_metrics
 from tablework.operators.sampling import is_test, is_train, random_split
 from tablework.session import materialize
+from tablework.sources.filesystem import Location
+from tablework.sources.versions import publishing, require_version
 
 log = logging.getLogger(__name__)
 
 AMOUNT_FEATURES = ("temperature_2m", "month", "day", "hour")
 OCCURRENCE_FEATURES = ("temperature_2m", "temp_change", "temp_3h_avg", "rain_3h_sum", "month", "day", "hour")
 
-TREES = 100
-SEED = 42
-# Depth, learning rate and the shares of rows and features that both models sample.
-BOOSTING = {"maxDepth": 6, "stepSize": 0.1, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8", "seed": SEED}
+BOOSTING = Boosting(trees=100, depth=6, learning_rate=0.1, row_share=0.8, feature_share=0.8, leaf_penalty=1.0)
 
+_KEY = ("city", "timestamp")
 
-def train_amount_model(readings: DataFrame, model_path: str, trees: int = TREES) -> DataFrame:
+
+def train_amount_model(readings: DataFrame, model_path: str, trees: int = BOOSTING.trees) -> DataFrame:
     """Train, test and save the model of the rain amount, and return its estimate for every rainy reading.
 
-    The saved folder's ``model.json`` records parameters, features, importances, metrics and row counts.
+    Beside the model, ``report.json`` records parameters, features, importances, metrics and row counts.
     """
     rainy = _examples(readings.where(F.col("rain") > 0), "rain", AMOUNT_FEATURES)
-    parameters = {"maxIter": trees, **BOOSTING}
+    how = replace(BOOSTING, trees=trees)
     started = time.perf_counter()
-    model = TreeModel.fit(GBTRegressor(labelCol="rain", **parameters), rainy.where(is_train()), AMOUNT_FEATURES)
+    model = BoostedTrees.fit(rainy.where(is_train()), AMOUNT_FEATURES, "rain", _KEY, how)
     seconds = time.perf_counter() - started
 
-    scored = model.transform(rainy).select("city", "timestamp", "rain", "split", "prediction")
+    scored = rainy.select(*_KEY, "rain", "split", model.prediction().alias("prediction"))
     test = regression_metrics(scored.where(is_test()), "rain", len(AMOUNT_FEATURES)).first()
     rainy_rows, all_rows = rainy.count(), readings.count()
     log.info("%d of %d readings are rainy (%.2f%%).", rainy_rows, all_rows, 100 * rainy_rows / all_rows)
     log.info("Rain amount on the test rows: RMSE %s, MAE %s, R² %s.", test.rmse, test.mae, test.r2)
-    model.save(
+    _save(
         readings.sparkSession,
         model_path,
-        parameters=parameters,
+        model,
+        how,
         metrics={"rmse": test.rmse, "mae": test.mae, "r2": test.r2, "training_seconds": seconds},
-        rows={"all": all_rows, "rainy": rainy_rows, "train": rainy_rows - test.row_count, "test": test.row_count},
+        rows={"all": all_rows, "train": rainy_rows - test.row_count, "test": test.row_count},
         rainy_percentage=100 * rainy_rows / all_rows,
-        trained_at=datetime.now(UTC).isoformat(timespec="seconds"),
     )
     return scored
 
 
-def train_occurrence_model(curated: DataFrame, model_path: str, trees: int = TREES) -> DataFrame:
+def train_occurrence_model(curated: DataFrame, model_path: str, trees: int = BOOSTING.trees) -> DataFrame:
     """Train and save the classifier of wet hours, and return its verdict on every curated reading."""
     examples = _examples(curated, "is_rain", OCCURRENCE_FEATURES)
-    parameters = {"maxIter": trees, **BOOSTING}
-    estimator = GBTClassifier(labelCol="is_rain", **parameters)
-    model = TreeModel.fit(estimator, examples.where(is_train()), OCCURRENCE_FEATURES)
-    model.save(curated.sparkSession, model_path, parameters=parameters)
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(examples).select(
-        "city",
-        "timestamp",
-        "is_rain",
-        "split",
-        chance.alias("probability"),
-        (chance > 0.5).cast("int").alias("prediction"),
-    )
+    how = replace(BOOSTING, trees=trees, classify=True)
+    model = BoostedTrees.fit(examples.where(is_train()), OCCURRENCE_FEATURES, "is_rain", _KEY, how)
+    _save(curated.sparkSession, model_path, model, how)
+    scored = examples.select(*_KEY, "is_rain", "split", model.prediction().alias("probability"))
+    return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+
+
+def load_model(spark: SparkSession, model_path: str) -> BoostedTrees:
+    """The model that was saved last at a path; an error if there is none."""
+    folder = require_version(spark, model_path, "trained model")
+    return BoostedTrees(**Location(spark, f"{folder}/model.json").read_json())
 
 
 def _examples(readings: DataFrame, label: str, features: tuple[str, ...]) -> DataFrame:
-    split = random_split(["city", "timestamp"], SEED).alias("split")
-    return materialize(readings.select("city", "timestamp", label, *features, split))
+    return materialize(readings.select(*_KEY, label, *features, random_split(_KEY, BOOSTING.seed).alias("split")))
+
+
+def _save(spark: SparkSession, model_path: str, model: BoostedTrees, how: Boosting, **findings: Any) -> None:
+    report = {
+        "parameters": asdict(how),
+        "features": model.features,
+        "importances": model.importances,
+        "trained_at": datetime.now(UTC).isoformat(timespec="seconds"),
+        **findings,
+    }
+    with publishing(spark, model_path) as folder:
+        Location(spark, f"{folder}/model.json").write_json(asdict(model))
+        Location(spark, f"{folder}/report.json").write_json(report)

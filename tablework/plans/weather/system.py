@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from tablework.plans.weather.dashboard import current_alerts
 from tablework.plans.weather.ingest import ingest_archive, read_curated
 from tablework.plans.weather.live import store_and_score_readings
-from tablework.plans.weather.rain_models import TREES, train_amount_model
+from tablework.plans.weather.rain_models import BOOSTING, train_amount_model
 from tablework.plans.weather.trends import open_trend_table, refresh_trend_tables
 from tablework.streaming.runner import CATCH_UP
 
 
-def run_weather_system(csv_path: str, messages: DataFrame, home_path: str, trees: int = TREES) -> DataFrame:
+def run_weather_system(csv_path: str, messages: DataFrame, home_path: str, trees: int = BOOSTING.trees) -> DataFrame:
     """Run ingest, trends, training and live scoring in turn, and return each city's current rain alert.
 
     Every stage reads what the earlier ones stored below ``home_path``: ``curated``, ``rain_amount_model``

@@ -56,8 +56,8 @@ def training_data(manifest: DataFrame, pixel_store_path: str, size: int = INPUT_
     pictures = read_pixel_store(spark, pixel_store_path).select("image_no", "width", "height", "pixels").dropna()
     examples = materialize(resize_pictures(pictures, size).join(wanted, "image_no"))
 
-    def to_examples(batch: pa.RecordBatch) -> Examples:
-        labels = batch["label_flags"].flatten().to_numpy().reshape(len(batch), -1).astype(np.uint8)
+    def to_examples(batch: pa.Table) -> Examples:
+        labels = batch["label_flags"].combine_chunks().flatten().to_numpy().reshape(len(batch), -1).astype(np.uint8)
         return Examples(_grey_values(batch["pixels"]), labels)
 
     def blocks_of(split: str):

@@ -16,8 +16,9 @@ def records(frame: DataFrame, *order_by: str) -> list[dict]:
 
 
 def tuples(frame: DataFrame) -> list[tuple]:
-    """The rows as sorted tuples."""
-    return sorted((tuple(row.values()) for row in records(frame)), key=_sort_key)
+    """The rows as tuples, sorted with nulls last."""
+    rows = [tuple(row.values()) for row in records(frame)]
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
 def run_sql(sql: str, tables: str) -> pa.Table:
@@ -52,9 +53,10 @@ def _plain_rows(table: pa.Table) -> list[dict]:
     return [{name: plain(value) for name, value in row.items()} for row in table.to_pylist()]
 
 
-def _sort_key(row: tuple) -> list:
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    return [[(missing, type(value).__name__, repr(value) if isinstance(value, list | dict) else value) for missing, value in exact if not missing], [round(value, 6) for value in row if isinstance(value, float)]]
+def _sort_key(row: tuple) -> tuple:
+    """Exact values first, so that tiny differences in numbers hardly ever change the order."""
+    exact = [value for value in row if not isinstance(value, float)]
+    return repr(exact), [round(value, 6) for value in row if isinstance(value, float)]
 
 
 def _close(found, wanted) -> bool:
