@@ -6,7 +6,8 @@ _PARSED = r"""
                 THEN try_cast(date_text AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS timestamp,
            CASE WHEN NOT isnan(temperature_2m) THEN temperature_2m END AS t,
            CASE WHEN NOT isnan(rain) THEN rain ELSE 0 END AS r,
-           CASE WHEN NOT isnan(precipitation) THEN precipitation ELSE 0 END AS p
+           CASE WHEN NOT isnan(precipitation) THEN precipitation ELSE 0 END AS p,
+           relative_humidity_2m AS h, surface_pressure AS s
     FROM weather_history"""
 
 _JUDGED = f"""
@@ -163,6 +164,11 @@ TEMPERATURE_NICE_STEP_BINS = f"""
            bin_no * step AS lower_edge, count(*) AS reading_count
     FROM readings, steps GROUP BY ALL"""
 
+PUBLISHED_READINGS = f"""
+    SELECT city, timestamp, if(isfinite(t), t, NULL) AS temperature, if(isfinite(h), h, NULL) AS humidity,
+           if(isfinite(s), s, NULL) AS pressure
+    FROM ({_PARSED}) WHERE timestamp IS NOT NULL"""
+
 
 def _json_number(field: str) -> str:
     path = f"payload, '$.{field}'"

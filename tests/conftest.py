@@ -1,11 +1,13 @@
 """Fixtures shared by all tests."""
 
+import logging
 import os
 from pathlib import Path
 
 import pytest
 
 from tablework.session import build_session
+from tablework.sources.keyed_table import KeyedTable
 from tablework.sources.tables import small_table
 
 
@@ -67,3 +69,38 @@ def as_if_large(configure):
             "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
         }
     )
+
+
+@pytest.fixture
+def land(spark, frame, tmp_path):
+    """Adds rows to a landing folder as one more file, and returns the stream of one file per batch."""
+
+    def add(rows, schema: str):
+        frame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "landing"))
+
+    return add
+
+
+@pytest.fixture
+def stop_before_writing(monkeypatch):
+    """Makes the next upsert into the named keyed table fail, as if the job had been stopped just there."""
+    upsert = KeyedTable.upsert
+
+    def arm(table_name: str) -> None:
+        def failing_once(table: KeyedTable, *args, **kwargs) -> None:
+            if table.root.endswith(table_name):
+                monkeypatch.setattr(KeyedTable, "upsert", upsert)
+                raise RuntimeError("stopped")
+            upsert(table, *args, **kwargs)
+
+        monkeypatch.setattr(KeyedTable, "upsert", failing_once)
+
+    return arm
+
+
+@pytest.fixture
+def reports(caplog):
+    """What the jobs report through their loggers."""
+    caplog.set_level(logging.INFO, "tablework")
+    return caplog
