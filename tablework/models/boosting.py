@@ -148,12 +148,16 @@ def _grow(blocks: Blocks, how: Boosting, feature_count: int, random: np.random.G
         nodes = np.arange(len(gain))
         feature, last_left_bin = np.divmod(gain.reshape(len(nodes), -1).argmax(axis=1), _BINS)
         values = how.learning_rate * steps[:2, nodes, feature, last_left_bin].T.ravel()
-        tree = Tree(tree.features + offered[feature].tolist(), tree.thresholds + last_left_bin.tolist(), values.tolist())
+        tree = Tree(
+            tree.features + offered[feature].tolist(), tree.thresholds + last_left_bin.tolist(), values.tolist()
+        )
         gains += gain[nodes, feature, last_left_bin].tolist()
     return tree, gains
 
 
-def _histograms(stem: Tree, offered: np.ndarray, draw: np.uint32, row_share: float, classify: bool, block: _Block) -> np.ndarray:
+def _histograms(
+    stem: Tree, offered: np.ndarray, draw: np.uint32, row_share: float, classify: bool, block: _Block
+) -> np.ndarray:
     """Summed weights and residuals of the drawn rows, by leaf of the stem so far, feature and bin."""
     bins, labels, scores, row_keys = block
     drawn = (row_keys * draw < row_share * 2**32).astype(float)

@@ -15,7 +15,9 @@ def labelled_points(train: DataFrame, key: str, features: Sequence[str], label:
     )
 
 
-def with_neighbours(rows: DataFrame, features: Sequence[str], points: DataFrame, k: int, slack: float = 0.0) -> DataFrame:
+def with_neighbours(
+    rows: DataFrame, features: Sequence[str], points: DataFrame, k: int, slack: float = 0.0
+) -> DataFrame:
     """Replace the features by the arrays ``ids``, ``labels`` and ``distances`` of the ``k`` nearest points."""
     return nearest_neighbours(rows.withColumn("vector", F.array(*features)).drop(*features), points, k, slack=slack)
 

@@ -152,4 +152,6 @@ def _score_block(network: Network, block: Examples) -> np.ndarray:
     labels = logits.shape[1]
     bins = ((logits / _LOGIT_LIMIT + 1) / 2 * _LOGIT_BINS).clip(0, _LOGIT_BINS - 1).astype(int)
     slots = (block.labels.astype(int) * labels + np.arange(labels)) * _LOGIT_BINS + bins
-    return np.append(_cross_entropy(logits, block.labels).sum(), np.bincount(slots.ravel(), minlength=2 * labels * _LOGIT_BINS))
+    return np.append(
+        _cross_entropy(logits, block.labels).sum(), np.bincount(slots.ravel(), minlength=2 * labels * _LOGIT_BINS)
+    )

@@ -115,7 +115,9 @@ class _Search:
             self.threshold_of_cut[outer] = self.threshold_of_cut[inner]
             self.cut_offsets[outer] = bound if self.threshold_of_cut[inner].any() else math.copysign(math.inf, bound)
         self.feature_count = feature_count
-        self.best = self.trial = np.concatenate([np.zeros(feature_count), np.log(thresholds / (self.row_count - thresholds))])
+        self.best = self.trial = np.concatenate(
+            [np.zeros(feature_count), np.log(thresholds / (self.row_count - thresholds))]
+        )
         self.best_loss = math.inf
         self.finished = len(thresholds) == 0
 
@@ -150,12 +152,16 @@ def _rows_of(variant: Variant, block: np.ndarray) -> np.ndarray:
 
 
 def _level_counts(variants: Sequence[Variant], level_count: int, block: np.ndarray) -> np.ndarray:
-    return np.array([np.bincount(_rows_of(variant, block)[:, -2].astype(int), minlength=level_count) for variant in variants])
+    return np.array(
+        [np.bincount(_rows_of(variant, block)[:, -2].astype(int), minlength=level_count) for variant in variants]
+    )
 
 
 def _all_derivatives(searches: Sequence[_Search], block: np.ndarray) -> np.ndarray:
     with np.errstate(all="ignore"):
-        return np.array([_derivatives(*search.unpack(search.trial), _rows_of(search.variant, block)) for search in searches])
+        return np.array(
+            [_derivatives(*search.unpack(search.trial), _rows_of(search.variant, block)) for search in searches]
+        )
 
 
 def _derivatives(weights: np.ndarray, cuts: np.ndarray, block: np.ndarray) -> np.ndarray:

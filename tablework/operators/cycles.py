@@ -46,7 +46,13 @@ def _doubled(jumps: DataFrame) -> DataFrame:
     return (
         jumps.select("start", "end", "lowest")
         .join(onward, "end")
-        .select("start", F.col("far_end").alias("end"), F.least("lowest", "lowest_ahead").alias("lowest"), "lowest_ahead", (F.col("lowest") != F.col("lowest_ahead")).alias("halves_differ"))
+        .select(
+            "start",
+            F.col("far_end").alias("end"),
+            F.least("lowest", "lowest_ahead").alias("lowest"),
+            "lowest_ahead",
+            (F.col("lowest") != F.col("lowest_ahead")).alias("halves_differ"),
+        )
     )
 
 

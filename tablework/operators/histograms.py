@@ -163,7 +163,11 @@ def density_curves(rows: DataFrame, columns: Sequence[str], points: int) -> Data
     spreads = values.groupBy("column_name").agg(F.count("*"), F.min("value"), F.max("value"), F.stddev("value"))
     grids = small_table(
         rows.sparkSession,
-        [(name, n, low, (high - low) / (points - 1), std * n**-0.2) for name, n, low, high, std in spreads.collect() if low < high],
+        [
+            (name, n, low, (high - low) / (points - 1), std * n**-0.2)
+            for name, n, low, high, std in spreads.collect()
+            if low < high
+        ],
         "column_name string, n bigint, low double, step double, bandwidth double",
     )
     centre = (F.col("value") - F.col("low")) / F.col("step")

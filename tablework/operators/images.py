@@ -13,7 +13,9 @@ from tablework.functions.resampling import resize
 from tablework.session import scratch_folder
 from tablework.sources.named_files import write_files
 
-_PICTURE = pa.schema([("width", pa.int32()), ("height", pa.int32()), ("pixel_sum", pa.int64()), ("pixels", pa.binary())])
+_PICTURE = pa.schema(
+    [("width", pa.int32()), ("height", pa.int32()), ("pixel_sum", pa.int64()), ("pixels", pa.binary())]
+)
 _BATCH_BYTES = 32 * 2**20
 
 
@@ -54,7 +56,9 @@ def _decode_jpegs(files: DataFrame, size: int | None) -> DataFrame:
         return stored[..., [2, 1, 0] if image["nChannels"] >= 3 else [0, 0, 0]]
 
     images = spark.read.format("image").option("dropInvalid", True).load(folder)
-    pictures = _with_picture(images.withColumn("staged", F.substring_index("image.origin", "/", -1)), "image", to_rgb, size)
+    pictures = _with_picture(
+        images.withColumn("staged", F.substring_index("image.origin", "/", -1)), "image", to_rgb, size
+    )
     return named.drop("file_bytes").join(pictures, "staged", "left").drop("staged")
 
 

@@ -48,9 +48,15 @@ def multiply(left: DataFrame, right: DataFrame, block_size: int = BLOCK_SIZE) ->
     def sent_to_meetings(strips: DataFrame, partners: DataFrame, partner_axis: str):
         blocks = partners.select("pair_id", "k", partner_axis).distinct()
         sent = strips.join(blocks, ["pair_id", "k"])
-        return sent.select([F.col(name).alias(name) for name in sent.columns]).repartition(tasks, *meeting).groupBy(meeting)
-
-    partial_sums = sent_to_meetings(a, b, "j").cogroup(sent_to_meetings(b, a, "i")).applyInArrow(_block_product, CELL_SCHEMA)
+        return (
+            sent.select([F.col(name).alias(name) for name in sent.columns])
+            .repartition(tasks, *meeting)
+            .groupBy(meeting)
+        )
+
+    partial_sums = (
+        sent_to_meetings(a, b, "j").cogroup(sent_to_meetings(b, a, "i")).applyInArrow(_block_product, CELL_SCHEMA)
+    )
     return partial_sums.groupBy("pair_id", "row_no", "col_no").agg(F.sum("cell").alias("cell"))
 
 
@@ -89,4 +95,6 @@ def _block_product(left: pa.Table, right: pa.Table) -> pa.Table:
                 product[row] = (a[row, :, None] * b).sum(axis=0, where=in_a[row, :, None] & in_b)
     down, across = np.nonzero(in_a.astype(np.float32) @ in_b.astype(np.float32))
     pair_ids = np.full(len(down), left.column("pair_id")[0].as_py())
-    return pa.table({"pair_id": pair_ids, "row_no": rows[down], "col_no": columns[across], "cell": product[down, across]})
+    return pa.table(
+        {"pair_id": pair_ids, "row_no": rows[down], "col_no": columns[across], "cell": product[down, across]}
+    )

@@ -163,7 +163,9 @@ class _Search:
         """For each query a distance within which lie ``k`` of the points and all that tie with them."""
         if len(points) < self.k:
             return np.full(len(queries), np.inf)
-        kth = [np.partition(squares, self.k - 1)[:, self.k - 1] + error for _, squares, error in _steps(queries, points)]
+        kth = [
+            np.partition(squares, self.k - 1)[:, self.k - 1] + error for _, squares, error in _steps(queries, points)
+        ]
         return np.sqrt(np.concatenate(kth)) + self.tie_tolerance
 
     def _closest(self, queries: pa.Table, points: pa.Table) -> pa.Table:

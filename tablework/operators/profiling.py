@@ -48,7 +48,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
     types = [(field.name, isinstance(field.dataType, NumericType)) for field in rows.schema]
     columns = small_table(rows.sparkSession, types, "column_name string, numeric boolean")
     kind = F.when(F.col("numeric") & (F.col("present_count") > 0), "number").otherwise("text")
-    return with_empty_groups(found, columns, ["column_name"], list(counts)).select("column_name", kind.alias("kind"), *counts)
+    return with_empty_groups(
+        found, columns, ["column_name"], list(counts)
+    ).select("column_name", kind.alias("kind"), *counts)
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -110,7 +110,9 @@ def _predictions(scored: DataFrame) -> DataFrame:
     return scored.select("member_id", "split", LABEL, "prediction")
 
 
-def _save(data: CalorieData, home_path: str, name: str, parameters: dict[str, Any], points: DataFrame | None = None) -> None:
+def _save(
+    data: CalorieData, home_path: str, name: str, parameters: dict[str, Any], points: DataFrame | None = None
+) -> None:
     spark = data.prepared.sparkSession
     with publishing(spark, f"{home_path}/{name}") as folder:
         data.save_steps(folder)

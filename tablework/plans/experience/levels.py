@@ -36,7 +36,12 @@ def standardised(members: DataFrame, by_train_only: bool = False) -> DataFrame:
     """The members with a known level and all features, with their ``split`` and standardised features."""
     complete = (
         members.where(F.col(LABEL).isin(*LEVELS))
-        .select("member_id", split_by_id("member_id").alias("split"), LABEL, *[finite(name).alias(name) for name in FEATURES])
+        .select(
+            "member_id",
+            split_by_id("member_id").alias("split"),
+            LABEL,
+            *[finite(name).alias(name) for name in FEATURES],
+        )
         .dropna()
     )
     return Scaling.fit(complete.where(is_train()) if by_train_only else complete, FEATURES).apply(complete)
@@ -88,12 +93,16 @@ def confusion(predictions: DataFrame) -> DataFrame:
 def quality(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All :data:`MEASURES`. Each level is ranked against the others, which needs all levels to occur."""
     against_rest = predictions.select(
-        *by, stack("level", {str(level): {"score": F.col(f"p{level}"), "truth": F.col(LABEL) == level} for level in LEVELS})
+        *by, stack(
+            "level", {str(level): {"score": F.col(f"p{level}"), "truth": F.col(LABEL) == level} for level in LEVELS}
+        )
     )
     all_occur = F.min("positives") > 0
     rankings = ranking_metrics(against_rest, [*by, "level"]).groupBy(*by).agg(
         F.when(all_occur, F.avg("auc")).alias("auc"),
-        F.when(all_occur, F.sum(F.col("average_precision") * F.col("positives")) / F.sum("positives")).alias("average_precision"),
+        F.when(
+            all_occur, F.sum(F.col("average_precision") * F.col("positives")) / F.sum("positives")
+        ).alias("average_precision"),
     )
     verdicts = classification_metrics(predictions, LABEL, "predicted_level", LEVELS, by)
     both = verdicts.unionByName(rankings, allowMissingColumns=True)

@@ -33,7 +33,9 @@ def search_outer_bounds(members: DataFrame, bounds: Sequence[int] = OUTER_BOUNDS
     grid = list(product(bounds, bounds, range(FOLDS)))
     variants = [Variant(held_out_fold=fold, bounds=(lb, ub)) for lb, ub, fold in grid]
     scored = cross_validate(rows, FEATURES, levels.level_index(), len(LEVELS), fold_by_id("member_id"), variants)
-    settings = small_table(spark, [(index, lb, ub) for index, (lb, ub, _) in enumerate(grid)], "variant int, lb int, ub int")
+    settings = small_table(
+        spark, [(index, lb, ub) for index, (lb, ub, _) in enumerate(grid)], "variant int, lb int, ub int"
+    )
     accuracy, *others = (F.avg(name).alias(name) for name in MEASURES)
     margin = STUDENT_95[FOLDS - 1] * F.stddev("accuracy") / math.sqrt(FOLDS)
     means = (

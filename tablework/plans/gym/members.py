@@ -59,7 +59,9 @@ class Preparation:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         saved = Location(spark, f"{folder}/preparation.json").read_json()
         categories = spark.read.schema(CATEGORY_SCHEMA).parquet(f"{folder}/categories")
-        return cls(GapFilling(**saved["filling"]), OutlierCapping(**saved["capping"]), LabelCodes.of(categories, CATEGORICAL))
+        return cls(
+            GapFilling(**saved["filling"]), OutlierCapping(**saved["capping"]), LabelCodes.of(categories, CATEGORICAL)
+        )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         steps = {"filling": asdict(self.filling), "capping": asdict(self.capping)}

@@ -18,7 +18,15 @@ from tablework.session import materialize
 log = logging.getLogger(__name__)
 
 NUMERIC = ("area", "bedrooms", "bathrooms", "stories", "parking")
-CATEGORICAL = ("mainroad", "guestroom", "basement", "hotwaterheating", "airconditioning", "prefarea", "furnishingstatus")
+CATEGORICAL = (
+    "mainroad",
+    "guestroom",
+    "basement",
+    "hotwaterheating",
+    "airconditioning",
+    "prefarea",
+    "furnishingstatus",
+)
 FURNISHING_ORDER = ("unfurnished", "semi-furnished", "furnished")
 
 SEED = 42

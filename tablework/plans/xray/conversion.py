@@ -54,8 +54,12 @@ def resize_images(
     )
     status = F.when(F.col("pixels").isNull(), "failed").otherwise("converted").alias("status")
     # The work list is fixed first; a retried task would otherwise find its own files and skip them.
-    pictures = decode_pictures(store.with_bytes(materialize(missing)), size).select("file_path", "dest_path", status, "pixels")
-    outcomes = materialize(pictures.mapInArrow(write, "file_path string, dest_path string, status string, pixels array<int>"))
+    pictures = decode_pictures(
+        store.with_bytes(materialize(missing)), size
+    ).select("file_path", "dest_path", status, "pixels")
+    outcomes = materialize(
+        pictures.mapInArrow(write, "file_path string, dest_path string, status string, pixels array<int>")
+    )
     counts = dict(outcomes.groupBy("status").count().collect())
     log.info("Converted %d images; %d failed.", counts.get("converted", 0), counts.get("failed", 0))
     return outcomes if keep_pixels else outcomes.drop("pixels")

@@ -40,7 +40,9 @@ def classification_report(scored: DataFrame, threshold: float = THRESHOLD) -> Da
     calls = [(F.col("scores")[position] >= threshold).cast("int") for position in range(len(FINDINGS))]
     of_image = precision_recall_f1(add_all(map(mul, truths, calls)), add_all(calls), add_all(truths))
     called = F.col("score") >= threshold
-    sums = _per_finding(scored, *[measure.alias(f"image_{name}") for name, measure in of_image.items()]).groupBy("position").agg(
+    sums = _per_finding(
+        scored, *[measure.alias(f"image_{name}") for name, measure in of_image.items()]
+    ).groupBy("position").agg(
         F.count("*").alias("images"),
         F.count_if(F.col("truth") & called).alias("correct"),
         F.count_if(called).alias("called"),
@@ -55,11 +57,15 @@ def classification_report(scored: DataFrame, threshold: float = THRESHOLD) -> Da
     averages = {
         "micro avg": precision_recall_f1(*map(F.sum, counts)),
         "macro avg": {name: F.avg(name) for name in of_image},
-        "weighted avg": {name: ratio_or_zero(F.sum(F.col(name) * F.col("support")), F.sum("support")) for name in of_image},
+        "weighted avg": {
+            name: ratio_or_zero(F.sum(F.col(name) * F.col("support")), F.sum("support")) for name in of_image
+        },
         "samples avg": {name: ratio_or_zero(F.max(f"image_{name}"), F.max("images")) for name in of_image},
     }
     rows = [
-        F.struct(F.lit(name), *measures.values(), F.sum("support")).cast(_REPORT_ROW) for name, measures in averages.items()
+        F.struct(
+            F.lit(name), *measures.values(), F.sum("support")
+        ).cast(_REPORT_ROW) for name, measures in averages.items()
     ]
     overall = findings.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
     return findings.select(overall.columns).union(overall)

@@ -72,5 +72,7 @@ def evolve(
             if improved:
                 run = {"settings": asdict(settings), "generation": generation, "val_auc": auc}
                 save_network(spark, f"{search_path}/best", load_network(spark, f"{run_path}/best"), run)
-            log_runs(small_table(spark, [(generation, mutation, auc, improved, *astuple(settings))], LOG_SCHEMA), log_path)
+            log_runs(
+                small_table(spark, [(generation, mutation, auc, improved, *astuple(settings))], LOG_SCHEMA), log_path
+            )
     return read_log()

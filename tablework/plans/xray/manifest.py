@@ -39,7 +39,9 @@ def build_manifest(entries: DataFrame, store: FileStore, validation_share: float
 
     Validation takes whole patients out of the ``train_val`` list, so that nobody is on both sides.
     """
-    listed = materialize(entries.select("image_index", "patient_id", label_flags()).join(list_members(store), "image_index"))
+    listed = materialize(
+        entries.select("image_index", "patient_id", label_flags()).join(list_members(store), "image_index")
+    )
     in_test = F.col("list_name") == "test"
     numbers, validation = concurrently(
         entries.sparkSession,

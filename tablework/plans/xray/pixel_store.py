@@ -38,7 +38,13 @@ def build_pixel_store(store: FileStore, pixel_store_path: str) -> DataFrame:
         numbers.select("file_name", "image_no").write.json(f"{folder}/index")
         stored = spark.read.parquet(f"{folder}/pixels")
         count, decoded = stored.agg(F.count("*"), F.count("width")).first()
-        metadata = {"image_count": count, "failed_count": count - decoded, "dtype": "uint8", "channels": "RGB", "index": "index"}
+        metadata = {
+            "image_count": count,
+            "failed_count": count - decoded,
+            "dtype": "uint8",
+            "channels": "RGB",
+            "index": "index",
+        }
         Location(spark, f"{folder}/metadata.json").write_json(metadata)
     log.info("Stored %d images, of which %d could not be decoded.", count, count - decoded)
     return stored.select("file_name", "image_no", "file_path", "width", "height", "pixel_sum")

@@ -57,7 +57,9 @@ def batch_inference(spark: SparkSession, tables: str) -> DataFrame:
 def network_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     """Prevalence, ROC area and average precision of the trained network on the test list."""
     listed, pixel_store = _data_set(spark, tables)
-    return evaluation.evaluate_findings(listed.where(is_test()).join(_network_scores(spark, listed, pixel_store), "image_no"))
+    return evaluation.evaluate_findings(
+        listed.where(is_test()).join(_network_scores(spark, listed, pixel_store), "image_no")
+    )
 
 
 def _store(spark: SparkSession, tables: str) -> TableStore:

@@ -147,7 +147,9 @@ def save_network(spark: SparkSession, root: str, network: Network, run: dict) ->
 
 
 def load_network(spark: SparkSession, root: str) -> Network:
-    return Network.from_bytes(Location(spark, f"{require_version(spark, root, 'trained network')}/network.npz").read_bytes())
+    return Network.from_bytes(
+        Location(spark, f"{require_version(spark, root, 'trained network')}/network.npz").read_bytes()
+    )
 
 
 def _grey_values(pixels: pa.Array) -> np.ndarray:

@@ -36,7 +36,9 @@ def read_matrices(matrices: DataFrame, root: str, band_cells: int = BAND_CELLS)
                 cells = _read_cells(folder, band["path"], size, positions[0], len(positions))
                 keys = batch.select(identity.names).take(np.full(len(cells), index))
                 row_no, col_no = (part.astype(np.int32) for part in np.divmod(positions, size))
-                yield pa.record_batch([*keys.columns, row_no, col_no, cells], [*identity.names, "row_no", "col_no", "cell"])
+                yield pa.record_batch(
+                    [*keys.columns, row_no, col_no, cells], [*identity.names, "row_no", "col_no", "cell"]
+                )
 
     return _bands(matrices, band_cells).mapInArrow(read, f"{identity.toDDL()}, row_no int, col_no int, cell double")
 
@@ -55,7 +57,9 @@ def write_matrices(cells: DataFrame, matrices: DataFrame, root: str, band_cells:
         return bands.select(["band"])
 
     banded = cells.join(matrices, identity).select(
-        F.col("path").alias("path"), F.floor(F.col("row_no") / _band_rows(band_cells)).alias("band"), "row_no", "col_no", "cell"
+        F.col("path").alias("path"), F.floor(
+            F.col("row_no") / _band_rows(band_cells)
+        ).alias("band"), "row_no", "col_no", "cell"
     )
     sides = [
         side.repartition(task_count(cells.sparkSession), "path", "band").groupBy("path", "band")

@@ -109,7 +109,9 @@ def test_every_ordinal_variant_is_at_its_optimum(examples, random):
 
     for variant, model in zip(variants, models):
         best = np.array([*model.weights.values(), *model.cuts[1:3]])
-        assert all(loss(variant, best + nudge) > loss(variant, best) for nudge in np.vstack([np.eye(5), -np.eye(5)]) / 1e4)
+        assert all(
+            loss(variant, best + nudge) > loss(variant, best) for nudge in np.vstack([np.eye(5), -np.eye(5)]) / 1e4
+        )
 
 
 @pytest.mark.parametrize("present", [(0, 1), (0, 2), (1, 2), (1, 1)])
@@ -156,7 +158,9 @@ def test_clusters_find_separate_groups(examples, random):
 def test_surrogate_slopes_approach_their_closed_form(examples):
     """Under the kernel, standard normal points centre on ``row / (1 + w²)``, where a square has twice that slope."""
     centres = np.array([[1.5, 0, 0], [-0.5, 1, 1]])
-    found = local_surrogates(examples(centres, np.zeros(2)), "id", FEATURES, lambda x: x[:, 0] ** 2 - x[:, 1] / 2, 1, 200_000)
+    found = local_surrogates(
+        examples(centres, np.zeros(2)), "id", FEATURES, lambda x: x[:, 0] ** 2 - x[:, 1] / 2, 1, 200_000
+    )
     explained = records(found, "id", "feature")
     slopes = [slope for centre in centres for slope in (2 * centre[0] / (1 + 0.75**2 * 3), -0.5, 0)]
     assert [row["weight"] for row in explained] == pytest.approx(slopes, abs=0.02)

@@ -56,6 +56,8 @@ def test_a_query_reaches_only_a_few_of_many_cells():
     cells = SpaceCells.fit(points, 50)
     home = cells.locate(points)
     filled = np.unique(home)
-    boxes = cells.boxes(filled, *(np.array([bound(points[home == cell], 0) for cell in filled]) for bound in (np.min, np.max)))
+    boxes = cells.boxes(
+        filled, *(np.array([bound(points[home == cell], 0) for cell in filled]) for bound in (np.min, np.max))
+    )
     visitors, _ = cells.within_reach(boxes, points, np.full(len(points), 0.01))
     assert len(filled) > 400 and len(visitors) < 3 * len(points)

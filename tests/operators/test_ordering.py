@@ -17,7 +17,9 @@ def rows(frame):
     """Most rows are in one group; there is a null group, and values repeat or are null."""
     draw = random.Random(5)
     groups = draw.choices(["hot", "a", "b", None], [20, 1, 1, 2], k=400)
-    return frame([(n, group, draw.choice([None, *range(9)])) for n, group in enumerate(groups)], "id int, g string, v int")
+    return frame(
+        [(n, group, draw.choice([None, *range(9)])) for n, group in enumerate(groups)], "id int, g string, v int"
+    )
 
 
 def trailing(in_order):

@@ -62,7 +62,9 @@ def test_products_have_a_cell_wherever_two_factors_meet(frame, block_size):
         return [(pair, i, j, DRAW.choice(values)) for i in range(size) for j in range(size) if DRAW.random() < share]
 
     left, right = (
-        cells(1, 8, 1, [0.0, 1.5, -2.25]) + cells(2, 10, 0.2, [0.0, 3.0]) + cells(3, 5, 0.5, [1.0, math.inf]) + cells(lone, 2, 1, [1.0])
+        cells(
+            1, 8, 1, [0.0, 1.5, -2.25]
+        ) + cells(2, 10, 0.2, [0.0, 3.0]) + cells(3, 5, 0.5, [1.0, math.inf]) + cells(lone, 2, 1, [1.0])
         for lone in (4, 5)
     )
     sums = {}

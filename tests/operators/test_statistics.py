@@ -67,7 +67,9 @@ def test_bin_count_rules_agree_with_numpy(frame, finite_table):
         assert counts[name, "auto"] == max(counts[name, "fd"], counts[name, "sturges"])
 
 
-@pytest.mark.parametrize("span, step", [(0, 1), (20, 1), (20.01, 2), (41, 5), (101, 10), (0.4, 0.02), (1.1 - 0.1, 0.05)])
+@pytest.mark.parametrize(
+    "span, step", [(0, 1), (20, 1), (20.01, 2), (41, 5), (101, 10), (0.4, 0.02), (1.1 - 0.1, 0.05)]
+)
 def test_nice_steps(span, step):
     assert histograms.nice_step(span, 20) == step
 

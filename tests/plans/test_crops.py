@@ -28,7 +28,9 @@ def test_overrides_come_last_and_unmapped_areas_are_reported(spark, frame, tmp_p
         "list_name string, entry_key string, entry_value string",
     )
     areas = ["\t7 ", "0070", "Eire", "Gone", "ÉIRE"]
-    stacked = frame([(1, area, "rye", 2000, 2.0, "t", "yield") for area in areas], f"{merge.EXPORT_SCHEMA}, metric string")
+    stacked = frame(
+        [(1, area, "rye", 2000, 2.0, "t", "yield") for area in areas], f"{merge.EXPORT_SCHEMA}, metric string"
+    )
     resolved = [row[1:3] for row in tuples(countries.resolve_areas(stacked, lookups))]
     assert resolved == [("AAA", "code"), (None, "unmapped"), (None, "unmapped"), ("CCC", "override"), ("BBB", "name")]
 
@@ -38,7 +40,9 @@ def test_overrides_come_last_and_unmapped_areas_are_reported(spark, frame, tmp_p
 
 
 def test_the_heat_map_holds_the_yearly_totals_and_zeros(spark, tables):
-    totals = {(row["crop_group"], str(row["crop_year"])): row for row in records(queries.group_year_totals(spark, tables))}
+    totals = {
+        (row["crop_group"], str(row["crop_year"])): row for row in records(queries.group_year_totals(spark, tables))
+    }
     heat_map = records(queries.group_heat_map(spark, tables))
     assert len(heat_map) == len(merge.METRICS) * len({group for group, _ in totals})
     for row in heat_map:

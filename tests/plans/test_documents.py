@@ -20,12 +20,17 @@ def test_a_folder_of_documents_is_numbered_and_indexed(spark, data_folder, tmp_p
 
 @pytest.mark.parametrize("block_lines", [2, 1000])
 def test_postings_are_joined_across_blocks_and_tasks(spark, frame, tmp_path, block_lines):
-    files = frame([("9.txt", "Rain rain\n" * 60), ("10.txt", "the\r\n\rRÄIN für"), ("x.txt", "rain")], "file_name string, text string")
+    files = frame(
+        [("9.txt", "Rain rain\n" * 60), ("10.txt", "the\r\n\rRÄIN für"), ("x.txt", "rain")],
+        "file_name string, text string",
+    )
     stop_list = frame([(" THE\t",), ("für",)], "entry string")
     segments = inverted_index.postings_segments(split_lines(files), stop_list, block_lines)
     inverted_index.publish_index(segments, str(tmp_path))
     every_line = ", ".join(map(str, range(1, 61)))
-    assert sorted(line for part in tmp_path.glob("*/part-*") for line in part.read_text().splitlines(keepends=True)) == [
+    assert sorted(
+        line for part in tmp_path.glob("*/part-*") for line in part.read_text().splitlines(keepends=True)
+    ) == [
         "fur\t(10.txt, 3)\n",
         f"rain\t(10.txt, 3) (9.txt, {every_line}) (x.txt, 1)\n",
     ]
@@ -34,7 +39,9 @@ def test_postings_are_joined_across_blocks_and_tasks(spark, frame, tmp_path, blo
 def test_the_stream_resumes_without_doubled_postings(frame, land, tmp_path, stop_before_writing):
     def follow(*documents: tuple) -> list[tuple]:
         stream, stop_list = land(documents, inverted_index.DOCUMENT_SCHEMA), frame([("the",)], "entry string")
-        return tuples(inverted_index.follow_documents(stream, stop_list, f"{tmp_path}/postings", f"{tmp_path}/progress", CATCH_UP))
+        return tuples(
+            inverted_index.follow_documents(stream, stop_list, f"{tmp_path}/postings", f"{tmp_path}/progress", CATCH_UP)
+        )
 
     assert follow((1, "a\n\nA a"), (2, None), (3, "The")) == [("a", 1, [1, 3])]
     stop_before_writing("postings")

@@ -9,7 +9,9 @@ from tests.support import records, tuples
 @pytest.fixture(scope="module")
 def complete(spark, tables):
     """The usable members' ids, levels and standardised features, worked out with pandas."""
-    members = load_members(spark, tables).toPandas().dropna(subset=[levels.LABEL, *levels.FEATURES]).sort_values("member_id")
+    members = (
+        load_members(spark, tables).toPandas().dropna(subset=[levels.LABEL, *levels.FEATURES]).sort_values("member_id")
+    )
     x = members[list(levels.FEATURES)].to_numpy(float)
     return members.member_id.to_numpy(), members[levels.LABEL].to_numpy(int), (x - x.mean(axis=0)) / x.std(axis=0)
 
@@ -62,7 +64,10 @@ def test_proportional_odds_and_its_reports_equal_an_independent_fit(spark, table
 
     cells = [(a, p, np.sum(test & (level == a) & (predicted == p))) for a in levels.LEVELS for p in levels.LEVELS]
     assert [row[:3] for row in tuples(queries.confusion_matrix(spark, tables))] == cells
-    areas = [np.mean(expected[test & (level == k), k - 1][:, None] > expected[test & (level != k), k - 1]) for k in levels.LEVELS]
+    areas = [
+        np.mean(expected[test & (level == k), k - 1][:, None] > expected[test & (level != k), k - 1])
+        for k in levels.LEVELS
+    ]
     (quality,) = records(queries.classification_metrics(spark, tables))
     assert quality["accuracy"] == pytest.approx(quality["recall"]) == pytest.approx(np.mean((predicted == level)[test]))
     assert quality["auc"] == pytest.approx(np.mean(areas), abs=1e-4)
@@ -103,7 +108,9 @@ def test_local_explanations_are_near_those_from_many_more_points(spark, tables,
     x = (x - x[train].mean(axis=0)) / x[train].std(axis=0)
     points = np.random.default_rng(12).standard_normal((200_000, x.shape[1]))
     design, chance = np.column_stack([points, np.ones(len(points))]), ordinal_chances(x, level, train)(points)[:, 1]
-    found = {(member, feature): weight for member, feature, weight, _ in tuples(queries.local_explanations(spark, tables))}
+    found = {
+        (member, feature): weight for member, feature, weight, _ in tuples(queries.local_explanations(spark, tables))
+    }
     assert len(found) == (~train).sum() * x.shape[1]
     errors = []
     for member, centre in zip(ids[~train][::5], x[~train][::5]):
@@ -114,7 +121,9 @@ def test_local_explanations_are_near_those_from_many_more_points(spark, tables,
 
 
 def test_the_forest_ranks_training_habits_above_age(spark, tables):
-    found = {feature: (importance, place) for feature, importance, place in tuples(queries.forest_importance(spark, tables))}
+    found = {
+        feature: (importance, place) for feature, importance, place in tuples(queries.forest_importance(spark, tables))
+    }
     assert sum(importance for importance, _ in found.values()) == pytest.approx(1)
     assert [place for _, place in sorted(found.values(), reverse=True)] == list(range(1, 15))
     assert min(found["session_duration_hours"], found["workout_frequency"]) > max(found["age"], found["workout_type"])

@@ -32,8 +32,12 @@ def test_boosting_predicts_held_out_prices(spark, tables):
 
 
 def test_equally_near_sites_go_by_name_and_no_sites_give_no_rows(frame):
-    listings = frame([(1, 0.0, 0.0), (2, 0.0, 0.0), (3, 1e6, 4.0), (4, None, 0.0)], "listing_id bigint, x double, y double")
-    sites = frame([("b", 3.0, 4.0), ("c", 3.0, 4.0), ("Z", -5.0, 0.0), ("A", np.inf, 0.0)], "site string, x double, y double")
+    listings = frame(
+        [(1, 0.0, 0.0), (2, 0.0, 0.0), (3, 1e6, 4.0), (4, None, 0.0)], "listing_id bigint, x double, y double"
+    )
+    sites = frame(
+        [("b", 3.0, 4.0), ("c", 3.0, 4.0), ("Z", -5.0, 0.0), ("A", np.inf, 0.0)], "site string, x double, y double"
+    )
     assert tuples(assign_to_sites(listings, sites)) == [(1, "Z", 5.0, 2), (2, "Z", 5.0, 2), (3, "b", 999_997.0, 1)]
     assert assign_to_sites(listings, sites.limit(0)).count() == 0
 

@@ -13,7 +13,9 @@ from tablework.streaming.runner import CATCH_UP
 from tests.support import tuples
 
 DAY = date(2025, 4, 1)
-OPENING = [(n, n % 3, "stored", 10.0, "rent", DAY, DAY, None) for n in range(25)] + [(90, 9, "x", 1.0, "y", DAY, DAY, DAY)]
+OPENING = [
+    (n, n % 3, "stored", 10.0, "rent", DAY, DAY, None) for n in range(25)
+] + [(90, 9, "x", 1.0, "y", DAY, DAY, DAY)]
 
 
 def request(number: int, kind: str, user: int, transaction=None, body=(None,) * 4, name=None) -> tuple:
@@ -50,7 +52,9 @@ def one_by_one(log: list[tuple]) -> list[tuple]:
 def test_merging_equals_applying_requests_one_by_one(frame, tmp_path, seed):
     log = random_log(seed)
     for so_far in (log[:150], log, log):
-        merged = changes.merge_requests(frame(OPENING, TRANSACTION_SCHEMA), frame(so_far, REQUEST_SCHEMA), str(tmp_path))
+        merged = changes.merge_requests(
+            frame(OPENING, TRANSACTION_SCHEMA), frame(so_far, REQUEST_SCHEMA), str(tmp_path)
+        )
         assert tuples(merged) == one_by_one(so_far)
 
 
@@ -77,7 +81,9 @@ def test_the_stream_copes_with_late_requests_and_a_stop(spark, frame, land, tmp_
 
 
 def test_invalid_submissions_are_quarantined_with_every_error(spark, frame, tmp_path):
-    good, bad = request(1, "create", 1, 1, ("a", math.inf, "b", DAY)), request(2, "update", 1, 1, ("\t\n", math.nan, "", None))
+    good, bad = request(1, "create", 1, 1, ("a", math.inf, "b", DAY)), request(
+        2, "update", 1, 1, ("\t\n", math.nan, "", None)
+    )
     requests = frame([good, bad, bad, request(3, "delete", 1, 1)], REQUEST_SCHEMA)
     verdicts = tuples(validation.validate_submissions(requests, f"{tmp_path}/valid", f"{tmp_path}/invalid"))
     assert [(number, len(errors), valid) for number, _, errors, valid in verdicts] == [(1, 0, True), (2, 4, False)]
@@ -87,7 +93,9 @@ def test_invalid_submissions_are_quarantined_with_every_error(spark, frame, tmp_
 
 def test_a_name_stays_taken_in_later_runs(frame, tmp_path):
     def register(names: dict) -> list[str]:
-        sign_ups = frame([request(number, "register", number, name=name) for number, name in names.items()], REQUEST_SCHEMA)
+        sign_ups = frame(
+            [request(number, "register", number, name=name) for number, name in names.items()], REQUEST_SCHEMA
+        )
         return [row[3] for row in tuples(users.register_users(sign_ups, str(tmp_path)))]
 
     assert register({1: "kim", 2: "kim", 3: "", 4: None}) == ["accepted", "name_taken", "accepted", "no_name"]

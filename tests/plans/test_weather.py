@@ -66,7 +66,11 @@ def test_refresh_completes_after_a_stop_and_keeps_other_rows(spark, frame, tmp_p
         return {name: sizes for name, *sizes in tuples(trends.refresh_trend_tables(spark, curated, serving))}
 
     empty = refresh()
-    assert (empty["overall_summary"], empty["dow_patterns"], empty["temp_extremes"]) == ([1, 0, 0], [0, 0, 0], [0, None, None])
+    assert (
+        empty["overall_summary"],
+        empty["dow_patterns"],
+        empty["temp_extremes"],
+    ) == ([1, 0, 0], [0, 0, 0], [0, None, None])
     refresh(reading("01-01 00", 1.0), reading("02-01 00", 2.0))
     stop_before_writing("temp_extremes")
     with pytest.raises(RuntimeError, match="stopped"):
@@ -78,7 +82,9 @@ def test_refresh_completes_after_a_stop_and_keeps_other_rows(spark, frame, tmp_p
 
 def test_late_revisions_rewrite_or_remove_their_month(land, tmp_path, stop_before_writing):
     def follow(*rows: tuple) -> list[tuple]:
-        table = follow_monthly_trends(land(rows, ingest.ARCHIVE_SCHEMA), f"{tmp_path}/serving", f"{tmp_path}/state", CATCH_UP)
+        table = follow_monthly_trends(
+            land(rows, ingest.ARCHIVE_SCHEMA), f"{tmp_path}/serving", f"{tmp_path}/state", CATCH_UP
+        )
         return tuples(table.select("month", "max_temperature", "total_hours"))
 
     first = [reading("01-01 00", 5.0), reading("01-01 01", 30.0), reading("02-01 00", 7.0), reading("03-01 00", 8.0)]
@@ -114,7 +120,9 @@ def test_scoring_loses_nothing_when_stopped_between_its_writes(spark, frame, lan
     model, serving = f"{tmp_path}/model", f"{tmp_path}/serving"
 
     def consume(*messages: tuple):
-        return live.store_and_score_readings(land(messages, MESSAGE_SCHEMA), model, serving, f"{tmp_path}/progress", CATCH_UP)
+        return live.store_and_score_readings(
+            land(messages, MESSAGE_SCHEMA), model, serving, f"{tmp_path}/progress", CATCH_UP
+        )
 
     with pytest.raises(FileNotFoundError, match="no trained model"):
         consume(message(1, 0, 1.0, city=None), ("a", "timed out", 2))
@@ -138,7 +146,9 @@ def test_wet_hours_are_recognised_also_by_a_copy_of_the_model(spark, tables, tmp
     assert ranking_metrics(judged, ["split"]).where("split = 'test'").first().auc > 0.9
 
     copy = rain_models.load_model(spark, str(shutil.copytree(tmp_path / "model", tmp_path / "copy")))
-    assert tuples(curated.select("city", "timestamp", copy.prediction())) == tuples(scored.select("city", "timestamp", "probability"))
+    assert tuples(
+        curated.select("city", "timestamp", copy.prediction())
+    ) == tuples(scored.select("city", "timestamp", "probability"))
 
 
 def test_the_whole_system_can_be_run_again_after_a_stop(spark, tables, tmp_path, stop_before_writing):

@@ -38,7 +38,9 @@ def test_upsert_replaces_by_key_and_deletes(spark, frame, tmp_path):
     assert tuples(table.read()) == expected
     table.compact()
     assert tuples(table.read()) == expected
-    assert {path.rpartition("/")[0] for path in table.read().inputFiles()} == {f"file://{latest_version(spark, table.root)}"}
+    assert {
+        path.rpartition("/")[0] for path in table.read().inputFiles()
+    } == {f"file://{latest_version(spark, table.root)}"}
 
 
 def test_precedence_beats_arrival_order(spark, frame, tmp_path):
@@ -73,4 +75,6 @@ def test_run_log_appends_replaces_and_widens(spark, frame, tmp_path):
     log_runs(frame([("a", 1), ("b", 2)], "model string, old int"), root)
     log_runs(frame([("b", 0.5)], "model string, new double"), root)
     log_runs(frame([("a", 0.25)], "model string, new double"), root, replace_by="model")
-    assert [tuple(row) for row in read_run_log(spark, root).collect()] == [("b", 2, None), ("b", None, 0.5), ("a", None, 0.25)]
+    assert [
+        tuple(row) for row in read_run_log(spark, root).collect()
+    ] == [("b", 2, None), ("b", None, 0.5), ("a", None, 0.25)]
