@@ -8,9 +8,8 @@ _LOBES = 3
 def resize(pixels: np.ndarray, size: int) -> np.ndarray:
     """A ``height × width × channels`` picture at ``size × size``, by a Lanczos filter."""
     height, width, _ = pixels.shape
-    planes = _lanczos_weights(
-        height, size
-    ) @ pixels.transpose(2, 0, 1).astype(float, "C") @ _lanczos_weights(width, size).T
+    down, across = _lanczos_weights(height, size), _lanczos_weights(width, size)
+    planes = down @ pixels.transpose(2, 0, 1).astype(float, "C") @ across.T
     return np.rint(planes.clip(0, 255)).astype(np.uint8).transpose(1, 2, 0)
 
 

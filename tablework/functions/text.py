@@ -3,8 +3,6 @@
 import re
 from collections.abc import Iterable
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,13 +48,11 @@ def contains_flags(text: Column | str, names: Iterable[str]) -> Column:
     return F.array(*[text.contains(name).cast("int") for name in names])
 
 
-def _decompose(texts: pa.Array) -> pa.Array:
-    return pc.utf8_normalize(texts, form="NFKD")
-
-
 def fold(text: Column | str) -> Column:
-    """Lower-case text without accents, with ligatures and other compatibility forms spelled out."""
-    decomposed = F.arrow_udf(_decompose, "string")(text)
+    """Lower-case text without accents, with ligatures and other compatibility forms spelled out; empty for null."""
+    # Spark has no function for NFKD, but it ships ICU, whose normaliser keeps the work in the JVM.
+    normalizer, compatibility = F.lit("com.ibm.icu.text.Normalizer"), F.lit(True)
+    decomposed = F.java_method(normalizer, F.lit("decompose"), F.coalesce(text, F.lit("")), compatibility)
     return F.lower(F.regexp_replace(decomposed, _COMBINING_MARKS, ""))
 
 

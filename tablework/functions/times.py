@@ -18,10 +18,14 @@ def _wall_clock_epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+def _since_epoch(wall_clock: Column) -> Column:
+    return wall_clock.try_cast("timestamp_ntz") - _wall_clock_epoch()
+
+
 def parse_offset_timestamp(text: Column | str) -> Column:
     """``YYYY-MM-DD HH:MM:SS±HH:MM`` as an instant; null for any other text or an impossible date."""
     text = as_column(text)
-    wall_clock = (text.substr(1, 19).try_cast("timestamp_ntz") - _wall_clock_epoch()).cast("long")
+    wall_clock = _since_epoch(text.substr(1, 19)).cast("long")
     offset = text.substr(21, 2).try_cast("int") * SECONDS_PER_HOUR + text.substr(24, 2).try_cast("int") * 60
     east = F.when(text.substr(20, 1) == "+", 1).otherwise(-1)
     return F.when(text.rlike(_WITH_OFFSET), F.timestamp_seconds(wall_clock - east * offset))
@@ -29,8 +33,8 @@ def parse_offset_timestamp(text: Column | str) -> Column:
 
 def parse_utc_timestamp(text: Column | str) -> Column:
     """``YYYY-MM-DDTHH:MM:SS[.ffffff]``, read as UTC; null for any other text or an impossible date."""
-    text = as_column(text)
-    return F.when(text.rlike(_WITHOUT_ZONE), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    well_formed = F.regexp_extract(text, _WITHOUT_ZONE, 0)
+    return F.timestamp_seconds(_since_epoch(well_formed).cast("decimal(18,6)"))
 
 
 def utc_date(instant: Column | str) -> Column:

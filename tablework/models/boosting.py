@@ -9,6 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import logistic
-from tablework.models.blocks import Blocks, numeric_blocks
+from tablework.operators.blocks import Blocks, numeric_blocks
 from tablework.operators.distributions import distribution
 from tablework.operators.reshaping import numeric_values
 
@@ -54,12 +55,14 @@ class Tree(NamedTuple):
 
     def leaf_of(self, columns: np.ndarray) -> np.ndarray:
         """Each row's position in the lowest level; ``columns`` holds one array per feature."""
-        row_count = columns.shape[1]
-        starts, thresholds = np.array(self.features, int) * row_count, np.array(self.thresholds, columns.dtype)
-        rows, node = np.arange(row_count), np.zeros(row_count, int)
-        for _ in range(len(starts).bit_length()):
-            node += node + 1 + (columns.take(starts.take(node) + rows) > thresholds.take(node))
-        return node - len(starts)
+        node = np.zeros(columns.shape[1], np.min_scalar_type(len(self.features)))
+        splits = zip(self.features, self.thresholds)
+        for level in range(len(self.features).bit_length()):
+            goes_right = np.zeros(len(node), bool)
+            for position, (feature, threshold) in enumerate(islice(splits, 2**level)):
+                goes_right |= (node == position) & (columns[feature] > threshold)
+            node += node + goes_right
+        return node.astype(int)
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
         return np.take(self.values, self.leaf_of(columns))
@@ -148,9 +151,8 @@ def _grow(blocks: Blocks, how: Boosting, feature_count: int, random: np.random.G
         nodes = np.arange(len(gain))
         feature, last_left_bin = np.divmod(gain.reshape(len(nodes), -1).argmax(axis=1), _BINS)
         values = how.learning_rate * steps[:2, nodes, feature, last_left_bin].T.ravel()
-        tree = Tree(
-            tree.features + offered[feature].tolist(), tree.thresholds + last_left_bin.tolist(), values.tolist()
-        )
+        features, thresholds = offered[feature].tolist(), last_left_bin.tolist()
+        tree = Tree(tree.features + features, tree.thresholds + thresholds, values.tolist())
         gains += gain[nodes, feature, last_left_bin].tolist()
     return tree, gains
 

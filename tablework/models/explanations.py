@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tablework.models.blocks import as_matrix
+from tablework.operators.blocks import as_matrix
 
 _ROWS_PER_STEP = 128
 

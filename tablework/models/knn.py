@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablework.operators.neighbours import nearest_neighbours
+from tablework.operators.neighbours.search import nearest_neighbours
 
 
 def labelled_points(train: DataFrame, key: str, features: Sequence[str], label: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import weighted_sum
-from tablework.models.blocks import numeric_blocks
+from tablework.operators.blocks import sum_over_rows
 
 # Directions with less than this share of the largest variance are exact dependencies among the features.
 _RANK_TOLERANCE = 1e-12
@@ -29,8 +29,9 @@ class LinearModel:
         Where features are constant or depend on each other, the fit with the smallest coefficients is taken,
         which Spark ML's solver does not promise.
         """
-        with numeric_blocks(train, [F.lit(1), *features, label]) as blocks:
-            products = blocks.sum(lambda block: block.T @ block)
+        products = sum_over_rows(train, [F.lit(1), *features, label], lambda block: block.T @ block)
+        if not products.any():
+            raise ValueError("There are no rows to fit a model to.")
         if not np.isfinite(products).all():
             raise ValueError("A feature or the label has missing values.")
         count, sums = products[0, 0], products[0, 1:]

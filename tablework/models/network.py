@@ -14,7 +14,7 @@ from typing import NamedTuple, Self
 import numpy as np
 
 from tablework.functions.numbers import logistic
-from tablework.models.blocks import Blocks
+from tablework.operators.blocks import Blocks
 
 _ADAM_DECAYS = (0.9, 0.999)
 # Validation counts logits in bins of 1/256 between these limits, which gives the ROC area in one cheap pass.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import add_all, logistic, sigmoid, weighted_sum
-from tablework.models.blocks import numeric_blocks
+from tablework.operators.blocks import numeric_blocks
 from tablework.sources.tables import small_table
 
 _MAX_PASSES = 100

@@ -8,7 +8,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from tablework.models.blocks import training_partitions
+from tablework.operators.blocks import training_partitions
 from tablework.session import cached
 
 

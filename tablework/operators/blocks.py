@@ -1,8 +1,8 @@
-"""Training rows as cached NumPy blocks, over which a fit sums its statistics once per pass.
+"""Sums of NumPy statistics over blocks of rows, in one pass or over a cache in many.
 
 Fits that Spark ML lacks share one shape: every partition computes a small array, such as a gradient or a
 histogram, and the arrays are added up. Hundreds of such passes may be needed, and only the RDD interface
-runs one without planning a query and adds the results in a tree, so this is the one module that uses it.
+runs one without planning a query and adds the results in a tree, so this is the one module that computes on it.
 """
 
 import gc
@@ -26,7 +26,10 @@ _FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 2_000_000
 _BATCHES_PER_BLOCK = 4
 _RESULTS_PER_REDUCER = 64
-_UPDATES_PER_CHECKPOINT = 10
+_UPDATES_PER_CACHE = 4
+_UPDATES_PER_CHECKPOINT = 20
+
+Statistic = Callable[[Any], np.ndarray]
 
 
 def training_partitions(rows: DataFrame, row_cost: int = 1) -> DataFrame:
@@ -48,35 +51,50 @@ def as_matrix(rows: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.nda
     return np.column_stack([np.asarray(rows.column(name), float) for name in columns])
 
 
+def sum_over_rows(rows: DataFrame, columns: Sequence[Column | str], statistic: Statistic) -> np.ndarray:
+    """The sum of ``statistic`` over the columns as matrices of doubles, in one pass without shuffle or cache."""
+    doubles = _as_doubles(rows, columns)
+    names = doubles.columns
+    nothing = statistic(np.empty((0, len(names))))
+
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        yield sum((statistic(as_matrix(batch, names)) for batch in batches), nothing)
+
+    partial_sums = _objects(doubles, partial_sum)
+    return _add_up(partial_sums) if partial_sums.getNumPartitions() else nothing
+
+
 class Blocks:
     """Cached blocks of rows. A lost executor's blocks are computed again from their lineage."""
 
     def __init__(self, blocks: RDD):
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self._depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _RESULTS_PER_REDUCER)))
         self._replaced: list[RDD] = []
+        self._current = self._blocks
         self._updates = 0
 
-    def sum(self, statistic: Callable[[Any], np.ndarray]) -> np.ndarray:
+    def sum(self, statistic: Statistic) -> np.ndarray:
         """One pass: the sum of ``statistic`` over all blocks."""
 
-        def partial_sum(blocks: Iterator[Any]) -> list[np.ndarray]:
+        def partial_sum(blocks: Iterator[Any]) -> Iterator[np.ndarray]:
             # A worker sweeps its whole heap after every task, which takes longer than a short pass.
             # Freezing what it has imported so far leaves that out of the sweeps.
             if not gc.get_freeze_count():
                 gc.freeze()
-            return [sum(map(statistic, blocks))]
+            yield sum(map(statistic, blocks))
 
-        total = self._blocks.mapPartitions(partial_sum).treeReduce(np.add, self._depth)
+        total = _add_up(self._current.mapPartitions(partial_sum))
         while self._replaced:
             self._replaced.pop().unpersist()
         return total
 
     def update(self, change: Callable[[Any], Any]) -> None:
-        """Replace every block by ``change(block)`` during the next pass, now and then with a checkpoint."""
-        self._replaced.append(self._blocks)
-        self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        """Replace every block by ``change(block)``. Every few changes are cached, and more rarely checkpointed."""
+        self._current = self._current.map(change)
         self._updates += 1
+        if self._updates % _UPDATES_PER_CACHE == 0:
+            self._replaced.append(self._blocks)
+            self._blocks = self._current.persist(StorageLevel.MEMORY_AND_DISK)
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
 
@@ -89,12 +107,12 @@ class Blocks:
 def cached_blocks(rows: DataFrame, convert: Callable[[pa.Table], Any]) -> Iterator[Blocks]:
     """What ``convert`` makes of each few Arrow batches of the rows, for the length of a ``with`` block."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Any]:
         while several := list(islice(batches, _BATCHES_PER_BLOCK)):
-            yield pa.record_batch({"block": [cloudpickle.dumps(convert(pa.Table.from_batches(several)))]})
+            yield convert(pa.Table.from_batches(several))
 
     shared_folder(rows.sparkSession)
-    blocks = Blocks(rows.mapInArrow(pack, "block binary").rdd.map(lambda row: cloudpickle.loads(row.block)))
+    blocks = Blocks(_objects(rows, to_blocks))
     try:
         yield blocks
     finally:
@@ -108,7 +126,25 @@ def numeric_blocks(
     row_cost: int = 1,
 ) -> AbstractContextManager[Blocks]:
     """The columns as matrices of doubles, or as whatever ``convert`` makes of each matrix."""
-    names = [f"c{position}" for position in range(len(columns))]
-    doubles = [as_column(column).cast("double").alias(name) for column, name in zip(columns, names)]
-    dealt = training_partitions(rows, row_cost).select(doubles)
-    return cached_blocks(dealt, lambda table: convert(as_matrix(table, names)))
+    doubles = _as_doubles(training_partitions(rows, row_cost), columns)
+    names = doubles.columns
+    return cached_blocks(doubles, lambda table: convert(as_matrix(table, names)))
+
+
+def _as_doubles(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    return rows.select([as_column(column).cast("double").alias(f"c{n}") for n, column in enumerate(columns)])
+
+
+def _objects(rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterator[Any]]) -> RDD:
+    """The objects that ``produce`` makes of each partition. Arrow spares the rows a conversion one by one."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for product in produce(batches):
+            yield pa.record_batch({"packed": [cloudpickle.dumps(product)]})
+
+    return rows.mapInArrow(pack, "packed binary").rdd.map(lambda row: cloudpickle.loads(row.packed))
+
+
+def _add_up(partial_sums: RDD) -> np.ndarray:
+    levels = math.ceil(math.log(partial_sums.getNumPartitions(), _RESULTS_PER_REDUCER))
+    return partial_sums.treeReduce(np.add, max(1, levels))

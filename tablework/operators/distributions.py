@@ -4,14 +4,15 @@ Spark's exact ``percentile`` keeps all distinct values of a group in one buffer.
 first and the counts cumulated over range partitions, so no task holds more than a slice of a group.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import finite, sum_or_zero
+from tablework.operators.joins import join_per_key
 from tablework.operators.ordering import with_running_sums
-from tablework.operators.reshaping import stack
+from tablework.operators.reshaping import stack_aggregates
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_FACTOR = 1.5
@@ -65,8 +66,7 @@ def box_plots(values: DataFrame, by: Sequence[str]) -> DataFrame:
     reach = (F.col("q3") - F.col("q1")) * FENCE_FACTOR + _FENCE_TOLERANCE
     inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        counted.select(*by, "value", "count")
-        .join(boxes, list(by))
+        join_per_key(counted.select(*by, "value", "count"), boxes, by)
         .groupBy(boxes.columns)
         .agg(
             F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
@@ -77,16 +77,15 @@ def box_plots(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def approximate_five_numbers(
-    rows: DataFrame, by: Sequence[str], columns: Iterable[str], label: str, rank_error: float = 0.001
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str], label: str, rank_error: float = 0.002
 ) -> DataFrame:
     """Exact count and extremes with sketched quartiles of each column's finite values, in one pass."""
-    aggregates, records = [], {}
-    for name in columns:
-        value = finite(name)
+
+    def five_numbers(value: Column) -> dict[str, Column]:
         sketch = F.percentile_approx(value, list(QUARTILES.values()), int(1 / rank_error))
-        figures = {"value_count": F.count(value), "min_value": F.min(value)}
-        figures |= {quartile: sketch[index] for index, quartile in enumerate(QUARTILES)}
-        figures["max_value"] = F.max(value)
-        aggregates.append(F.struct(*[figure.alias(field) for field, figure in figures.items()]).alias(name))
-        records[name] = {field: F.col(name)[field] for field in figures}
-    return rows.groupBy(*by).agg(*aggregates).select(*by, stack(label, records)).where("value_count > 0")
+        quartiles = {name: sketch[position] for position, name in enumerate(QUARTILES)}
+        return {"value_count": F.count(value), "min_value": F.min(value), **quartiles, "max_value": F.max(value)}
+
+    numbers = rows.select(*by, *[finite(name).alias(name) for name in columns])
+    figures = {name: five_numbers(F.col(name)) for name in columns}
+    return stack_aggregates(numbers, by, label, figures).where("value_count > 0")

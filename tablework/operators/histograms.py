@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tablework.functions.numbers import add_all, finite
 from tablework.operators.reshaping import numeric_values, stack, with_empty_groups
-from tablework.session import spread
 from tablework.sources.tables import small_table
 
 # Keeps a value that lies on a bin's edge from falling below it through floating-point error.
@@ -79,7 +78,7 @@ def equal_width_histograms(rows: DataFrame, bins: Mapping[str, EqualBins]) -> Da
 def pair_grid(rows: DataFrame, bins: Mapping[str, EqualBins], count_name: str) -> DataFrame:
     """Two-dimensional bin counts for every pair of columns: a scatter-plot matrix that loses no row."""
     pairs = list(combinations(sorted(bins), 2))
-    binned = spread(rows.select([grid.number_of(name).alias(name) for name, grid in bins.items()]))
+    binned = rows.select([grid.number_of(name).alias(name) for name, grid in bins.items()])
     cells = F.arrays_zip(F.array(*[a for a, _ in pairs]).alias("bin_a"), F.array(*[b for _, b in pairs]).alias("bin_b"))
     counts = (
         binned.select(F.posexplode(cells).alias("pair", "cell"))

@@ -5,7 +5,7 @@ hot group spans as many slices as it needs, and each slice is told what lies bef
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -82,15 +82,34 @@ def with_running_sums(rows: DataFrame, amounts: Mapping[str, Column], order_by:
     return _join_pieces(sliced, pieces, by).select(*rows.columns, *so_far, *totals)
 
 
-def take_slices(rows: DataFrame, order_by: Order, slices: Mapping[str, slice]) -> DataFrame:
-    """The rows in named Python-style slices of a sort order, with ``slice_name`` and ``row_no`` from 0."""
-    numbered = with_row_number(rows, "row_no", order_by, start=0)
-    row_count = numbered.count()
+def sort_order(ascending: Mapping[str, bool], backwards: bool = False) -> list[Column]:
+    """The order by columns that each ascend or descend with nulls last, or the exact reverse of that order."""
+    up, down = (F.desc_nulls_first, F.asc_nulls_first) if backwards else (F.asc_nulls_last, F.desc_nulls_last)
+    return [up(name) if rises else down(name) for name, rises in ascending.items()]
+
+
+def take_slices(
+    rows: DataFrame, ascending: Mapping[str, bool], slices: Mapping[str, slice], near_end: int = 10_000
+) -> DataFrame:
+    """The rows in named Python-style slices of a :func:`sort_order`, with ``slice_name`` and ``row_no`` from 0.
+
+    A slice within ``near_end`` rows of either end is a top-k search. Only deeper ones sort the whole table.
+    """
+    order, row_count = sort_order(ascending), rows.count()
+    all_numbered = cache(lambda: with_row_number(rows, "row_no", order, start=0))
 
     def take(name: str, bounds: slice) -> DataFrame:
         first, stop, step = bounds.indices(row_count)
         if step != 1:
             raise ValueError(f"Slice {name!r} has a step; only runs of consecutive rows can be taken.")
+        place = F.row_number().over(Window.orderBy(*order)).cast("long") - 1
+        if stop <= near_end:
+            numbered = rows.orderBy(*order).limit(stop).withColumn("row_no", place)
+        elif row_count - first <= near_end:
+            last_rows = rows.orderBy(*sort_order(ascending, backwards=True)).limit(row_count - first)
+            numbered = last_rows.withColumn("row_no", place + first)
+        else:
+            numbered = all_numbered()
         inside = numbered.where(F.col("row_no").between(first, stop - 1))
         return inside.select(F.lit(name).alias("slice_name"), "row_no", *rows.columns)
 

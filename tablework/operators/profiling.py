@@ -1,21 +1,24 @@
 """Tables that describe a table: missing values, statistics, value counts and how columns go together."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
-from tablework.functions.numbers import clip, finite, sum_or_zero, without_nan
+from tablework.functions.numbers import finite, sum_or_zero, without_nan
+from tablework.operators.blocks import sum_over_rows
 from tablework.operators.distributions import QUARTILES, distribution, summarize
 from tablework.operators.encoding import categories
 from tablework.operators.reshaping import numeric_values, stack, with_empty_groups
-from tablework.session import spread
 from tablework.sources.tables import small_table
 
 # An information below this many nats is what is left of adding and subtracting equal entropies.
 _NO_INFORMATION = 1e-13
+# A column is constant if its squared deviations are explained, up to this share, by the error of its mean.
+_NO_VARIANCE = 1e-6
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -48,9 +51,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
     types = [(field.name, isinstance(field.dataType, NumericType)) for field in rows.schema]
     columns = small_table(rows.sparkSession, types, "column_name string, numeric boolean")
     kind = F.when(F.col("numeric") & (F.col("present_count") > 0), "number").otherwise("text")
-    return with_empty_groups(
-        found, columns, ["column_name"], list(counts)
-    ).select("column_name", kind.alias("kind"), *counts)
+    profile = with_empty_groups(found, columns, ["column_name"], list(counts))
+    return profile.select("column_name", kind.alias("kind"), *counts)
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -73,23 +75,40 @@ def category_counts(rows: DataFrame, columns: Sequence[str], count_name: str) ->
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for every ordered pair of columns, over the rows where both are finite.
 
-    It is null where either column is constant over those rows.
+    It is null where either column is constant over those rows. One pass finds each pair's means and a second
+    the deviations from them, so large values with a small spread lose no accuracy.
     """
-    pairs = list(combinations_with_replacement(columns, 2))
-    numbers = spread(rows.select([finite(name).alias(name) for name in columns]))
-    values = F.arrays_zip(F.array(*[a for a, _ in pairs]).alias("a"), F.array(*[b for _, b in pairs]).alias("b"))
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    found = (
-        numbers.select(F.posexplode(values).alias("pair", "values"))
-        .select("pair", "values.*")
-        .dropna()
-        .groupBy("pair")
-        .agg(F.count("*").alias("pair_count"), F.when(both_vary, clip(coefficient, -1.0, 1.0)).alias("correlation"))
-    )
-    ordered = sorted({(index, *names) for index, pair in enumerate(pairs) for names in (pair, pair[::-1])})
-    cells = small_table(rows.sparkSession, ordered, "pair int, column_a string, column_b string")
-    return with_empty_groups(found, cells, ["pair"], ["pair_count"]).drop("pair")
+    values = [finite(name) for name in columns]
+
+    def pair_sums(block: np.ndarray) -> np.ndarray:
+        present = np.isfinite(block).astype(float)
+        return np.array([present.T @ present, present.T @ np.nan_to_num(block)])
+
+    counts, sums = sum_over_rows(rows, values, pair_sums)
+    means = sums / np.maximum(counts, 1)
+
+    def pair_deviations(block: np.ndarray) -> np.ndarray:
+        """Entry ``[a, b]`` is about column ``b`` over the rows that also have ``a``."""
+        moments = np.zeros((3, *means.shape))
+        for a in range(len(columns)):
+            others, own = block - means[a], block[:, [a]] - means[:, a]
+            unpaired = np.isnan(others + own)
+            others[unpaired] = own[unpaired] = 0
+            moments[:, a] = others.sum(axis=0), np.vecdot(others, others, axis=0), np.vecdot(others, own, axis=0)
+        return moments
+
+    drift, raw_squares, products = sum_over_rows(rows, values, pair_deviations) / np.maximum(counts, 1)
+    variances = raw_squares - drift**2
+    varies = variances > _NO_VARIANCE * raw_squares
+    cells = []
+    for a, b in product(range(len(columns)), repeat=2):
+        coefficient = None
+        if varies[a, b] and varies[b, a]:
+            covariance = products[min(a, b), max(a, b)] - drift[a, b] * drift[b, a]
+            coefficient = np.clip(covariance / np.sqrt(variances[a, b] * variances[b, a]), -1, 1)
+        cells.append((columns[a], columns[b], int(counts[a, b]), coefficient))
+    schema = "column_a string, column_b string, pair_count bigint, correlation double"
+    return small_table(rows.sparkSession, cells, schema)
 
 
 def mutual_information(rows: DataFrame, features: Mapping[str, Column], label: str) -> DataFrame:

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from tablework.functions.numbers import finite
 from tablework.session import task_count
 
+Records = Mapping[str, Mapping[str, Column]]
 
-def stack(label: str, records: Mapping[str, Mapping[str, Column]]) -> Column:
+
+def stack(label: str, records: Records) -> Column:
     """A generator of one row per record, with the record's name in the column ``label``."""
-    structs = [
-        F.struct(F.lit(name).alias(label), *[value.alias(field) for field, value in record.items()])
-        for name, record in records.items()
-    ]
-    return F.inline(F.array(*structs))
+    return F.inline(_as_array(label, records))
+
+
+def stack_aggregates(rows: DataFrame, by: Sequence[str], label: str, records: Records) -> DataFrame:
+    """One row per group and record of aggregates. The rows are stacked after the aggregation, not before."""
+    return rows.groupBy(*by).agg(_as_array(label, records).alias("_records")).select(*by, F.inline("_records"))
 
 
 def numeric_values(rows: DataFrame, columns: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -45,3 +48,11 @@ def with_empty_groups(totals: DataFrame, groups: DataFrame, keys: Sequence[str],
     """One row per row of ``groups``; where ``totals`` has none, the ``zeros`` are 0 and the rest null."""
     filled = {name: F.coalesce(name, F.lit(0)) for name in zeros}
     return groups.join(totals, list(keys), "left").withColumns(filled)
+
+
+def _as_array(label: str, records: Records) -> Column:
+    structs = [
+        F.struct(F.lit(name).alias(label), *[value.alias(field) for field, value in record.items()])
+        for name, record in records.items()
+    ]
+    return F.array(*structs)

@@ -68,6 +68,5 @@ def profile(merged: DataFrame) -> DataFrame:
         )
     )
     metrics = small_table(merged.sparkSession, zip(METRICS), "metric string")
-    return with_empty_groups(
-        found, metrics, ["metric"], list(counts)
-    ).withColumn("units", F.coalesce("units", F.array()))
+    profiled = with_empty_groups(found, metrics, ["metric"], list(counts))
+    return profiled.withColumn("units", F.coalesce("units", F.array()))

@@ -70,7 +70,7 @@ def heat_map_shades(yearly: DataFrame) -> DataFrame:
     positive = F.when(F.col("total") > 0, F.col("total"))
     scales = cells.groupBy("metric").agg(F.min(positive).alias("scale_low"), F.max(positive).alias("scale_high"))
     shade = F.try_divide(F.log(positive / F.col("scale_low")), F.log(F.col("scale_high") / F.col("scale_low")))
-    return cells.join(scales, "metric").withColumn("shade", shade)
+    return cells.join(F.broadcast(scales), "metric").withColumn("shade", shade)
 
 
 def _sums() -> list[Column]:

@@ -23,10 +23,13 @@ def occurrences(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
 
     ``stop_list`` has one column. Its entries are stripped and lower-cased but keep their accents.
     """
-    others = [name for name in lines.columns if name != "line"]
     stop_words = stop_list.select(F.lower(strip(stop_list[0])).alias("word"))
-    found = lines.select(*others, F.explode(F.array_distinct(words(fold("line")))).alias("word"))
-    return found.join(stop_words, "word", "anti")
+    return (
+        lines.withColumn("line", fold("line"))
+        .withColumn("word", F.explode(F.array_distinct(words("line"))))
+        .drop("line")
+        .join(stop_words, "word", "anti")
+    )
 
 
 def postings_segments(lines: DataFrame, stop_list: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -101,7 +104,10 @@ def build_index(spark: SparkSession, text_folder: str, stop_word_file: str, inde
 
 
 def document_postings(documents: DataFrame, stop_list: DataFrame) -> DataFrame:
-    """One row per word and ``doc_id``, with the ascending numbers of the lines that hold the word."""
+    """One row per word and ``doc_id``, with the ascending numbers of the lines that hold the word.
+
+    The texts are partitioned by document up front, which spares their far more numerous words a shuffle.
+    """
     texts = documents.select("doc_id", "text").repartition(task_count(documents.sparkSession), "doc_id")
     found = occurrences(split_lines(texts), stop_list)
     return found.groupBy("word", "doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("line_numbers"))
@@ -120,7 +126,7 @@ def follow_documents(
     def add(batch: DataFrame) -> None:
         postings.upsert(document_postings(batch, stop_list))
 
-    for_each_batch(documents.select("doc_id", "text"), add, progress_path, interval_seconds)
+    for_each_batch(documents, add, progress_path, interval_seconds)
     return postings.read()
 
 

@@ -25,7 +25,7 @@ def load_stop_list(spark: SparkSession, tables: str) -> DataFrame:
 def index_stream_update(spark: SparkSession, tables: str) -> DataFrame:
     """The table of postings after all documents arrived as a stream."""
     home = scratch_folder(spark, "postings")
-    documents = replay(load_documents(spark, tables), f"{home}/landing")
+    documents = replay(spread(load_documents(spark, tables)), f"{home}/landing")
     return follow_documents(documents, load_stop_list(spark, tables), f"{home}/table", f"{home}/progress", CATCH_UP)
 
 

@@ -38,8 +38,7 @@ def rank_by_mutual_information(members: DataFrame, csv_path: str) -> DataFrame:
 
 
 def _publish_ranking(per_feature: DataFrame, score: Column, csv_path: str) -> DataFrame:
-    ranked = enumerate(per_feature.orderBy(score.desc(), "feature").take(len(CANDIDATES)), start=1)
-    schema = f"{per_feature.schema.toDDL()}, place int"
-    return publish_report(
-        small_table(per_feature.sparkSession, [(*row, place) for place, row in ranked], schema), csv_path, "place"
-    )
+    in_order = per_feature.orderBy(score.desc(), "feature").take(len(CANDIDATES))
+    ranked = [(*row, place) for place, row in enumerate(in_order, start=1)]
+    ranking = small_table(per_feature.sparkSession, ranked, f"{per_feature.schema.toDDL()}, place int")
+    return publish_report(ranking, csv_path, "place")

@@ -17,7 +17,7 @@ from tablework.operators.preparation import Scaling
 from tablework.operators.reshaping import stack
 from tablework.operators.sampling import is_test, is_train, split_by_id
 from tablework.plans.gym.members import NUMERIC, SEED
-from tablework.session import concurrently, materialize, spread
+from tablework.session import concurrently, materialize, task_count
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +26,8 @@ LEVELS = (1, 2, 3)
 FEATURES = tuple(name for name in NUMERIC if name != LABEL)
 MEASURES = ("accuracy", "precision", "recall", "f1", "auc", "average_precision")
 
+_LEAST_CHANCE = 1e-15
+
 
 def level_index() -> Column:
     """The level counted from 0, as the models take it."""
@@ -34,16 +36,9 @@ def level_index() -> Column:
 
 def standardised(members: DataFrame, by_train_only: bool = False) -> DataFrame:
     """The members with a known level and all features, with their ``split`` and standardised features."""
-    complete = (
-        members.where(F.col(LABEL).isin(*LEVELS))
-        .select(
-            "member_id",
-            split_by_id("member_id").alias("split"),
-            LABEL,
-            *[finite(name).alias(name) for name in FEATURES],
-        )
-        .dropna()
-    )
+    features = [finite(name).alias(name) for name in FEATURES]
+    known = members.where(F.col(LABEL).isin(*LEVELS))
+    complete = known.select("member_id", split_by_id("member_id").alias("split"), LABEL, *features).dropna()
     return Scaling.fit(complete.where(is_train()) if by_train_only else complete, FEATURES).apply(complete)
 
 
@@ -90,19 +85,29 @@ def confusion(predictions: DataFrame) -> DataFrame:
     return matrix.withColumnRenamed("row_count", "member_count")
 
 
-def quality(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """All :data:`MEASURES`. Each level is ranked against the others, which needs all levels to occur."""
-    against_rest = predictions.select(
-        *by, stack(
-            "level", {str(level): {"score": F.col(f"p{level}"), "truth": F.col(LABEL) == level} for level in LEVELS}
-        )
-    )
+def quality(predictions: DataFrame, by: Sequence[str] = (), odds_step: float | None = None) -> DataFrame:
+    """All :data:`MEASURES`. Each level is ranked against the others, which needs all levels to occur.
+
+    With ``odds_step`` the chances are ranked by their log-odds in steps of that size. The ranking measures
+    are then approximate, but what they shuffle no longer grows with the number of members.
+    """
+
+    def against_rest(level: int) -> dict[str, Column]:
+        score = F.col(f"p{level}")
+        if odds_step:
+            score = F.rint(F.log((score + _LEAST_CHANCE) / (1 - score + _LEAST_CHANCE)) / odds_step)
+        return {"score": score, "truth": F.col(LABEL) == level}
+
+    judged = predictions.select(*by, stack("level", {str(level): against_rest(level) for level in LEVELS}))
     all_occur = F.min("positives") > 0
-    rankings = ranking_metrics(against_rest, [*by, "level"]).groupBy(*by).agg(
-        F.when(all_occur, F.avg("auc")).alias("auc"),
-        F.when(
-            all_occur, F.sum(F.col("average_precision") * F.col("positives")) / F.sum("positives")
-        ).alias("average_precision"),
+    weighted_precision = F.sum(F.col("average_precision") * F.col("positives")) / F.sum("positives")
+    rankings = (
+        ranking_metrics(judged, [*by, "level"])
+        .groupBy(*by)
+        .agg(
+            F.when(all_occur, F.avg("auc")).alias("auc"),
+            F.when(all_occur, weighted_precision).alias("average_precision"),
+        )
     )
     verdicts = classification_metrics(predictions, LABEL, "predicted_level", LEVELS, by)
     both = verdicts.unionByName(rankings, allowMissingColumns=True)
@@ -115,7 +120,7 @@ def explain_test_members(members: DataFrame, level: int = 2, seed: int = SEED) -
     rows = standardised(members, by_train_only=True)
     model = fit_proportional_odds(rows)
     position = LEVELS.index(level)
-    test = spread(rows.where(is_test()))
+    test = rows.where(is_test()).repartition(task_count(members.sparkSession))
     return local_surrogates(test, "member_id", FEATURES, lambda points: model.chances_at(points)[:, position], seed)
 
 

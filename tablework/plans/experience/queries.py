@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablework.operators.sampling import is_test
 from tablework.plans.experience import importance, levels, tuning
 from tablework.plans.gym.queries import load_members
-from tablework.session import scratch_folder
+from tablework.session import scratch_folder, spread
 
 
 def ordinal_regression(spark: SparkSession, tables: str) -> DataFrame:
@@ -40,7 +40,7 @@ def discriminant_projection(spark: SparkSession, tables: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, tables: str) -> DataFrame:
     """Cross-validated measures for each pair of outer bounds."""
-    return tuning.search_outer_bounds(load_members(spark, tables))
+    return tuning.search_outer_bounds(spread(load_members(spark, tables)))
 
 
 def penalty_search(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,7 +17,6 @@ from tablework.operators.metrics import STUDENT_95
 from tablework.operators.sampling import FOLDS, fold_by_id, is_test
 from tablework.plans.experience import levels
 from tablework.plans.experience.levels import FEATURES, LABEL, LEVELS, MEASURES
-from tablework.session import spread
 from tablework.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -25,22 +24,21 @@ log = logging.getLogger(__name__)
 OUTER_BOUNDS = (5, 15, 20, 25)
 INVERSE_PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0)
 
+# Every member is ranked once per setting and level, so the search ranks in steps of half a percent of the odds.
+_ODDS_STEP = 0.005
+
 
 def search_outer_bounds(members: DataFrame, bounds: Sequence[int] = OUTER_BOUNDS) -> DataFrame:
     """The mean measures over the folds for each pair of outer bounds; the best is refitted and reported."""
-    spark = members.sparkSession
-    rows = levels.standardised(spread(members))
+    rows = levels.standardised(members)
     grid = list(product(bounds, bounds, range(FOLDS)))
     variants = [Variant(held_out_fold=fold, bounds=(lb, ub)) for lb, ub, fold in grid]
     scored = cross_validate(rows, FEATURES, levels.level_index(), len(LEVELS), fold_by_id("member_id"), variants)
-    settings = small_table(
-        spark, [(index, lb, ub) for index, (lb, ub, _) in enumerate(grid)], "variant int, lb int, ub int"
-    )
     accuracy, *others = (F.avg(name).alias(name) for name in MEASURES)
     margin = STUDENT_95[FOLDS - 1] * F.stddev("accuracy") / math.sqrt(FOLDS)
     means = (
-        levels.quality(levels.with_verdict(scored), ["variant"])
-        .join(settings, "variant")
+        levels.quality(levels.with_verdict(scored), ["variant"], odds_step=_ODDS_STEP)
+        .join(_settings(members, grid, "lb int, ub int, fold int"), "variant")
         .groupBy("lb", "ub")
         .agg(
             F.sum("member_count").alias("member_count"),
@@ -65,20 +63,20 @@ def search_penalty(members: DataFrame, inverse_penalties: Sequence[float] = INVE
     advanced = F.col(LABEL) > LEVELS[0]
     rows = levels.standardised(members)
     scored = cross_validate(rows, FEATURES, advanced.cast("int"), 2, fold_by_id("member_id"), variants)
-    settings = small_table(
-        members.sparkSession,
-        [(index, *setting) for index, setting in enumerate(grid)],
-        "variant int, fold int, inverse_penalty double",
-    )
     correct = (F.col("chances")[1] > 0.5) == advanced
     accuracies = (
-        scored.join(settings, "variant")
+        scored.join(_settings(members, grid, "fold int, inverse_penalty double"), "variant")
         .groupBy("fold", "inverse_penalty")
         .agg(F.count("*").alias("member_count"), (F.count_if(correct) / F.count("*")).alias("accuracy"))
     )
     return _with_best(accuracies, ["fold", "inverse_penalty"])[0]
 
 
+def _settings(members: DataFrame, grid: Sequence[tuple], schema: str) -> DataFrame:
+    numbered = [(variant, *setting) for variant, setting in enumerate(grid)]
+    return small_table(members.sparkSession, numbered, f"variant int, {schema}")
+
+
 def _with_best(results: DataFrame, setting: Sequence[str]) -> tuple[DataFrame, Row]:
     """Flag the most accurate of a search's few rows, the lowest setting on ties, and return that row too."""
     rows = sorted(results.withColumn("accuracy", F.round("accuracy", 14)).collect(), key=itemgetter(*setting))

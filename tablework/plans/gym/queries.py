@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablework.operators import histograms, profiling, sampling
 from tablework.operators.distributions import box_plots
-from tablework.operators.encoding import encode_labels
+from tablework.operators.encoding import LabelCodes
 from tablework.operators.reshaping import numeric_values
 from tablework.plans.gym import members, reports
 from tablework.plans.gym.members import ATTRIBUTES, CATEGORICAL, HISTOGRAM_BINS, NUMERIC, SEED
-from tablework.session import scratch_folder
+from tablework.session import scratch_folder, spread
 from tablework.sources.tables import load_table
 
 SAMPLE_SIZE = 100
@@ -26,7 +26,8 @@ def descriptive_statistics(spark: SparkSession, tables: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """The correlation between all pairs of attributes."""
-    return profiling.correlation_matrix(encode_labels(load_members(spark, tables), CATEGORICAL), ATTRIBUTES)
+    rows = load_members(spark, tables)
+    return profiling.correlation_matrix(LabelCodes.fit(rows, CATEGORICAL).apply(spread(rows)), ATTRIBUTES)
 
 
 def category_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -43,7 +44,7 @@ def feature_histograms(spark: SparkSession, tables: str) -> DataFrame:
 def pair_grid_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Two-dimensional bin counts for every pair of numeric attributes."""
     rows = load_members(spark, tables)
-    return histograms.pair_grid(rows, histograms.fit_equal_bins(rows, NUMERIC, HISTOGRAM_BINS), "member_count")
+    return histograms.pair_grid(spread(rows), histograms.fit_equal_bins(rows, NUMERIC, HISTOGRAM_BINS), "member_count")
 
 
 def box_plot_summary(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.numbers import finite
 from tablework.operators.joins import join_per_key
-from tablework.operators.neighbours import nearest_neighbours
+from tablework.operators.neighbours.search import nearest_neighbours
 from tablework.session import materialize
 
 

@@ -55,7 +55,7 @@ def owned_lookup(spark: SparkSession, tables: str) -> DataFrame:
 def ordered_slices(spark: SparkSession, tables: str) -> DataFrame:
     """The head, an inner slice and the tail of all transactions, newest first."""
     listed = _transactions(spark, tables).select("transaction_id", "transaction_date", "amount")
-    return take_slices(listed, reports.newest_first(), PREVIEW_SLICES)
+    return take_slices(listed, reports.NEWEST_FIRST, PREVIEW_SLICES)
 
 
 def _transactions(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,19 +1,17 @@
 """What users see of the transaction table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import finite, rounded_sum
 from tablework.operators.joins import join_per_key
-from tablework.operators.ordering import top_per_key, with_row_number
+from tablework.operators.ordering import sort_order, top_per_key, with_row_number
 from tablework.plans.ledger.changes import EDITABLE, OWNED_ROW
 
 TOP_CATEGORY_COUNT = 3
 
-
-def newest_first() -> list[Column]:
-    """The order in which transactions are listed."""
-    return [F.desc_nulls_last("transaction_date"), F.asc("transaction_id")]
+# The order in which transactions are listed: each column, and whether it ascends.
+NEWEST_FIRST = {"transaction_date": False, "transaction_id": True}
 
 
 def top_categories(transactions: DataFrame, count: int = TOP_CATEGORY_COUNT) -> DataFrame:
@@ -30,7 +28,7 @@ def top_categories(transactions: DataFrame, count: int = TOP_CATEGORY_COUNT) ->
 def statements(transactions: DataFrame, usernames: DataFrame) -> DataFrame:
     """The transactions of every user who has a name, numbered from the newest."""
     listed = transactions.select("transaction_id", "user_id", *EDITABLE)
-    numbered = with_row_number(listed, "line_no", newest_first(), by=["user_id"])
+    numbered = with_row_number(listed, "line_no", sort_order(NEWEST_FIRST), by=["user_id"])
     named = join_per_key(numbered, usernames, ["user_id"])
     return named.select("transaction_id", "user_id", "username", "line_no", *EDITABLE)
 

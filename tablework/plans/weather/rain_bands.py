@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.numbers import percentage, sum_or_zero
 from tablework.operators.histograms import band_number
-from tablework.operators.reshaping import stack
+from tablework.operators.reshaping import stack_aggregates
 
 # Each band with the amount in mm from which it applies.
 RAIN_BANDS = {"No Rain": 0.0, "Light Rain": 0.1, "Moderate Rain": 2.5, "Heavy Rain": 10.0}
@@ -20,16 +20,14 @@ def rain_alert(amount: Column, bands: Mapping[str, float] = RAIN_BANDS) -> Colum
 
 def hours_per_band(readings: DataFrame, bands: Mapping[str, float] = RAIN_BANDS) -> DataFrame:
     """The readings and the rain of each city in every band, empty bands included."""
-    banded = readings.withColumn("band_no", band_number(F.col("rain"), list(bands.values())))
-    aggregates, records = [], {}
+    records = {}
     for number, (band, bound) in enumerate(bands.items()):
         rain = F.when(F.col("band_no") == number, F.col("rain"))
-        aggregates += [F.count(rain).alias(f"hours_{number}"), sum_or_zero(rain).alias(f"rain_{number}")]
         records[band] = {
             "lower_bound": F.lit(float(bound)),
-            "hours": F.col(f"hours_{number}"),
-            "total_rain_mm": F.col(f"rain_{number}"),
-            "percentage": percentage(f"hours_{number}", "all_hours"),
+            "hours": F.count(rain),
+            "total_rain_mm": sum_or_zero(rain),
+            "percentage": percentage(F.count(rain), F.count("*")),
         }
-    cities = banded.groupBy("city").agg(F.count("*").alias("all_hours"), *aggregates)
-    return cities.select("city", stack("band", records))
+    banded = readings.withColumn("band_no", band_number(F.col("rain"), list(bands.values())))
+    return stack_aggregates(banded, ["city"], "band", records)

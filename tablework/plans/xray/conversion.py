@@ -49,16 +49,14 @@ def resize_images(
     name = F.regexp_replace("file_name", r"\.[^.]+\z", ".jpg") if image_format == "jpg" else F.col("file_name")
     destination = F.concat_ws("/", F.lit("resized"), "folder", F.lit("images"), name).alias("dest_path")
     existing = paths.union(list_files(spark, output_root).select("file_path")).toDF("dest_path")
-    missing = source_images(paths).select("file_path", destination).join(
-        existing.where(F.col("dest_path").startswith("resized/")), "dest_path", "anti"
-    )
-    status = F.when(F.col("pixels").isNull(), "failed").otherwise("converted").alias("status")
+    done = existing.where(F.col("dest_path").startswith("resized/"))
     # The work list is fixed first; a retried task would otherwise find its own files and skip them.
-    pictures = decode_pictures(
-        store.with_bytes(materialize(missing)), size
-    ).select("file_path", "dest_path", status, "pixels")
+    missing = materialize(source_images(paths).select("file_path", destination).join(done, "dest_path", "anti"))
+    status = F.when(F.col("pixels").isNull(), "failed").otherwise("converted").alias("status")
     outcomes = materialize(
-        pictures.mapInArrow(write, "file_path string, dest_path string, status string, pixels array<int>")
+        decode_pictures(store.with_bytes(missing), size)
+        .select("file_path", "dest_path", status, "pixels")
+        .mapInArrow(write, "file_path string, dest_path string, status string, pixels array<int>")
     )
     counts = dict(outcomes.groupBy("status").count().collect())
     log.info("Converted %d images; %d failed.", counts.get("converted", 0), counts.get("failed", 0))

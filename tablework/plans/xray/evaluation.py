@@ -3,80 +3,76 @@
 from operator import mul
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablework.functions.numbers import add_all, finite, ratio_or_zero
+from tablework.functions.numbers import add_all, finite, ratio_or_zero, sum_or_zero
 from tablework.operators.metrics import precision_recall_f1, ranking_metrics
-from tablework.operators.reshaping import with_empty_groups
+from tablework.operators.reshaping import stack_aggregates, with_empty_groups
 from tablework.plans.xray.manifest import FINDINGS
 from tablework.session import materialize
 from tablework.sources.tables import small_table
 
 THRESHOLD = 0.5
 
-_REPORT_ROW = "struct<row_name: string, precision: double, recall: double, f1: double, support: bigint>"
+_MEASURES = ("precision", "recall", "f1")
+_EVALUATION_SCHEMA = (
+    "finding string, image_count bigint, positives bigint, prevalence double, auc double, "
+    "average_precision double, mean_auc double"
+)
 
 
 def evaluate_findings(scored: DataFrame) -> DataFrame:
     """Prevalence, ROC area and average precision of each finding, and the mean of the areas that exist."""
-    found = {row.position: row for row in ranking_metrics(_per_finding(scored), ["position"]).collect()}
+    found = {row.position: row for row in ranking_metrics(_per_finding(_usable(scored)), ["position"]).collect()}
     mean_auc = fmean([row.auc for row in found.values() if row.auc is not None] or [0.0])
     rows = []
     for position, finding in enumerate(FINDINGS):
         _, images, positives, auc, average_precision = found.get(position, (position, 0, 0, None, None))
         prevalence = positives / images if images else None
         rows.append((finding, images, positives, prevalence, auc, average_precision, mean_auc))
-    schema = (
-        "finding string, image_count bigint, positives bigint, prevalence double, auc double, "
-        "average_precision double, mean_auc double"
-    )
-    return small_table(scored.sparkSession, rows, schema)
+    return small_table(scored.sparkSession, rows, _EVALUATION_SCHEMA)
 
 
 def classification_report(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Precision, recall and F1 at a threshold: per finding, and as micro, macro, weighted and samples average."""
-    truths = [F.col("label_flags")[position] for position in range(len(FINDINGS))]
-    calls = [(F.col("scores")[position] >= threshold).cast("int") for position in range(len(FINDINGS))]
-    of_image = precision_recall_f1(add_all(map(mul, truths, calls)), add_all(calls), add_all(truths))
+    images = materialize(_usable(scored))
     called = F.col("score") >= threshold
-    sums = _per_finding(
-        scored, *[measure.alias(f"image_{name}") for name, measure in of_image.items()]
-    ).groupBy("position").agg(
-        F.count("*").alias("images"),
-        F.count_if(F.col("truth") & called).alias("correct"),
-        F.count_if(called).alias("called"),
-        F.count_if("truth").alias("support"),
-        *[F.sum(f"image_{name}").alias(f"image_{name}") for name in of_image],
-    )
+    counts = {"correct": F.col("truth") & called, "called": called, "support": F.col("truth")}
+    counted = _per_finding(images).groupBy("position").agg(*[F.count_if(c).alias(name) for name, c in counts.items()])
     names = small_table(scored.sparkSession, enumerate(FINDINGS), "position int, row_name string")
-    counts = [F.col(name) for name in ("correct", "called", "support")]
-    findings = materialize(
-        with_empty_groups(sums, names, ["position"], sums.columns[1:]).withColumns(precision_recall_f1(*counts))
-    )
+    findings = with_empty_groups(counted, names, ["position"], list(counts))
+    findings = materialize(findings.withColumns(precision_recall_f1(*map(F.col, counts))))
+
+    support = F.sum("support")
     averages = {
         "micro avg": precision_recall_f1(*map(F.sum, counts)),
-        "macro avg": {name: F.avg(name) for name in of_image},
-        "weighted avg": {
-            name: ratio_or_zero(F.sum(F.col(name) * F.col("support")), F.sum("support")) for name in of_image
-        },
-        "samples avg": {name: ratio_or_zero(F.max(f"image_{name}"), F.max("images")) for name in of_image},
+        "macro avg": {name: F.avg(name) for name in _MEASURES},
+        "weighted avg": {name: ratio_or_zero(F.sum(F.col(name) * F.col("support")), support) for name in _MEASURES},
     }
-    rows = [
-        F.struct(
-            F.lit(name), *measures.values(), F.sum("support")
-        ).cast(_REPORT_ROW) for name, measures in averages.items()
-    ]
-    overall = findings.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-    return findings.select(overall.columns).union(overall)
-
-
-def _per_finding(scored: DataFrame, *per_image: Column) -> DataFrame:
-    """One row per finding of each image that has a full set of finite scores."""
-    usable = (F.size("scores") == len(FINDINGS)) & F.forall("scores", lambda score: finite(score).isNotNull())
+    overall = {name: measures | {"support": support} for name, measures in averages.items()}
     return (
-        scored.where(usable)
-        .select("label_flags", "scores", *per_image)
-        .select("*", F.posexplode("scores").alias("position", "score"))
-        .withColumn("truth", F.col("label_flags")[F.col("position")] == 1)
+        findings.select("row_name", *_MEASURES, "support")
+        .union(stack_aggregates(findings, [], "row_name", overall))
+        .union(_samples_average(images, threshold))
     )
+
+
+def _samples_average(images: DataFrame, threshold: float) -> DataFrame:
+    positions = range(len(FINDINGS))
+    truths = [F.col("label_flags")[position] for position in positions]
+    calls = [(F.col("scores")[position] >= threshold).cast("int") for position in positions]
+    per_image = precision_recall_f1(add_all(map(mul, truths, calls)), add_all(calls), add_all(truths))
+    means = [F.coalesce(F.avg(measure), F.lit(0.0)) for measure in per_image.values()]
+    return images.agg(F.lit("samples avg"), *means, sum_or_zero(add_all(truths)))
+
+
+def _usable(scored: DataFrame) -> DataFrame:
+    """The images that have a finite score for every finding."""
+    complete = (F.size("scores") == len(FINDINGS)) & F.forall("scores", lambda score: finite(score).isNotNull())
+    return scored.where(complete).select("label_flags", "scores")
+
+
+def _per_finding(images: DataFrame) -> DataFrame:
+    judged = images.select("label_flags", F.posexplode("scores").alias("position", "score"))
+    return judged.withColumn("truth", F.col("label_flags")[F.col("position")] == 1)

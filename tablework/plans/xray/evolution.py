@@ -41,7 +41,12 @@ def mutate(settings: Settings, draw: random.Random) -> tuple[str, Settings]:
 
 
 def evolve(
-    manifest: DataFrame, pixel_store_path: str, search_path: str, generations: int = 6, epochs: int = 5, seed: int = SEED
+    manifest: DataFrame,
+    pixel_store_path: str,
+    search_path: str,
+    generations: int = 6,
+    epochs: int = 5,
+    seed: int = SEED,
 ) -> DataFrame:
     """Run experiments until the log has ``generations`` rows, and return the log.
 
@@ -72,7 +77,6 @@ def evolve(
             if improved:
                 run = {"settings": asdict(settings), "generation": generation, "val_auc": auc}
                 save_network(spark, f"{search_path}/best", load_network(spark, f"{run_path}/best"), run)
-            log_runs(
-                small_table(spark, [(generation, mutation, auc, improved, *astuple(settings))], LOG_SCHEMA), log_path
-            )
+            experiment = (generation, mutation, auc, improved, *astuple(settings))
+            log_runs(small_table(spark, [experiment], LOG_SCHEMA), log_path)
     return read_log()

@@ -3,7 +3,7 @@
 import logging
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict
 from typing import NamedTuple
 
@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.models.blocks import Blocks, cached_blocks, training_partitions
 from tablework.models.network import Examples, Network, Settings, train_epoch, validate
+from tablework.operators.blocks import Blocks, cached_blocks, training_partitions
 from tablework.operators.images import resize_pictures
 from tablework.plans.xray.evaluation import THRESHOLD
 from tablework.plans.xray.manifest import FINDINGS
@@ -60,10 +60,14 @@ def training_data(manifest: DataFrame, pixel_store_path: str, size: int = INPUT_
         labels = batch["label_flags"].combine_chunks().flatten().to_numpy().reshape(len(batch), -1).astype(np.uint8)
         return Examples(_grey_values(batch["pixels"]), labels)
 
-    def blocks_of(split: str):
+    def blocks_of(split: str) -> AbstractContextManager[Blocks]:
         return cached_blocks(training_partitions(examples.where(F.col("split") == split), row_cost=4), to_examples)
 
-    with blocks_of("train") as train, blocks_of("val") as validation:
+    validated_on = "val"
+    if examples.where(F.col("split") == validated_on).isEmpty():
+        log.warning("No patient is held out, so the epochs are judged on the training images.")
+        validated_on = "train"
+    with blocks_of("train") as train, blocks_of(validated_on) as validation:
         yield TrainingData(spark, train, validation, size)
 
 
@@ -147,9 +151,8 @@ def save_network(spark: SparkSession, root: str, network: Network, run: dict) ->
 
 
 def load_network(spark: SparkSession, root: str) -> Network:
-    return Network.from_bytes(
-        Location(spark, f"{require_version(spark, root, 'trained network')}/network.npz").read_bytes()
-    )
+    folder = require_version(spark, root, "trained network")
+    return Network.from_bytes(Location(spark, f"{folder}/network.npz").read_bytes())
 
 
 def _grey_values(pixels: pa.Array) -> np.ndarray:

@@ -71,13 +71,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that lies in too few files, ahead of heavy per-row work.
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a freshly read table that is too small to be split, ahead of heavy per-row work.
 
-    An input with at least one file per core is returned as it is, so large tables are not shuffled.
+    A scan that already keeps most cores busy is returned as it is, so large tables are not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def task_count(spark: SparkSession) -> int:

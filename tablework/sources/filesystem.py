@@ -26,6 +26,10 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def count_matches(self, pattern: str) -> int:
+        """The number of paths below this folder that match a glob pattern."""
+        return len(self._system.globStatus(self._path.suffix(f"/{pattern}")))
+
     def size(self) -> int:
         """The number of bytes at or below this path."""
         return self._system.getContentSummary(self._path).getLength()

@@ -19,6 +19,7 @@ from tablework.sources.named_files import TaskFolder
 
 BAND_CELLS = 2**21
 
+_CELL = ("row_no", "col_no", "cell")
 _DOUBLE = np.dtype("<f8")
 
 
@@ -36,9 +37,7 @@ def read_matrices(matrices: DataFrame, root: str, band_cells: int = BAND_CELLS)
                 cells = _read_cells(folder, band["path"], size, positions[0], len(positions))
                 keys = batch.select(identity.names).take(np.full(len(cells), index))
                 row_no, col_no = (part.astype(np.int32) for part in np.divmod(positions, size))
-                yield pa.record_batch(
-                    [*keys.columns, row_no, col_no, cells], [*identity.names, "row_no", "col_no", "cell"]
-                )
+                yield pa.record_batch([*keys.columns, row_no, col_no, cells], [*identity.names, *_CELL])
 
     return _bands(matrices, band_cells).mapInArrow(read, f"{identity.toDDL()}, row_no int, col_no int, cell double")
 
@@ -51,16 +50,13 @@ def write_matrices(cells: DataFrame, matrices: DataFrame, root: str, band_cells:
     def write(bands: pa.Table, found: pa.Table) -> pa.Table:
         (band,) = bands.to_pylist()
         values = np.zeros((band["end_row"] - band["first_row"], band["size"]), _DOUBLE)
-        row_no, col_no, cell = (found.column(name).to_numpy() for name in ("row_no", "col_no", "cell"))
+        row_no, col_no, cell = (found.column(name).to_numpy() for name in _CELL)
         values[row_no - band["first_row"], col_no] = cell
         TaskFolder(uri).write(f"{band['path']}/part-{band['band']:010d}.bin", [values.tobytes()])
         return bands.select(["band"])
 
-    banded = cells.join(matrices, identity).select(
-        F.col("path").alias("path"), F.floor(
-            F.col("row_no") / _band_rows(band_cells)
-        ).alias("band"), "row_no", "col_no", "cell"
-    )
+    band_no = F.floor(F.col("row_no") / _band_rows(band_cells))
+    banded = cells.join(matrices, identity).select("path", band_no, *_CELL).toDF("path", "band", *_CELL)
     sides = [
         side.repartition(task_count(cells.sparkSession), "path", "band").groupBy("path", "band")
         for side in (_bands(matrices, band_cells), banded)

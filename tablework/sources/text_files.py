@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablework.session import materialize_as_table
+from tablework.session import materialize_as_table, task_count
 
-WHOLE_FILE_BYTES = 16 * 2**20
+WHOLE_FILE_BYTES = 2**20
 
+# Spark budgets 4 MB for every file, so tasks of small files would otherwise be done before they have begun.
+_SMALL_FILE_SPLITS_PER_TASK = 16
 _LINE_END = "\r\n|\r|\n"
 
 
@@ -34,6 +36,7 @@ def read_numbered_lines(spark: SparkSession, folder: str, whole_file_bytes: int
     small = spark.read.format("binaryFile").load(folder).where(F.col("length") <= whole_file_bytes)
     large = spark.read.text(folder).where(F.col("_metadata.file_size") > whole_file_bytes)
     texts = small.select("_metadata.file_name", F.col("content").cast("string").alias("text"))
+    texts = texts.coalesce(max(task_count(spark), texts.rdd.getNumPartitions() // _SMALL_FILE_SPLITS_PER_TASK))
     # Spark reports names as in a URL, in which a plus sign stands for itself.
     plain_name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     return split_lines(texts).union(_number_splits(large)).withColumn("file_name", plain_name)

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType, TimestampNTZType
 
+from tablework.session import task_count
+
 _ROWS_PER_BATCH = 10_000
 _MILLISECONDS_PER_DAY = 86_400_000
 
@@ -36,7 +38,9 @@ def read_workbooks(spark: SparkSession, path: str, schema: str) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(chunk, texts)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("content")
-    cells = files.mapInArrow(parse, ", ".join(f"`{name}` string" for name in texts.names))
+    # Parsing costs far more than the zipped bytes suggest, so the workbooks are dealt out evenly.
+    dealt = files.repartition(max(task_count(spark), files.rdd.getNumPartitions()))
+    cells = dealt.mapInArrow(parse, ", ".join(f"`{name}` string" for name in texts.names))
     return cells.select([_typed(field).alias(field.name) for field in fields])
 
 
@@ -70,9 +74,10 @@ def _records(workbook: ZipFile) -> Iterator[dict[str, str]]:
 
 
 def _elements(workbook: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    ending = f"}}{tag}"
     with workbook.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag.endswith(ending):
                 yield element
                 element.clear()
 
@@ -83,12 +88,11 @@ def _text(rich: ElementTree.Element) -> str:
 
 def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, str]:
     """The texts of a row's filled cells by column number. A cell without an address follows the last one."""
-    namespace = row.tag.removesuffix("row")
+    value_tag = f"{row.tag.removesuffix('row')}v"
     texts, column = {}, 0
     for cell in row:
-        letters = cell.get("r", "").rstrip("0123456789")
-        column = sum((ord(letter) - 64) * 26**place for place, letter in enumerate(reversed(letters))) or column + 1
-        kind, value = cell.get("t"), cell.findtext(f"{namespace}v")
+        address, kind, value = cell.get("r"), cell.get("t"), cell.findtext(value_tag)
+        column = _column_number(address) if address else column + 1
         if kind == "inlineStr":
             value = "".join(map(_text, cell))
         elif kind == "s" and value:
@@ -96,3 +100,10 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, str]:
         if value and kind != "e":
             texts[column] = value
     return texts
+
+
+def _column_number(address: str) -> int:
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number

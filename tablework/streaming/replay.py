@@ -1,8 +1,12 @@
 """Feeding a stored table to a stream job, to fill its tables for the first time or to rebuild them."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablework.sources.filesystem import Location
+
 
 def replay(rows: DataFrame, landing_path: str, batches: int = 3) -> DataFrame:
     """Land ``rows`` as files in a new folder and return the stream that picks them up in ``batches`` parts.
@@ -13,7 +17,7 @@ def replay(rows: DataFrame, landing_path: str, batches: int = 3) -> DataFrame:
     spark = rows.sparkSession
     part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(batches))
     rows.withColumn("part", part).write.partitionBy("part").parquet(landing_path)
-    files_per_batch = max(1, -(-len(spark.read.schema(rows.schema).parquet(landing_path).inputFiles()) // batches))
+    files_per_batch = max(1, math.ceil(Location(spark, landing_path).count_matches("*/*.parquet") / batches))
     return (
         spark.readStream.schema(rows.schema)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)

@@ -1,8 +1,8 @@
 import numpy as np
 import pytest
 
-from tablework.operators.neighbours import nearest_neighbours
-from tablework.operators.space_cells import SpaceCells
+from tablework.operators.neighbours.cells import SpaceCells
+from tablework.operators.neighbours.search import nearest_neighbours
 from tests.support import records
 
 RANDOM = np.random.default_rng(8)

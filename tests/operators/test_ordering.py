@@ -45,11 +45,12 @@ def test_a_hot_group_is_spread_over_tasks(rows):
     assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < numbered.count() / 2
 
 
-@pytest.mark.parametrize("size", [0, 1, 9])
-def test_slices_behave_like_those_of_a_list(frame, size):
+@pytest.mark.parametrize("near_end", [0, 4, 100])
+@pytest.mark.parametrize("ids", [[], [1], [8, 7, 6, 5, 4, 3, 2, 1, None]])
+def test_slices_behave_like_those_of_a_list(frame, ids, near_end):
     slices = {"head": slice(3), "inner": slice(1, 5), "tail": slice(-2, None)}
-    taken = take_slices(frame(zip(range(size)), "id int"), ["id"], slices)
-    assert tuples(taken) == [(name, n, n) for name, part in slices.items() for n in range(size)[part]]
+    taken = take_slices(frame(zip(reversed(ids)), "id int"), {"id": False}, slices, near_end)
+    assert tuples(taken) == [(name, *row) for name, part in slices.items() for row in list(enumerate(ids))[part]]
 
 
 @pytest.mark.parametrize("period_length", [1, 4, 50, 1000])

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tablework.plans.documents import inverted_index, queries, sql
 from tablework.sources.text_files import read_numbered_lines, split_lines
@@ -36,15 +37,15 @@ def test_postings_are_joined_across_blocks_and_tasks(spark, frame, tmp_path, blo
     ]
 
 
-def test_the_stream_resumes_without_doubled_postings(frame, land, tmp_path, stop_before_writing):
-    def follow(*documents: tuple) -> list[tuple]:
-        stream, stop_list = land(documents, inverted_index.DOCUMENT_SCHEMA), frame([("the",)], "entry string")
-        return tuples(
-            inverted_index.follow_documents(stream, stop_list, f"{tmp_path}/postings", f"{tmp_path}/progress", CATCH_UP)
-        )
+def test_the_stream_resumes_without_doubled_postings(frame, land, tmp_path):
+    def follow(*documents: tuple, stop_at: int = -1) -> list[tuple]:
+        stream = land(documents, inverted_index.DOCUMENT_SCHEMA)
+        text = F.when(F.col("doc_id") == stop_at, F.raise_error("stopped")).otherwise(F.col("text"))
+        paths = f"{tmp_path}/postings", f"{tmp_path}/progress"
+        stop_list = frame([("the",)], "entry string")
+        return tuples(inverted_index.follow_documents(stream.withColumn("text", text), stop_list, *paths, CATCH_UP))
 
-    assert follow((1, "a\n\nA a"), (2, None), (3, "The")) == [("a", 1, [1, 3])]
-    stop_before_writing("postings")
+    assert follow((1, "a\n\rÄ a"), (2, None), (3, "The"), (4, "")) == [("a", 1, [1, 3])]
     with pytest.raises(Exception, match="stopped"):
-        follow((4, "b"))
-    assert follow((1, "a\n\nA a")) == [("a", 1, [1, 3]), ("b", 4, [1])]
+        follow((5, "b"), (6, "b a"), stop_at=6)
+    assert follow() == [("a", 1, [1, 3]), ("a", 6, [1]), ("b", 5, [1]), ("b", 6, [1])]

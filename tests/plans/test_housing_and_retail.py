@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 
 from tablework.plans.housing import prices
 from tablework.plans.housing import queries as housing
@@ -68,7 +67,8 @@ def test_segments_are_as_tight_as_many_restarts_make_them(spark, tables):
 def test_customers_who_are_each_their_own_segment_have_no_axes(frame):
     lines = frame(
         [(n, "A", float(n), float(n * n), None, n, 1) for n in range(4)],
-        "customer_id int, country string, quantity double, total_price double, ordered_at date, order_id int, line_no int",
+        "customer_id int, country string, quantity double, total_price double, "
+        "ordered_at date, order_id int, line_no int",
     )
     segments = records(segment_customers(lines))
     assert len({row["cluster"] for row in segments}) == 4 and {row["ld1"] for row in segments} == {None}
