@@ -1,4 +1,4 @@
-"""Run a tablework job. Tables are given as paths of Parquet data, topics as a folder or a kafka:// address."""
+"""Run a tablework job. Tables are given as paths of Parquet or .csv data, topics as a folder or a kafka:// address."""
 
 import argparse
 import inspect
@@ -16,6 +16,7 @@ from tablework.plans.crops import countries, merge
 from tablework.plans.documents import inverted_index
 from tablework.plans.events.series import series_features
 from tablework.plans.experience import importance, levels, tuning
+from tablework.plans.exploration import analyses
 from tablework.plans.gym import members, reports
 from tablework.plans.housing import prices, sites
 from tablework.plans.journal import entries, views
@@ -25,6 +26,7 @@ from tablework.plans.retail import customers, order_lines
 from tablework.plans.weather import ingest, live, rain_models, system, trend_stream, trends
 from tablework.plans.xray import conversion, evolution, manifest, pixel_store, training
 from tablework.session import build_session
+from tablework.sources.csv_files import normalize_column_names, read_untyped_csv
 from tablework.sources.file_stores import FileStore, open_store
 from tablework.sources.versions import latest_version, publish_parquet
 from tablework.streaming.topics import Topic, open_topic
@@ -33,7 +35,9 @@ Reader = Callable[[SparkSession, str], Any]
 
 
 def _table(spark: SparkSession, path: str) -> DataFrame:
-    """What a job published at ``path``, or else plain Parquet."""
+    """CSV if the path ends that way, else what a job published there, else plain Parquet."""
+    if path.endswith(".csv"):
+        return normalize_column_names(read_untyped_csv(spark, path))
     return spark.read.parquet(latest_version(spark, path) or path)
 
 
@@ -59,7 +63,7 @@ def _option_form(default: Any) -> dict[str, Any]:
     if isinstance(default, bool):
         return form | {"action": argparse.BooleanOptionalAction}
     if isinstance(default, tuple):
-        return form | {"type": type(default[0]), "nargs": "+"}
+        return form | {"type": type(default[0]) if default else str, "nargs": "+"}
     return form | {"type": type(default)}
 
 
@@ -132,7 +136,6 @@ JOBS = {
     "xray-train": Job(training.train_network),
     "xray-evolve": Job(evolution.evolve),
     "xray-infer": Job(training.run_network),
-    "csv-profile": Job(reports.profile_csv),
     "gym-statistics": Job(reports.publish_statistics),
     "gym-preprocess": Job(members.preprocess),
     "calories-linear": Job(calories.train_linear),
@@ -153,6 +156,12 @@ JOBS = {
     "housing-sites": Job(sites.assign_to_sites),
     "retail-import": Job(order_lines.import_workbooks),
     "retail-segments": Job(customers.segment_customers),
+    "csv-profile": Job(reports.profile_csv),
+    "table-statistics": Job(analyses.describe_table),
+    "table-correlations": Job(analyses.correlate_table),
+    "table-histograms": Job(analyses.bin_table),
+    "table-projection": Job(analyses.project_table),
+    "table-segments": Job(analyses.segment_table),
 }
 
 

@@ -61,7 +61,7 @@ def nearest_neighbours(
     partitioned = _PartitionedPoints(eligible, point_count, cell_rows)
     visits = partitioned.plan_visits(queries, selection, slack)
     gathered = (
-        partitioned.meet(visits, lambda visitors, residents: selection.closest(visitors, residents), schema)
+        partitioned.meet(visits, selection.closest, schema)
         .where(F.size("ids") > 0)
         .groupBy(identity.columns)
         .agg(F.flatten(F.collect_list(F.arrays_zip("ids", "labels", "distances"))).alias("candidates"))
@@ -120,6 +120,9 @@ class _PartitionedPoints:
         def every(part_count: str) -> Column:
             return F.explode(F.sequence(F.lit(0), F.col(part_count) - 1))
 
+        def work_if_asked(tile_queries: pa.Table, tile_points: pa.Table) -> pa.Table:
+            return work(tile_queries, tile_points) if len(tile_queries) else pa.table({})
+
         query_side = (
             queries.join(parts, "cell")
             .withColumn("query_part", F.pmod(F.xxhash64(*queries.columns), "query_parts"))
@@ -137,7 +140,7 @@ class _PartitionedPoints:
             .groupBy(*_TILE)
             for side in (query_side, point_side)
         )
-        return query_tiles.cogroup(point_tiles).applyInArrow(work, schema)
+        return query_tiles.cogroup(point_tiles).applyInArrow(work_if_asked, schema)
 
 
 def _cell_of(cells: SpaceCells) -> Column:

@@ -125,10 +125,11 @@ def explain_test_members(members: DataFrame, level: int = 2, seed: int = SEED) -
 
 
 def project(members: DataFrame) -> DataFrame:
-    """Every member's place on the two axes that best separate the levels."""
+    """Every member's place on the two axes that best separate the levels; null on an axis that does not exist."""
     rows = standardised(members)
-    ld1, ld2 = discriminant_axes(rows, FEATURES, LABEL, LEVELS, 2)
-    return rows.select("member_id", LABEL, ld1.alias("ld1"), ld2.alias("ld2"))
+    axes = discriminant_axes(rows, FEATURES, LABEL, LEVELS)
+    missing = F.lit(None).cast("double")
+    return rows.select("member_id", LABEL, *[axes.get(name, missing).alias(name) for name in ("ld1", "ld2")])
 
 
 def _reported(name: str, rows: DataFrame, chances: Column) -> DataFrame:

@@ -33,7 +33,8 @@ COLUMN_PROFILE = " UNION ALL ".join(
            if(count(v) > 0 AND count(v) = count(try_cast(v AS DOUBLE)), 'number', 'text') AS kind,
            count(*) AS row_count, count(*) - count(v) AS missing_count, count(v) AS present_count,
            count(DISTINCT v) AS distinct_count
-    FROM (SELECT nullif(nullif({name}::VARCHAR, ''), 'nan') AS v FROM gym_members)"""
+    FROM (SELECT nullif(nullif(regexp_replace({name}::VARCHAR, '^-0.0$', '0.0'), ''), 'nan') AS v
+          FROM gym_members)"""
     for name in ("member_id", *ATTRIBUTES)
 )
 

@@ -42,7 +42,8 @@ COLUMN_PROFILE = " UNION ALL ".join(
     SELECT '{name}' AS column_name, if(count(v) > 0 AND {name not in CATEGORICAL}, 'number', 'text') AS kind,
            count(*) AS row_count, count(*) - count(v) AS missing_count, count(v) AS present_count,
            count(DISTINCT v) AS distinct_count
-    FROM (SELECT nullif(nullif({name}::VARCHAR, ''), 'nan') AS v FROM house_listings)"""
+    FROM (SELECT nullif(nullif(regexp_replace({name}::VARCHAR, '^-0.0$', '0.0'), ''), 'nan') AS v
+          FROM house_listings)"""
     for name in ("listing_id", *_MEASURED, *CATEGORICAL, "x", "y")
 )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablework.plans.ledger.changes import OWNED_ROW, REQUEST_SCHEMA, is_change, open_transactions, store_changes
 from tablework.plans.ledger.reports import TOP_CATEGORY_COUNT, top_categories
 from tablework.plans.ledger.validation import with_verdict
-from tablework.session import cached, concurrently
+from tablework.session import concurrently, materialize
 from tablework.sources.keyed_table import KeyedTable
 from tablework.streaming.runner import DEFAULT_INTERVAL_SECONDS, for_each_batch
 
@@ -40,12 +40,13 @@ def follow_requests(
         changes = checked.where(F.col("is_valid") & is_change())
         concurrently(spark, lambda: quarantine.upsert(checked.where("not is_valid")), lambda: accepted.upsert(changes))
         named = changes.select("transaction_id").distinct()
-        with cached(accepted.read(lambda rows: rows.join(named, "transaction_id", "semi"))) as history:
-            store_changes(transactions, opening, history)
-            users = history.select("user_id").distinct()
-            theirs = transactions.read(lambda rows: rows.join(users, "user_id", "semi"))
-            places = users.withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(TOP_CATEGORY_COUNT))))
-            ranking.upsert(top_categories(theirs), replacing=places)
+        history = materialize(accepted.read(lambda rows: rows.join(named, "transaction_id", "semi")))
+        store_changes(transactions, opening, history)
+
+        users = materialize(history.select("user_id").distinct())
+        theirs = transactions.read(lambda rows: rows.join(users, "user_id", "semi"))
+        places = users.withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(TOP_CATEGORY_COUNT))))
+        ranking.upsert(top_categories(theirs), replacing=places)
 
     for_each_batch(requests, update, f"{home_path}/progress", interval_seconds)
     return ranking.read()

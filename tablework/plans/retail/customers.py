@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import finite, sum_or_zero
-from tablework.models.clustering import with_clusters
-from tablework.models.discriminant import discriminant_axes
 from tablework.operators.encoding import LabelCodes
-from tablework.operators.preparation import Scaling
+from tablework.plans.exploration.analyses import segment_table
 from tablework.session import materialize
 
 FEATURES = ("quantity", "total_price", "country_code")
 
+_AXES = ("ld1", "ld2", "ld3")
+
 
 def customer_totals(lines: DataFrame) -> DataFrame:
     """Each customer's quantity and spending, and the country of their first line with its code.
@@ -35,10 +35,12 @@ def customer_totals(lines: DataFrame) -> DataFrame:
 
 
 def segment_customers(lines: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
-    """Cluster the customers by their standardised totals and place them on the clusters' discriminant axes."""
-    totals = customer_totals(lines).select("customer_id", *FEATURES)
-    scaled = [f"scaled_{name}" for name in FEATURES]
-    copies = totals.withColumns(dict(zip(scaled, map(F.col, FEATURES))))
-    clustered = materialize(with_clusters(Scaling.fit(copies, scaled).apply(copies), scaled, clusters, seed))
-    axes = discriminant_axes(clustered, scaled, "cluster", range(clusters), len(FEATURES))
-    return clustered.select(*totals.columns, "cluster", *[axis.alias(f"ld{n}") for n, axis in enumerate(axes, start=1)])
+    """Cluster the customers by their standardised totals and place them on the clusters' discriminant axes.
+
+    The coordinates are null unless there is an axis for each of the three features.
+    """
+    totals = customer_totals(lines).select(F.struct("customer_id", *FEATURES).alias("customer"), *FEATURES)
+    segments = segment_table(totals, clusters, seed, ignore=["customer"])
+    if _AXES[-1] not in segments.columns:
+        segments = segments.withColumns(dict.fromkeys(_AXES, F.lit(None).cast("double")))
+    return segments.select("customer.*", "cluster", *_AXES)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablework.functions.times import utc_parts
 from tablework.plans.weather.ingest import ARCHIVE_SCHEMA, MEASURES, chosen_readings, keep_plausible
 from tablework.plans.weather.trends import MONTH, monthly_trends, open_trend_table, totals_by_month
-from tablework.session import cached
+from tablework.session import materialize
 from tablework.sources.csv_files import READ_OPTIONS
 from tablework.sources.keyed_table import KeyedTable
 from tablework.streaming.runner import DEFAULT_INTERVAL_SECONDS, for_each_batch
@@ -44,14 +44,14 @@ def follow_monthly_trends(
     month_no = F.col("year") * 12 + F.col("month")
 
     def update(batch: DataFrame) -> None:
-        with cached(chosen_readings(batch).withColumns(utc_parts("timestamp"))) as candidates:
-            months = [row[0] for row in candidates.select(month_no).distinct().collect()]
-            if not months:
-                return
-            winners.upsert(candidates)
-            touched = candidates.select(*MONTH).distinct()
-            current = winners.read(lambda rows: rows.where(month_no.isin(months)).join(touched, list(MONTH), "semi"))
-            trends.upsert(monthly_trends(totals_by_month(keep_plausible(current))), replacing=touched)
+        candidates = materialize(chosen_readings(batch).withColumns(utc_parts("timestamp")))
+        touched = materialize(candidates.select(*MONTH).distinct())
+        months = [row[0] for row in touched.select(month_no).distinct().collect()]
+        if not months:
+            return
+        winners.upsert(candidates)
+        current = winners.read(lambda rows: rows.where(month_no.isin(months)).join(touched, list(MONTH), "semi"))
+        trends.upsert(monthly_trends(totals_by_month(keep_plausible(current))), replacing=touched)
 
     for_each_batch(extracts, update, f"{state_path}/progress", interval_seconds)
     return trends.read()

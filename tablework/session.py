@@ -82,7 +82,8 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost is computation, which Spark must not merge by byte size."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -11,8 +11,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Naming a null marker keeps a quoted empty text apart from an empty field, which is still null.
-READ_OPTIONS = {**_DIALECT, "mode": "PERMISSIVE", "nullValue": "\\N"}
+# Naming a null marker, here a noncharacter that no text uses, keeps a quoted empty text apart from an empty field.
+READ_OPTIONS = {**_DIALECT, "mode": "PERMISSIVE", "nullValue": "\ufdd0"}
 
 # In column names, spaces and slashes become underscores and parentheses vanish.
 _NAME_CLEANUP = str.maketrans(" /", "__", "()")

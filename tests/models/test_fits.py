@@ -135,13 +135,11 @@ def test_discriminant_axes_solve_the_eigenproblem(examples, random):
     label = random.integers(3, size=300)
     x = random.normal(size=(300, 2)) @ [[1, 0.5], [0, 1]] + np.array([[0, 0], [2, 1], [1, 3]])[label]
     rows = examples(np.column_stack([x, np.zeros(300)]), label)
-    found = values_of(rows, *discriminant_axes(rows, FEATURES, "y", range(4), 3))
-    assert np.isnan(found[:, 2]).all()
+    axes = values_of(rows, *discriminant_axes(rows, FEATURES, "y", range(4)).values())
 
     def within(values: np.ndarray) -> np.ndarray:
         return sum(np.cov(values[label == k].T, bias=True) * (label == k).sum() for k in range(3)) / 297
 
-    axes = found[:, :2]
     ratios = sorted(np.linalg.eigvals(np.linalg.solve(within(x), np.cov(x.T))), reverse=True)
     np.testing.assert_allclose(within(axes), np.eye(2), atol=1e-9)
     np.testing.assert_allclose(np.cov(axes.T), np.diag(ratios), atol=1e-9)

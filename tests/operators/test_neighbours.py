@@ -61,3 +61,9 @@ def test_a_query_reaches_only_a_few_of_many_cells():
     )
     visitors, _ = cells.within_reach(boxes, points, np.full(len(points), 0.01))
     assert len(filled) > 400 and len(visitors) < 3 * len(points)
+
+
+@pytest.mark.parametrize("query_count", [0, 1])
+def test_cells_that_nobody_visits_are_skipped(search, query_count):
+    points = CLOUDS["smooth"]
+    assert [row["ids"] for row in search(points[:query_count], points, 1, cell_rows=16)] == [[0]] * query_count

@@ -1,3 +1,7 @@
+import random
+import unicodedata
+from itertools import groupby
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,3 +53,18 @@ def test_the_stream_resumes_without_doubled_postings(frame, land, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         follow((5, "b"), (6, "b a"), stop_at=6)
     assert follow() == [("a", 1, [1, 3]), ("a", 6, [1]), ("b", 5, [1]), ("b", 6, [1])]
+
+
+def test_words_agree_with_pythons_unicode_tables(frame):
+    draw = random.Random(15)
+    alphabet = "aZéÅﬁ²½ǅİßẞΣςЙ한東٣Ⅷ①\u0301\u200d\0\x85\u2028\ufeff😀_'- \t"
+    texts = ["".join(draw.choices(alphabet, k=40)) for _ in range(200)]
+    expected = set()
+    for doc_id, text in enumerate(texts):
+        decomposed = unicodedata.normalize("NFD", unicodedata.normalize("NFKC", text))
+        bare = "".join(char for char in decomposed if not unicodedata.category(char).startswith("M")).lower()
+        runs = groupby(bare, lambda char: char.isalpha() or char.isdecimal())
+        expected |= {("".join(run), doc_id) for is_word, run in runs if is_word}
+    documents = frame(enumerate(texts), inverted_index.DOCUMENT_SCHEMA)
+    found = inverted_index.document_postings(documents, frame([], "entry string"))
+    assert set(tuples(found.drop("line_numbers"))) == expected

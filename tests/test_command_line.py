@@ -53,3 +53,10 @@ def test_scoring_without_a_model_says_so(run, tables, tmp_path, capsys):
     run("calories-linear", members, tmp_path)
     run("calories-score", members, tmp_path)
     assert "residual" in capsys.readouterr().out
+
+
+def test_any_csv_file_can_be_explored(run, spark, tmp_path):
+    (tmp_path / "shop.csv").write_text("id,Income (k$),Gender\n1,10,f\n2,20,m\n3,40,m\n")
+    run("table-histograms", tmp_path / "shop.csv", "--bins", 2, "--ignore", "id", "--result", tmp_path / "out")
+    counts = tuples(read_published(spark, f"{tmp_path}/out").select("column_name", "bin_no", "value_count"))
+    assert counts == [("Gender", 0, 1), ("Gender", 1, 2), ("Income_k$", 0, 2), ("Income_k$", 1, 1)]
