@@ -1,16 +1,21 @@
 """Matrices as tables of cells ``(pair_id, row_no, col_no, cell)``; many pairs are worked on at once."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import seeded_uniform
+from tablework.operators.joins import join_per_key
 from tablework.operators.reshaping import explode_range
 from tablework.session import task_count
 
 CELL_SCHEMA = "pair_id bigint, row_no int, col_no int, cell double"
-BLOCK_SIZE = 1024
+
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 32, 1024
 
 
 def transpose(cells: DataFrame) -> DataFrame:
@@ -28,36 +33,41 @@ def random_pairs(sizes: DataFrame, seed: int, upper: float = 100.0) -> DataFrame
     last = F.col("size") - 1
     sides = sizes.withColumn("side", F.explode(F.lit(["a", "b"])))
     rows = explode_range(sides, "row_no", F.lit(0), last, chunk=16)
-    position = ["pair_id", "side", "row_no", "col_no"]
-    return rows.select(
-        "pair_id", "side", F.col("row_no").cast("int"), F.explode(F.sequence(F.lit(0), last)).alias("col_no")
-    ).withColumn("cell", seeded_uniform(seed, "cell", *position) * upper)
+    col_no = F.explode(F.sequence(F.lit(0), last)).alias("col_no")
+    positions = rows.select("pair_id", "side", F.col("row_no").cast("int"), col_no)
+    return positions.withColumn("cell", seeded_uniform(seed, "cell", *positions.columns) * upper)
 
 
-def multiply(left: DataFrame, right: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def multiply(left: DataFrame, right: DataFrame, block_size: int | None = None) -> DataFrame:
     """The product of each pair's matrices. It has a cell wherever both factors of some term are present.
 
-    Joining cells would shuffle ``n³`` terms. Instead square blocks meet, each meeting is one dense product
-    in NumPy, and only ``n³ / block_size`` partial sums remain to be added. Every meeting is a group of
-    bounded size, so one large pair spreads over all tasks.
+    Joining cells would shuffle ``n³`` terms. Instead the square blocks ``(i, k)`` and ``(k, j)`` meet, and each
+    meeting is one dense product in NumPy. All meetings for a block ``(i, j)`` of the result take place in one
+    task, one after another, so their partial sums are added before the last shuffle. By default the blocks
+    are small enough for the largest pair to occupy all cores.
     """
+    block_size = block_size or _block_size(left)
     a, b = _row_strips(left, "i", "k", block_size), _row_strips(right, "k", "j", block_size)
-    meeting = ["pair_id", "i", "k", "j"]
-    tasks = task_count(left.sparkSession)
 
-    def sent_to_meetings(strips: DataFrame, partners: DataFrame, partner_axis: str):
+    def copies(strips: DataFrame, partners: DataFrame, partner_axis: str, side: str) -> DataFrame:
         blocks = partners.select("pair_id", "k", partner_axis).distinct()
-        sent = strips.join(blocks, ["pair_id", "k"])
-        return (
-            sent.select([F.col(name).alias(name) for name in sent.columns])
-            .repartition(tasks, *meeting)
-            .groupBy(meeting)
-        )
-
-    partial_sums = (
-        sent_to_meetings(a, b, "j").cogroup(sent_to_meetings(b, a, "i")).applyInArrow(_block_product, CELL_SCHEMA)
+        return join_per_key(strips, blocks, ["pair_id", "k"]).withColumn("side", F.lit(side))
+
+    return (
+        copies(a, b, "j", "left")
+        .unionByName(copies(b, a, "i", "right"))
+        .repartition(task_count(left.sparkSession), "pair_id", "i", "j")
+        .groupBy("pair_id", "i", "j", "k")
+        .applyInArrow(_block_product, CELL_SCHEMA)
+        .groupBy("pair_id", "row_no", "col_no")
+        .agg(F.sum("cell").alias("cell"))
     )
-    return partial_sums.groupBy("pair_id", "row_no", "col_no").agg(F.sum("cell").alias("cell"))
+
+
+def _block_size(cells: DataFrame) -> int:
+    size = (cells.agg(F.max("row_no")).first()[0] or 0) + 1
+    blocks_per_side = math.ceil(math.sqrt(2 * cells.sparkSession.sparkContext.defaultParallelism))
+    return min(max(math.ceil(size / blocks_per_side), _SMALLEST_BLOCK), _LARGEST_BLOCK)
 
 
 def _row_strips(cells: DataFrame, row_axis: str, column_axis: str, block_size: int) -> DataFrame:
@@ -82,9 +92,9 @@ def _dense(strips: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return strips.column("row_no").to_numpy(), columns, values, present
 
 
-def _block_product(left: pa.Table, right: pa.Table) -> pa.Table:
-    rows, left_inner, a, in_a = _dense(left)
-    right_inner, columns, b, in_b = _dense(right)
+def _block_product(meeting: pa.Table) -> pa.Table:
+    rows, left_inner, a, in_a = _dense(meeting.filter(pc.field("side") == "left"))
+    right_inner, columns, b, in_b = _dense(meeting.filter(pc.field("side") == "right"))
     _, from_a, from_b = np.intersect1d(left_inner, right_inner, return_indices=True)
     a, in_a, b, in_b = a[:, from_a], in_a[:, from_a], b[from_b], in_b[from_b]
     with np.errstate(all="ignore"):
@@ -94,7 +104,6 @@ def _block_product(left: pa.Table, right: pa.Table) -> pa.Table:
             for row in np.flatnonzero(np.isnan(product).any(axis=1)):
                 product[row] = (a[row, :, None] * b).sum(axis=0, where=in_a[row, :, None] & in_b)
     down, across = np.nonzero(in_a.astype(np.float32) @ in_b.astype(np.float32))
-    pair_ids = np.full(len(down), left.column("pair_id")[0].as_py())
-    return pa.table(
-        {"pair_id": pair_ids, "row_no": rows[down], "col_no": columns[across], "cell": product[down, across]}
-    )
+    pair_ids = np.full(len(down), meeting["pair_id"][0].as_py())
+    cells = [pair_ids, rows[down], columns[across], product[down, across]]
+    return pa.table(cells, ["pair_id", "row_no", "col_no", "cell"])

@@ -27,6 +27,10 @@ def _version_folder(root: str, number: int) -> str:
     return f"{root}/v{number:07d}"
 
 
+def _is_published(spark: SparkSession, folder: str) -> bool:
+    return Location(spark, f"{folder}/{_PUBLISHED}").exists()
+
+
 @contextmanager
 def publishing(spark: SparkSession, root: str) -> Iterator[str]:
     """Yield the next version folder of ``root``, and publish it if the block ends without an error."""
@@ -39,12 +43,12 @@ def publishing(spark: SparkSession, root: str) -> Iterator[str]:
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The folder of the latest published version, if there is one."""
     folders = (_version_folder(root, number) for number in reversed(_version_numbers(spark, root)))
-    return next((folder for folder in folders if Location(spark, f"{folder}/{_PUBLISHED}").exists()), None)
+    return next((folder for folder in folders if _is_published(spark, folder)), None)
 
 
 def require_version(spark: SparkSession, root: str, what: str) -> str:
-    """The folder of the latest published version, or an error that names ``what`` is missing."""
-    folder = latest_version(spark, root)
+    """The latest published version, or ``root`` if that is itself one; else an error that names ``what``."""
+    folder = root if _is_published(spark, root) else latest_version(spark, root)
     if folder is None:
         raise FileNotFoundError(f"There is no {what} at {root}; run the job that writes it first.")
     return folder

@@ -48,8 +48,9 @@ class KafkaTopic:
     name: str
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "latest"}
-        records = spark.readStream.format("kafka").options(**options).load()
+        """A new consumer starts at the end, and one whose next messages have expired goes on after them."""
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        records = spark.readStream.load(format="kafka", startingOffsets="latest", failOnDataLoss=False, **options)
         return records.select(F.col("key").cast("string"), F.col("value").cast("string"), "offset")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:

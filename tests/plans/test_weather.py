@@ -145,7 +145,7 @@ def test_wet_hours_are_recognised_also_by_a_copy_of_the_model(spark, tables, tmp
     judged = scored.select("split", (F.col("is_rain") == 1).alias("truth"), F.col("probability").alias("score"))
     assert ranking_metrics(judged, ["split"]).where("split = 'test'").first().auc > 0.9
 
-    copy = rain_models.load_model(spark, str(shutil.copytree(tmp_path / "model", tmp_path / "copy")))
+    copy = rain_models.load_model(spark, str(shutil.copytree(tmp_path / "model/v0000001", tmp_path / "copy")))
     assert tuples(
         curated.select("city", "timestamp", copy.prediction())
     ) == tuples(scored.select("city", "timestamp", "probability"))
