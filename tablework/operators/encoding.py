@@ -25,8 +25,8 @@ def categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def ordered_code(value: Column | str, order: Sequence[str]) -> Column:
     """The value's position from 0 in a declared order; null for a null or undeclared value."""
     declared = F.array(*map(F.lit, order)).cast("array<string>")
-    position = F.array_position(declared, F.col(value) if isinstance(value, str) else value)
-    return (F.nullif(position, F.lit(0)) - 1).cast("int")
+    positions = F.array(*map(F.lit, range(len(order)))).cast("array<int>")
+    return F.try_element_at(F.map_from_arrays(declared, positions), value)
 
 
 @dataclass(frozen=True)

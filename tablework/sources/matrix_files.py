@@ -19,6 +19,8 @@ from tablework.sources.named_files import TaskFolder
 
 BAND_CELLS = 2**21
 
+_BANDS_PER_MATRIX = 64
+_FEWEST_BAND_CELLS = 2**13
 _CELL = ("row_no", "col_no", "cell")
 _DOUBLE = np.dtype("<f8")
 
@@ -65,7 +67,9 @@ def write_matrices(cells: DataFrame, matrices: DataFrame, root: str, band_cells:
 
 
 def _band_rows(band_cells: int) -> Column:
-    return F.ceil(band_cells / F.col("size"))
+    """Bands have about ``band_cells`` cells at most, and fewer where that keeps a matrix from being one task."""
+    size = F.col("size")
+    return F.ceil(F.least(band_cells / size, F.greatest(size / _BANDS_PER_MATRIX, _FEWEST_BAND_CELLS / size)))
 
 
 def _bands(matrices: DataFrame, band_cells: int) -> DataFrame:
