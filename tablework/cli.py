@@ -28,6 +28,7 @@ from tablework.plans.xray import conversion, evolution, manifest, pixel_store, t
 from tablework.session import build_session
 from tablework.sources.csv_files import normalize_column_names, read_untyped_csv
 from tablework.sources.file_stores import FileStore, open_store
+from tablework.sources.keyed_table import KeyedTable
 from tablework.sources.versions import latest_version, publish_parquet
 from tablework.streaming.topics import Topic, open_topic
 
@@ -35,10 +36,16 @@ Reader = Callable[[SparkSession, str], Any]
 
 
 def _table(spark: SparkSession, path: str) -> DataFrame:
-    """CSV if the path ends that way, else what a job published there, else plain Parquet."""
+    """CSV if the path ends that way, else the keyed or published table there, else plain Parquet."""
     if path.endswith(".csv"):
         return normalize_column_names(read_untyped_csv(spark, path))
-    return spark.read.parquet(latest_version(spark, path) or path)
+    keyed = KeyedTable.find(spark, path)
+    return keyed.read() if keyed else spark.read.parquet(latest_version(spark, path) or path)
+
+
+def _select(table: DataFrame, where: str = "true") -> DataFrame:
+    """Show the rows of a table, such as a serving table, that meet an SQL condition."""
+    return table.where(where)
 
 
 def _messages(spark: SparkSession, address: str) -> DataFrame:
@@ -157,6 +164,7 @@ JOBS = {
     "retail-import": Job(order_lines.import_workbooks),
     "retail-segments": Job(customers.segment_customers),
     "csv-profile": Job(reports.profile_csv),
+    "table-show": Job(_select),
     "table-statistics": Job(analyses.describe_table),
     "table-correlations": Job(analyses.correlate_table),
     "table-histograms": Job(analyses.bin_table),

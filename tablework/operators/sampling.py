@@ -13,10 +13,12 @@ FOLDS = 5
 
 
 def is_train() -> Column:
+    """Whether a row's ``split`` is the training one."""
     return F.col("split") == "train"
 
 
 def is_test() -> Column:
+    """Whether a row's ``split`` is the held-out one."""
     return F.col("split") == "test"
 
 

@@ -27,7 +27,7 @@ def register_users(requests: DataFrame, users_path: str) -> DataFrame:
     A name that an earlier run gave to an earlier request stays taken. Outcomes are matched by request, not
     by name, so a name that everybody asks for is no hot join key.
     """
-    users = KeyedTable(requests.sparkSession, users_path, USER_SCHEMA, ["username"], [F.asc("request_id")])
+    users = KeyedTable(requests.sparkSession, users_path, USER_SCHEMA, ["username"], precedence={"request_id": True})
     users.upsert(accepted_sign_ups(requests))
     status = (
         F.when(F.col("username").isNull(), "no_name")

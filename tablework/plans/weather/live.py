@@ -7,7 +7,7 @@ from tablework.functions.json_objects import number_value, parse_object, text_va
 from tablework.functions.numbers import finite
 from tablework.functions.times import parse_offset_timestamp, parse_utc_timestamp, utc_parts, utc_text
 from tablework.models.boosting import BoostedTrees
-from tablework.operators.ordering import first_per_key
+from tablework.operators.ordering import first_per_key, sort_order
 from tablework.operators.reshaping import evaluate_once
 from tablework.plans.weather.rain_models import load_model
 from tablework.sources.keyed_table import KeyedTable
@@ -23,6 +23,8 @@ _ARCHIVE_COLUMNS = {
     "humidity": "relative_humidity_2m",
     "pressure": "surface_pressure",
 }
+# The highest offset wins. Messages that a folder topic took in one batch share an offset; then their values decide.
+_LATEST_FIRST = {"msg_offset": False, **dict.fromkeys(LIVE_MEASURES, True)}
 _READING_SCHEMA = "city string, timestamp timestamp, temperature double, humidity double, pressure double"
 _TABLE_SCHEMAS = {
     "weather_realtime": f"{_READING_SCHEMA}, msg_offset bigint",
@@ -68,7 +70,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def latest_readings(messages: DataFrame) -> DataFrame:
     """What :func:`store_readings` would hold after these messages, computed as one batch."""
-    return first_per_key(decode_messages(messages).drop("payload"), READING_KEY, _latest_first())
+    return first_per_key(decode_messages(messages).drop("payload"), READING_KEY, sort_order(_LATEST_FIRST))
 
 
 def score_readings(readings: DataFrame, model: BoostedTrees) -> DataFrame:
@@ -90,7 +92,7 @@ def score_readings(readings: DataFrame, model: BoostedTrees) -> DataFrame:
 
 def open_live_table(spark: SparkSession, serving_path: str, name: str) -> KeyedTable:
     """``weather_realtime`` or ``rain_predictions``. In both, the message with the highest offset wins."""
-    return KeyedTable(spark, f"{serving_path}/{name}", _TABLE_SCHEMAS[name], READING_KEY, _latest_first())
+    return KeyedTable(spark, f"{serving_path}/{name}", _TABLE_SCHEMAS[name], READING_KEY, _LATEST_FIRST)
 
 
 def publish_readings(
@@ -131,8 +133,3 @@ def store_and_score_readings(
 
     for_each_batch(decode_messages(messages).drop("payload"), store, progress_path, interval_seconds)
     return predictions.read().drop("msg_offset")
-
-
-def _latest_first() -> list:
-    """Messages that a folder topic took in one batch share an offset; their values then decide."""
-    return [F.desc("msg_offset"), *[F.asc_nulls_last(name) for name in LIVE_MEASURES]]

@@ -38,7 +38,7 @@ def follow_monthly_trends(
         f"{state_path}/readings",
         _CHOSEN_SCHEMA,
         keys=["timestamp", *MONTH],
-        precedence=[F.asc(name) for name in MEASURES],
+        precedence=dict.fromkeys(MEASURES, True),
         partition_by=["year", "month"],
     )
     month_no = F.col("year") * 12 + F.col("month")

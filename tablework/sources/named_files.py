@@ -6,7 +6,8 @@ and the text index need exact names, so their tasks reach the file system throug
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -41,6 +42,11 @@ class TaskFolder:
         found = [entry] if entry.is_file else self._system.get_file_info(fs.FileSelector(entry.path, recursive=True))
         return {info.path.removeprefix(self._prefix): info.size for info in found if info.is_file}
 
+    def children(self, path: str) -> dict[str, int | None]:
+        """What lies directly in the folder at ``path``: files with their size, folders with None."""
+        found = self._system.get_file_info(fs.FileSelector(self._resolve(path), allow_not_found=True))
+        return {info.path.removeprefix(self._prefix): info.size for info in found}
+
     def read(self, path: str, offset: int = 0, length: int | None = None) -> bytes:
         with self._system.open_input_file(self._resolve(path)) as stream:
             stream.seek(offset)
@@ -60,23 +66,30 @@ class TaskFolder:
         relative = posixpath.normpath(path)
         if relative.partition("/")[0] in ("", ".."):
             raise ValueError(f"The path {path!r} leads out of its folder.")
-        return self._prefix + relative
+        return self._prefix + ("" if relative == "." else relative)
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path``, relative to ``root``, and ``size`` of all files below it; tasks list the subfolders."""
-    location = Location(spark, root)
-    uri = location.uri()
+def list_files(spark: SparkSession, root: str, below: str = ".", fan_out_levels: int = 2) -> DataFrame:
+    """``file_path``, relative to ``root``, and ``size`` of all files in its subfolder ``below``, at any depth.
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The folders found on each of the upper levels are dealt out to the tasks, which list them side by side.
+    """
+    uri = Location(spark, root).uri()
+    schema = pa.schema({"file_path": pa.string(), "size": pa.int64()})
+
+    def open_folders(listing: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = TaskFolder(uri)
         for batch in batches:
-            for name in batch.column("name").to_pylist():
-                if sizes := folder.files(name):
-                    yield pa.record_batch({"file_path": list(sizes), "size": list(sizes.values())})
-
-    children = small_table(spark, zip(location.child_names()), "name string")
-    return children.mapInArrow(walk, "file_path string, size bigint")
+            yield batch.drop_null()
+            for path in batch.filter(batch["size"].is_null())["file_path"].to_pylist():
+                sizes = listing(folder, path)
+                yield pa.record_batch([list(sizes), list(sizes.values())], schema)
+
+    entries = small_table(spark, [(below, None)], "file_path string, size bigint")
+    for _ in range(fan_out_levels):
+        opened = entries.mapInArrow(partial(open_folders, TaskFolder.children), entries.schema)
+        entries = opened.repartition(task_count(spark), "file_path")
+    return entries.mapInArrow(partial(open_folders, TaskFolder.files), entries.schema)
 
 
 def with_file_bytes(rows: DataFrame, root: str, batch_bytes: int = 32 * 2**20) -> DataFrame:

@@ -44,10 +44,10 @@ def test_upsert_replaces_by_key_and_deletes(spark, frame, tmp_path):
 
 
 def test_precedence_beats_arrival_order(spark, frame, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], precedence=[F.desc("v")])
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], precedence={"v": False})
     table.upsert(frame([(1, "z"), (2, "a")], SCHEMA))
     table.upsert(frame([(1, "m"), (2, "b"), (2, "m")], SCHEMA))
-    assert tuples(table.read()) == [(1, "z"), (2, "m")]
+    assert tuples(KeyedTable.find(spark, table.root).read()) == [(1, "z"), (2, "m")]
 
 
 def test_merging_keeps_the_rows_and_removes_only_its_own_folders(spark, frame, tmp_path):

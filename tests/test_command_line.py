@@ -32,16 +32,8 @@ def test_extracts_are_published_and_stored(run, spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.csv").write_text("city,date,t,r,p,h,s\nOslo,2024-01-01 00:00:00+00:00,1.5,0,0,80,990\n")
     run("weather-publish", tmp_path / "in", tmp_path / "topic", tmp_path / "sent", "--interval-seconds", 0)
-    run(
-        "weather-store",
-        tmp_path / "topic",
-        tmp_path,
-        tmp_path / "read",
-        "--interval-seconds",
-        0,
-        "--result",
-        tmp_path / "out",
-    )
+    run("weather-store", tmp_path / "topic", tmp_path, tmp_path / "read", "--interval-seconds", 0)
+    run("table-show", tmp_path / "weather_realtime", "--where", "city = 'Oslo'", "--result", tmp_path / "out")
     assert tuples(read_published(spark, f"{tmp_path}/out").select("city", "pressure")) == [("Oslo", 990.0)]
 
 
