@@ -27,6 +27,9 @@ _TRACE_EVERY = 10
 # Each side of a split needs about this much weight, which for squared error is one row.
 _LEAST_WEIGHT = 0.999
 
+# The bin numbers by feature, and each row's label, score so far and random key.
+_Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -118,10 +121,6 @@ class BoostedTrees:
         return predict(*self.features)
 
 
-# The bin numbers by feature, and each row's label, score so far and random key.
-_Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
-
-
 def _bin_edges(train: DataFrame, features: Sequence[str]) -> np.ndarray:
     """Per feature, the upper edges of equally full bins. Unused edges are so high that nothing passes them."""
     counted = distribution(numeric_values(train, features), ["column_name"])
@@ -138,25 +137,37 @@ def _bin_edges(train: DataFrame, features: Sequence[str]) -> np.ndarray:
 def _grow(blocks: Blocks, how: Boosting, feature_count: int, random: np.random.Generator) -> tuple[Tree, list[float]]:
     """A tree whose thresholds are bin numbers, and its splits' gains. An unsplit node sends all rows left."""
     offered = np.sort(random.permutation(feature_count)[: max(1, int(how.feature_share * feature_count))])
+    # Multiplied by an odd number, the rows' random keys fall into a new random order.
     draw = random.integers(2**31, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     tree, gains = Tree([], [], []), []
     for _ in range(how.depth):
-        left = blocks.sum(partial(_histograms, tree, offered, draw, how.row_share, how.classify)).cumsum(axis=-1)
-        whole = np.broadcast_to(left[..., -1:], left.shape)
-        weights, residuals = np.stack([left, whole - left, whole], axis=1)
-        steps = residuals / np.maximum(weights + how.leaf_penalty, _LEAST_WEIGHT)
-        explained = steps * residuals
-        gain = np.where(weights.min(axis=0) >= _LEAST_WEIGHT, explained[0] + explained[1] - explained[2], -1)
-        gain[:, 0, -1] = 0
-        nodes = np.arange(len(gain))
-        feature, last_left_bin = np.divmod(gain.reshape(len(nodes), -1).argmax(axis=1), _BINS)
-        values = how.learning_rate * steps[:2, nodes, feature, last_left_bin].T.ravel()
-        features, thresholds = offered[feature].tolist(), last_left_bin.tolist()
-        tree = Tree(tree.features + features, tree.thresholds + thresholds, values.tolist())
-        gains += gain[nodes, feature, last_left_bin].tolist()
+        histograms = blocks.sum(partial(_histograms, tree, offered, draw, how.row_share, how.classify))
+        chosen, last_left_bins, level_gains, steps = _best_splits(histograms, how.leaf_penalty)
+        tree = Tree(
+            tree.features + offered[chosen].tolist(),
+            tree.thresholds + last_left_bins.tolist(),
+            (how.learning_rate * steps).tolist(),
+        )
+        gains += level_gains.tolist()
     return tree, gains
 
 
+def _best_splits(histograms: np.ndarray, leaf_penalty: float) -> tuple[np.ndarray, ...]:
+    """Per node, the feature, last left bin and gain of its best split; and the steps of all their children."""
+    left = histograms.cumsum(axis=-1)
+    whole = np.broadcast_to(left[..., -1:], left.shape)
+    weights, residuals = np.stack([left, whole - left, whole], axis=1)
+    steps = residuals / np.maximum(weights + leaf_penalty, _LEAST_WEIGHT)
+    on_left, on_right, unsplit = steps * residuals
+    gain = np.where(weights.min(axis=0) >= _LEAST_WEIGHT, on_left + on_right - unsplit, -1)
+    # Cutting after the last bin is no split, and is always allowed.
+    gain[:, 0, -1] = 0
+    nodes = np.arange(len(gain))
+    feature, last_left_bin = np.divmod(gain.reshape(len(nodes), -1).argmax(axis=1), _BINS)
+    children = steps[:2, nodes, feature, last_left_bin].T.ravel()
+    return feature, last_left_bin, gain[nodes, feature, last_left_bin], children
+
+
 def _histograms(
     stem: Tree, offered: np.ndarray, draw: np.uint32, row_share: float, classify: bool, block: _Block
 ) -> np.ndarray:

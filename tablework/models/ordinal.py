@@ -5,6 +5,7 @@ Newton's method finds its maximum in about ten passes, and any number of variant
 settings of a grid search, share those same passes over the rows.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,9 +20,13 @@ from tablework.functions.numbers import add_all, logistic, sigmoid, weighted_sum
 from tablework.operators.blocks import numeric_blocks
 from tablework.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 _MAX_PASSES = 100
 # A fit is done when a Newton step promises less than this gain in log-likelihood per row.
 _TOLERANCE = 1e-13
+# In a block of rows, these two columns follow the features.
+_LEVEL, _FOLD = -2, -1
 
 
 @dataclass(frozen=True)
@@ -67,6 +72,8 @@ def fit_ordinal_models(
                 break
             for search, sums in zip(unfinished, blocks.sum(partial(_all_derivatives, unfinished))):
                 search.advance(sums)
+        else:
+            log.warning("Some fits have not converged in %d passes; their best points are used.", _MAX_PASSES)
     return [search.model(features) for search in searches]
 
 
@@ -115,9 +122,8 @@ class _Search:
             self.threshold_of_cut[outer] = self.threshold_of_cut[inner]
             self.cut_offsets[outer] = bound if self.threshold_of_cut[inner].any() else math.copysign(math.inf, bound)
         self.feature_count = feature_count
-        self.best = self.trial = np.concatenate(
-            [np.zeros(feature_count), np.log(thresholds / (self.row_count - thresholds))]
-        )
+        log_odds = np.log(thresholds / (self.row_count - thresholds))
+        self.best = self.trial = np.append(np.zeros(feature_count), log_odds)
         self.best_loss = math.inf
         self.finished = len(thresholds) == 0
 
@@ -148,20 +154,19 @@ class _Search:
 
 
 def _rows_of(variant: Variant, block: np.ndarray) -> np.ndarray:
-    return block if variant.held_out_fold is None else block[block[:, -1] != variant.held_out_fold]
+    return block if variant.held_out_fold is None else block[block[:, _FOLD] != variant.held_out_fold]
 
 
 def _level_counts(variants: Sequence[Variant], level_count: int, block: np.ndarray) -> np.ndarray:
-    return np.array(
-        [np.bincount(_rows_of(variant, block)[:, -2].astype(int), minlength=level_count) for variant in variants]
-    )
+    levels = [_rows_of(variant, block)[:, _LEVEL].astype(int) for variant in variants]
+    return np.array([np.bincount(level, minlength=level_count) for level in levels])
 
 
 def _all_derivatives(searches: Sequence[_Search], block: np.ndarray) -> np.ndarray:
+    """A trial point with disordered cuts yields NaN, which :meth:`_Search.advance` treats as a step too far."""
     with np.errstate(all="ignore"):
-        return np.array(
-            [_derivatives(*search.unpack(search.trial), _rows_of(search.variant, block)) for search in searches]
-        )
+        sums = [_derivatives(*search.unpack(search.trial), _rows_of(search.variant, block)) for search in searches]
+    return np.array(sums)
 
 
 def _derivatives(weights: np.ndarray, cuts: np.ndarray, block: np.ndarray) -> np.ndarray:
@@ -174,8 +179,8 @@ def _derivatives(weights: np.ndarray, cuts: np.ndarray, block: np.ndarray) -> np
     p = len(weights)
     sums = np.zeros((1 + p + len(cuts),) * 2)
     gradient, hessian = sums[0, 1:], sums[1:, 1:]
-    for level in np.unique(block[:, -2]).astype(int):
-        x = block[block[:, -2] == level, :p]
+    for level in np.unique(block[:, _LEVEL]).astype(int):
+        x = block[block[:, _LEVEL] == level, :p]
         scores = x @ weights
         for cut, sign in ((level, -1), (level + 1, 1)):
             if math.isinf(cuts[cut]):

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tablework.operators.joins import join_per_key
 from tablework.session import materialize_as_table
 
+_SEVERAL_TARGETS = "A node waits for more than one other."
+
 
 def find_deadlocks(waits: DataFrame, node: str, target: str) -> DataFrame:
     """Say for every waiting node whether it is ``on_cycle``, ``behind_cycle`` or ``free``.
@@ -13,12 +15,15 @@ def find_deadlocks(waits: DataFrame, node: str, target: str) -> DataFrame:
     ``cycle_id`` is the lowest node of the cycle reached and ``cycle_length`` its number of nodes. The waits
     are followed by pointer doubling, so a chain of any length ``n`` takes about ``log2(n)`` self-joins.
     """
-    edges = materialize_as_table(waits.select(node, target), "waits")
+    sole_target = F.when(F.min(target) == F.max(target), F.min(target)).otherwise(F.raise_error(_SEVERAL_TARGETS))
+    edges = waits.dropna(subset=[node, target]).groupBy(node).agg(sole_target.alias(target))
+    edges = materialize_as_table(edges, "waits")
     jumps = edges.select(F.col(node).alias("start"), F.col(target).alias("end"), F.col(node).alias("lowest"))
     ends = None
     while True:
         jumps = materialize_as_table(_doubled(jumps), "jumps")
-        ends_before, (ends, unsettled) = ends, _progress(jumps)
+        ends_before = ends
+        ends, unsettled = _progress(jumps)
         if ends == ends_before and not unsettled:
             break
 

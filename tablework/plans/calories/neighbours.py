@@ -31,15 +31,17 @@ def compare_k(neighbours: DataFrame, max_k: int = MAX_K) -> DataFrame:
     return small_table(neighbours.sparkSession, rows, "k int, rmse double, r2 double, is_best boolean")
 
 
-def near_neighbours(scaled: DataFrame, k: int = 5, slack: float = 1.0) -> DataFrame:
+def near_neighbours(scaled: DataFrame, k: int = 5, slack: float = 0.5) -> DataFrame:
     """``k`` near training members of every test member, at most ``1 + slack`` times as far as the nearest."""
     found = with_neighbours(scaled.where(is_test()), FEATURES, training_points(scaled), k, slack)
-    return found.select(
-        "member_id", mean_label(k).alias("prediction"), F.posexplode(F.arrays_zip("ids", "distances"))
-    ).select(
-        "member_id",
-        (F.col("pos") + 1).alias("neighbour_no"),
-        F.col("col.ids").alias("neighbour_id"),
-        F.col("col.distances").alias("distance"),
-        "prediction",
+    return (
+        found.withColumn("prediction", mean_label(k))
+        .select("member_id", "prediction", F.posexplode(F.arrays_zip("ids", "distances")).alias("index", "near"))
+        .select(
+            "member_id",
+            (F.col("index") + 1).alias("neighbour_no"),
+            F.col("near.ids").alias("neighbour_id"),
+            F.col("near.distances").alias("distance"),
+            "prediction",
+        )
     )

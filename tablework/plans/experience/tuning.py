@@ -24,7 +24,9 @@ log = logging.getLogger(__name__)
 OUTER_BOUNDS = (5, 15, 20, 25)
 INVERSE_PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0)
 
-# Every member is ranked once per setting and level, so the search ranks in steps of half a percent of the odds.
+# Every member is ranked once per setting and level. Beyond this many members that is done in steps of half a
+# percent of the odds, which by then no longer shows in the measures.
+_EXACTLY_RANKED_MEMBERS = 10_000
 _ODDS_STEP = 0.005
 
 
@@ -34,10 +36,11 @@ def search_outer_bounds(members: DataFrame, bounds: Sequence[int] = OUTER_BOUNDS
     grid = list(product(bounds, bounds, range(FOLDS)))
     variants = [Variant(held_out_fold=fold, bounds=(lb, ub)) for lb, ub, fold in grid]
     scored = cross_validate(rows, FEATURES, levels.level_index(), len(LEVELS), fold_by_id("member_id"), variants)
+    odds_step = _ODDS_STEP if rows.count() > _EXACTLY_RANKED_MEMBERS else None
     accuracy, *others = (F.avg(name).alias(name) for name in MEASURES)
     margin = STUDENT_95[FOLDS - 1] * F.stddev("accuracy") / math.sqrt(FOLDS)
     means = (
-        levels.quality(levels.with_verdict(scored), ["variant"], odds_step=_ODDS_STEP)
+        levels.quality(levels.with_verdict(scored), ["variant"], odds_step)
         .join(_settings(members, grid, "lb int, ub int, fold int"), "variant")
         .groupBy("lb", "ub")
         .agg(

@@ -25,7 +25,7 @@ def list_entries(spark: SparkSession, journal_path: str, listing_path: str) -> D
     )
     listing = with_row_number(brief, "list_no", [F.desc("created_at"), "entry_id"])
     with publishing(spark, listing_path) as folder:
-        listing.write.json(folder, ignoreNullFields=True)
+        listing.write.option("timeZone", "UTC").json(folder, ignoreNullFields=True)
     return listing.select(
         "entry_id", "list_no", "created_at", "preview", "file.file_name", "file.content_type", "file.object_key"
     )

@@ -9,6 +9,7 @@ _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timeZone": "UTC",
 }
 
 # Naming a null marker, here a noncharacter that no text uses, keeps a quoted empty text apart from an empty field.

@@ -74,9 +74,9 @@ def test_utc_timestamps_take_up_to_six_fraction_digits(evaluate):
 def test_calendar_parts_are_utc_also_before_1970(evaluate):
     instant = times.parse_utc_timestamp("v")
     parts = F.struct(
-        times.utc_date(
-            instant
-        ).alias("day"), times.utc_hour(instant).alias("hour"), times.utc_text(instant).alias("text")
+        times.utc_date(instant).alias("day"),
+        times.utc_hour(instant).alias("hour"),
+        times.utc_text(instant).alias("text"),
     )
     assert evaluate(parts, ["1969-12-31T23:59:59.5", "2024-03-10T02:30:00"]) == [
         {"day": date(1969, 12, 31), "hour": 23, "text": "1969-12-31 23:59:59"},

@@ -40,6 +40,11 @@ def test_deadlocks_equal_those_found_by_walking(frame, graph):
     assert tuples(found) == [(node, waits[node], *follow(waits, node)) for node in sorted(waits)]
 
 
+def test_a_node_that_waits_for_two_others_is_refused(frame):
+    with pytest.raises(Exception, match="more than one"):
+        find_deadlocks(frame([(1, 2), (1, 3)], "who bigint, whom bigint"), "who", "whom")
+
+
 def test_nonces_are_written_lowest_byte_first():
     assert [nonce_bytes(n) for n in (0, 255, 256, 65536)] == [b"\0", b"\xff", b"\0\1", b"\0\0\1"]
 
