@@ -1,12 +1,12 @@
 """Gradient-boosted trees, grown from histograms that Spark sums over all training rows.
 
 The model starts from the mean label and weights every tree alike, and for classes its leaves take Newton
-steps. Spark ML's boosting does none of the three. Every level of a tree is one pass over the cached, binned
+steps. Spark ML's boosting does none of the three. A tree gains one level in each pass over the cached, binned
 rows, and only the histograms leave the executors.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -37,6 +37,10 @@ class Boosting:
 
     ``leaf_penalty`` shrinks the leaves' values. With ``classify`` the labels are 0 and 1 under log loss;
     otherwise the loss is the squared error.
+
+    With ``staggered`` each tree starts one pass after the one before, so that every pass finishes a tree and
+    there are ``depth`` times fewer. A tree's upper splits are then chosen a few trees early; its lowest splits
+    and its leaf values still fit the current residuals.
     """
 
     trees: int = 100
@@ -46,6 +50,7 @@ class Boosting:
     feature_share: float = 1.0
     leaf_penalty: float = 0.0
     classify: bool = False
+    staggered: bool = False
     seed: int = 42
 
 
@@ -95,11 +100,9 @@ class BoostedTrees:
             return bins, labels, np.full(len(labels), start), row_keys.astype(np.uint32)
 
         row_key = F.shiftrightunsigned(F.xxhash64(F.lit(how.seed), *keys), 32)
-        random, gains, trees, trace = np.random.default_rng(how.seed), np.zeros(len(features)), [], []
+        gains, trees, trace = np.zeros(len(features)), [], []
         with numeric_blocks(train, [*features, label, row_key], to_block) as blocks:
-            for number in range(1, how.trees + 1):
-                tree, split_gains = _grow(blocks, how, len(features), random)
-                blocks.update(partial(_with_tree, tree))
+            for number, (tree, split_gains) in enumerate(_grow_trees(blocks, how, len(features)), start=1):
                 np.add.at(gains, tree.features, split_gains)
                 trees.append(tree._replace(thresholds=edges[tree.features, tree.thresholds].tolist()))
                 if number == 1 or number % _TRACE_EVERY == 0:
@@ -134,22 +137,44 @@ def _bin_edges(train: DataFrame, features: Sequence[str]) -> np.ndarray:
     return edges
 
 
-def _grow(blocks: Blocks, how: Boosting, feature_count: int, random: np.random.Generator) -> tuple[Tree, list[float]]:
-    """A tree whose thresholds are bin numbers, and its splits' gains. An unsplit node sends all rows left."""
-    offered = np.sort(random.permutation(feature_count)[: max(1, int(how.feature_share * feature_count))])
-    # Multiplied by an odd number, the rows' random keys fall into a new random order.
-    draw = random.integers(2**31, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    tree, gains = Tree([], [], []), []
-    for _ in range(how.depth):
-        histograms = blocks.sum(partial(_histograms, tree, offered, draw, how.row_share, how.classify))
-        chosen, last_left_bins, level_gains, steps = _best_splits(histograms, how.leaf_penalty)
-        tree = Tree(
-            tree.features + offered[chosen].tolist(),
-            tree.thresholds + last_left_bins.tolist(),
-            (how.learning_rate * steps).tolist(),
-        )
-        gains += level_gains.tolist()
-    return tree, gains
+class _Sapling(NamedTuple):
+    """A growing tree whose thresholds are bin numbers, with its splits' gains and its features and rows."""
+
+    tree: Tree
+    gains: list[float]
+    offered: np.ndarray
+    draw: np.uint32
+
+
+def _grow_trees(blocks: Blocks, how: Boosting, feature_count: int) -> Iterator[tuple[Tree, list[float]]]:
+    """Yield each tree and its gains, after adding it to the blocks' scores."""
+    random = np.random.default_rng(how.seed)
+    growing, unplanted = [], how.trees
+    while growing or unplanted:
+        if unplanted and (how.staggered or not growing):
+            offered = np.sort(random.permutation(feature_count)[: max(1, int(how.feature_share * feature_count))])
+            # Multiplied by an odd number, the rows' random keys fall into a new random order.
+            draw = random.integers(2**32, dtype=np.uint32) | 1
+            growing.append(_Sapling(Tree([], [], []), [], offered, draw))
+            unplanted -= 1
+        histograms = blocks.sum(partial(_histograms, growing, how.row_share, how.classify))
+        leaf_counts = [len(sapling.tree.features) + 1 for sapling in growing]
+        own_parts = np.split(histograms, np.cumsum(leaf_counts)[:-1], axis=1)
+        growing = [_one_level_on(sapling, part, how) for sapling, part in zip(growing, own_parts)]
+        if len(growing[0].tree.values) == 2**how.depth:
+            grown = growing.pop(0)
+            blocks.update(partial(_with_tree, grown.tree))
+            yield grown.tree, grown.gains
+
+
+def _one_level_on(sapling: _Sapling, histograms: np.ndarray, how: Boosting) -> _Sapling:
+    chosen, last_left_bins, gains, steps = _best_splits(histograms, how.leaf_penalty)
+    tree = Tree(
+        sapling.tree.features + sapling.offered[chosen].tolist(),
+        sapling.tree.thresholds + last_left_bins.tolist(),
+        (how.learning_rate * steps).tolist(),
+    )
+    return sapling._replace(tree=tree, gains=sapling.gains + gains.tolist())
 
 
 def _best_splits(histograms: np.ndarray, leaf_penalty: float) -> tuple[np.ndarray, ...]:
@@ -160,7 +185,7 @@ def _best_splits(histograms: np.ndarray, leaf_penalty: float) -> tuple[np.ndarra
     steps = residuals / np.maximum(weights + leaf_penalty, _LEAST_WEIGHT)
     on_left, on_right, unsplit = steps * residuals
     gain = np.where(weights.min(axis=0) >= _LEAST_WEIGHT, on_left + on_right - unsplit, -1)
-    # Cutting after the last bin is no split, and is always allowed.
+    # Cutting after the last bin is no split: all rows go left. That is always allowed.
     gain[:, 0, -1] = 0
     nodes = np.arange(len(gain))
     feature, last_left_bin = np.divmod(gain.reshape(len(nodes), -1).argmax(axis=1), _BINS)
@@ -168,21 +193,23 @@ def _best_splits(histograms: np.ndarray, leaf_penalty: float) -> tuple[np.ndarra
     return feature, last_left_bin, gain[nodes, feature, last_left_bin], children
 
 
-def _histograms(
-    stem: Tree, offered: np.ndarray, draw: np.uint32, row_share: float, classify: bool, block: _Block
-) -> np.ndarray:
-    """Summed weights and residuals of the drawn rows, by leaf of the stem so far, feature and bin."""
+def _histograms(growing: Sequence[_Sapling], row_share: float, classify: bool, block: _Block) -> np.ndarray:
+    """Summed weights and residuals of each sapling's rows, by leaf of any sapling, feature and bin."""
     bins, labels, scores, row_keys = block
-    drawn = (row_keys * draw < row_share * 2**32).astype(float)
     estimates = logistic(scores) if classify else scores
-    amounts = (drawn * estimates * (1 - estimates) if classify else drawn, drawn * (labels - estimates))
-    first_slot = stem.leaf_of(bins) * _BINS
-    sums = np.empty((2, len(stem.features) + 1, len(offered), _BINS))
-    for position, feature in enumerate(offered):
-        slots = first_slot + bins[feature]
-        for histogram, amount in zip(sums[:, :, position], amounts):
-            histogram[:] = np.bincount(slots, amount, histogram.size).reshape(histogram.shape)
-    return sums
+    weights, residuals = estimates * (1 - estimates) if classify else 1.0, labels - estimates
+    parts = []
+    for tree, _, offered, draw in growing:
+        drawn = row_keys * draw < row_share * 2**32
+        amounts = drawn * weights, drawn * residuals
+        first_slot = tree.leaf_of(bins) * _BINS
+        sums = np.empty((2, len(tree.features) + 1, len(offered), _BINS))
+        for position, feature in enumerate(offered):
+            slots = first_slot + bins[feature]
+            for histogram, amount in zip(sums[:, :, position], amounts):
+                histogram[:] = np.bincount(slots, amount, histogram.size).reshape(histogram.shape)
+        parts.append(sums)
+    return np.concatenate(parts, axis=1)
 
 
 def _with_tree(tree: Tree, block: _Block) -> _Block:

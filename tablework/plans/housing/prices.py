@@ -60,7 +60,7 @@ def predict_by_tree(listings: DataFrame, depth: int = 5) -> DataFrame:
 def predict_by_boosting(listings: DataFrame, trees: int = 100, depth: int = 3) -> DataFrame:
     """Every listing's price as estimated by gradient-boosted trees."""
     rows, features = _feature_columns(listings)
-    how = Boosting(trees=trees, depth=depth, learning_rate=0.1, seed=SEED)
+    how = Boosting(trees=trees, depth=depth, learning_rate=0.1, staggered=True, seed=SEED)
     model = BoostedTrees.fit(rows.where(is_train()), features, "price", ["listing_id"], how)
     return _reported(rows.withColumn("prediction", model.prediction()), len(features))
 

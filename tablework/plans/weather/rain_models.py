@@ -21,7 +21,9 @@ log = logging.getLogger(__name__)
 AMOUNT_FEATURES = ("temperature_2m", "month", "day", "hour")
 OCCURRENCE_FEATURES = ("temperature_2m", "temp_change", "temp_3h_avg", "rain_3h_sum", "month", "day", "hour")
 
-BOOSTING = Boosting(trees=100, depth=6, learning_rate=0.1, row_share=0.8, feature_share=0.8, leaf_penalty=1.0)
+BOOSTING = Boosting(
+    trees=100, depth=6, learning_rate=0.1, row_share=0.8, feature_share=0.8, leaf_penalty=1.0, staggered=True
+)
 
 _KEY = ("city", "timestamp")
 
