@@ -35,6 +35,7 @@ class TaskFolder:
             scheme = "s3" if scheme == "s3a" else scheme
             self._system, root = fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
         self._prefix = f"{root.rstrip('/')}/"
+        self._known_folders: set[str] = set()
 
     def files(self, path: str) -> dict[str, int]:
         """The size of every file at or below ``path``."""
@@ -56,7 +57,9 @@ class TaskFolder:
         """Write a file that gets its name only once it is complete, so a lost task leaves no half file."""
         target = self._resolve(path)
         parent = posixpath.dirname(target)
-        self._system.create_dir(parent)
+        if parent not in self._known_folders:
+            self._system.create_dir(parent)
+            self._known_folders.add(parent)
         unfinished = f"{parent}/.{uuid.uuid4().hex}.unfinished"
         with self._system.open_output_stream(unfinished, compression=None, buffer_size=2**16) as stream:
             stream.writelines(parts)
