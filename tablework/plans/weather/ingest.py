@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from tablework.functions.numbers import percentage, sum_or_zero, to_hundredths, without_nan
+from tablework.functions.numbers import percentage, to_hundredths, without_nan
 from tablework.functions.times import SECONDS_PER_HOUR, epoch_hour, parse_offset_timestamp, utc_parts, utc_text
 from tablework.operators.reshaping import evaluate_once, explode_range, stack, with_empty_groups
 from tablework.operators.windows import trailing_by_period
@@ -104,9 +104,9 @@ def ingest_archive(spark: SparkSession, csv_path: str, curated_path: str) -> Dat
 
     A malformed line is read as a row without a date and dropped. A rerun replaces the whole table.
     """
-    chosen = materialize(_one_per_instant(parse_archive(read_csv(spark, csv_path, ARCHIVE_SCHEMA))))
-    curated = publish_curated(keep_plausible(chosen.dropna()), curated_path)
-    log.info("Read %d archive rows and kept %d.", chosen.agg(sum_or_zero("copies")).first()[0], curated.count())
+    archive = read_csv(spark, csv_path, ARCHIVE_SCHEMA)
+    curated = publish_curated(clean_readings(archive), curated_path)
+    log.info("Read %d archive rows and kept %d.", archive.count(), curated.count())
     return curated
 
 
@@ -158,7 +158,7 @@ def hourly_series(readings: DataFrame) -> DataFrame:
 
 def export_hourly(readings: DataFrame, csv_path: str) -> DataFrame:
     """Write the gapless hourly series as CSV in the archive's own form, so that it can be ingested again."""
-    series = materialize(hourly_series(readings))
+    series = hourly_series(readings)
     unmeasured = [F.lit(None).cast("double").alias(name) for name in ("relative_humidity_2m", "surface_pressure")]
     publish_csv(series.select("city", "date_text", *MEASURES, *unmeasured, "hour_start", "readings"), csv_path)
     return series

@@ -29,9 +29,7 @@ class TableStore:
         return self.files.select("file_path")
 
     def with_bytes(self, rows: DataFrame) -> DataFrame:
-        # The hint keeps the bytes from being broadcast to a few tasks when the table is small.
-        dealt = self.files.repartition(task_count(rows.sparkSession), "file_path")
-        return dealt.join(rows.hint("shuffle_hash"), "file_path")
+        return self.files.join(rows, "file_path").repartition(task_count(rows.sparkSession), "file_path")
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from tablework.plans.documents import queries as documents
 from tablework.plans.gym import queries as gym
 from tablework.plans.ledger import queries as ledger
 from tablework.plans.matrices import queries as matrices
+from tablework.plans.weather import ingest
 from tablework.plans.weather import queries as weather
 from tablework.sources.keyed_table import KeyedTable
 from tablework.sources.named_files import TaskFolder
@@ -67,6 +68,13 @@ def test_some_queries_need_no_shuffle(spark, tables, plan_of, query):
     assert shuffles(plan_of(query(spark, tables))) == 0
 
 
+def test_both_halves_of_the_trailing_window_share_one_scan_and_shuffle(spark, tables, plan_of):
+    curated = ingest.with_trailing_features(ingest.clean_readings(weather.load_archive(spark, tables)))
+    curated.toArrow()
+    executed = plan_of(curated).partition("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 1 and "ReusedExchange" in executed
+
+
 def test_postings_shuffle_the_texts_and_not_their_words(spark, tables, plan_of):
     postings = inverted_index.document_postings(
         documents.load_documents(spark, tables), documents.load_stop_list(spark, tables)
