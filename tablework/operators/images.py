@@ -59,7 +59,7 @@ def _decode_jpegs(files: DataFrame, size: int | None) -> DataFrame:
     pictures = _with_picture(
         images.withColumn("staged", F.substring_index("image.origin", "/", -1)), "image", to_rgb, size
     )
-    return named.drop("file_bytes").join(pictures, "staged", "left").drop("staged")
+    return named.drop("file_bytes").join(pictures.hint("merge"), "staged", "left").drop("staged")
 
 
 def _with_picture(rows: DataFrame, source: str, to_rgb: Callable, size: int | None) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablework.session import materialize_as_table
+from tablework.session import BROADCAST_BYTES, scratch_folder
+from tablework.sources.filesystem import Location
 
 
 def with_lookup(rows: DataFrame, name: str, key: Column, entries: DataFrame) -> DataFrame:
@@ -17,10 +18,17 @@ def with_lookup(rows: DataFrame, name: str, key: Column, entries: DataFrame) ->
     return rows.join(pairs, key == F.col("_key"), "left").drop("_key")
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_per_key(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Join rows, among which one key may be hot, to a result that was computed per key.
 
-    Adaptive execution splits a hot key over several tasks only if neither side is aggregated in the join's
-    own stage. Storing ``per_key`` first ensures that, and tells Spark its true size for a broadcast.
+    ``per_key`` is stored, and broadcast if it measures small. Otherwise both sides are shuffled and adaptive
+    execution splits a hot key, which it could not if ``per_key`` were aggregated in the join's own stage.
+    ``rows`` is never broadcast, however small Spark estimates it to be.
     """
-    return rows.join(materialize_as_table(per_key, "per-key"), list(keys), how)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "per-key")
+    per_key.write.parquet(folder)
+    strategy = "broadcast" if Location(spark, folder).size() <= broadcast_bytes else "merge"
+    return rows.join(spark.read.schema(per_key.schema).parquet(folder).hint(strategy), list(keys))

@@ -126,6 +126,9 @@ def _shift_by_slice(pieces: DataFrame) -> Column:
 
 
 def _join_pieces(sliced: DataFrame, pieces: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join on group and slice. Packed into a struct, null group values match each other."""
+    """Join on group and slice. Packed into a struct, null group values match each other.
+
+    Every row has its piece; the join is an outer one only so that Spark cannot choose to broadcast the rows.
+    """
     key = F.struct(*by, _SLICE)
-    return sliced.withColumn("_piece", key).join(pieces.withColumn("_piece", key).drop(*by, _SLICE), "_piece")
+    return sliced.withColumn("_piece", key).join(pieces.withColumn("_piece", key).drop(*by, _SLICE), "_piece", "left")

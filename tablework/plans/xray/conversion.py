@@ -50,7 +50,6 @@ def resize_images(
     destination = F.concat_ws("/", F.lit("resized"), "folder", F.lit("images"), name).alias("dest_path")
     existing = paths.union(list_files(spark, output_root, below="resized").select("file_path")).toDF("dest_path")
     done = existing.where(F.col("dest_path").startswith("resized/"))
-    # The work list is fixed first; a retried task would otherwise find its own files and skip them.
     missing = materialize(source_images(paths).select("file_path", destination).join(done, "dest_path", "anti"))
     status = F.when(F.col("pixels").isNull(), "failed").otherwise("converted").alias("status")
     outcomes = materialize(

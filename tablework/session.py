@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A table is broadcast on purpose only if its Parquet files measure at most this much.
+BROADCAST_BYTES = 8 * 2**20
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -5,7 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablework.session import materialize, task_count
+from tablework.session import task_count
 from tablework.sources.named_files import list_files, with_file_bytes
 
 
@@ -40,7 +40,7 @@ class FolderStore:
     root: str
 
     def paths(self) -> DataFrame:
-        return materialize(list_files(self.spark, self.root).select("file_path"))
+        return list_files(self.spark, self.root).select("file_path")
 
     def with_bytes(self, rows: DataFrame) -> DataFrame:
         return with_file_bytes(rows.repartition(task_count(self.spark), "file_path"), self.root)

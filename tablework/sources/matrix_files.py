@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablework.operators.joins import join_per_key
 from tablework.operators.reshaping import explode_range
 from tablework.session import task_count
 from tablework.sources.filesystem import Location
@@ -58,7 +59,7 @@ def write_matrices(cells: DataFrame, matrices: DataFrame, root: str, band_cells:
         return bands.select(["band"])
 
     band_no = F.floor(F.col("row_no") / _band_rows(band_cells))
-    banded = cells.join(matrices, identity).select("path", band_no, *_CELL).toDF("path", "band", *_CELL)
+    banded = join_per_key(cells, matrices, identity).select("path", band_no, *_CELL).toDF("path", "band", *_CELL)
     sides = [
         side.repartition(task_count(cells.sparkSession), "path", "band").groupBy("path", "band")
         for side in (_bands(matrices, band_cells), banded)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.numbers import sum_or_zero
 from tablework.operators.ordering import Order
-from tablework.session import task_count
+from tablework.session import materialize_as_table, task_count
 from tablework.sources.filesystem import Location
 from tablework.sources.tables import small_table
 
@@ -76,6 +76,7 @@ def list_files(spark: SparkSession, root: str, below: str = ".", fan_out_levels:
     """``file_path``, relative to ``root``, and ``size`` of all files in its subfolder ``below``, at any depth.
 
     The folders found on each of the upper levels are dealt out to the tasks, which list them side by side.
+    The listing is stored, so it stays as it is while files are added, and Spark knows how large it is.
     """
     uri = Location(spark, root).uri()
     schema = pa.schema({"file_path": pa.string(), "size": pa.int64()})
@@ -92,7 +93,7 @@ def list_files(spark: SparkSession, root: str, below: str = ".", fan_out_levels:
     for _ in range(fan_out_levels):
         opened = entries.mapInArrow(partial(open_folders, TaskFolder.children), entries.schema)
         entries = opened.repartition(task_count(spark), "file_path")
-    return entries.mapInArrow(partial(open_folders, TaskFolder.files), entries.schema)
+    return materialize_as_table(entries.mapInArrow(partial(open_folders, TaskFolder.files), entries.schema), "listing")
 
 
 def with_file_bytes(rows: DataFrame, root: str, batch_bytes: int = 32 * 2**20) -> DataFrame:

@@ -92,13 +92,18 @@ def test_random_matrices_are_uniform_distinct_and_seeded(frame):
 def test_a_hot_key_is_split_when_joined_to_its_aggregate(spark, configure, capsys):
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         }
     )
     rows = spark.range(200_000, numPartitions=8).withColumn("k", F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id")))
-    joined = join_per_key(rows, rows.groupBy("k").count(), ["k"])
+    joined = join_per_key(rows, rows.groupBy("k").count(), ["k"], broadcast_bytes=1000)
     assert joined.toArrow().num_rows == 200_000
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_generated_rows_are_not_broadcast_however_small_they_seem(frame, capsys):
+    sizes = frame([(1, 50, "a name that makes this side the wider one")], "pair_id bigint, size int, name string")
+    join_per_key(random_pairs(sizes, seed=1).select("pair_id"), sizes, ["pair_id"]).explain()
+    assert "BuildRight" in capsys.readouterr().out
