@@ -63,14 +63,7 @@ class Tree(NamedTuple):
 
     def leaf_of(self, columns: np.ndarray) -> np.ndarray:
         """Each row's position in the lowest level; ``columns`` holds one array per feature."""
-        node = np.zeros(columns.shape[1], np.min_scalar_type(len(self.features)))
-        splits = zip(self.features, self.thresholds)
-        for level in range(len(self.features).bit_length()):
-            goes_right = np.zeros(len(node), bool)
-            for position, (feature, threshold) in enumerate(islice(splits, 2**level)):
-                goes_right |= (node == position) & (columns[feature] > threshold)
-            node += node + goes_right
-        return node.astype(int)
+        return _leaves(self.features, self.thresholds, columns)
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
         return np.take(self.values, self.leaf_of(columns))
@@ -157,13 +150,15 @@ def _grow_trees(blocks: Blocks, how: Boosting, feature_count: int) -> Iterator[t
             draw = random.integers(2**32, dtype=np.uint32) | 1
             growing.append(_Sapling(Tree([], [], []), [], offered, draw))
             unplanted -= 1
-        histograms = blocks.sum(partial(_histograms, growing, how.row_share, how.classify))
+        # Tasks get plain tuples; a class would be pickled anew for every pass.
+        stems = [(tree.features, tree.thresholds, offered, draw) for tree, _, offered, draw in growing]
+        histograms = blocks.sum(partial(_histograms, stems, how.row_share, how.classify))
         leaf_counts = [len(sapling.tree.features) + 1 for sapling in growing]
         own_parts = np.split(histograms, np.cumsum(leaf_counts)[:-1], axis=1)
         growing = [_one_level_on(sapling, part, how) for sapling, part in zip(growing, own_parts)]
         if len(growing[0].tree.values) == 2**how.depth:
             grown = growing.pop(0)
-            blocks.update(partial(_with_tree, grown.tree))
+            blocks.update(partial(_with_tree, *grown.tree))
             yield grown.tree, grown.gains
 
 
@@ -193,17 +188,28 @@ def _best_splits(histograms: np.ndarray, leaf_penalty: float) -> tuple[np.ndarra
     return feature, last_left_bin, gain[nodes, feature, last_left_bin], children
 
 
-def _histograms(growing: Sequence[_Sapling], row_share: float, classify: bool, block: _Block) -> np.ndarray:
+def _leaves(features: list[int], thresholds: list[float], columns: np.ndarray) -> np.ndarray:
+    node = np.zeros(columns.shape[1], np.min_scalar_type(len(features)))
+    splits = zip(features, thresholds)
+    for level in range(len(features).bit_length()):
+        goes_right = np.zeros(len(node), bool)
+        for position, (feature, threshold) in enumerate(islice(splits, 2**level)):
+            goes_right |= (node == position) & (columns[feature] > threshold)
+        node += node + goes_right
+    return node.astype(int)
+
+
+def _histograms(stems: Sequence[tuple], row_share: float, classify: bool, block: _Block) -> np.ndarray:
     """Summed weights and residuals of each sapling's rows, by leaf of any sapling, feature and bin."""
     bins, labels, scores, row_keys = block
     estimates = logistic(scores) if classify else scores
     weights, residuals = estimates * (1 - estimates) if classify else 1.0, labels - estimates
     parts = []
-    for tree, _, offered, draw in growing:
+    for features, thresholds, offered, draw in stems:
         drawn = row_keys * draw < row_share * 2**32
         amounts = drawn * weights, drawn * residuals
-        first_slot = tree.leaf_of(bins) * _BINS
-        sums = np.empty((2, len(tree.features) + 1, len(offered), _BINS))
+        first_slot = _leaves(features, thresholds, bins) * _BINS
+        sums = np.empty((2, len(features) + 1, len(offered), _BINS))
         for position, feature in enumerate(offered):
             slots = first_slot + bins[feature]
             for histogram, amount in zip(sums[:, :, position], amounts):
@@ -212,9 +218,9 @@ def _histograms(growing: Sequence[_Sapling], row_share: float, classify: bool, b
     return np.concatenate(parts, axis=1)
 
 
-def _with_tree(tree: Tree, block: _Block) -> _Block:
+def _with_tree(features: list[int], thresholds: list[int], values: list[float], block: _Block) -> _Block:
     bins, labels, scores, row_keys = block
-    return bins, labels, scores + tree.predict(bins), row_keys
+    return bins, labels, scores + np.take(values, _leaves(features, thresholds, bins)), row_keys
 
 
 def _squared_error(classify: bool, block: _Block) -> np.ndarray:

@@ -66,10 +66,10 @@ def train_knn(data: CalorieData, home_path: str, max_k: int = MAX_K) -> Training
     return _logged(summary, neighbours.withColumn("prediction", mean_label(k)), home_path, KNN, seconds)
 
 
-def train_boosting(data: CalorieData, home_path: str, trees: int = 100) -> Training:
+def train_boosting(data: CalorieData, home_path: str, trees: int = 100, staggered: bool = False) -> Training:
     """Fit, save and log boosted trees on the unscaled features, with a trace of the training error."""
     started = time.perf_counter()
-    how = Boosting(trees=trees, depth=3, learning_rate=0.1, row_share=0.8)
+    how = Boosting(trees=trees, depth=3, learning_rate=0.1, row_share=0.8, staggered=staggered)
     model = BoostedTrees.fit(data.prepared.where(is_train()), FEATURES, LABEL, ["member_id"], how)
     seconds = time.perf_counter() - started
     _save(data, home_path, BOOSTING, asdict(model))
