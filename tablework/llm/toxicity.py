@@ -1,8 +1,8 @@
 """A toxicity classifier that is trained not to care which group of people a sentence names.
 
-A text's log-odds are an intercept plus one weight for each distinct term in it: a lower-cased word, or the stem that a
-word shares with its inflections. Weights are sparse and never negative, so harmless words neither raise the score of
-a long text nor dilute an insult in it.
+A passage's log-odds are an intercept plus a weight for each of its terms: the lower-cased words, and the stems that they
+share with their inflections. A text is as toxic as its worst passage, and weights are sparse and never negative. So a
+long text neither adds up stray ambiguous words nor dilutes an insult.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,7 +23,10 @@ from tablework.llm.words import span_hashes, split_words
 
 THRESHOLD = 0.3
 
-_STEM_BYTES = (4, 5)
+_STEM_BYTES = (4, 5, 6, 7)
+# A passage is any two neighbouring blocks of words. Within a block, a term counts twice at most.
+_BLOCK_WORDS = 100
+_MOST_MENTIONS = 2
 _WORD_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 # Latin-1 and general punctuation, which separates words like the ASCII kind.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}]"
@@ -40,7 +43,7 @@ class ToxicityModel(NamedTuple):
     intercept: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        return logistic(_presence(texts, self.terms).times(self.weights) + self.intercept)
+        return logistic(_Mentions.in_texts(texts, self.terms).worst_passages(self.weights)[0] + self.intercept)
 
 
 def train_toxicity_model(
@@ -50,7 +53,7 @@ def train_toxicity_model(
     most_rows: int = 30_000,
     most_terms: int = 20_000,
     swap_penalty: float = 20.0,
-    lasso: float = 0.3,
+    lasso: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     seed: int = 0,
     id_column: str = "doc_id",
@@ -67,8 +70,8 @@ def train_toxicity_model(
     """
     sample = store(labelled_sample(docs, labels, label_column, most_rows, seed, id_column, text_column), "labelled")
     terms = _telling_terms(sample, most_terms)
-    schema = "columns array<int>, values array<float>"
-    examples = with_batch_columns(sample, [F.col("text")], lambda texts: _as_lists(_presence(texts, terms)), schema)
+    schema = "block array<bigint>, term array<bigint>, count array<bigint>"
+    examples = with_batch_columns(sample, [F.col("text")], lambda texts: _Mentions.in_texts(texts, terms).lists(), schema)
     documents = examples.drop("text").toArrow().sort_by("id")
     swaps = _swap_differences(sample, terms, IdentitySwaps(identity_terms)).toArrow()
     return ToxicityModel(terms, *_fit(documents, swaps, len(terms), swap_penalty, lasso))
@@ -87,38 +90,59 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and the hash of every word and stem."""
+class _Mentions(NamedTuple):
+    """How often each block has each telling term. The entries of text ``t`` begin at ``offsets[t]``."""
+
+    offsets: np.ndarray
+    block: np.ndarray
+    term: np.ndarray
+    count: np.ndarray
+
+    @classmethod
+    def in_texts(cls, texts: pa.Array, terms: np.ndarray) -> "_Mentions":
+        text, place, hashes = _terms(texts)
+        term = pc.index_in(pa.array(hashes), pa.array(terms)).fill_null(-1).to_numpy()
+        known = np.flatnonzero(term >= 0)
+        shape = len(texts), place.max(initial=0) // _BLOCK_WORDS + 1, max(len(terms), 1)
+        cells, count = np.unique_counts(np.ravel_multi_index((text[known], place[known] // _BLOCK_WORDS, term[known]), shape))
+        text, block, term = np.unravel_index(cells, shape)
+        return cls(np.searchsorted(text, np.arange(len(texts) + 1)), block, term, np.minimum(count, _MOST_MENTIONS))
+
+    @classmethod
+    def from_lists(cls, table: pa.Table) -> "_Mentions":
+        parts = [arrays.flat_lists(table[name]) for name in cls._fields[1:]]
+        return cls(parts[0][1], *[values.to_numpy() for values, _ in parts])
+
+    def lists(self) -> list[pa.Array]:
+        return [arrays.list_array(values, self.offsets) for values in self[1:]]
+
+    def texts(self) -> np.ndarray:
+        return arrays.owners(np.diff(self.offsets))
+
+    def worst_passages(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of each text's heaviest passage, and for each entry whether it lies in that passage."""
+        text, passages = self.texts(), np.ones(len(self.offsets) - 1, np.int64)
+        np.maximum.at(passages, text, self.block + 2)
+        bounds = arrays.offsets_of(passages)
+        earlier, amounts = bounds[text] + self.block, weights[self.term] * self.count
+        sums = np.bincount(earlier, amounts, bounds[-1]) + np.bincount(earlier + 1, amounts, bounds[-1])
+        heaviest = np.maximum.reduceat(sums, bounds[:-1])
+        tied = np.flatnonzero(sums == np.repeat(heaviest, passages))
+        chosen = tied[np.searchsorted(tied, bounds[:-1])][text]
+        return heaviest, (earlier == chosen) | (earlier + 1 == chosen)
+
+
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word and stem: the number of its text, the word's place in that text, and its hash."""
     words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), _WORD_BYTES)
-    text = arrays.owners(words.counts)
-    numbers, hashes = [text], [words.hashes()]
+    numbers, hashes = [np.arange(len(words.starts))], [words.hashes()]
     for size in _STEM_BYTES:
-        long_enough = words.ends - words.starts >= size
-        starts = words.starts[long_enough]
-        numbers.append(text[long_enough])
+        numbers.append(np.flatnonzero(words.ends - words.starts >= size))
+        starts = words.starts[numbers[-1]]
         hashes.append(~span_hashes(words.data, starts, starts + size))
-    return np.concatenate(numbers), np.concatenate(hashes).view(np.int64)
-
-
-def _cells(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
-    """The sorted numbers of the cells that are 1 in the matrix of texts by ``terms``."""
-    text, hashes = _terms(texts)
-    column = pc.index_in(pa.array(hashes), pa.array(terms)).fill_null(-1).to_numpy()
-    return np.unique(text[column >= 0] * len(terms) + column[column >= 0])
-
-
-def _sparse_rows(cells: np.ndarray, values: np.ndarray, height: int, width: int) -> SparseRows:
-    return SparseRows(np.searchsorted(cells, np.arange(height + 1) * width), cells % max(width, 1), values)
-
-
-def _presence(texts: pa.Array, terms: np.ndarray) -> SparseRows:
-    cells = _cells(texts, terms)
-    return _sparse_rows(cells, np.ones(len(cells)), len(texts), len(terms))
-
-
-def _as_lists(rows: SparseRows) -> list[pa.Array]:
-    parts = rows.columns.astype(np.int32), rows.values.astype(np.float32)
-    return [arrays.list_array(part, rows.offsets) for part in parts]
+    word = np.concatenate(numbers)
+    text = arrays.owners(words.counts)[word]
+    return text, word - words.first[text], np.concatenate(hashes).view(np.int64)
 
 
 def _telling_terms(sample: DataFrame, most_terms: int) -> np.ndarray:
@@ -126,7 +150,7 @@ def _telling_terms(sample: DataFrame, most_terms: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.size_bounded_batches(batches, "text", 4 * arrays.BATCH_BYTES):
-            text, hashes = _terms(batch["text"])
+            text, _, hashes = _terms(batch["text"])
             distinct, term = np.unique(hashes, return_inverse=True)
             cells = np.sort(term * len(batch) + text)
             term, text = np.divmod(cells[arrays.run_starts(cells)], len(batch))
@@ -147,33 +171,40 @@ def _telling_terms(sample: DataFrame, most_terms: int) -> np.ndarray:
 
 def _swap_differences(sample: DataFrame, terms: np.ndarray, swaps: IdentitySwaps) -> DataFrame:
     """The distinct differences between the terms of a sentence and of its swapped version, each with its ``count``."""
+    width = max(len(terms), 1)
 
     def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.size_bounded_batches(batches, "text"):
             naming = batch["text"].filter(pc.match_substring_regex(batch["text"], swaps.pattern, ignore_case=True))
             if pairs := [pair for text in naming.to_pylist() for pair in swaps.sentence_pairs(text)]:
-                original, swapped = (_cells(pa.array(side), terms) for side in zip(*pairs))
-                changed = np.setxor1d(original, swapped)
-                rows = _sparse_rows(changed, np.where(np.isin(changed, original), 1, -1), len(pairs), len(terms))
-                yield pa.record_batch(_as_lists(rows), ["columns", "values"])
-
-    found = sample.mapInArrow(differences, "columns array<int>, values array<float>")
+                original, swapped = (_Mentions.in_texts(pa.array(side), terms) for side in zip(*pairs))
+                cells = np.concatenate([side.texts() * width + side.term for side in (original, swapped)])
+                distinct, cell = np.unique(cells, return_inverse=True)
+                changes = np.bincount(cell, np.append(original.count, -swapped.count)).astype(np.int64)
+                pair, term = np.divmod(distinct[changes != 0], width)
+                offsets = np.searchsorted(pair, np.arange(len(pairs) + 1))
+                lists = [arrays.list_array(values, offsets) for values in (term, changes[changes != 0])]
+                yield pa.record_batch(lists, ["columns", "values"])
+
+    found = sample.mapInArrow(differences, "columns array<bigint>, values array<bigint>")
     return found.groupBy("columns", "values").count()
 
 
 def _fit(documents: pa.Table, swaps: pa.Table, width: int, swap_penalty: float, lasso: float) -> tuple:
     """Each weight is the square of a parameter, which keeps it positive and makes the lasso smooth."""
-    rows, targets = SparseRows.of(documents), documents["label"].to_numpy()
+    mentions, targets = _Mentions.from_lists(documents), documents["label"].to_numpy()
     differences, strengths = SparseRows.of(swaps), swap_penalty * swaps["count"].to_numpy()
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         roots, intercept = parameters[:-1], parameters[-1]
         weights = roots**2
+        heaviest, counted = mentions.worst_passages(weights)
         # One further, harmless example without terms settles the intercept when there are no labels.
-        losses, slopes = log_loss(np.append(rows.times(weights), 0) + intercept, np.append(targets, 0))
+        losses, slopes = log_loss(np.append(heaviest, 0) + intercept, np.append(targets, 0))
         gaps, pulls = log_loss(differences.times(weights), 0.5)
         penalties = strengths @ (gaps - np.log(2)) + lasso * weights.sum() + _INTERCEPT_RIDGE / 2 * intercept**2
-        by_weight = rows.transposed_times(slopes[:-1], width) + differences.transposed_times(strengths * pulls, width)
+        by_weight = np.bincount(mentions.term, slopes[mentions.texts()] * mentions.count * counted, width)
+        by_weight = by_weight + differences.transposed_times(strengths * pulls, width)
         gradient = np.append(2 * roots * (by_weight + lasso), slopes.sum() + _INTERCEPT_RIDGE * intercept)
         return losses.sum() + penalties, gradient
 
