@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.operators.joins import join_per_key
-from tablework.session import materialize_as_table
+from tablework.session import ScratchTable, materialize_as_table
 
 _SEVERAL_TARGETS = "A node waits for more than one other."
 
@@ -19,10 +19,12 @@ def find_deadlocks(waits: DataFrame, node: str, target: str) -> DataFrame:
     edges = waits.dropna(subset=[node, target]).groupBy(node).agg(sole_target.alias(target))
     edges = materialize_as_table(edges, "waits")
     jumps = edges.select(F.col(node).alias("start"), F.col(target).alias("end"), F.col(node).alias("lowest"))
-    ends = None
+    ends = stored = None
     while True:
-        jumps = materialize_as_table(_doubled(jumps), "jumps")
-        ends_before = ends
+        superseded, stored = stored, ScratchTable(_doubled(jumps), "jumps")
+        if superseded:
+            superseded.release()
+        jumps, ends_before = stored.rows, ends
         ends, unsettled = _progress(jumps)
         if ends == ends_before and not unsettled:
             break

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablework.session import BROADCAST_BYTES, scratch_folder
-from tablework.sources.filesystem import Location
+from tablework.session import BROADCAST_BYTES, ScratchTable
 
 
 def with_lookup(rows: DataFrame, name: str, key: Column, entries: DataFrame) -> DataFrame:
@@ -27,8 +26,5 @@ def join_per_key(
     execution splits a hot key, which it could not if ``per_key`` were aggregated in the join's own stage.
     ``rows`` is never broadcast, however small Spark estimates it to be.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "per-key")
-    per_key.write.parquet(folder)
-    strategy = "broadcast" if Location(spark, folder).size() <= broadcast_bytes else "merge"
-    return rows.join(spark.read.schema(per_key.schema).parquet(folder).hint(strategy), list(keys))
+    stored = ScratchTable(per_key, "per-key")
+    return rows.join(stored.rows.hint("broadcast" if stored.size() <= broadcast_bytes else "merge"), list(keys))

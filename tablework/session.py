@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tablework.sources.filesystem import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # A table is broadcast on purpose only if its Parquet files measure at most this much.
@@ -57,11 +59,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class ScratchTable:
+    """Rows written as Parquet to a new folder of their own below the shared folder."""
+
+    def __init__(self, rows: DataFrame, label: str):
+        folder = scratch_folder(rows.sparkSession, label)
+        rows.write.parquet(folder)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        self._location = Location(rows.sparkSession, folder)
+
+    def size(self) -> int:
+        """The bytes of the table's files."""
+        return self._location.size()
+
+    def release(self) -> None:
+        """Remove the files, once nothing will read the rows again."""
+        self._location.remove()
+
+
 def materialize_as_table(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: later steps prune columns and know the true size."""
-    folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return ScratchTable(rows, label).rows
 
 
 @contextmanager
