@@ -51,9 +51,9 @@ def contains_flags(text: Column | str, names: Iterable[str]) -> Column:
 def fold(text: Column | str) -> Column:
     """Lower-case text without accents, with ligatures and other compatibility forms spelled out; empty for null."""
     # Spark has no function for NFKD, but it ships ICU, whose normaliser keeps the work in the JVM.
-    normalizer, compatibility = F.lit("com.ibm.icu.text.Normalizer"), F.lit(True)
-    decomposed = F.java_method(normalizer, F.lit("decompose"), F.coalesce(text, F.lit("")), compatibility)
-    return F.lower(F.regexp_replace(decomposed, _COMBINING_MARKS, ""))
+    normalizer, compatibility, text = F.lit("com.ibm.icu.text.Normalizer"), F.lit(True), F.coalesce(text, F.lit(""))
+    bare = F.regexp_replace(F.java_method(normalizer, F.lit("decompose"), text, compatibility), _COMBINING_MARKS, "")
+    return F.lower(F.when(F.octet_length(text) == F.length(text), text).otherwise(bare))
 
 
 def words(text: Column | str) -> Column:

@@ -4,17 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablework.functions.text import fold, strip, words
+from tablework.operators.ordering import with_running_sums
 from tablework.session import task_count
 from tablework.sources.keyed_table import KeyedTable
 from tablework.sources.named_files import write_files
-from tablework.sources.text_files import read_numbered_lines, split_lines
+from tablework.sources.text_files import SPLIT_BYTES, file_splits, list_text_files, number_lines, split_lines
 from tablework.sources.versions import publishing, require_version
 from tablework.streaming.runner import DEFAULT_INTERVAL_SECONDS, for_each_batch
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string"
 POSTINGS_SCHEMA = "word string, doc_id bigint, line_numbers array<bigint>"
 
-BLOCK_LINES = 100_000
+SEGMENT_BYTES = 32 * 2**20
 _FILES_PER_TASK = 4
 
 
@@ -32,31 +33,36 @@ def occurrences(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
     )
 
 
-def postings_segments(lines: DataFrame, stop_list: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Every word's postings in consecutive segments, each with its ``text`` and its first and last file.
+def segmented_lines(spark: SparkSession, text_folder: str, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
+    """The numbered lines of a folder with ``segment_no``, which rises along the files in the order of their names.
 
-    The lines are range-partitioned by file and block of lines, and each partition indexes its own share into
-    one segment per word. So the text is shuffled rather than its many words, and no task gathers more than
-    its share of a very common word or a very long file.
+    Segments are cut from the listing alone. Each has about ``segment_bytes`` of text at most, and less where that
+    gives every task one.
+    """
+    splits = file_splits(list_text_files(spark, text_folder), min(SPLIT_BYTES, segment_bytes))
+    length = F.col("end") - F.col("start")
+    summed = with_running_sums(splits, {"bytes": length}, ["file_path", "start"], by=[])
+    step = F.least(F.ceil(F.col("bytes_total") / task_count(spark)), F.lit(segment_bytes))
+    segment_no = F.call_function("div", F.col("bytes_so_far") - length, step).cast("int").alias("segment_no")
+    return number_lines(summed.select(*splits.columns, segment_no), text_folder)
+
+
+def postings_segments(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
+    """Every word's postings within each of the :func:`segmented_lines`' segments, with its first and last file.
+
+    A task indexes whole segments. So the text is shuffled rather than its many words, and what is gathered for a
+    word is bounded by the segment's size, however common the word or long the file.
     """
-    shares = (
-        lines.withColumn("block", F.floor(F.col("line_no") / block_lines))
-        .repartitionByRange(task_count(lines.sparkSession), "file_name", "block")
-        .withColumn("segment_no", F.spark_partition_id())
-    )
-    numbers = F.array_join(F.sort_array(F.collect_list("line_no")).cast("array<string>"), ", ")
     entries = F.col("entries")
 
     def continued(entry: Column, index: Column) -> Column:
         lead_in = F.when(index > 0, _lead_in(F.get(entries, index - 1).file_name, entry.file_name))
-        return F.concat_ws("", lead_in, entry.numbers)
+        return F.concat_ws("", lead_in, entry.line_no.cast("string"))
 
     return (
-        occurrences(shares, stop_list)
-        .groupBy("word", "file_name", "block", "segment_no")
-        .agg(numbers.alias("numbers"))
+        occurrences(lines.repartitionById(task_count(lines.sparkSession), "segment_no"), stop_list)
         .groupBy("word", "segment_no")
-        .agg(F.sort_array(F.collect_list(F.struct("file_name", "block", "numbers"))).alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct("file_name", "line_no"))).alias("entries"))
         .select(
             "word",
             "segment_no",
@@ -98,7 +104,7 @@ def read_index(spark: SparkSession, index_path: str) -> DataFrame:
 
 def build_index(spark: SparkSession, text_folder: str, stop_word_file: str, index_path: str) -> DataFrame:
     """Index a folder of UTF-8 text files, leaving out the words that the stop-word file lists."""
-    segments = postings_segments(read_numbered_lines(spark, text_folder), spark.read.text(stop_word_file))
+    segments = postings_segments(segmented_lines(spark, text_folder), spark.read.text(stop_word_file))
     publish_index(segments, index_path)
     return read_index(spark, index_path)
 

@@ -3,10 +3,12 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablework.session import task_count
 from tablework.sources.named_files import list_files, with_file_bytes
+from tablework.sources.text_files import file_splits, split_lines, with_split_text
 
 
 class FileStore(Protocol):
@@ -15,8 +17,11 @@ class FileStore(Protocol):
     def paths(self) -> DataFrame:
         """The ``file_path`` of every file."""
 
-    def with_bytes(self, rows: DataFrame) -> DataFrame:
-        """Add ``file_bytes`` to rows that have a ``file_path``, spread over the tasks for decoding."""
+    def with_bytes(self, rows: DataFrame, deal_by: Column | str = "file_path") -> DataFrame:
+        """Add ``file_bytes`` to rows that have a ``file_path``, dealt out to the tasks for decoding."""
+
+    def lines(self, chosen: Column) -> DataFrame:
+        """``file_path`` and ``line`` for the LF-separated lines of the files whose path meets a condition."""
 
 
 @dataclass(frozen=True)
@@ -28,13 +33,17 @@ class TableStore:
     def paths(self) -> DataFrame:
         return self.files.select("file_path")
 
-    def with_bytes(self, rows: DataFrame) -> DataFrame:
-        return self.files.join(rows, "file_path").repartition(task_count(rows.sparkSession), "file_path")
+    def with_bytes(self, rows: DataFrame, deal_by: Column | str = "file_path") -> DataFrame:
+        return self.files.join(rows, "file_path").repartition(task_count(rows.sparkSession), deal_by)
+
+    def lines(self, chosen: Column) -> DataFrame:
+        texts = self.files.where(chosen).select("file_path", F.col("file_bytes").cast("string").alias("text"))
+        return split_lines(texts, line_end="\n").select("file_path", "line")
 
 
 @dataclass(frozen=True)
 class FolderStore:
-    """The files below a folder."""
+    """The files below a folder. Only their paths are ever shuffled."""
 
     spark: SparkSession
     root: str
@@ -42,8 +51,12 @@ class FolderStore:
     def paths(self) -> DataFrame:
         return list_files(self.spark, self.root).select("file_path")
 
-    def with_bytes(self, rows: DataFrame) -> DataFrame:
-        return with_file_bytes(rows.repartition(task_count(self.spark), "file_path"), self.root)
+    def with_bytes(self, rows: DataFrame, deal_by: Column | str = "file_path") -> DataFrame:
+        return with_file_bytes(rows.repartition(task_count(self.spark), deal_by), self.root)
+
+    def lines(self, chosen: Column) -> DataFrame:
+        texts = with_split_text(file_splits(list_files(self.spark, self.root).where(chosen)), self.root, "\n")
+        return split_lines(texts, line_end="\n").select("file_path", "line")
 
 
 def open_store(spark: SparkSession, path: str) -> FileStore:

@@ -1,18 +1,25 @@
-"""Text files as lines that know their line number. A line ends at LF, CR or CRLF."""
+"""Text files of any size as lines that know their line number. A line ends at LF, CR or CRLF."""
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablework.session import materialize_as_table, task_count
+from tablework.sources.filesystem import Location
+from tablework.sources.named_files import TaskFolder, list_files
 
-WHOLE_FILE_BYTES = 2**20
+SPLIT_BYTES = 8 * 2**20
+LINE_END = "\r\n|\r|\n"
 
-# Spark budgets 4 MB for every file, so tasks of small files would otherwise be done before they have begun.
-_SMALL_FILE_SPLITS_PER_TASK = 16
-_LINE_END = "\r\n|\r|\n"
+# What jobs leave beside their output: marks of success, checksums and unfinished files.
+_JOB_MARKERS = r"(^|/)(_SUCCESS|_PUBLISHED|_temporary/.*|\.[^/]*\.(crc|unfinished))\z"
+_LOOK_AHEAD_BYTES = 2**16
 
 
-def split_lines(texts: DataFrame, text: str = "text") -> DataFrame:
+def split_lines(texts: DataFrame, text: str = "text", line_end: str = LINE_END) -> DataFrame:
     """Replace a text column by its lines, as ``line_no`` from 1 and ``line``.
 
     A terminator at the very end starts no further line, and a null or empty text has none.
@@ -21,43 +28,76 @@ def split_lines(texts: DataFrame, text: str = "text") -> DataFrame:
     pieces = F.col("_pieces")
     lines = F.slice(pieces, 1, F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int"))
     return (
-        texts.select(*others, F.split(text, _LINE_END).alias("_pieces"))
+        texts.select(*others, F.split(text, line_end).alias("_pieces"))
         .select(*others, F.posexplode(lines))
         .select(*others, (F.col("pos").cast("long") + 1).alias("line_no"), F.col("col").alias("line"))
     )
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line`` of every line of the UTF-8 files in a folder.
+def read_numbered_lines(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line`` of every line of the UTF-8 files below a folder."""
+    return number_lines(file_splits(list_text_files(spark, folder), split_bytes), folder)
+
+
+def list_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path`` and ``size`` of all files below a folder, whatever their names, except the markers of jobs."""
+    if not Location(spark, folder).exists():
+        raise FileNotFoundError(f"There is no folder of text files at {folder}.")
+    return list_files(spark, folder).where(~F.col("file_path").rlike(_JOB_MARKERS))
+
+
+def file_splits(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """One row per stretch of a listed file, from byte ``start`` to byte ``end``."""
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes)))
+    splits = files.where("size > 0").withColumn("start", starts)
+    return splits.withColumn("end", F.least(F.col("start") + split_bytes, "size"))
+
+
+def with_split_text(splits: DataFrame, folder: str, line_end: str = LINE_END) -> DataFrame:
+    """Add ``text``: the whole lines that begin within each split, exactly as they are in the file."""
+    spark = splits.sparkSession
+    uri, terminator = Location(spark, folder).uri(), re.compile(line_end.encode())
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = TaskFolder(uri)
+        for batch in batches:
+            texts, held = [], 0
+            for done, split in enumerate(batch.to_pylist(), start=1):
+                path, size = split["file_path"], split["size"]
+                start, end = (_line_start(files, path, size, split[name], terminator) for name in ("start", "end"))
+                texts.append(files.read(path, start, end - start))
+                held += end - start
+                if held >= SPLIT_BYTES or done == batch.num_rows:
+                    yield batch.slice(done - len(texts), len(texts)).append_column("text", pa.array(texts, pa.binary()))
+                    texts, held = [], 0
 
-    Files up to ``whole_file_bytes`` are numbered as they are read. Larger ones, of any size, are read in
-    splits by many tasks, and each split is then told how many lines the splits before it hold.
+    dealt = splits.repartition(task_count(spark), "file_path", "start")
+    return dealt.mapInArrow(read, f"{splits.schema.toDDL()}, text binary").withColumn("text", F.col("text").cast("string"))
+
+
+def number_lines(splits: DataFrame, folder: str) -> DataFrame:
+    """Read every split once: ``file_name``, ``line_no`` and ``line``, followed by any columns added to the splits.
+
+    The splits of a file that has several are stored and then told how many lines lie before them.
     """
-    small = spark.read.format("binaryFile").load(folder).where(F.col("length") <= whole_file_bytes)
-    large = spark.read.text(folder).where(F.col("_metadata.file_size") > whole_file_bytes)
-    texts = small.select("_metadata.file_name", F.col("content").cast("string").alias("text"))
-    texts = texts.coalesce(max(task_count(spark), texts.rdd.getNumPartitions() // _SMALL_FILE_SPLITS_PER_TASK))
-    # Spark reports names as in a URL, in which a plus sign stands for itself.
-    plain_name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
-    return split_lines(texts).union(_number_splits(large)).withColumn("file_name", plain_name)
-
-
-def _number_splits(scan: DataFrame) -> DataFrame:
-    # Stored first, because counting and numbering must see the files split in the same places.
-    lines = materialize_as_table(
-        scan.select(
-            "_metadata.file_name",
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        ),
-        "lines",
-    )
-    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines")
-    shifts = (
-        lines.groupBy("file_name", "split")
-        .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
-        .select("file_name", "split", (lines_before - F.col("first") + 1).alias("shift"))
-    )
-    line_no = (F.col("position") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, ["file_name", "split"]).select("file_name", line_no, "line")
+    added = splits.drop("file_path", "size", "start", "end").columns
+    is_whole_file = F.col("end") - F.col("start") == F.col("size")
+    lines = split_lines(with_split_text(splits.where(is_whole_file), folder))
+    if not splits.where(~is_whole_file).isEmpty():
+        parts = materialize_as_table(split_lines(with_split_text(splits.where(~is_whole_file), folder)), "lines")
+        before = F.sum("count").over(Window.partitionBy("file_path").orderBy("start")) - F.col("count")
+        shifts = parts.groupBy("file_path", "start").count().select("file_path", "start", before.alias("before"))
+        shifted = parts.join(shifts, ["file_path", "start"]).withColumn("line_no", F.col("line_no") + F.col("before"))
+        lines = lines.unionByName(shifted.drop("before"))
+    return lines.select(F.col("file_path").alias("file_name"), "line_no", "line", *added)
+
+
+def _line_start(files: TaskFolder, path: str, size: int, position: int, terminator: re.Pattern) -> int:
+    """The first byte from ``position`` on at which a line begins, or the end of the file."""
+    while 0 < position < size:
+        # One byte more is read than searched, to see both halves of a terminator.
+        found = terminator.search(files.read(path, position - 1, _LOOK_AHEAD_BYTES + 1))
+        if found and found.start() < _LOOK_AHEAD_BYTES:
+            return position - 1 + found.end()
+        position += _LOOK_AHEAD_BYTES
+    return min(position, size)

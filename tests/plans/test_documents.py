@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablework.plans.documents import inverted_index, queries, sql
-from tablework.sources.text_files import read_numbered_lines, split_lines
+from tablework.sources.text_files import read_numbered_lines
 from tablework.streaming.runner import CATCH_UP
 from tests.support import assert_matches_sql, tuples
 
@@ -23,14 +23,14 @@ def test_a_folder_of_documents_is_numbered_and_indexed(spark, data_folder, tmp_p
     assert_matches_sql(index, sql.INVERTED_INDEX, tables)
 
 
-@pytest.mark.parametrize("block_lines", [2, 1000])
-def test_postings_are_joined_across_blocks_and_tasks(spark, frame, tmp_path, block_lines):
-    files = frame(
-        [("9.txt", "Rain rain\n" * 60), ("10.txt", "the\r\n\rRÄIN für"), ("x.txt", "rain")],
-        "file_name string, text string",
-    )
-    stop_list = frame([(" THE\t",), ("für",)], "entry string")
-    segments = inverted_index.postings_segments(split_lines(files), stop_list, block_lines)
+@pytest.mark.parametrize("segment_bytes", [20, 10_000])
+def test_a_word_in_every_line_is_joined_from_bounded_segments(spark, frame, tmp_path, segment_bytes):
+    (tmp_path / "texts").mkdir()
+    for name, text in {"9.txt": "Rain rain\n" * 60, "10.txt": "the\r\n\rRÄIN für", "x.txt": "rain"}.items():
+        (tmp_path / "texts" / name).write_bytes(text.encode())
+    lines = inverted_index.segmented_lines(spark, f"{tmp_path}/texts", segment_bytes)
+    segments = inverted_index.postings_segments(lines, frame([(" THE\t",), ("für",)], "entry string"))
+    assert max(len(text) for (text,) in tuples(segments.select("text"))) <= segment_bytes
     inverted_index.publish_index(segments, str(tmp_path))
     every_line = ", ".join(map(str, range(1, 61)))
     assert sorted(
