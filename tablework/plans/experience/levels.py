@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from functools import partial
 from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,6 @@ LEVELS = (1, 2, 3)
 FEATURES = tuple(name for name in NUMERIC if name != LABEL)
 MEASURES = ("accuracy", "precision", "recall", "f1", "auc", "average_precision")
 
-_LEAST_CHANCE = 1e-15
-
 
 def level_index() -> Column:
     """The level counted from 0, as the models take it."""
@@ -61,16 +60,20 @@ def predict_by_proportional_odds(members: DataFrame) -> DataFrame:
     return _reported("Proportional odds", rows, fit_proportional_odds(rows).chances())
 
 
-def predict_by_binary_logits(members: DataFrame, penalty: float = 1.0) -> DataFrame:
-    """Level chances as differences of one logistic model per threshold; a difference can be negative."""
-    rows = standardised(members)
+def fit_binary_logits(rows: DataFrame, penalty: float = 1.0) -> list[OrdinalModel]:
+    """For each level but the highest, a logistic model of the train rows' chance to lie above it."""
 
-    def chance_above(level: int) -> Column:
+    def fit_above(level: int) -> OrdinalModel:
         above = (F.col(LABEL) > level).cast("int")
-        (model,) = fit_ordinal_models(rows.where(is_train()), FEATURES, above, 2, F.lit(0), [Variant(penalty=penalty)])
-        return model.chances()[1]
+        return fit_ordinal_models(rows.where(is_train()), FEATURES, above, 2, F.lit(0), [Variant(penalty=penalty)])[0]
+
+    return concurrently(rows.sparkSession, *[partial(fit_above, level) for level in LEVELS[:-1]])
+
 
-    above = concurrently(members.sparkSession, *[partial(chance_above, level) for level in LEVELS[:-1]])
+def predict_by_binary_logits(members: DataFrame, penalty: float = 1.0) -> DataFrame:
+    """Level chances as differences of one logistic model per threshold; a difference can be negative."""
+    rows = standardised(members)
+    above = [model.chances()[1] for model in fit_binary_logits(rows, penalty)]
     chances = F.array(*[wider - narrower for wider, narrower in pairwise([F.lit(1.0), *above, F.lit(0.0)])])
     predictions = _reported("Binary logits", rows, chances)
     cells = sorted(confusion(predictions).select("actual_level", "predicted_level", "member_count").collect())
@@ -85,20 +88,10 @@ def confusion(predictions: DataFrame) -> DataFrame:
     return matrix.withColumnRenamed("row_count", "member_count")
 
 
-def quality(predictions: DataFrame, by: Sequence[str] = (), odds_step: float | None = None) -> DataFrame:
-    """All :data:`MEASURES`. Each level is ranked against the others, which needs all levels to occur.
-
-    With ``odds_step`` the chances are ranked by their log-odds in steps of that size. The ranking measures
-    are then approximate, but what they shuffle no longer grows with the number of members.
-    """
-
-    def against_rest(level: int) -> dict[str, Column]:
-        score = F.col(f"p{level}")
-        if odds_step:
-            score = F.rint(F.log((score + _LEAST_CHANCE) / (1 - score + _LEAST_CHANCE)) / odds_step)
-        return {"score": score, "truth": F.col(LABEL) == level}
-
-    judged = predictions.select(*by, stack("level", {str(level): against_rest(level) for level in LEVELS}))
+def quality(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """All :data:`MEASURES`. Each level is ranked against the others, which needs all levels to occur."""
+    against_rest = {str(level): {"score": F.col(f"p{level}"), "truth": F.col(LABEL) == level} for level in LEVELS}
+    judged = predictions.select(*by, stack("level", against_rest))
     all_occur = F.min("positives") > 0
     weighted_precision = F.sum(F.col("average_precision") * F.col("positives")) / F.sum("positives")
     rankings = (
@@ -115,6 +108,34 @@ def quality(predictions: DataFrame, by: Sequence[str] = (), odds_step: float | N
     return both.groupBy(*by).agg(*figures).withColumnRenamed("row_count", "member_count")
 
 
+def binary_logit_quality(members: DataFrame, penalty: float = 1.0) -> DataFrame:
+    """How well the binary logits classify the test members, and how well they rank all members."""
+    predictions = predict_by_binary_logits(members, penalty)
+    overall = quality(predictions).first()
+    test = classification_metrics(predictions.where(is_test()), LABEL, "predicted_level", LEVELS)
+    rankings = [F.lit(overall[name]).cast("double").alias(name) for name in ("auc", "average_precision")]
+    member_count = F.lit(overall.member_count).cast("long").alias("member_count")
+    return test.select(member_count, "*", *rankings).withColumnRenamed("row_count", "test_count")
+
+
+def explain_binary_logits(members: DataFrame, level: int = 2, penalty: float = 1.0, seed: int = SEED) -> DataFrame:
+    """For every test member, how each feature locally moves the binary logits' chance of ``level``.
+
+    The models take features standardised by all members; the surrogates' slopes are per deviation of the train rows.
+    """
+    rows = standardised(members)
+    models, by_train = fit_binary_logits(rows, penalty), Scaling.fit(rows.where(is_train()), FEATURES)
+    means, deviations = zip(*[by_train.moments[name] for name in FEATURES])
+    position = LEVELS.index(level)
+
+    def chance(points: np.ndarray) -> np.ndarray:
+        above = [1.0, *[model.chances_at(points * deviations + means)[:, 1] for model in models], 0.0]
+        return above[position] - above[position + 1]
+
+    test = by_train.apply(rows.where(is_test())).repartition(task_count(members.sparkSession))
+    return local_surrogates(test, "member_id", FEATURES, chance, seed)
+
+
 def explain_test_members(members: DataFrame, level: int = 2, seed: int = SEED) -> DataFrame:
     """For every test member, how each feature locally moves the proportional-odds chance of ``level``."""
     rows = standardised(members, by_train_only=True)

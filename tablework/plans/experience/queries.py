@@ -18,6 +18,16 @@ def binary_logits(spark: SparkSession, tables: str) -> DataFrame:
     return levels.predict_by_binary_logits(load_members(spark, tables))
 
 
+def binary_logit_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """The quality of the binary logits."""
+    return levels.binary_logit_quality(load_members(spark, tables))
+
+
+def binary_logit_explanations(spark: SparkSession, tables: str) -> DataFrame:
+    """The local weight of every feature for every test member under the binary logits."""
+    return levels.explain_binary_logits(load_members(spark, tables))
+
+
 def confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """The test members by actual and predicted level."""
     return levels.confusion(ordinal_regression(spark, tables))

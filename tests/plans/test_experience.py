@@ -80,6 +80,34 @@ def test_binary_logits_equal_independent_fits(spark, tables, complete):
     np.testing.assert_allclose(found.T, [1 - above_one, above_one - above_two, above_two], atol=1e-5)
 
 
+def test_binary_logits_are_judged_on_test_members_and_ranked_on_all(spark, tables, complete):
+    ids, level, x = complete
+    test = ids % 5 == 0
+    chances = -np.diff([logistic_chances(x, level > k, ~test, 1) for k in (1, 2)], axis=0, prepend=1, append=0)
+    areas = [np.mean(chances[k - 1, level == k][:, None] > chances[k - 1, level != k]) for k in levels.LEVELS]
+    (found,) = records(queries.binary_logit_metrics(spark, tables))
+    assert (found["member_count"], found["test_count"]) == (len(ids), test.sum())
+    assert found["accuracy"] == pytest.approx(np.mean((chances.argmax(axis=0) + 1 == level)[test]))
+    assert found["auc"] == pytest.approx(np.mean(areas), abs=1e-4)
+
+
+def test_binary_logit_explanations_are_near_those_from_many_more_points(spark, tables, complete):
+    ids, level, x = complete
+    train = ids % 5 > 0
+    mean, deviation = x[train].mean(axis=0), x[train].std(axis=0)
+    members = np.column_stack([(x - mean) / deviation, np.ones(len(x))])
+    points = np.column_stack([np.random.default_rng(12).standard_normal((200_000, x.shape[1])), np.ones(200_000)])
+    fitted = np.array([logistic_chances(x, level > k, train, 1) for k in (1, 2)]).T
+    above = 1 / (1 + np.exp(-points @ np.linalg.lstsq(members, np.log(fitted / (1 - fitted)))[0]))
+    found = {row[:2]: row[2] for row in tuples(queries.binary_logit_explanations(spark, tables))}
+    errors = []
+    for member, centre in zip(ids[~train][::10], members[~train][::10]):
+        weighted = points.T * np.exp(-np.square(points - centre).sum(axis=1) / 13.5)
+        slopes = np.linalg.solve(weighted @ points, weighted @ (above[:, 0] - above[:, 1]))
+        errors += [abs(found[member, feature] - slope) for feature, slope in zip(levels.FEATURES, slopes)]
+    assert len(found) == (~train).sum() * x.shape[1] and np.quantile(errors, 0.99) < 0.02
+
+
 def test_penalty_search_equals_independent_fits(spark, tables, complete):
     ids, level, x = complete
     found = records(queries.penalty_search(spark, tables), "fold", "inverse_penalty")
