@@ -37,10 +37,6 @@ class Boosting:
 
     ``leaf_penalty`` shrinks the leaves' values. With ``classify`` the labels are 0 and 1 under log loss;
     otherwise the loss is the squared error.
-
-    With ``staggered`` each tree starts one pass after the one before, so that every pass finishes a tree and
-    there are ``depth`` times fewer. A tree's upper splits are then chosen a few trees early; its lowest splits
-    and its leaf values still fit the current residuals.
     """
 
     trees: int = 100
@@ -50,7 +46,6 @@ class Boosting:
     feature_share: float = 1.0
     leaf_penalty: float = 0.0
     classify: bool = False
-    staggered: bool = False
     seed: int = 42
 
 
@@ -93,14 +88,15 @@ class BoostedTrees:
             return bins, labels, np.full(len(labels), start), row_keys.astype(np.uint32)
 
         row_key = F.shiftrightunsigned(F.xxhash64(F.lit(how.seed), *keys), 32)
-        gains, trees, trace = np.zeros(len(features)), [], []
+        gains, trees, errors = np.zeros(len(features)), [], {}
         with numeric_blocks(train, [*features, label, row_key], to_block) as blocks:
-            for number, (tree, split_gains) in enumerate(_grow_trees(blocks, how, len(features)), start=1):
+            for number, (tree, split_gains, squared_error) in enumerate(_grow_trees(blocks, how, len(features))):
                 np.add.at(gains, tree.features, split_gains)
                 trees.append(tree._replace(thresholds=edges[tree.features, tree.thresholds].tolist()))
-                if number == 1 or number % _TRACE_EVERY == 0:
-                    mse = float(blocks.sum(partial(_squared_error, how.classify))) / count
-                    trace.append((number, mse, 1 - mse / variance if variance else None))
+                errors[number] = squared_error / count
+            errors[how.trees] = float(blocks.sum(partial(_squared_error, how.classify))) / count
+        traced = [number for number in range(1, how.trees + 1) if number == 1 or number % _TRACE_EVERY == 0]
+        trace = [(number, errors[number], 1 - errors[number] / variance if variance else None) for number in traced]
         importances = dict(zip(features, (gains / (gains.sum() or 1)).tolist()))
         return cls(list(features), how.classify, start, trees, importances, trace)
 
@@ -130,46 +126,26 @@ def _bin_edges(train: DataFrame, features: Sequence[str]) -> np.ndarray:
     return edges
 
 
-class _Sapling(NamedTuple):
-    """A growing tree whose thresholds are bin numbers, with its splits' gains and its features and rows."""
-
-    tree: Tree
-    gains: list[float]
-    offered: np.ndarray
-    draw: np.uint32
-
-
-def _grow_trees(blocks: Blocks, how: Boosting, feature_count: int) -> Iterator[tuple[Tree, list[float]]]:
-    """Yield each tree and its gains, after adding it to the blocks' scores."""
+def _grow_trees(blocks: Blocks, how: Boosting, feature_count: int) -> Iterator[tuple[Tree, list[float], float]]:
+    """Yield each tree, with bin numbers as thresholds, its splits' gains, and the squared error before it."""
     random = np.random.default_rng(how.seed)
-    growing, unplanted = [], how.trees
-    while growing or unplanted:
-        if unplanted and (how.staggered or not growing):
-            offered = np.sort(random.permutation(feature_count)[: max(1, int(how.feature_share * feature_count))])
-            # Multiplied by an odd number, the rows' random keys fall into a new random order.
-            draw = random.integers(2**32, dtype=np.uint32) | 1
-            growing.append(_Sapling(Tree([], [], []), [], offered, draw))
-            unplanted -= 1
-        # Tasks get plain tuples; a class would be pickled anew for every pass.
-        stems = [(tree.features, tree.thresholds, offered, draw) for tree, _, offered, draw in growing]
-        histograms = blocks.sum(partial(_histograms, stems, how.row_share, how.classify))
-        leaf_counts = [len(sapling.tree.features) + 1 for sapling in growing]
-        own_parts = np.split(histograms, np.cumsum(leaf_counts)[:-1], axis=1)
-        growing = [_one_level_on(sapling, part, how) for sapling, part in zip(growing, own_parts)]
-        if len(growing[0].tree.values) == 2**how.depth:
-            grown = growing.pop(0)
-            blocks.update(partial(_with_tree, *grown.tree))
-            yield grown.tree, grown.gains
-
-
-def _one_level_on(sapling: _Sapling, histograms: np.ndarray, how: Boosting) -> _Sapling:
-    chosen, last_left_bins, gains, steps = _best_splits(histograms, how.leaf_penalty)
-    tree = Tree(
-        sapling.tree.features + sapling.offered[chosen].tolist(),
-        sapling.tree.thresholds + last_left_bins.tolist(),
-        (how.learning_rate * steps).tolist(),
-    )
-    return sapling._replace(tree=tree, gains=sapling.gains + gains.tolist())
+    for _ in range(how.trees):
+        offered = np.sort(random.permutation(feature_count)[: max(1, int(how.feature_share * feature_count))])
+        # Multiplied by an odd number, the rows' random keys fall into a new random order.
+        draw = random.integers(2**32, dtype=np.uint32) | 1
+        features, thresholds, gains, histograms = [], [], [], None
+        for _ in range(how.depth):
+            sums = blocks.sum(partial(_left_histograms, features, thresholds, offered, draw, how.row_share, how.classify))
+            left = sums[1:].reshape(2, -1, len(offered), _BINS)
+            # A right child has what its parent has beyond the left one.
+            children = left if histograms is None else np.stack([left, histograms - left], axis=2)
+            histograms = children.reshape(2, -1, len(offered), _BINS)
+            chosen, last_left_bins, level_gains, steps = _best_splits(histograms, how.leaf_penalty)
+            features, thresholds = features + offered[chosen].tolist(), thresholds + last_left_bins.tolist()
+            gains += level_gains.tolist()
+        tree = Tree(features, thresholds, (how.learning_rate * steps).tolist())
+        blocks.update(partial(_with_tree, *tree))
+        yield tree, gains, float(sums[0])
 
 
 def _best_splits(histograms: np.ndarray, leaf_penalty: float) -> tuple[np.ndarray, ...]:
@@ -199,23 +175,22 @@ def _leaves(features: list[int], thresholds: list[float], columns: np.ndarray) -
     return node.astype(int)
 
 
-def _histograms(stems: Sequence[tuple], row_share: float, classify: bool, block: _Block) -> np.ndarray:
-    """Summed weights and residuals of each sapling's rows, by leaf of any sapling, feature and bin."""
+def _left_histograms(
+    features: list[int], thresholds: list[int], offered: np.ndarray, draw: int, share: float, classify: bool, block: _Block
+) -> np.ndarray:
+    """The squared error of all rows, then the drawn rows' weights and residuals by left leaf, feature and bin."""
     bins, labels, scores, row_keys = block
     estimates = logistic(scores) if classify else scores
-    weights, residuals = estimates * (1 - estimates) if classify else 1.0, labels - estimates
-    parts = []
-    for features, thresholds, offered, draw in stems:
-        drawn = row_keys * draw < row_share * 2**32
-        amounts = drawn * weights, drawn * residuals
-        first_slot = _leaves(features, thresholds, bins) * _BINS
-        sums = np.empty((2, len(features) + 1, len(offered), _BINS))
-        for position, feature in enumerate(offered):
-            slots = first_slot + bins[feature]
-            for histogram, amount in zip(sums[:, :, position], amounts):
-                histogram[:] = np.bincount(slots, amount, histogram.size).reshape(histogram.shape)
-        parts.append(sums)
-    return np.concatenate(parts, axis=1)
+    residuals, leaves = labels - estimates, _leaves(features, thresholds, bins)
+    rows = np.flatnonzero((row_keys * draw < share * 2**32) & (leaves & 1 == 0))
+    amounts = estimates[rows] * (1 - estimates[rows]) if classify else None, residuals[rows]
+    first_slot = leaves[rows] * (_BINS // 2)
+    sums = np.empty((2, len(features) // 2 + 1, len(offered), _BINS))
+    for position, feature in enumerate(offered):
+        slots = first_slot + bins[feature].take(rows)
+        for histogram, amount in zip(sums[:, :, position], amounts):
+            histogram[:] = np.bincount(slots, amount, histogram.size).reshape(histogram.shape)
+    return np.append(np.square(residuals).sum(), sums)
 
 
 def _with_tree(features: list[int], thresholds: list[int], values: list[float], block: _Block) -> _Block:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablework.operators.neighbours.search import nearest_neighbours
+from tablework.operators.neighbours.search import Probes, nearest_neighbours
 
 
 def labelled_points(train: DataFrame, key: str, features: Sequence[str], label: str) -> DataFrame:
@@ -16,10 +16,10 @@ def labelled_points(train: DataFrame, key: str, features: Sequence[str], label:
 
 
 def with_neighbours(
-    rows: DataFrame, features: Sequence[str], points: DataFrame, k: int, slack: float = 0.0
+    rows: DataFrame, features: Sequence[str], points: DataFrame, k: int, probes: Probes | None = None
 ) -> DataFrame:
     """Replace the features by the arrays ``ids``, ``labels`` and ``distances`` of the ``k`` nearest points."""
-    return nearest_neighbours(rows.withColumn("vector", F.array(*features)).drop(*features), points, k, slack=slack)
+    return nearest_neighbours(rows.withColumn("vector", F.array(*features)).drop(*features), points, k, probes=probes)
 
 
 def mean_label(k: Column | int) -> Column:

@@ -54,21 +54,28 @@ class SpaceCells:
         return low, high
 
     def within_reach(
-        self, boxes: tuple[np.ndarray, np.ndarray], vectors: np.ndarray, reach: np.ndarray
+        self, boxes: tuple[np.ndarray, np.ndarray], vectors: np.ndarray, reach: np.ndarray, most: int | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a vector's index and a cell whose box comes within that vector's ``reach``."""
+        """Pairs of a vector's index and a cell whose box comes within that vector's ``reach``.
+
+        With ``most``, a vector follows only so many of the nearest boxes from level to level.
+        """
         low, high = boxes
         index, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int32)
-        found = []
-        while len(index):
+        while True:
             gap = np.maximum(np.maximum(low[node] - vectors[index], vectors[index] - high[node]), 0)
-            near = np.linalg.norm(gap, axis=1) <= reach[index]
-            leaf = self.below[node] == _LEAF
-            found.append((index[near & leaf], node[near & leaf]))
-            first_child = self.below[node[near & ~leaf]]
-            index, node = np.tile(index[near & ~leaf], 2), np.concatenate([first_child, first_child + 1])
-        indexes, cells = map(np.concatenate, zip(*found))
-        return indexes, cells.astype(np.int32)
+            distance = np.linalg.norm(gap, axis=1)
+            near = np.flatnonzero(distance <= reach[index])
+            if most:
+                near = near[np.lexsort([distance[near], index[near]])]
+                near = near[np.arange(len(near)) - np.searchsorted(index[near], index[near]) < most]
+            index, node = index[near], node[near]
+            inner = self.below[node] != _LEAF
+            if not inner.any():
+                return index, node.astype(np.int32)
+            first_child = self.below[node[inner]]
+            index = np.concatenate([index[~inner], index[inner], index[inner]])
+            node = np.concatenate([node[~inner], first_child, first_child + 1])
 
 
 def _best_split(part: np.ndarray) -> tuple[int, float] | None:

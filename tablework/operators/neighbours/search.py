@@ -3,10 +3,11 @@
 The points are partitioned into cells of feature space. A query first looks into its own cell, which gives a
 radius that is sure to hold its neighbours. It then visits only the cells that come within that radius, and
 the candidates they return are merged. Crowded cells are cut into tiles, so no task sees more than a bounded
-number of queries and points.
+number of queries and points. Within a tile the same pruning is repeated on leaves of about a hundred points.
 """
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,19 @@ _SAMPLE_PER_CELL = 64
 _TILE = ("cell", "query_part", "point_part")
 
 
+class Probes(NamedTuple):
+    """The most work for one query: the nearest cells that it visits beside its own, and the leaves it opens in each."""
+
+    cells: int = 12
+    leaves: int = 32
+
+
 def nearest_neighbours(
     queries: DataFrame,
     points: DataFrame,
     k: int,
     tie_tolerance: float = 1e-9,
-    slack: float = 0.0,
+    probes: Probes | None = None,
     cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """The ``k`` nearest points of every query, or all points if there are fewer.
@@ -41,11 +49,11 @@ def nearest_neighbours(
     identify a query; the result has those, and the arrays ``ids``, ``labels`` and ``distances``, nearest
     first. Distances within ``tie_tolerance`` are tied, and the lower id wins.
 
-    The search is exact unless ``slack`` is positive. Then fewer cells are visited, and a returned neighbour
-    is at most ``1 + slack`` times as far away as the true one of its rank.
+    The search is exact unless ``probes`` limits it. Each query's work is then bounded whatever the number of points,
+    and a few of its neighbours may not be the nearest.
     """
     identity = queries.drop("vector")
-    selection = Selection(k, tie_tolerance, identity.columns)
+    selection = Selection(k, tie_tolerance, identity.columns, probes and probes.leaves)
     id_type, label_type = (points.schema[name].dataType.simpleString() for name in ("id", "label"))
     schema = f"{identity.schema.toDDL()}, ids array<{id_type}>, labels array<{label_type}>, distances array<double>"
 
@@ -59,7 +67,7 @@ def nearest_neighbours(
         return _per_batch(queries, lambda batch: selection.closest(batch, shared.value), schema)
 
     partitioned = _PartitionedPoints(eligible, point_count, cell_rows)
-    visits = partitioned.plan_visits(queries, selection, slack)
+    visits = partitioned.plan_visits(queries, selection, probes and probes.cells)
     gathered = (
         partitioned.meet(visits, selection.closest, schema)
         .where(F.size("ids") > 0)
@@ -94,14 +102,14 @@ class _PartitionedPoints:
         self.boxes = self.cells.boxes(extents["cell"].to_numpy(), lows, highs)
         self.point_parts = points.sparkSession.createDataFrame(extents.select(["cell", "point_parts"]))
 
-    def plan_visits(self, queries: DataFrame, selection: Selection, slack: float) -> DataFrame:
+    def plan_visits(self, queries: DataFrame, selection: Selection, most_cells: int | None) -> DataFrame:
         """Each query with its ``radius``, once for its own ``cell`` and once for every other in reach."""
         cells, boxes, columns = self.cells, self.boxes, queries.columns
 
         def plan(residents: pa.Table, local_points: pa.Table) -> pa.Table:
             vectors, home = vectors_of(residents["vector"]), residents["cell"].to_numpy()
             radius = selection.radius(vectors, vectors_of(local_points["vector"]))
-            query, cell = cells.within_reach(boxes, vectors, radius / (1 + slack))
+            query, cell = cells.within_reach(boxes, vectors, radius, most_cells)
             away = cell != home[query]
             query, cell = np.append(np.arange(len(home)), query[away]), np.append(home, cell[away])
             return residents.select(columns).append_column("radius", [radius]).take(query).append_column("cell", [cell])

@@ -2,14 +2,17 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# So few queries are compared at a time that their distances stay in the processor's cache.
-_QUERIES_PER_PRODUCT = 16
-_QUERIES_PER_SELECTION = 512
+from tablework.operators.neighbours.cells import SpaceCells
+
+LEAF_POINTS = 96
+
+_QUERIES_PER_SEARCH = 2048
 
 
 def vectors_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -17,6 +20,59 @@ def vectors_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy().reshape(len(column), -1) if len(column) else np.empty((0, 0))
 
 
+class Candidates(NamedTuple):
+    """Pairs of a query and a point, by query; each query's final radius; and how many pairs were compared."""
+
+    query: np.ndarray
+    point: np.ndarray
+    radius: np.ndarray
+    comparisons: int
+
+
+class Leaves:
+    """A tile's points in small groups with bounding boxes."""
+
+    def __init__(self, points: np.ndarray):
+        leaf = SpaceCells.fit(points, LEAF_POINTS).locate(points)
+        order = np.argsort(leaf, kind="stable")
+        self._points = points
+        self._members = np.split(order, np.flatnonzero(np.diff(leaf[order], prepend=-1)))[1:]
+
+    def search(self, queries: np.ndarray, k: int, radius: np.ndarray, tolerance: float, probes: int | None) -> Candidates:
+        """All points that may be among a query's ``k`` nearest within its radius, or tie with them.
+
+        A query takes its leaves nearest first, in waves of 1, 4, 16 ... leaves. After each wave its radius shrinks to
+        its ``k``-th candidate, and leaves beyond the radius are never opened. With ``probes`` it opens no more than these.
+        """
+        gaps = self._gaps(queries)
+        turns = np.argsort(np.argsort(gaps, axis=0, kind="stable"), axis=0)
+        last_turn = min(probes or len(gaps), len(gaps))
+        query, point, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
+        radius, comparisons, first = radius.copy(), 0, 0
+        while first < last_turn:
+            stop, found = min(4 * first + 1, last_turn), [(query, point, distance)]
+            for members, asking in zip(self._members, (turns >= first) & (turns < stop) & (gaps <= radius)):
+                if len(rows := np.flatnonzero(asking)):
+                    row, member, at_most = _near_pairs(queries[rows], self._points[members], k, radius[rows], tolerance)
+                    found.append((rows[row], members[member], at_most))
+                    comparisons += len(rows) * len(members)
+            query, point, distance = map(np.concatenate, zip(*found))
+            order = _by_query_and_distance(query, distance)
+            query, point, distance = query[order], point[order], distance[order]
+            kth = np.flatnonzero(_places(query) == k - 1)
+            radius[query[kth]] = np.minimum(radius[query[kth]], distance[kth] + tolerance)
+            first = stop
+        return Candidates(query, point, radius, comparisons)
+
+    def _gaps(self, queries: np.ndarray) -> np.ndarray:
+        """A little less than the distance from every leaf's box to every query."""
+        gaps = np.empty((len(self._members), len(queries)))
+        for gap, members in zip(gaps, self._members):
+            outside = queries - queries.clip(self._points[members].min(axis=0), self._points[members].max(axis=0))
+            gap[:] = np.einsum("ij,ij->i", outside, outside)
+        return np.sqrt(gaps) * (1 - 1e-12)
+
+
 @dataclass(frozen=True)
 class Selection:
     """Picks the ``k`` nearest candidates of each query, which the ``identity`` columns tell apart."""
@@ -24,25 +80,21 @@ class Selection:
     k: int
     tie_tolerance: float
     identity: Sequence[str]
+    leaf_probes: int | None = None
 
     def radius(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
         """For each query a distance within which lie ``k`` of the points and all that tie with them."""
-        if len(points) < self.k:
-            return np.full(len(queries), np.inf)
-        last = self.k - 1
-        kth = [np.partition(squares, last)[:, last] + error for _, squares, error in _rough_squares(queries, points)]
-        return np.sqrt(np.concatenate(kth)) + self.tie_tolerance
+        return np.concatenate([found.radius for _, found in self._search(queries, points, np.full(len(queries), np.inf))])
 
     def closest(self, queries: pa.Table, points: pa.Table) -> pa.Table:
         """Each query's nearest points, as far as they lie within its ``radius`` if it has one."""
         q, p = vectors_of(queries["vector"]), vectors_of(points["vector"])
         ids, labels = points["id"].combine_chunks(), points["label"].combine_chunks()
-        radius = queries["radius"].to_numpy() if "radius" in queries.column_names else self.radius(q, p)
+        radius = queries["radius"].to_numpy() if "radius" in queries.column_names else np.full(len(q), np.inf)
         results = []
-        for start in range(0, len(q), _QUERIES_PER_SELECTION):
-            rows = slice(start, start + _QUERIES_PER_SELECTION)
-            query, point, distance = _within(q[rows], p, radius[rows])
-            results.append(self._best(queries[rows], query, ids.take(point), labels.take(point), pa.array(distance)))
+        for rows, (query, point, _, _) in self._search(q, p, radius):
+            distances = pa.array(np.linalg.norm(q[rows][query] - p[point].reshape(-1, q.shape[1]), axis=1))
+            results.append(self._best(queries[rows], query, ids.take(point), labels.take(point), distances))
         return pa.concat_tables(results)
 
     def merge(self, gathered: pa.Table) -> pa.Table:
@@ -51,18 +103,23 @@ class Selection:
         candidates = [gathered[name].combine_chunks().flatten() for name in ("ids", "labels", "distances")]
         return self._best(gathered, query, *candidates)
 
+    def _search(self, queries: np.ndarray, points: np.ndarray, radius: np.ndarray) -> Iterator[tuple[slice, Candidates]]:
+        leaves = Leaves(points)
+        for start in range(0, len(queries), _QUERIES_PER_SEARCH):
+            rows = slice(start, start + _QUERIES_PER_SEARCH)
+            yield rows, leaves.search(queries[rows], self.k, radius[rows], self.tie_tolerance, self.leaf_probes)
+
     def _best(
         self, queries: pa.Table, query: np.ndarray, ids: pa.Array, labels: pa.Array, distances: pa.Array
     ) -> pa.Table:
         """Rank the candidates, of which ``query`` says in ascending order whose they are."""
-        order = np.argsort(distances.to_numpy())
-        order = order[np.argsort(query[order].astype(np.min_scalar_type(len(queries))), kind="stable")]
+        order = _by_query_and_distance(query, distances.to_numpy())
         farther = np.diff(distances.to_numpy()[order], prepend=0) > self.tie_tolerance
         untied = farther | (np.diff(query, prepend=-1) > 0)
         if not untied.all():
             ties = pa.table({"tie": np.cumsum(untied), "id": ids.take(order)})
             order = order[pc.sort_indices(ties, [("tie", "ascending"), ("id", "ascending")]).to_numpy()]
-        kept = np.arange(len(query)) - np.searchsorted(query, query) < self.k
+        kept = _places(query) < self.k
         offsets = np.searchsorted(query[kept], np.arange(len(queries) + 1)).astype(np.int32)
         result = queries.select(self.identity)
         for name, values in {"ids": ids, "labels": labels, "distances": distances}.items():
@@ -70,30 +127,31 @@ class Selection:
         return result
 
 
-def _within(queries: np.ndarray, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Query index, point index and exact distance for the points that may lie within a query's radius."""
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for rows, squares, error in _rough_squares(queries, points):
-        inside = squares <= (radius[rows] ** 2 + error)[:, None]
-        query, point = np.divmod(np.flatnonzero(inside) + rows.start * len(points), len(points))
-        offsets = queries[query] - points[point]
-        found.append((query, point, np.sqrt(np.einsum("ij,ij->i", offsets, offsets))))
-    return tuple(map(np.concatenate, zip(*found)))
+def _by_query_and_distance(query: np.ndarray, distance: np.ndarray) -> np.ndarray:
+    order = np.argsort(distance)
+    return order[np.argsort(query[order].astype(np.min_scalar_type(query.max(initial=0))), kind="stable")]
+
+
+def _places(query: np.ndarray) -> np.ndarray:
+    """Each entry's position among those of its query, which are sorted."""
+    counts = np.bincount(query)
+    return np.arange(len(query)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def _rough_squares(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Squared distances from a few queries at a time to all points, with a bound on each query's error.
+def _near_pairs(
+    queries: np.ndarray, points: np.ndarray, k: int, radius: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, ...]:
+    """Query, point and an upper bound of their distance, for all pairs that may lie within the query's radius.
 
-    They come from a matrix product, which is fast but inexact, so they only serve to pick candidates.
+    The squared distances come from a matrix product, which is fast but inexact, so they only serve to pick candidates.
     """
-    if len(points) == 0:
-        return
     centre = points.mean(axis=0)
     q, p = queries - centre, points - centre
-    q_norms, p_norms = (q * q).sum(axis=1), (p * p).sum(axis=1)
-    left = np.column_stack([q, q_norms, np.ones(len(q))])
-    right = np.ascontiguousarray(np.column_stack([-2 * p, np.ones(len(p)), p_norms]).T)
-    error = 1e-13 * (q_norms + p_norms.max())
-    for start in range(0, len(q), _QUERIES_PER_PRODUCT):
-        rows = slice(start, start + _QUERIES_PER_PRODUCT)
-        yield rows, left[rows] @ right, error[rows]
+    q_norms, p_norms = np.einsum("ij,ij->i", q, q), np.einsum("ij,ij->i", p, p)
+    partial_squares, error = q @ (-2 * p.T) + p_norms, 1e-13 * (q_norms + p_norms.max())
+    if len(points) >= k and np.isinf(radius).any():
+        kth = np.partition(partial_squares, k - 1)[:, k - 1] + q_norms + error
+        radius = np.minimum(radius, np.sqrt(kth) + tolerance)
+    inside = np.flatnonzero(partial_squares <= (radius**2 + error - q_norms)[:, None])
+    query, point = np.divmod(inside, len(points))
+    return query, point, np.sqrt(partial_squares.ravel()[inside] + (q_norms + error)[query])

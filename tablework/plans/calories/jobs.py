@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 from tablework.models.boosting import BoostedTrees, Boosting
 from tablework.models.knn import mean_label, with_neighbours
 from tablework.models.linear import LinearModel
+from tablework.operators.histograms import equal_width_histograms, fit_equal_bins
 from tablework.operators.metrics import regression_metrics
-from tablework.operators.sampling import is_train
+from tablework.operators.sampling import is_test, is_train
 from tablework.plans.calories.dataset import FEATURES, LABEL, CalorieData
 from tablework.plans.calories.neighbours import MAX_K, compare_k, training_points
-from tablework.session import materialize
+from tablework.plans.gym.members import HISTOGRAM_BINS
+from tablework.session import materialize_as_table
 from tablework.sources.filesystem import Location
 from tablework.sources.run_log import log_runs
 from tablework.sources.tables import small_table
-from tablework.sources.versions import publishing, require_version
+from tablework.sources.versions import publish_parquet, publishing, require_version
 
 log = logging.getLogger(__name__)
 
@@ -54,22 +56,34 @@ def train_linear(data: CalorieData, home_path: str) -> Training:
     return _logged(summary, scored, home_path, LINEAR, seconds)
 
 
-def train_knn(data: CalorieData, home_path: str, max_k: int = MAX_K) -> Training:
-    """Compare every ``k`` on the test members, and save and log the nearest-neighbour model with the best."""
+def train_knn(data: CalorieData, home_path: str, max_k: int = MAX_K, k: int = 0) -> Training:
+    """Save and log the nearest-neighbour model with the given ``k``, or else with the best up to ``max_k``.
+
+    The summary has the test error of every number of neighbours that was searched.
+    """
     started = time.perf_counter()
-    points = training_points(data.scaled())
-    neighbours = materialize(with_neighbours(data.scaled(), FEATURES, points, max_k))
-    summary = compare_k(neighbours, max_k)
-    k = summary.where("is_best").first().k
+    points, searched = training_points(data.scaled()), k or max_k
+    tested = materialize_as_table(with_neighbours(data.scaled().where(is_test()), FEATURES, points, searched), "tested")
+    summary = compare_k(tested, searched)
+    k = k or summary.where("is_best").first().k
     seconds = time.perf_counter() - started
     _save(data, home_path, KNN, {"k": k}, points)
-    return _logged(summary, neighbours.withColumn("prediction", mean_label(k)), home_path, KNN, seconds)
-
-
-def train_boosting(data: CalorieData, home_path: str, trees: int = 100, staggered: bool = False) -> Training:
+    neighbours = tested.unionByName(with_neighbours(data.scaled().where(is_train()), FEATURES, points, k))
+    scored = materialize_as_table(_predictions(neighbours.withColumn("prediction", mean_label(k))), "predictions")
+    return _logged(summary, scored, home_path, KNN, seconds)
+
+
+def train_boosting(
+    data: CalorieData,
+    home_path: str,
+    trees: int = 100,
+    learning_rate: float = 0.1,
+    depth: int = 3,
+    subsample: float = 0.8,
+) -> Training:
     """Fit, save and log boosted trees on the unscaled features, with a trace of the training error."""
     started = time.perf_counter()
-    how = Boosting(trees=trees, depth=3, learning_rate=0.1, row_share=0.8, staggered=staggered)
+    how = Boosting(trees=trees, depth=depth, learning_rate=learning_rate, row_share=subsample)
     model = BoostedTrees.fit(data.prepared.where(is_train()), FEATURES, LABEL, ["member_id"], how)
     seconds = time.perf_counter() - started
     _save(data, home_path, BOOSTING, asdict(model))
@@ -84,6 +98,33 @@ def compare_models(data: CalorieData, home_path: str, trees: int = 100) -> DataF
     return reduce(DataFrame.union, [training.run for training in trainings])
 
 
+def diagnose_residuals(
+    data: CalorieData,
+    home_path: str,
+    trees: int = 100,
+    learning_rate: float = 0.1,
+    depth: int = 3,
+    subsample: float = 0.8,
+    k: int = 5,
+) -> DataFrame:
+    """Train the boosted and the nearest-neighbour model as given, and bin their residuals on the test members.
+
+    Each model's residuals and their histogram, empty bins included, are published below ``home_path/residuals``.
+    """
+
+    def diagnose(name: str, training: Training) -> DataFrame:
+        tested = _with_residual(training.predictions.where(is_test())).drop("split")
+        residuals = publish_parquet(tested.select(F.lit(name).alias("model"), "*"), f"{home_path}/residuals/{name}")
+        bins = fit_equal_bins(residuals, ["residual"], HISTOGRAM_BINS)
+        histogram = publish_parquet(equal_width_histograms(residuals, bins), f"{home_path}/residuals/{name}_histogram")
+        counts = F.broadcast(histogram.select("bin_no", F.col("value_count").alias("bin_count")))
+        binned = residuals.withColumn("bin_no", bins["residual"].number_of("residual"))
+        return binned.join(counts, "bin_no").select(*binned.columns, "bin_count")
+
+    boosted = train_boosting(data, home_path, trees, learning_rate, depth, subsample)
+    return diagnose(BOOSTING, boosted).union(diagnose(KNN, train_knn(data, home_path, k=k)))
+
+
 def score_members(members: DataFrame, home_path: str, model: str = LINEAR) -> DataFrame:
     """Prediction and residual of every raw member record under a saved model."""
     spark = members.sparkSession
@@ -97,8 +138,7 @@ def score_members(members: DataFrame, home_path: str, model: str = LINEAR) -> Da
     else:
         rows = with_neighbours(data.scaled(), FEATURES, spark.read.parquet(f"{folder}/points"), saved["k"])
         prediction = mean_label(saved["k"])
-    scored = _predictions(rows.withColumn("prediction", prediction))
-    return scored.withColumn("residual", F.col(LABEL) - F.col("prediction"))
+    return _with_residual(_predictions(rows.withColumn("prediction", prediction)))
 
 
 def metrics_by_split(scored: DataFrame) -> DataFrame:
@@ -110,6 +150,10 @@ def _predictions(scored: DataFrame) -> DataFrame:
     return scored.select("member_id", "split", LABEL, "prediction")
 
 
+def _with_residual(predictions: DataFrame) -> DataFrame:
+    return predictions.withColumn("residual", F.col(LABEL) - F.col("prediction"))
+
+
 def _save(
     data: CalorieData, home_path: str, name: str, parameters: dict[str, Any], points: DataFrame | None = None
 ) -> None:

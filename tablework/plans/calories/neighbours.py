@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablework.models.knn import labelled_points, mean_label, with_neighbours
 from tablework.operators.metrics import regression_metrics
+from tablework.operators.neighbours.search import Probes
 from tablework.operators.sampling import is_test, is_train
 from tablework.plans.calories.dataset import FEATURES, LABEL
 from tablework.sources.tables import small_table
@@ -31,9 +32,9 @@ def compare_k(neighbours: DataFrame, max_k: int = MAX_K) -> DataFrame:
     return small_table(neighbours.sparkSession, rows, "k int, rmse double, r2 double, is_best boolean")
 
 
-def near_neighbours(scaled: DataFrame, k: int = 5, slack: float = 0.5) -> DataFrame:
-    """``k`` near training members of every test member, at most ``1 + slack`` times as far as the nearest."""
-    found = with_neighbours(scaled.where(is_test()), FEATURES, training_points(scaled), k, slack)
+def near_neighbours(scaled: DataFrame, k: int = 5, probes: Probes = Probes()) -> DataFrame:
+    """``k`` near training members of every test member, found with a fixed amount of work per member."""
+    found = with_neighbours(scaled.where(is_test()), FEATURES, training_points(scaled), k, probes)
     return (
         found.withColumn("prediction", mean_label(k))
         .select("member_id", "prediction", F.posexplode(F.arrays_zip("ids", "distances")).alias("index", "near"))

@@ -45,6 +45,11 @@ def residual_histogram(spark: SparkSession, tables: str) -> DataFrame:
     return equal_width_histograms(residuals, fit_equal_bins(residuals, ["residual"], HISTOGRAM_BINS))
 
 
+def residual_diagnostics(spark: SparkSession, tables: str) -> DataFrame:
+    """The test members' residuals under the boosted and the nearest-neighbour model, each with its bin."""
+    return jobs.diagnose_residuals(_data(spark, tables), _home(spark))
+
+
 def knn_select_k(spark: SparkSession, tables: str) -> DataFrame:
     """The test error of the nearest-neighbour model for every k, and which k is best."""
     return jobs.train_knn(_data(spark, tables), _home(spark)).summary

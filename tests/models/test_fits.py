@@ -68,17 +68,16 @@ def test_boosting_equals_exact_greedy_trees_on_residuals(examples, random):
     assert sum(model.importances.values()) == pytest.approx(1) and model.importances["c"] < 0.05
 
 
-def test_staggered_trees_have_the_current_residuals_in_their_leaves(examples, random):
+def test_every_deep_tree_is_the_greedy_one_for_the_current_residuals(examples, random):
     x = random.integers(8, size=(400, 3))
     y = np.sin(x[:, 0]) * x[:, 1] + random.normal(size=400)
-    model = BoostedTrees.fit(examples(x, y), FEATURES, "y", ["id"], Boosting(trees=20, staggered=True))
-    residuals, greedy_residuals = y - y.mean(), y - y.mean()
+    model = BoostedTrees.fit(examples(x, y), FEATURES, "y", ["id"], Boosting(trees=10, depth=5))
+    residuals, errors = y - y.mean(), []
     for tree in model.trees:
-        leaves = tree.leaf_of(x.T)
-        assert tree.predict(x.T) == pytest.approx([0.1 * residuals[leaves == leaf].mean() for leaf in leaves])
+        assert tree.predict(x.T) == pytest.approx(0.1 * greedy_tree(x, residuals, 5))
         residuals -= tree.predict(x.T)
-        greedy_residuals -= 0.1 * greedy_tree(x, greedy_residuals, 3)
-    assert len(model.trees) == 20 and residuals.var() < greedy_residuals.var() + 0.02 * y.var()
+        errors.append(np.square(residuals).mean())
+    assert [mse for _, mse, _ in model.trace] == pytest.approx([errors[0], errors[9]])
 
 
 def test_boosted_classifier_is_calibrated_on_held_out_rows(spark, configure):

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from tablework.operators.neighbours.cells import SpaceCells
-from tablework.operators.neighbours.search import nearest_neighbours
+from tablework.operators.neighbours.search import Probes, nearest_neighbours
+from tablework.operators.neighbours.tiles import LEAF_POINTS, Leaves
 from tests.support import records
 
 RANDOM = np.random.default_rng(8)
@@ -38,11 +39,23 @@ def test_neighbours_equal_those_of_a_full_comparison(search, cloud, cell_rows):
         assert row["distances"] == pytest.approx(distances[nearest])
 
 
-def test_slack_bounds_how_much_farther_a_neighbour_may_be(search):
+@pytest.mark.parametrize("cell_rows", [16, 10_000])
+def test_more_probes_find_more_of_the_nearest_at_any_size(search, cell_rows):
     queries, points = CLOUDS["smooth"][:200], CLOUDS["smooth"][200:]
-    for query, row in zip(queries, search(queries, points, 5, slack=0.5, cell_rows=16), strict=True):
-        exact = np.sort(np.linalg.norm(points - query, axis=1))[:5]
-        assert len(set(row["ids"])) == 5 and (row["distances"] <= 1.5 * exact + 1e-9).all()
+    fifth = np.array([np.sort(np.linalg.norm(points - query, axis=1))[4] for query in queries])
+
+    def recall(probes: Probes) -> float:
+        found = search(queries, points, 5, probes=probes, cell_rows=cell_rows)
+        assert all(len(set(row["ids"])) == 5 for row in found)
+        return np.mean([row["distances"] for row in found] <= fifth[:, None] + 1e-9)
+
+    assert recall(Probes(cells=1, leaves=1)) < 0.9 < recall(Probes(cells=8, leaves=5))
+
+
+def test_probes_bound_the_comparisons_of_a_query():
+    points = RANDOM.normal(size=(20_000, 14))
+    found = Leaves(points).search(points[:100], 5, np.full(100, np.inf), 0, probes=10)
+    assert found.comparisons <= 100 * 10 * LEAF_POINTS
 
 
 @pytest.mark.parametrize("point_count, cell_rows", [(0, 16), (3, 16), (30, 4)])

@@ -1,11 +1,13 @@
 import numpy as np
 import pytest
 
+from tablework.operators.neighbours.tiles import Leaves
 from tablework.plans.calories import jobs, queries
 from tablework.plans.calories.dataset import FEATURES, LABEL, CalorieData
 from tablework.plans.calories.neighbours import near_neighbours
 from tablework.plans.gym.queries import load_members
 from tablework.sources.run_log import read_run_log
+from tablework.sources.versions import read_published
 from tests.support import assert_same_rows, records, tuples
 
 
@@ -51,6 +53,7 @@ def test_saved_models_score_new_rows_as_they_scored_the_old(spark, members, data
     for name, training in trainings.items():
         scored = jobs.score_members(members.where("member_id < 50"), home, name)
         assert_same_rows(tuples(scored.drop("residual")), tuples(training.predictions.where("member_id < 50")))
+        assert all(row["residual"] == row[LABEL] - row["prediction"] for row in records(scored))
     assert trainings[jobs.BOOSTING].run.first().test_r2 > 0.8
     assert [row[0] for row in tuples(trainings[jobs.BOOSTING].summary)] == [1, *range(10, 101, 10)]
 
@@ -59,8 +62,34 @@ def test_saved_models_score_new_rows_as_they_scored_the_old(spark, members, data
     assert logged == [jobs.KNN, jobs.BOOSTING, jobs.LINEAR, jobs.KNN, jobs.BOOSTING]
 
 
-def test_near_neighbours_are_nearly_always_the_nearest(spark, data_folder):
-    large = CalorieData.fit(load_members(spark, str(data_folder / "sf0.1")))
+@pytest.fixture(scope="module")
+def large(spark, data_folder):
+    return CalorieData.fit(load_members(spark, str(data_folder / "sf0.1")))
+
+
+def test_the_exact_search_compares_a_falling_share_of_the_pairs(large):
+    (x, _), (test_x, _) = arrays(large, "train"), arrays(large, "test")
+    found = {size: Leaves(x[:size]).search(test_x[:500], 30, np.full(500, np.inf), 0, None) for size in (1000, 4000, 16000)}
+    shares = [candidates.comparisons / (500 * size) for size, candidates in found.items()]
+    assert shares == sorted(shares, reverse=True) and shares[-1] < 0.4
+
+
+def test_residual_diagnostics_follow_the_given_settings(spark, data, tmp_path):
+    found = jobs.diagnose_residuals(data, str(tmp_path), trees=1, learning_rate=1.0, depth=1, k=3).toPandas()
+    by_model = dict(list(found.sort_values("member_id").groupby("model")))
+    (x, y), (test_x, test_y) = arrays(data, "train"), arrays(data, "test")
+    nearest = [np.linalg.norm(x - row, axis=1).round(9).argsort(kind="stable")[:3] for row in test_x]
+    np.testing.assert_allclose(by_model[jobs.KNN].residual, test_y - y[nearest].mean(axis=1), atol=1e-9)
+    assert by_model[jobs.BOOSTING].prediction.nunique() == 2
+    for name, rows in by_model.items():
+        bins = np.minimum(np.floor(30 * (rows.residual - rows.residual.min()) / np.ptp(rows.residual) + 1e-9), 29)
+        counts = np.bincount(rows.bin_no, minlength=30)
+        assert np.array_equal(rows.bin_no, bins) and np.array_equal(rows.bin_count, counts[rows.bin_no])
+        histogram = records(read_published(spark, f"{tmp_path}/residuals/{name}_histogram"), "bin_no")
+        assert [row["value_count"] for row in histogram] == counts.tolist()
+
+
+def test_near_neighbours_are_nearly_always_the_nearest(large):
     (x, _), (test_x, _) = arrays(large, "train"), arrays(large, "test")
     fifth = np.array([np.partition(np.linalg.norm(x - row, axis=1), 4)[4] for row in test_x])
     found = [row["distance"] for row in records(near_neighbours(large.scaled()), "member_id", "neighbour_no")]
