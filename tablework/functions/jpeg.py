@@ -14,7 +14,8 @@ _ZIGZAG = sorted(range(64), key=lambda at: (at // 8 + at % 8, at if (at // 8 + a
 # The file declares fixed-length codes, 4 bits for the 12 DC symbols and 8 for the 251 AC symbols, so that
 # every symbol is its own code.
 _CODE_TABLES = ((0x00, 4, 12), (0x10, 8, 251))
-_SIXTEEN_ZEROS, _END_OF_BLOCK = "11110000", "00000000"
+# The codes for none to three runs of sixteen zeros. The code that ends a block is eight zero bits.
+_ZERO_RUNS = np.array([0, 0xF0, 0xF0F0, 0xF0F0F0])
 
 
 def encode_jpeg(pixels: np.ndarray) -> bytes:
@@ -24,9 +25,7 @@ def encode_jpeg(pixels: np.ndarray) -> bytes:
     blocks = planes.reshape(len(planes) // 8, 8, -1, 8, 3).transpose(0, 2, 4, 1, 3)
     levels = np.rint(_COSINES @ blocks @ _COSINES.T / _QUANTUM).astype(int).reshape(-1, 3, 64)[..., _ZIGZAG]
     levels[..., 0] = np.diff(levels[..., 0], axis=0, prepend=0)
-    bits = "".join(map(_block_bits, levels.reshape(-1, 64).tolist()))
-    bits += "1" * (-len(bits) % 8)
-    scan = int(bits, 2).to_bytes(len(bits) // 8).replace(b"\xff", b"\xff\x00")
+    scan = _entropy_coded(levels.ravel()).replace(b"\xff", b"\xff\x00")
 
     segments = [
         (0xE0, b"JFIF\0" + struct.pack(">BBBHHBB", 1, 1, 0, 1, 1, 0, 0)),
@@ -45,16 +44,14 @@ def is_complete_jpeg(data: bytes) -> bool:
     return data.startswith(START) and data.rfind(END) > data.rfind(b"\xff\xda") > 0
 
 
-def _block_bits(levels: list[int]) -> str:
-    parts, last = [f"{levels[0].bit_length():04b}{_value_bits(levels[0])}"], 0
-    for position, level in enumerate(levels):
-        if position and level:
-            skipped, zeros = divmod(position - last - 1, 16)
-            parts.append(f"{_SIXTEEN_ZEROS * skipped}{zeros:04b}{level.bit_length():04b}{_value_bits(level)}")
-            last = position
-    return "".join(parts) + _END_OF_BLOCK * (last < 63)
-
-
-def _value_bits(level: int) -> str:
-    size = level.bit_length()
-    return f"{level if level > 0 else level + 2**size - 1:0{size}b}" if level else ""
+def _entropy_coded(levels: np.ndarray) -> bytes:
+    """One code word per DC level and non-zero AC level: the zeros before it, its size, its value, and the block's end."""
+    places = np.flatnonzero((levels != 0) | (np.arange(len(levels)) % 64 == 0))
+    values, is_dc = levels[places], places % 64 == 0
+    sizes = np.frexp(values)[1].astype(np.int64)
+    runs, zeros = np.divmod(np.where(is_dc, 0, np.diff(places, prepend=0) - 1), 16)
+    closing = 8 * (np.roll(is_dc, -1) & (places % 64 < 63))
+    words = ((_ZERO_RUNS[runs] << 8 | zeros << 4 | sizes) << sizes | (values - (values < 0)) % 2**sizes) << closing
+    lengths = 8 * runs + np.where(is_dc, 4, 8) + sizes + closing
+    bits = np.repeat(words, lengths) >> np.repeat(np.cumsum(lengths), lengths) - np.arange(lengths.sum()) - 1 & 1
+    return np.packbits(np.pad(bits, (0, -len(bits) % 8), constant_values=1)).tobytes()

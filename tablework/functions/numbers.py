@@ -110,3 +110,10 @@ def seeded_uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
     purposes are independent of each other.
     """
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), *keys), 11) / float(2**53)
+
+
+def keyed_uniforms(keys: np.ndarray, count: int, *occasion: int) -> np.ndarray:
+    """:func:`seeded_uniform` within a task: ``count`` draws for each hashed key, independent between occasions."""
+    offsets, factors = np.random.default_rng(occasion).integers(2**64, size=(2, count), dtype=np.uint64) | 1
+    mixed = (keys.astype(np.uint64)[:, None] + offsets) * factors
+    return (((mixed ^ mixed >> 32) * offsets) >> 11) / 2**53

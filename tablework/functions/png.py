@@ -13,13 +13,19 @@ _PALETTE = 3
 # First row, first column, row step and column step of the seven passes of an interlaced picture.
 _ADAM7 = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
 _SUB, _UP = 1, 2
-_MAX_PIXELS = 2**28
 
+# A small file can describe a picture that fills any memory. This guard holds unless the caller sets another.
+MOST_PIXELS = 2**28
 
-def decode_png(data: bytes) -> np.ndarray | None:
+
+class PictureTooLarge(Exception):
+    """A picture is intact, but has more pixels than the caller allows."""
+
+
+def decode_png(data: bytes, most_pixels: int = MOST_PIXELS) -> np.ndarray | None:
     """A ``height × width × 3`` array, with grey copied and alpha dropped; None unless the PNG is complete."""
     try:
-        return _decode(_chunks(data)) if data.startswith(SIGNATURE) else None
+        return _decode(_chunks(data), most_pixels) if data.startswith(SIGNATURE) else None
     except (ValueError, LookupError, struct.error, zlib.error):
         return None
 
@@ -49,10 +55,12 @@ def _chunks(data: bytes) -> dict[bytes, bytearray]:
     return found
 
 
-def _decode(chunks: dict[bytes, bytearray]) -> np.ndarray:
+def _decode(chunks: dict[bytes, bytearray], most_pixels: int) -> np.ndarray:
     width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    if not 0 < width * height <= _MAX_PIXELS or depth not in (1, 2, 4, 8, 16):
+    if not width * height or depth not in (1, 2, 4, 8, 16):
         raise ValueError("The header describes no picture.")
+    if width * height > most_pixels:
+        raise PictureTooLarge(f"The picture has {width} by {height} pixels.")
     channels = _CHANNELS[colour]
     samples = np.empty((height, width, channels), np.uint8)
     stream, compressed = zlib.decompressobj(), chunks[b"IDAT"]

@@ -1,23 +1,50 @@
-"""Resizing arrays of pixels."""
+"""Resizing and rotating arrays of pixels."""
+
+from collections.abc import Callable
 
 import numpy as np
 
+Filter = Callable[[np.ndarray], np.ndarray]
+
 _LOBES = 3
 
 
-def resize(pixels: np.ndarray, size: int) -> np.ndarray:
-    """A ``height × width × channels`` picture at ``size × size``, by a Lanczos filter."""
+def lanczos(offsets: np.ndarray) -> np.ndarray:
+    """The three-lobe Lanczos filter."""
+    near = np.abs(offsets) < _LOBES
+    weights = np.zeros_like(offsets)
+    weights[near] = np.sinc(offsets[near]) * np.sinc(offsets[near] / _LOBES)
+    return weights
+
+
+def bilinear(offsets: np.ndarray) -> np.ndarray:
+    """The triangle filter."""
+    return np.maximum(1 - np.abs(offsets), 0)
+
+
+def resize(pixels: np.ndarray, size: int, weigh: Filter = lanczos) -> np.ndarray:
+    """A ``height × width × channels`` picture at ``size × size``."""
     height, width, _ = pixels.shape
-    down, across = _lanczos_weights(height, size), _lanczos_weights(width, size)
+    down, across = _weights(height, size, weigh), _weights(width, size, weigh)
     planes = down @ pixels.transpose(2, 0, 1).astype(float, "C") @ across.T
     return np.rint(planes.clip(0, 255)).astype(np.uint8).transpose(1, 2, 0)
 
 
-def _lanczos_weights(source: int, target: int) -> np.ndarray:
+def rotate(pictures: np.ndarray, degrees: np.ndarray) -> np.ndarray:
+    """Turn each of a stack of square pictures anticlockwise about its centre, by nearest pixels; black outside."""
+    count, size = pictures.shape[:2]
+    down, across = np.indices((size, size)) - (size - 1) / 2
+    cosine, sine = (function(np.radians(degrees))[:, None, None] for function in (np.cos, np.sin))
+    rows, columns = (
+        np.floor(offsets + size / 2).astype(np.intp).clip(-1, size)
+        for offsets in (cosine * down + sine * across, cosine * across - sine * down)
+    )
+    framed = np.pad(pictures, ((0, 0), (0, 1), (0, 1), (0, 0)))
+    return framed[np.arange(count)[:, None, None], rows, columns]
+
+
+def _weights(source: int, target: int, weigh: Filter) -> np.ndarray:
     """One row of weights per target pixel. Shrinking widens the filter, and every row adds up to 1."""
     scale = source / target
-    offsets = (np.arange(0.5, source) - np.arange(0.5, target)[:, None] * scale) / max(scale, 1)
-    near = np.abs(offsets) < _LOBES
-    weights = np.zeros_like(offsets)
-    weights[near] = np.sinc(offsets[near]) * np.sinc(offsets[near] / _LOBES)
+    weights = weigh((np.arange(0.5, source) - np.arange(0.5, target)[:, None] * scale) / max(scale, 1))
     return weights / weights.sum(axis=1, keepdims=True)

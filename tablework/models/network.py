@@ -1,11 +1,11 @@
-"""A multi-label neural network, trained in parallel on blocks of rows whose results Spark averages.
+"""A multi-label neural network, trained by synchronous data parallelism.
 
-In every pass each block runs its own minibatch Adam steps from the shared state, and the resulting states are
-averaged by the blocks' sizes (local SGD). Only parameters travel; the rows stay cached where they are.
+In every step all partitions compute the gradient of their rows of the batch, Spark adds these up, and one Adam update
+follows. Batches and dropout are drawn by row key, so the training is the same under any partitioning.
 """
 
 import io
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -13,97 +13,115 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from tablework.functions.numbers import logistic
+from tablework.functions.numbers import keyed_uniforms, logistic
 from tablework.operators.blocks import Blocks
 
 _ADAM_DECAYS = (0.9, 0.999)
-# Validation counts logits in bins of 1/256 between these limits, which gives the ROC area in one cheap pass.
-_LOGIT_LIMIT, _LOGIT_BINS = 16, 8192
+_BATCH_DRAWS, _DROPOUT_DRAWS = 1, 2
 
 
 @dataclass(frozen=True)
 class Settings:
-    """``optimizer`` is adam or adamw, and ``scheduler`` is none, cosine or plateau."""
+    """An epoch takes its rows in ``batches`` steps.
 
-    learning_rate: float = 3e-3
-    weight_decay: float = 1e-4
-    batch_size: int = 64
+    ``optimizer`` is adam or adamw, and ``scheduler`` is none, cosine or plateau.
+    """
+
+    learning_rate: float = 0.03
+    weight_decay: float = 1e-5
+    batches: int = 8
     dropout: float = 0.0
     optimizer: str = "adam"
     scheduler: str = "none"
     hidden_layers: int = 1
-    hidden_width: int = 64
+    hidden_width: int = 32
 
 
 class Examples(NamedTuple):
-    """A block of rows: their input bytes and their 0/1 labels."""
+    """A block of rows: their hashed keys, their raw inputs and their 0/1 labels."""
 
+    keys: np.ndarray
     inputs: np.ndarray
     labels: np.ndarray
 
 
 @dataclass(frozen=True)
 class Network:
-    """Fully connected ReLU layers. The rows of ``state`` are the parameters and Adam's two moments."""
+    """Fully connected tanh layers. The rows of ``state`` are the parameters and Adam's two moments."""
 
     sizes: Sequence[int]
     state: np.ndarray
-    steps: float = 0.0
+    steps: int = 0
 
     @classmethod
-    def untrained(cls, inputs: int, labels: int, settings: Settings, seed: int) -> Self:
-        sizes = [inputs, *[settings.hidden_width] * settings.hidden_layers, labels]
+    def untrained(cls, inputs: int, prevalences: np.ndarray, settings: Settings, seed: int) -> Self:
+        """Random weights, and outputs that start near each label's share of the rows."""
+        sizes = [inputs, *[settings.hidden_width] * settings.hidden_layers, len(prevalences)]
         state = np.zeros((3, sum((before + 1) * after for before, after in pairwise(sizes))))
-        random = np.random.default_rng(seed)
-        for layer in _layers(state[0], sizes):
+        random, layers = np.random.default_rng(seed), _layers(state[0], sizes)
+        for layer in layers:
             layer[:-1] = random.normal(0, len(layer) ** -0.5, layer[:-1].shape)
+        layers[-1][-1] = np.log(prevalences / (1 - prevalences))
         return cls(sizes, state)
 
     @classmethod
     def from_bytes(cls, content: bytes) -> Self:
         saved = np.load(io.BytesIO(content))
-        return cls(saved["sizes"].tolist(), saved["state"], float(saved["steps"]))
+        return cls(saved["sizes"].tolist(), saved["state"], int(saved["steps"]))
 
     def to_bytes(self) -> bytes:
         buffer = io.BytesIO()
         np.savez(buffer, sizes=self.sizes, state=self.state, steps=self.steps)
         return buffer.getvalue()
 
-    def logits(self, inputs: np.ndarray) -> np.ndarray:
-        return _activations(_layers(self.state[0], self.sizes), inputs)[-1]
-
-    def probabilities(self, inputs: np.ndarray) -> np.ndarray:
-        return logistic(self.logits(inputs))
-
+    def predictor(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The function from inputs to probabilities, which carries the parameters but not the optimiser's moments."""
+        layers = _layers(self.state[0], self.sizes)
+        return lambda inputs: logistic(_signals(layers, inputs, [1] * (len(layers) - 1))[-1])
 
-def train_epoch(blocks: Blocks, network: Network, settings: Settings, rate: float, seed: int) -> tuple[Network, float]:
-    """The network after one pass over all blocks at learning rate ``rate``, and the pass's mean loss."""
-    total = blocks.sum(partial(_train_block, network, settings, rate, seed))
-    mean = total[1:] / total[0]
-    return Network(network.sizes, mean[2:].reshape(3, -1), float(mean[1])), float(mean[0])
+    def stepped(self, gradient: np.ndarray, settings: Settings, rate: float) -> Self:
+        """The network after one Adam update."""
+        state, steps = self.state.copy(), self.steps + 1
+        parameters, *moments = state
+        if settings.optimizer == "adamw":
+            parameters *= 1 - rate * settings.weight_decay
+        else:
+            gradient = gradient + settings.weight_decay * parameters
+        for moment, decay, value in zip(moments, _ADAM_DECAYS, (gradient, gradient**2)):
+            moment += (1 - decay) * (value - moment)
+        mean, square = (moment / (1 - decay**steps) for moment, decay in zip(moments, _ADAM_DECAYS))
+        parameters -= rate * mean / (np.sqrt(square) + 1e-8)
+        return Network(self.sizes, state, steps)
 
 
-def validate(blocks: Blocks, network: Network) -> tuple[float, float]:
-    """The mean loss, and the mean ROC area of the labels that have both classes; 0 if none has."""
-    total = blocks.sum(partial(_score_block, network))
-    negatives, positives = total[1:].reshape(2, network.sizes[-1], _LOGIT_BINS)
-    wins = (positives * (negatives.cumsum(axis=1) - negatives / 2)).sum(axis=1)
-    pairs = positives.sum(axis=1) * negatives.sum(axis=1)
-    areas = wins[pairs > 0] / pairs[pairs > 0]
-    return float(total[0] / total[1:].sum()), float(areas.mean()) if len(areas) else 0.0
+def train_epoch(
+    blocks: Blocks, prepare: Callable[[Examples], np.ndarray], network: Network, settings: Settings, rate: float, epoch: int
+) -> tuple[Network, float]:
+    """The network after it has seen every row once, as ``prepare`` presents it, and the mean loss on the way."""
+    rows_seen, loss_sum = 0, 0.0
+    for batch in range(settings.batches):
+        choice = epoch, batch, settings.batches
+        total = blocks.sum(partial(_batch_sums, network.state[0], network.sizes, prepare, choice, settings.dropout))
+        if rows := total[0]:
+            network = network.stepped(total[2:] / rows, settings, rate)
+            rows_seen, loss_sum = rows_seen + rows, loss_sum + total[1]
+    return network, float(loss_sum / rows_seen)
 
 
 def loss_and_gradient(
-    parameters: np.ndarray, sizes: Sequence[int], batch: Examples, dropout: float = 0.0, random=None
+    parameters: np.ndarray, sizes: Sequence[int], batch: Examples, dropout: float, epoch: int
 ) -> tuple[float, np.ndarray]:
-    """The mean binary cross-entropy of a batch and its gradient, by backpropagation."""
+    """The sum over a batch of each row's mean cross-entropy, and its gradient by backpropagation."""
     layers, gradient = _layers(parameters, sizes), np.zeros_like(parameters)
-    *signals, logits = _activations(layers, batch.inputs, dropout, random)
-    error = (logistic(logits) - batch.labels) / logits.size
-    for layer, slope, signal in reversed(list(zip(layers, _layers(gradient, sizes), signals))):
-        slope[:-1], slope[-1] = signal.T @ error, error.sum(axis=0)
-        error = error @ layer[:-1].T * (signal > 0) / (1 - dropout)
-    return _cross_entropy(logits, batch.labels).mean(), gradient
+    draws = [keyed_uniforms(batch.keys, width, _DROPOUT_DRAWS, epoch, depth) for depth, width in enumerate(sizes[1:-1])]
+    masks = [(drawn >= dropout) / (1 - dropout) for drawn in draws]
+    *signals, logits = _signals(layers, batch.inputs, masks)
+    error = (logistic(logits) - batch.labels) / sizes[-1]
+    for depth, (slope, mask) in reversed(list(enumerate(zip(_layers(gradient, sizes), [1, *masks])))):
+        slope[:-1], slope[-1] = (signals[depth] * mask).T @ error, error.sum(axis=0)
+        if depth:
+            error = error @ layers[depth][:-1].T * mask * (1 - signals[depth] ** 2)
+    return (np.logaddexp(0, logits) - logits * batch.labels).sum() / sizes[-1], gradient
 
 
 def _layers(parameters: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
@@ -112,46 +130,24 @@ def _layers(parameters: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
     return [part.reshape(-1, width) for part, width in zip(np.split(parameters, ends[:-1]), sizes[1:])]
 
 
-def _activations(layers: list[np.ndarray], inputs: np.ndarray, dropout: float = 0.0, random=None) -> list[np.ndarray]:
-    """Each row is standardised by itself, so that a picture's exposure and contrast do not matter."""
-    signals = [(inputs - inputs.mean(axis=1, keepdims=True)) / (inputs.std(axis=1, keepdims=True) + 1)]
-    for layer in layers[:-1]:
-        hidden = np.maximum(signals[-1] @ layer[:-1] + layer[-1], 0)
-        signals.append(hidden * (random.random(hidden.shape) >= dropout) / (1 - dropout) if dropout else hidden)
-    return [*signals, signals[-1] @ layers[-1][:-1] + layers[-1][-1]]
-
-
-def _cross_entropy(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return np.logaddexp(0, logits) - logits * labels
-
-
-def _train_block(network: Network, settings: Settings, rate: float, seed: int, block: Examples) -> np.ndarray:
-    """The block's row count and, weighted by it, its mean loss, step count and resulting state."""
-    random = np.random.default_rng(seed)
-    state, steps, loss_sum = network.state.copy(), network.steps, 0.0
-    parameters, *moments = state
-    order = random.permutation(len(block.inputs))
-    for rows in np.split(order, range(settings.batch_size, len(order), settings.batch_size)):
-        batch = Examples(block.inputs[rows], block.labels[rows])
-        loss, gradient = loss_and_gradient(parameters, network.sizes, batch, settings.dropout, random)
-        if settings.optimizer == "adamw":
-            parameters *= 1 - rate * settings.weight_decay
-        else:
-            gradient += settings.weight_decay * parameters
-        steps, loss_sum = steps + 1, loss_sum + loss * len(rows)
-        for moment, decay, value in zip(moments, _ADAM_DECAYS, (gradient, gradient**2)):
-            moment += (1 - decay) * (value - moment)
-        mean, square = (moment / (1 - decay**steps) for moment, decay in zip(moments, _ADAM_DECAYS))
-        parameters -= rate * mean / (np.sqrt(square) + 1e-8)
-    return np.concatenate([[len(order), loss_sum, steps * len(order)], state.ravel() * len(order)])
-
-
-def _score_block(network: Network, block: Examples) -> np.ndarray:
-    """The block's summed loss, and its rows counted by class, label and binned logit."""
-    logits = network.logits(block.inputs)
-    labels = logits.shape[1]
-    bins = ((logits / _LOGIT_LIMIT + 1) / 2 * _LOGIT_BINS).clip(0, _LOGIT_BINS - 1).astype(int)
-    slots = (block.labels.astype(int) * labels + np.arange(labels)) * _LOGIT_BINS + bins
-    return np.append(
-        _cross_entropy(logits, block.labels).sum(), np.bincount(slots.ravel(), minlength=2 * labels * _LOGIT_BINS)
-    )
+def _signals(layers: list[np.ndarray], inputs: np.ndarray, masks: list) -> list[np.ndarray]:
+    """Every layer's values before dropout. Rows are centred and scaled first, so exposure and size do not matter."""
+    centred = inputs - inputs.mean(axis=1, keepdims=True)
+    signals = [centred / (np.linalg.norm(centred, axis=1, keepdims=True) + 1)]
+    for layer, mask in zip(layers, [1, *masks]):
+        sums = (signals[-1] * mask) @ layer[:-1] + layer[-1]
+        signals.append(sums if layer is layers[-1] else np.tanh(sums))
+    return signals
+
+
+def _batch_sums(
+    parameters: np.ndarray, sizes: Sequence[int], prepare: Callable, choice: tuple, dropout: float, block: Examples
+) -> np.ndarray:
+    """The number, the loss and the gradient of a block's rows in one batch of an epoch."""
+    epoch, batch, batches = choice
+    drawn = np.floor(keyed_uniforms(block.keys, 1, _BATCH_DRAWS, epoch)[:, 0] * batches) == batch
+    if not drawn.any():
+        return np.zeros(2 + len(parameters))
+    rows = Examples(*[part[drawn] for part in block])
+    loss, gradient = loss_and_gradient(parameters, sizes, rows._replace(inputs=prepare(rows)), dropout, epoch)
+    return np.concatenate([[drawn.sum(), loss], gradient])

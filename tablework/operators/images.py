@@ -1,82 +1,92 @@
 """Decoding image files into RGB pixels, whatever their suffix says."""
 
+import hashlib
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tablework.functions import jpeg
-from tablework.functions.png import decode_png
-from tablework.functions.resampling import resize
-from tablework.session import scratch_folder
-from tablework.sources.named_files import write_files
+from tablework.functions.jpeg import is_complete_jpeg
+from tablework.functions.png import MOST_PIXELS, PictureTooLarge, decode_png
+from tablework.functions.resampling import Filter, lanczos, resize
+from tablework.session import materialize_as_table, scratch_folder
+from tablework.sources.filesystem import Location
+from tablework.sources.named_files import TaskFolder
 
 _PICTURE = pa.schema(
-    [("width", pa.int32()), ("height", pa.int32()), ("pixel_sum", pa.int64()), ("pixels", pa.binary())]
+    {"width": pa.int32(), "height": pa.int32(), "pixel_sum": pa.int64(), "pixels": pa.binary(), "failure": pa.string()}
 )
+_FAILED = "failed"
+_STAGED = "jpeg-"
 _BATCH_BYTES = 32 * 2**20
 
 
-def decode_pictures(files: DataFrame, size: int | None = None) -> DataFrame:
-    """Replace the ``file_bytes`` of each ``file_path`` by ``width``, ``height``, ``pixel_sum`` and ``pixels``.
+def decode_pictures(files: DataFrame, size: int | None = None, most_pixels: int = MOST_PIXELS) -> DataFrame:
+    """Replace ``file_bytes`` by ``width``, ``height``, ``pixel_sum``, ``pixels`` and ``failure``, reading them once.
 
-    The pixels are RGB bytes, row by row, resized to ``size × size`` if that is given. All four columns are
-    null for bytes that are no complete PNG or JPEG picture.
+    The pixels are RGB bytes, row by row, resized to ``size × size`` if that is given. Where there are none, ``failure``
+    is ``too_large`` for a PNG of more than ``most_pixels``, and ``failed`` for bytes that are no complete PNG or JPEG.
+    Spark's image source decodes JPEG, but only from files, so the distinct ones pass through a scratch folder.
     """
-    is_jpeg = F.substring("file_bytes", 1, len(jpeg.START)) == F.lit(jpeg.START)
-    decoded = _with_picture(files.where(~is_jpeg), "file_bytes", decode_png, size)
-    jpegs = files.where(is_jpeg)
-    return decoded.unionByName(_decode_jpegs(jpegs, size)) if jpegs.count() else decoded
-
+    spark = files.sparkSession
+    staging = Location(spark, scratch_folder(spark, "jpeg"))
+    uri, describe = staging.uri(), partial(_describe, size=size, weigh=lanczos)
+
+    def decode_or_stage(content: bytes | None) -> dict:
+        if content and is_complete_jpeg(content):
+            name = _STAGED + hashlib.sha256(content).hexdigest()
+            TaskFolder(uri).write(name, [content])
+            return {"failure": name}
+        try:
+            return describe(decode_png(content or b"", most_pixels))
+        except PictureTooLarge:
+            return {"failure": "too_large"}
+
+    def to_rgb(image: dict) -> dict:
+        stored = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
+        return describe(stored[..., [2, 1, 0] if image["nChannels"] >= 3 else [0, 0, 0]])
 
-def resize_pictures(pictures: DataFrame, size: int) -> DataFrame:
-    """Decoded pictures at ``size × size``."""
-    own = ["width", "height", "pixels"]
-    packed = pictures.withColumn("picture", F.when(F.col("pixels").isNotNull(), F.struct(*own)))
+    decoded = materialize_as_table(_with_picture(files, "file_bytes", decode_or_stage), "pictures")
+    if not staging.exists():
+        return decoded
+    images = spark.read.format("image").option("dropInvalid", True).load(uri)
+    jpegs = _with_picture(images.withColumn("staged", F.substring_index("image.origin", "/", -1)), "image", to_rgb)
+    is_staged = F.coalesce(F.col("failure").startswith(_STAGED), F.lit(False))
+    waiting = decoded.where(is_staged).withColumnRenamed("failure", "staged").drop(*_PICTURE.names)
+    finished = waiting.join(jpegs.hint("merge"), "staged", "left").drop("staged")
+    return decoded.where(~is_staged).unionByName(finished.withColumn("failure", F.when(F.isnull("width"), _FAILED)))
 
-    def unpack(picture: dict) -> np.ndarray:
-        return np.frombuffer(picture["pixels"], np.uint8).reshape(picture["height"], picture["width"], 3)
 
-    return _with_picture(packed.drop(*_PICTURE.names), "picture", unpack, size)
+def resize_pictures(pictures: DataFrame, size: int, weigh: Filter = lanczos) -> DataFrame:
+    """Decoded pictures at ``size × size``."""
+    packed = pictures.withColumn("picture", F.struct("width", "height", "pixels")).drop(*_PICTURE.names)
 
+    def resized(picture: dict) -> dict:
+        pixels = np.frombuffer(picture["pixels"], np.uint8).reshape(picture["height"], picture["width"], 3)
+        return _describe(pixels, size, weigh)
 
-def _decode_jpegs(files: DataFrame, size: int | None) -> DataFrame:
-    """Spark's image source decodes JPEG, but only from files, so the bytes pass through a scratch folder."""
-    spark = files.sparkSession
-    folder = scratch_folder(spark, "jpeg")
-    named = files.withColumn("staged", F.sha1("file_path"))
-    complete = F.udf(jpeg.is_complete_jpeg, "boolean", useArrow=True)("file_bytes")
-    content = F.when(complete, F.col("file_bytes")).otherwise(F.lit(jpeg.START))
-    write_files(named.select(F.col("staged").alias("file_path"), content.alias("content")), folder)
+    return _with_picture(packed, "picture", resized)
 
-    def to_rgb(image: dict) -> np.ndarray:
-        stored = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
-        return stored[..., [2, 1, 0] if image["nChannels"] >= 3 else [0, 0, 0]]
 
-    images = spark.read.format("image").option("dropInvalid", True).load(folder)
-    pictures = _with_picture(
-        images.withColumn("staged", F.substring_index("image.origin", "/", -1)), "image", to_rgb, size
-    )
-    return named.drop("file_bytes").join(pictures.hint("merge"), "staged", "left").drop("staged")
+def _describe(pixels: np.ndarray | None, size: int | None, weigh: Filter) -> dict:
+    if pixels is None:
+        return {"failure": _FAILED}
+    pixels = resize(pixels, size, weigh) if size else pixels
+    return dict(zip(_PICTURE.names, (pixels.shape[1], len(pixels), int(pixels.sum()), pixels.tobytes())))
 
 
-def _with_picture(rows: DataFrame, source: str, to_rgb: Callable, size: int | None) -> DataFrame:
+def _with_picture(rows: DataFrame, source: str, to_picture: Callable[..., dict]) -> DataFrame:
     """Pixels are far larger than their files, so a batch is handed on in parts of bounded size."""
 
-    def describe(value) -> dict:
-        pixels = None if value is None else to_rgb(value)
-        if pixels is None:
-            return {}
-        pixels = resize(pixels, size) if size else pixels
-        return dict(zip(_PICTURE.names, (pixels.shape[1], len(pixels), int(pixels.sum()), pixels.tobytes())))
-
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pictures, held = [], 0
             for done, value in enumerate(batch.column(source), start=1):
-                pictures.append(describe(value.as_py()))
+                pictures.append(to_picture(value.as_py()))
                 held += len(pictures[-1].get("pixels", b""))
                 if held >= _BATCH_BYTES or done == batch.num_rows:
                     kept = batch.drop_columns(source).slice(done - len(pictures), len(pictures))
@@ -84,5 +94,4 @@ def _with_picture(rows: DataFrame, source: str, to_rgb: Callable, size: int | No
                     yield pa.record_batch(kept.columns + added.columns, kept.column_names + added.column_names)
                     pictures, held = [], 0
 
-    kept_schema = rows.drop(source).schema.toDDL()
-    return rows.mapInArrow(convert, f"{kept_schema}, width int, height int, pixel_sum bigint, pixels binary")
+    return rows.mapInArrow(convert, f"{rows.drop(source).schema.toDDL()}, {from_arrow_schema(_PICTURE).toDDL()}")

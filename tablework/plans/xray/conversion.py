@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.jpeg import encode_jpeg
-from tablework.functions.png import encode_png
+from tablework.functions.png import MOST_PIXELS, encode_png
 from tablework.operators.images import decode_pictures
 from tablework.plans.xray.layout import source_images
-from tablework.session import materialize
+from tablework.session import materialize, materialize_as_table
 from tablework.sources.file_stores import FileStore
 from tablework.sources.filesystem import Location
 from tablework.sources.named_files import TaskFolder, list_files
@@ -23,12 +23,18 @@ _ENCODERS = {"png": encode_png, "jpg": encode_jpeg}
 
 
 def resize_images(
-    store: FileStore, output_root: str, size: int = 224, image_format: str = "png", keep_pixels: bool = False
+    store: FileStore,
+    output_root: str,
+    size: int = 224,
+    image_format: str = "png",
+    keep_pixels: bool = False,
+    most_pixels: int = MOST_PIXELS,
 ) -> DataFrame:
     """Write every source image to ``resized/FOLDER/images/NAME`` below ``output_root``, as png or jpg.
 
     An image whose destination exists, in the store or below ``output_root``, is skipped, so a rerun after a
-    stop converts only what is missing. Returns the ``status`` of the others, with their pixels if asked.
+    stop converts only what is missing. Returns the others, with their pixels if asked, and with the ``status``
+    ``converted``, ``failed`` or, for a PNG of more than ``most_pixels``, ``too_large``.
     """
     if image_format not in _ENCODERS:
         raise ValueError(f"The format must be one of {list(_ENCODERS)}, not {image_format!r}.")
@@ -51,12 +57,15 @@ def resize_images(
     existing = paths.union(list_files(spark, output_root, below="resized").select("file_path")).toDF("dest_path")
     done = existing.where(F.col("dest_path").startswith("resized/"))
     missing = materialize(source_images(paths).select("file_path", destination).join(done, "dest_path", "anti"))
-    status = F.when(F.col("pixels").isNull(), "failed").otherwise("converted").alias("status")
-    outcomes = materialize(
-        decode_pictures(store.with_bytes(missing), size)
+    status = F.coalesce("failure", F.lit("converted")).alias("status")
+    outcomes = materialize_as_table(
+        decode_pictures(store.with_bytes(missing), size, most_pixels)
         .select("file_path", "dest_path", status, "pixels")
-        .mapInArrow(write, "file_path string, dest_path string, status string, pixels array<int>")
+        .mapInArrow(write, "file_path string, dest_path string, status string, pixels array<int>"),
+        "conversions",
     )
     counts = dict(outcomes.groupBy("status").count().collect())
     log.info("Converted %d images; %d failed.", counts.get("converted", 0), counts.get("failed", 0))
+    if "too_large" in counts:
+        log.warning("%d images have more than %d pixels and were not converted.", counts["too_large"], most_pixels)
     return outcomes if keep_pixels else outcomes.drop("pixels")

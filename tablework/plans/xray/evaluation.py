@@ -34,6 +34,12 @@ def evaluate_findings(scored: DataFrame) -> DataFrame:
     return small_table(scored.sparkSession, rows, _EVALUATION_SCHEMA)
 
 
+def mean_log_loss(scored: DataFrame) -> float | None:
+    """The mean cross-entropy over all images and findings."""
+    chance_of_truth = F.when(F.col("truth"), F.col("score")).otherwise(1 - F.col("score"))
+    return _per_finding(_usable(scored)).agg(-F.avg(F.log(F.greatest(chance_of_truth, F.lit(1e-15))))).first()[0]
+
+
 def classification_report(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Precision, recall and F1 at a threshold: per finding, and as micro, macro, weighted and samples average."""
     images = materialize(_usable(scored))

@@ -6,7 +6,7 @@ from dataclasses import asdict, astuple, replace
 from pyspark.sql import DataFrame
 
 from tablework.models.network import Settings
-from tablework.plans.xray.training import SEED, best_epoch, fit, load_network, save_network, training_data
+from tablework.plans.xray.training import INPUT_SIZE, SEED, best_epoch, fit, load_network, save_network, training_data
 from tablework.sources.csv_files import read_csv
 from tablework.sources.run_log import log_runs
 from tablework.sources.tables import small_table
@@ -14,22 +14,22 @@ from tablework.sources.versions import latest_version
 
 LOG_SCHEMA = (
     "generation int, mutation string, val_auc double, improved boolean, learning_rate double, "
-    "weight_decay double, batch_size int, dropout double, optimizer string, scheduler string, "
+    "weight_decay double, batches int, dropout double, optimizer string, scheduler string, "
     "hidden_layers int, hidden_width int"
 )
 
 # The values that a mutation can give each setting; the learning rate is scaled within limits instead.
 CHOICES = {
     "weight_decay": (0.0, 1e-5, 1e-4, 1e-3, 1e-2),
-    "batch_size": (32, 48, 64, 96),
+    "batches": (4, 8, 12, 16),
     "dropout": (0.0, 0.05, 0.1, 0.15, 0.2),
     "optimizer": ("adam", "adamw"),
     "scheduler": ("none", "cosine", "plateau"),
     "hidden_layers": (1, 2, 3),
-    "hidden_width": (32, 64, 128, 256),
+    "hidden_width": (16, 32, 64, 128),
 }
 RATE_FACTORS = (0.4, 0.6, 0.8, 1.25, 1.5, 2.5)
-LOWEST_RATE, HIGHEST_RATE = 1e-6, 1e-2
+LOWEST_RATE, HIGHEST_RATE = 1e-5, 1e-1
 
 
 def mutate(settings: Settings, draw: random.Random) -> tuple[str, Settings]:
@@ -44,8 +44,9 @@ def evolve(
     manifest: DataFrame,
     pixel_store_path: str,
     search_path: str,
-    generations: int = 6,
-    epochs: int = 5,
+    generations: int = 5,
+    epochs: int = 3,
+    size: int = INPUT_SIZE,
     seed: int = SEED,
 ) -> DataFrame:
     """Run experiments until the log has ``generations`` rows, and return the log.
@@ -61,7 +62,7 @@ def evolve(
         folder = latest_version(spark, log_path)
         return read_csv(spark, folder, LOG_SCHEMA) if folder else small_table(spark, [], LOG_SCHEMA)
 
-    with training_data(manifest, pixel_store_path) as data:
+    with training_data(manifest, pixel_store_path, size) as data:
         while len(experiments := read_log().collect()) < generations:
             generation = len(experiments) + 1
             leader = max((experiment for experiment in experiments if experiment.improved), default=None)

@@ -23,6 +23,5 @@ def source_images(paths: DataFrame) -> DataFrame:
 
 def list_members(store: FileStore) -> DataFrame:
     """Each ``image_index`` that a ``train_val`` or ``test`` list file names, once per ``list_name``."""
-    lists = store.with_bytes(store.paths().where(F.col("file_path").rlike(_LIST_FILE)))
-    names = F.explode(F.split(F.col("file_bytes").cast("string"), "\n")).alias("image_index")
-    return lists.select(names, F.regexp_extract("file_path", _LIST_FILE, 1).alias("list_name")).distinct()
+    lines = store.lines(F.col("file_path").rlike(_LIST_FILE))
+    return lines.select("line", F.regexp_extract("file_path", _LIST_FILE, 1)).toDF("image_index", "list_name").distinct()

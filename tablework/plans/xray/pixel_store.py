@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablework.functions.png import MOST_PIXELS
 from tablework.operators.images import decode_pictures
 from tablework.operators.ordering import first_per_key, with_row_number
 from tablework.plans.xray.layout import source_images
-from tablework.session import task_count
 from tablework.sources.file_stores import FileStore
 from tablework.sources.filesystem import Location
 from tablework.sources.versions import publishing, require_version
@@ -24,7 +24,7 @@ def image_numbers(store: FileStore) -> DataFrame:
     return with_row_number(chosen.drop("folder"), "image_no", ["file_name"], start=0)
 
 
-def build_pixel_store(store: FileStore, pixel_store_path: str) -> DataFrame:
+def build_pixel_store(store: FileStore, pixel_store_path: str, most_pixels: int = MOST_PIXELS) -> DataFrame:
     """Publish the RGB pixels of all images by ``image_no``; an undecodable image keeps its number.
 
     Runs of consecutive numbers are stored together, so Parquet's statistics lead a fetch to its few pages.
@@ -32,21 +32,24 @@ def build_pixel_store(store: FileStore, pixel_store_path: str) -> DataFrame:
     """
     numbers = image_numbers(store)
     spark = numbers.sparkSession
-    shards = store.with_bytes(numbers).repartition(task_count(spark), F.floor(F.col("image_no") / SHARD_IMAGES))
+    shards = store.with_bytes(numbers, deal_by=F.floor(F.col("image_no") / SHARD_IMAGES))
     with publishing(spark, pixel_store_path) as folder:
-        decode_pictures(shards.sortWithinPartitions("image_no")).write.parquet(f"{folder}/pixels")
+        decode_pictures(shards, None, most_pixels).sortWithinPartitions("image_no").write.parquet(f"{folder}/pixels")
         numbers.select("file_name", "image_no").write.json(f"{folder}/index")
         stored = spark.read.parquet(f"{folder}/pixels")
-        count, decoded = stored.agg(F.count("*"), F.count("width")).first()
+        count, failed, too_large = stored.agg(
+            F.count("*"), F.count_if(F.col("failure") == "failed"), F.count_if(F.col("failure") == "too_large")
+        ).first()
         metadata = {
             "image_count": count,
-            "failed_count": count - decoded,
+            "failed_count": failed,
+            "too_large_count": too_large,
             "dtype": "uint8",
             "channels": "RGB",
             "index": "index",
         }
         Location(spark, f"{folder}/metadata.json").write_json(metadata)
-    log.info("Stored %d images, of which %d could not be decoded.", count, count - decoded)
+    log.info("Stored %d images, of which %d are broken and %d too large to decode.", count, failed, too_large)
     return stored.select("file_name", "image_no", "file_path", "width", "height", "pixel_sum")
 
 

@@ -1,4 +1,4 @@
-"""Image results from a folder with the tables ``xray_entries`` and ``xray_files``."""
+"""Image results from a folder with the tables ``xray_entries``, ``xray_files`` and, for the network, ``xray_scans``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,8 @@ from tablework.sources.file_stores import TableStore
 from tablework.sources.tables import load_table
 
 THUMBNAIL_SIZE = 12
+# The longest side of the scans, so that the network sees all their pixels.
+SCAN_SIZE = 32
 
 
 def image_resize(spark: SparkSession, tables: str) -> DataFrame:
@@ -39,14 +41,19 @@ def classification_report(spark: SparkSession, tables: str) -> DataFrame:
     return evaluation.classification_report(_delivered_scores(spark, tables))
 
 
+def train_augmentation(spark: SparkSession, tables: str) -> DataFrame:
+    """Every train picture's random variations in the first epoch, and the network input that results."""
+    return training.epoch_input(*_data_set(spark, tables), size=SCAN_SIZE)
+
+
 def classifier_training(spark: SparkSession, tables: str) -> DataFrame:
     """Train the network; the losses and validation score of every epoch."""
-    return training.train_network(*_data_set(spark, tables), scratch_folder(spark, "network"))
+    return training.train_network(*_data_set(spark, tables), scratch_folder(spark, "network"), size=SCAN_SIZE)
 
 
 def hyperparameter_evolution(spark: SparkSession, tables: str) -> DataFrame:
     """Search for better training settings; the log of the experiments."""
-    return evolve(*_data_set(spark, tables), scratch_folder(spark, "evolution"))
+    return evolve(*_data_set(spark, tables), scratch_folder(spark, "evolution"), size=SCAN_SIZE)
 
 
 def batch_inference(spark: SparkSession, tables: str) -> DataFrame:
@@ -57,9 +64,8 @@ def batch_inference(spark: SparkSession, tables: str) -> DataFrame:
 def network_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     """Prevalence, ROC area and average precision of the trained network on the test list."""
     listed, pixel_store = _data_set(spark, tables)
-    return evaluation.evaluate_findings(
-        listed.where(is_test()).join(_network_scores(spark, listed, pixel_store), "image_no")
-    )
+    scored = _network_scores(spark, listed, pixel_store).withColumnRenamed("file_name", "image_index")
+    return evaluation.evaluate_findings(listed.where(is_test()).join(scored, "image_index"))
 
 
 def _store(spark: SparkSession, tables: str) -> TableStore:
@@ -71,14 +77,16 @@ def _delivered_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _data_set(spark: SparkSession, tables: str) -> tuple[DataFrame, str]:
+    """The manifest and the pixel store of the scans."""
+    entries, scans = load_table(spark, tables, "xray_entries"), TableStore(load_table(spark, tables, "xray_scans"))
     pixel_store = scratch_folder(spark, "pixel-store")
     listed, _ = concurrently(
-        spark, lambda: dataset_manifest(spark, tables), lambda: build_pixel_store(_store(spark, tables), pixel_store)
+        spark, lambda: manifest.build_manifest(entries, scans), lambda: build_pixel_store(scans, pixel_store)
     )
     return listed, pixel_store
 
 
 def _network_scores(spark: SparkSession, listed: DataFrame, pixel_store: str) -> DataFrame:
     run = scratch_folder(spark, "network")
-    training.train_network(listed, pixel_store, run)
+    training.train_network(listed, pixel_store, run, size=SCAN_SIZE)
     return training.run_network(spark, pixel_store, run)

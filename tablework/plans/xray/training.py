@@ -3,8 +3,9 @@
 import logging
 import math
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import asdict
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -12,23 +13,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.models.network import Examples, Network, Settings, train_epoch, validate
+from tablework.functions.resampling import bilinear
+from tablework.models.network import Examples, Network, Settings, train_epoch
 from tablework.operators.blocks import Blocks, cached_blocks, training_partitions
 from tablework.operators.images import resize_pictures
-from tablework.plans.xray.evaluation import THRESHOLD
+from tablework.operators.sampling import is_train
+from tablework.plans.xray.augmentation import Variations, augment, few_at_a_time, normalised, picture_stack
+from tablework.plans.xray.evaluation import THRESHOLD, evaluate_findings, mean_log_loss
 from tablework.plans.xray.manifest import FINDINGS
 from tablework.plans.xray.pixel_store import read_pixel_store
-from tablework.session import materialize
+from tablework.session import cached, concurrently, materialize_as_table
 from tablework.sources.filesystem import Location
 from tablework.sources.tables import small_table
 from tablework.sources.versions import latest_version, publishing, require_version
 
 log = logging.getLogger(__name__)
 
-INPUT_SIZE = 16
+INPUT_SIZE = 224
 SEED = 42
 # The plateau scheduler halves the learning rate after this many epochs without a better validation score.
 _PLATEAU_EPOCHS = 3
+# A task takes about as long for this many pixels as for one row of an ordinary fit.
+_PIXELS_PER_ROW = 24
 
 
 class Epoch(NamedTuple):
@@ -40,35 +46,47 @@ class Epoch(NamedTuple):
 
 
 class TrainingData(NamedTuple):
-    """The cached train and validation images, as grey values of ``size × size`` pixels."""
+    """The cached train pictures with each finding's share of them, and the validation pictures; all RGB at ``size``."""
 
-    spark: SparkSession
     train: Blocks
-    validation: Blocks
+    prevalences: np.ndarray
+    validation: DataFrame
     size: int
 
 
+def examples(listed: DataFrame, pixel_store_path: str, size: int, seed: int = SEED) -> DataFrame:
+    """The manifest's rows that have a decodable picture, with its ``pixels`` at ``size`` and a ``key`` for draws."""
+    stored = read_pixel_store(listed.sparkSession, pixel_store_path).select("image_no", "width", "height", "pixels")
+    wanted = listed.select("image_no", "image_index", "split", "label_flags")
+    resized = resize_pictures(stored.dropna().join(wanted, "image_no"), size, bilinear)
+    return resized.select(*wanted.columns, "pixels", F.xxhash64(F.lit(seed), "image_index").alias("key"))
+
+
+def epoch_input(
+    manifest: DataFrame, pixel_store_path: str, epoch: int = 1, size: int = INPUT_SIZE, seed: int = SEED
+) -> DataFrame:
+    """Every train picture as the network sees it in an epoch: mirrored, rotated, shaded and normalised."""
+    return augment(examples(manifest.where(is_train()), pixel_store_path, size, seed), epoch)
+
+
 @contextmanager
-def training_data(manifest: DataFrame, pixel_store_path: str, size: int = INPUT_SIZE) -> Iterator[TrainingData]:
-    """Cache the decodable images of the manifest's train and val splits."""
-    spark = manifest.sparkSession
-    wanted = manifest.where(F.col("split") != "test").select("image_no", "split", "label_flags")
-    pictures = read_pixel_store(spark, pixel_store_path).select("image_no", "width", "height", "pixels").dropna()
-    examples = materialize(resize_pictures(pictures, size).join(wanted, "image_no"))
+def training_data(manifest: DataFrame, pixel_store_path: str, size: int) -> Iterator[TrainingData]:
+    """Prepare the manifest's train and val splits, both of which must have a decodable picture."""
+    stored = read_pixel_store(manifest.sparkSession, pixel_store_path)
+    if larger := stored.where(F.greatest("width", "height") > size).count():
+        log.warning("%d pictures are larger than the network's input of %d by %d and are shrunk.", larger, size, size)
+    pictures = materialize_as_table(examples(manifest.where("split <> 'test'"), pixel_store_path, size), "examples")
+    train, validation = pictures.where(is_train()), pictures.where("split = 'val'")
+    if validation.isEmpty():
+        raise ValueError("No picture is held out for validation; the manifest needs more patients.")
 
     def to_examples(batch: pa.Table) -> Examples:
         labels = batch["label_flags"].combine_chunks().flatten().to_numpy().reshape(len(batch), -1).astype(np.uint8)
-        return Examples(_grey_values(batch["pixels"]), labels)
-
-    def blocks_of(split: str) -> AbstractContextManager[Blocks]:
-        return cached_blocks(training_partitions(examples.where(F.col("split") == split), row_cost=4), to_examples)
+        return Examples(batch["key"].to_numpy(), picture_stack(batch["pixels"]), labels)
 
-    validated_on = "val"
-    if examples.where(F.col("split") == validated_on).isEmpty():
-        log.warning("No patient is held out, so the epochs are judged on the training images.")
-        validated_on = "train"
-    with blocks_of("train") as train, blocks_of(validated_on) as validation:
-        yield TrainingData(spark, train, validation, size)
+    with cached_blocks(training_partitions(train, math.ceil(size**2 / _PIXELS_PER_ROW)), to_examples) as blocks:
+        rows, *positives = blocks.sum(lambda block: np.append(len(block.keys), block.labels.sum(axis=0)))
+        yield TrainingData(blocks, (np.array(positives) + 0.5) / (rows + 1), validation, size)
 
 
 def fit(data: TrainingData, run_path: str, settings: Settings, epochs: int, patience: int) -> list[Epoch]:
@@ -77,20 +95,20 @@ def fit(data: TrainingData, run_path: str, settings: Settings, epochs: int, pati
     Every epoch is saved below ``run_path/epochs`` and the best one also below ``run_path/best``. A run that
     was stopped continues after its last saved epoch and ends as it would have without the stop.
     """
-    spark = data.spark
-    network, history = Network.untrained(data.size**2, len(FINDINGS), settings, SEED), []
+    spark = data.validation.sparkSession
+    network, history = Network.untrained(3 * data.size**2, data.prevalences, settings, SEED), []
     if folder := latest_version(spark, f"{run_path}/epochs"):
         saved = Location(spark, f"{folder}/run.json").read_json()
-        if Settings(**saved["settings"]) != settings:
-            raise ValueError(f"The run at {run_path} was started with {saved['settings']}.")
+        if (Settings(**saved["settings"]), saved["size"]) != (settings, data.size):
+            raise ValueError(f"The run at {run_path} was started with {saved['settings']} at size {saved['size']}.")
         network, history = load_network(spark, f"{run_path}/epochs"), [Epoch(*epoch) for epoch in saved["history"]]
 
     while len(history) < epochs and _epochs_since_best(history) < patience:
-        rate = _learning_rate(settings, history, epochs)
-        network, train_loss = train_epoch(data.train, network, settings, rate, SEED + len(history))
-        history.append(Epoch(len(history) + 1, rate, train_loss, *validate(data.validation, network)))
+        epoch, rate = len(history) + 1, _learning_rate(settings, history, epochs)
+        network, train_loss = train_epoch(data.train, partial(_varied, epoch), network, settings, rate, epoch)
+        history.append(Epoch(epoch, rate, train_loss, *_validate(data.validation, network)))
         log.info("%s", history[-1])
-        run = {"settings": asdict(settings), "history": history}
+        run = {"settings": asdict(settings), "size": data.size, "history": history}
         if _epochs_since_best(history) == 0:
             save_network(spark, f"{run_path}/best", network, run)
         save_network(spark, f"{run_path}/epochs", network, run)
@@ -101,42 +119,38 @@ def train_network(
     manifest: DataFrame,
     pixel_store_path: str,
     run_path: str,
-    epochs: int = 20,
-    patience: int = 5,
+    epochs: int = 10,
+    patience: int = 3,
     size: int = INPUT_SIZE,
     learning_rate: float = Settings.learning_rate,
-    batch_size: int = Settings.batch_size,
+    batches: int = Settings.batches,
 ) -> DataFrame:
-    """Train or resume the network and return its epochs. The best weights are left in ``run_path/best``."""
+    """Train or resume the network and return its epochs. The best weights are left in ``run_path/best``.
+
+    The best epoch's row has ``test_auc``, the mean ROC area of these weights on the test list.
+    """
+    spark = manifest.sparkSession
     with training_data(manifest, pixel_store_path, size) as data:
-        history = fit(data, run_path, Settings(learning_rate=learning_rate, batch_size=batch_size), epochs, patience)
-    rows = [(*epoch, epoch is best_epoch(history)) for epoch in history]
-    schema = "epoch int, learning_rate double, train_loss double, val_loss double, val_auc double, is_best boolean"
-    return small_table(manifest.sparkSession, rows, schema)
+        history = fit(data, run_path, Settings(learning_rate=learning_rate, batches=batches), epochs, patience)
+    test = examples(manifest.where("split = 'test'"), pixel_store_path, size)
+    best, (_, test_auc) = best_epoch(history), _validate(test, load_network(spark, f"{run_path}/best"))
+    rows = [(*epoch, epoch is best, test_auc if epoch is best else None) for epoch in history]
+    measures = ", ".join(f"{name} double" for name in Epoch._fields[1:])
+    return small_table(spark, rows, f"epoch int, {measures}, is_best boolean, test_auc double")
 
 
 def run_network(spark: SparkSession, pixel_store_path: str, run_path: str, threshold: float = THRESHOLD) -> DataFrame:
     """The best saved network's ``scores`` for every stored image, and the ``findings`` that reach the threshold.
 
-    Both are null for an image that could not be decoded.
+    Both are null for an image that could not be decoded; its ``status`` says why.
     """
-    trained = load_network(spark, f"{run_path}/best")
-    network = Network(trained.sizes, trained.state[:1])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = list(network.probabilities(_grey_values(batch["pixels"])))
-            yield batch.select(["file_name", "image_no"]).append_column("scores", pa.array(scores))
-
+    network = load_network(spark, f"{run_path}/best")
     stored = read_pixel_store(spark, pixel_store_path)
-    decoded = F.col("width").isNotNull()
-    scored = (
-        resize_pictures(stored.where(decoded), math.isqrt(network.sizes[0]))
-        .mapInArrow(score, "file_name string, image_no bigint, scores array<double>")
-        .unionByName(stored.where(~decoded).select("file_name", "image_no"), allowMissingColumns=True)
-    )
+    pictures = resize_pictures(stored.where("failure is null"), math.isqrt(network.sizes[0] // 3), bilinear)
+    scored = _with_scores(pictures, network).unionByName(stored.where("failure is not null"), allowMissingColumns=True)
     flagged = F.zip_with("scores", F.lit(list(FINDINGS)), lambda value, name: F.when(value >= threshold, name))
-    return scored.withColumn("findings", F.array_compact(flagged))
+    status, findings = F.coalesce("failure", F.lit("scored")).alias("status"), F.array_compact(flagged).alias("findings")
+    return scored.select("file_name", "file_path", status, "scores", findings)
 
 
 def best_epoch(history: list[Epoch]) -> Epoch:
@@ -155,9 +169,28 @@ def load_network(spark: SparkSession, root: str) -> Network:
     return Network.from_bytes(Location(spark, f"{folder}/network.npz").read_bytes())
 
 
-def _grey_values(pixels: pa.Array) -> np.ndarray:
-    rgb = np.frombuffer(b"".join(pixels.to_pylist()), np.uint8).reshape(len(pixels), -1, 3)
-    return np.rint(rgb.mean(axis=2)).astype(np.uint8)
+def _varied(epoch: int, rows: Examples) -> np.ndarray:
+    return normalised(Variations.draw(rows.keys, epoch).apply(rows.inputs))
+
+
+def _with_scores(pictures: DataFrame, network: Network) -> DataFrame:
+    """Replace ``pixels`` by the network's ``scores``."""
+    predict = network.predictor()
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in few_at_a_time(batches):
+            scores = predict(normalised(picture_stack(batch["pixels"])))
+            yield batch.drop_columns("pixels").append_column("scores", pa.array(list(scores)))
+
+    return pictures.mapInArrow(score, f"{pictures.drop('pixels').schema.toDDL()}, scores array<double>")
+
+
+def _validate(pictures: DataFrame, network: Network) -> list[float]:
+    """The mean loss and the exact mean ROC area."""
+    with cached(_with_scores(pictures.select("label_flags", "pixels"), network)) as scored:
+        return concurrently(
+            pictures.sparkSession, lambda: mean_log_loss(scored), lambda: evaluate_findings(scored).first().mean_auc
+        )
 
 
 def _epochs_since_best(history: list[Epoch]) -> int:

@@ -7,12 +7,12 @@ from tablework.models.network import Examples, Network, Settings, loss_and_gradi
 @pytest.mark.parametrize("dropout", [0.0, 0.3])
 def test_gradient_equals_finite_differences(dropout):
     random = np.random.default_rng(11)
-    network = Network.untrained(6, 3, Settings(hidden_layers=2, hidden_width=5), seed=1)
+    network = Network.untrained(6, np.full(3, 0.2), Settings(hidden_layers=2, hidden_width=5), seed=1)
     parameters = network.state[0] + random.normal(0, 0.1, network.state.shape[1])
-    batch = Examples(random.integers(256, size=(9, 6)), random.integers(2, size=(9, 3)))
+    batch = Examples(np.arange(9), random.integers(256, size=(9, 6)), random.integers(2, size=(9, 3)))
 
     def evaluate(at: np.ndarray):
-        return loss_and_gradient(at, network.sizes, batch, dropout, np.random.default_rng(0))
+        return loss_and_gradient(at, network.sizes, batch, dropout, epoch=1)
 
     nudges = np.eye(len(parameters)) * 1e-6
     slopes = [(evaluate(parameters + nudge)[0] - evaluate(parameters - nudge)[0]) / 2e-6 for nudge in nudges]
@@ -20,6 +20,6 @@ def test_gradient_equals_finite_differences(dropout):
 
 
 def test_a_network_survives_saving():
-    network = Network.untrained(4, 2, Settings(), seed=1)
+    network = Network.untrained(4, np.full(2, 0.2), Settings(), seed=1)
     inputs = np.arange(8).reshape(2, 4) ** 2
-    assert np.array_equal(Network.from_bytes(network.to_bytes()).probabilities(inputs), network.probabilities(inputs))
+    assert np.array_equal(Network.from_bytes(network.to_bytes()).predictor()(inputs), network.predictor()(inputs))

@@ -1,13 +1,14 @@
 import json
+import math
 
 import numpy as np
 import pytest
 
 from tablework.functions.jpeg import encode_jpeg
 from tablework.functions.png import decode_png, encode_png
-from tablework.functions.resampling import resize
+from tablework.functions.resampling import bilinear, resize
 from tablework.operators.images import decode_pictures
-from tablework.plans.xray import training
+from tablework.plans.xray import queries, training
 from tablework.plans.xray.conversion import resize_images
 from tablework.plans.xray.evaluation import evaluate_findings
 from tablework.plans.xray.evolution import evolve
@@ -54,6 +55,20 @@ def test_jpeg_pictures_make_the_trip_through_sparks_decoder(frame):
         assert np.abs(decoded.astype(int) - pixels).max() <= 8
 
 
+def test_pictures_are_read_once_and_an_oversized_one_is_not_called_broken(spark, frame):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    files = {"jpeg": encode_jpeg(PICTURE[:2]), "large": encode_png(PICTURE), "small": encode_png(PICTURE[:2]), "x": b""}
+    decoded = decode_pictures(frame(files.items(), FILE_SCHEMA).mapInArrow(counted, FILE_SCHEMA), most_pixels=100)
+    assert [row["failure"] for row in records(decoded, "file_path")] == [None, "too_large", None, "failed"]
+    assert reads.value == len(files)
+
+
 def test_a_rerun_converts_only_what_is_missing(folder_store, tmp_path, reports):
     def convert(**options) -> dict[str, str]:
         outcomes = resize_images(folder_store, str(tmp_path), size=4, **options)
@@ -108,25 +123,66 @@ def test_the_manifest_holds_out_a_tenth_of_the_patients(data_set):
     assert missing["image_no"] is None and missing["label_flags"] == [0] * len(FINDINGS)
 
 
-def test_the_network_learns_and_a_stopped_run_ends_the_same(spark, data_set, tmp_path):
+def test_the_network_learns_and_a_stopped_run_ends_the_same_however_it_is_cut(spark, data_set, tmp_path, configure):
     manifest, pixel_store = data_set
-    straight = tuples(training.train_network(*data_set, f"{tmp_path}/straight", epochs=5))
-    training.train_network(*data_set, f"{tmp_path}/stopped", epochs=2)
-    assert_same_rows(tuples(training.train_network(*data_set, f"{tmp_path}/stopped", epochs=5)), straight)
-    assert sum(row[-1] for row in straight) == 1 and straight[-1][2] < straight[0][2] / 3
+    straight = tuples(training.train_network(*data_set, f"{tmp_path}/straight", epochs=5, size=32))
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    training.train_network(*data_set, f"{tmp_path}/stopped", epochs=2, size=32)
+    assert_same_rows(tuples(training.train_network(*data_set, f"{tmp_path}/stopped", epochs=5, size=32)), straight)
+    ((*_, test_auc),) = [row for row in straight if row[5]]
+    assert straight[-1][2] < straight[0][2] / 3
 
     scored = materialize(training.run_network(spark, pixel_store, f"{tmp_path}/stopped"))
-    quality = records(evaluate_findings(manifest.where("split = 'test'").join(scored, "image_no")))
-    assert {row["finding"] for row in quality if row["auc"]} == {"Edema", "Mass"} and quality[0]["mean_auc"] > 0.98
+    tested = manifest.where("split = 'test'").join(scored.withColumnRenamed("file_name", "image_index"), "image_index")
+    quality = records(evaluate_findings(tested))
+    assert {row["finding"] for row in quality if row["auc"]} == {"Edema", "Mass"}
+    assert test_auc == pytest.approx(quality[0]["mean_auc"]) and test_auc > 0.98
     for row in records(scored):
         flagged = row["scores"] and [name for name, score in zip(FINDINGS, row["scores"]) if score >= 0.5]
         assert row["findings"] == flagged and (flagged is None) == (row["file_name"] == "broken.png")
+        assert row["status"] == ("failed" if flagged is None else "scored")
+
+
+def test_training_without_held_out_patients_is_refused(data_set, tmp_path):
+    manifest, pixel_store = data_set
+    with pytest.raises(ValueError, match="held out"):
+        training.train_network(manifest.where("split <> 'val'"), pixel_store, str(tmp_path), size=8)
+
+
+def test_the_network_finds_the_findings_in_the_scans(spark, tables):
+    assert queries.network_evaluation(spark, tables).first().mean_auc > 0.8
+
+
+def varied_pixel_by_pixel(picture: np.ndarray, row: dict) -> np.ndarray:
+    size, turn = len(picture), math.radians(row["angle"])
+    source, values = picture[:, ::-1] if row["flipped"] else picture, np.zeros(picture.shape)
+    for y, x in np.ndindex(size, size):
+        origin = complex(x + 0.5 - size / 2, size / 2 - y - 0.5) * complex(math.cos(turn), -math.sin(turn))
+        from_y, from_x = math.floor(size / 2 - origin.imag), math.floor(size / 2 + origin.real)
+        values[y, x] = source[from_y, from_x] if 0 <= from_y < size and 0 <= from_x < size else 0
+    for step in ("brightness", "contrast")[:: 1 if row["brightness_first"] else -1]:
+        pivot = (values @ [0.299, 0.587, 0.114]).mean() if step == "contrast" else 0
+        values = (pivot + (values - pivot) * row[step]).clip(0, 255)
+    return ((values / 255 - [0.485, 0.456, 0.406]) / [0.229, 0.224, 0.225]).transpose(2, 0, 1).ravel()
+
+
+def test_augmentation_applies_uniform_draws_that_change_with_the_epoch(spark, data_set):
+    first, second = (records(training.epoch_input(*data_set, epoch, size=12), "image_index") for epoch in (1, 2))
+    stored = {row["file_name"]: row["pixels"] for row in records(read_pixel_store(spark, data_set[1]))}
+    for row in first[:40]:
+        picture = resize(np.frombuffer(stored[row["image_index"]], np.uint8).reshape(8, 8, 3), 12, bilinear)
+        np.testing.assert_allclose(row["pixels"], varied_pixel_by_pixel(picture, row), atol=1e-5)
+
+    draws = np.hstack([[list(row.values())[1:6] for row in rows] for rows in (first, second)])
+    assert np.abs(np.corrcoef(draws.T) - np.eye(10)).max() < 0.15
+    assert np.histogram(draws[:, 1], 4, (-10, 10))[0] / len(draws) == pytest.approx([0.25] * 4, abs=0.06)
+    assert [draws[:, 2:4].min(), draws[:, 2:4].max()] == pytest.approx([0.9, 1.1], abs=0.002)
 
 
 def test_evolution_changes_one_setting_of_the_best_and_resumes(spark, data_set, tmp_path):
-    straight = tuples(evolve(*data_set, f"{tmp_path}/straight", generations=4, epochs=1))
-    evolve(*data_set, f"{tmp_path}/stopped", generations=2, epochs=1)
-    assert_same_rows(tuples(evolve(*data_set, f"{tmp_path}/stopped", generations=4, epochs=1)), straight)
+    straight = tuples(evolve(*data_set, f"{tmp_path}/straight", generations=4, epochs=1, size=8))
+    evolve(*data_set, f"{tmp_path}/stopped", generations=2, epochs=1, size=8)
+    assert_same_rows(tuples(evolve(*data_set, f"{tmp_path}/stopped", generations=4, epochs=1, size=8)), straight)
     for done, (_, _, auc, improved, *settings) in enumerate(straight[1:], start=1):
         leader = max(straight[:done], key=lambda row: row[2])
         assert improved == (auc > leader[2]) and sum(new != old for new, old in zip(settings, leader[4:])) == 1
