@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from tablework.functions.times import utc_date
 from tablework.operators.ordering import first_per_key
+from tablework.session import materialize_as_table
 from tablework.sources.keyed_table import KeyedTable
 
 EDITABLE = ("description", "amount", "category", "transaction_date")
 OWNED_ROW = ("transaction_id", "user_id")
 
+# The folders over which each stored table is hashed. Choose it so that one holds a few gigabytes at most.
+BUCKETS = 8
+
 _BODY_SCHEMA = "description string, amount double, category string, transaction_date date"
 TRANSACTION_SCHEMA = f"transaction_id bigint, user_id bigint, {_BODY_SCHEMA}, created_at date, updated_at date"
 REQUEST_SCHEMA = (
@@ -63,29 +67,43 @@ def apply_requests(opening: DataFrame, requests: DataFrame) -> DataFrame:
     return owned.where(~happened("deleted")).withColumns(edited).select(opening.columns)
 
 
-def open_transactions(spark: SparkSession, table_path: str, opening: DataFrame) -> KeyedTable:
+def open_transactions(spark: SparkSession, table_path: str, opening: DataFrame, buckets: int = BUCKETS) -> KeyedTable:
     """The stored transaction table, which starts as a copy of ``opening``.
 
-    The owner is part of the key so that a few users' rows can be read without merging everybody's.
+    It is bucketed by owner, so that a few users' rows can be read without everybody's.
     """
-    table = KeyedTable(spark, table_path, TRANSACTION_SCHEMA, OWNED_ROW)
+    table = KeyedTable(spark, table_path, TRANSACTION_SCHEMA, OWNED_ROW, bucket_by=["user_id"], buckets=buckets)
     if not table.exists():
         table.upsert(opening)
     return table
 
 
-def store_changes(table: KeyedTable, opening: DataFrame, requests: DataFrame) -> None:
-    """Rewrite the rows that ``requests`` name, given all requests for those rows since ``opening``."""
-    named = requests.where(is_change()).select(*OWNED_ROW).distinct()
+def open_request_log(transactions: KeyedTable, buckets: int = BUCKETS) -> KeyedTable:
+    """All change requests that were ever applied to a transaction table. They are kept in its folder."""
+    path, keys = f"{transactions.root}/requests", ["request_id", *OWNED_ROW]
+    return KeyedTable(transactions.spark, path, REQUEST_SCHEMA, keys, bucket_by=["transaction_id"], buckets=buckets)
+
+
+def record_requests(request_log: KeyedTable, requests: DataFrame) -> DataFrame:
+    """Log the changes among the requests, and return the whole history of the transactions that they name."""
+    changes = requests.where(is_change())
+    request_log.upsert(changes)
+    return materialize_as_table(request_log.read_matching(changes.select("transaction_id").distinct()), "history")
+
+
+def store_changes(table: KeyedTable, opening: DataFrame, history: DataFrame) -> None:
+    """Rewrite the rows that ``history`` names, given all requests for those rows since ``opening``."""
+    named = history.select(*OWNED_ROW).distinct()
     affected = opening.join(named.select("transaction_id").distinct(), "transaction_id", "semi")
-    table.upsert(apply_requests(affected, requests), replacing=named)
+    table.upsert(apply_requests(affected, history), replacing=named)
 
 
-def merge_requests(opening: DataFrame, requests: DataFrame, table_path: str) -> DataFrame:
-    """Bring the stored transaction table up to date with the log of all requests since ``opening``.
+def merge_requests(opening: DataFrame, requests: DataFrame, table_path: str, buckets: int = BUCKETS) -> DataFrame:
+    """Merge a log of requests into the stored transaction table that began as ``opening``.
 
-    The changes become visible in one step, and a rerun with the same or a longer log is safe.
+    The log may hold just the requests since the last run, or repeat earlier ones, or bring late ones: the table ends up
+    as if all logs so far had been applied together. The changes become visible in one step; after a stop, run again.
     """
-    table = open_transactions(opening.sparkSession, table_path, opening)
-    store_changes(table, opening, requests)
+    table = open_transactions(opening.sparkSession, table_path, opening, buckets)
+    store_changes(table, opening, record_requests(open_request_log(table, buckets), requests))
     return table.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablework.operators.ordering import take_slices
-from tablework.plans.ledger import changes, reports, users, validation
+from tablework.plans.ledger import changes, reports, users, validation, waits
 from tablework.plans.ledger.request_stream import follow_requests
 from tablework.session import scratch_folder
 from tablework.sources.tables import load_table
@@ -44,7 +44,8 @@ def user_registration(spark: SparkSession, tables: str) -> DataFrame:
 
 def user_statements(spark: SparkSession, tables: str) -> DataFrame:
     """Every registered user's transactions, newest first."""
-    return reports.statements(_transactions(spark, tables), users.usernames(_requests(spark, tables)))
+    registered = users.accepted_sign_ups(_requests(spark, tables))
+    return reports.statements(_transactions(spark, tables), users.usernames(registered))
 
 
 def owned_lookup(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,6 +53,11 @@ def owned_lookup(spark: SparkSession, tables: str) -> DataFrame:
     return reports.answer_fetches(_transactions(spark, tables), _requests(spark, tables))
 
 
+def cycle_detection(spark: SparkSession, tables: str) -> DataFrame:
+    """The users who are deadlocked, or stuck behind a deadlock, over each other's transactions."""
+    return waits.deadlocked_users(_transactions(spark, tables), _requests(spark, tables))
+
+
 def ordered_slices(spark: SparkSession, tables: str) -> DataFrame:
     """The head, an inner slice and the tail of all transactions, newest first."""
     listed = _transactions(spark, tables).select("transaction_id", "transaction_date", "amount")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.plans.ledger.changes import OWNED_ROW, REQUEST_SCHEMA, is_change, open_transactions, store_changes
+from tablework.plans.ledger import changes
+from tablework.plans.ledger.changes import BUCKETS, REQUEST_SCHEMA, TRANSACTION_SCHEMA
 from tablework.plans.ledger.reports import TOP_CATEGORY_COUNT, top_categories
 from tablework.plans.ledger.validation import with_verdict
-from tablework.session import concurrently, materialize
+from tablework.session import concurrently
 from tablework.sources.keyed_table import KeyedTable
 from tablework.streaming.runner import DEFAULT_INTERVAL_SECONDS, for_each_batch
 
@@ -19,17 +20,25 @@ def open_quarantine(spark: SparkSession, home_path: str) -> KeyedTable:
 
 
 def follow_requests(
-    opening: DataFrame, requests: DataFrame, home_path: str, interval_seconds: int = DEFAULT_INTERVAL_SECONDS
+    opening: DataFrame,
+    requests: DataFrame,
+    home_path: str,
+    interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Validate a stream of requests, merge it into ``transactions`` and keep ``top_categories`` current.
 
     A request may arrive after its successors and change what they meant, so valid requests are logged and
     each row that a batch names is derived afresh from its whole history. Only the users behind those
-    requests are ranked again. Every step can be repeated, so a batch given twice is applied once.
+    requests are ranked again. The tables are hashed into ``buckets`` folders, of which a batch reads only its own.
+    Every step can be repeated, so a batch given twice is applied once.
     """
     spark = opening.sparkSession
-    transactions = open_transactions(spark, f"{home_path}/transactions", opening)
-    accepted = KeyedTable(spark, f"{home_path}/accepted_requests", REQUEST_SCHEMA, ["request_id", *OWNED_ROW])
+    transactions = changes.open_transactions(spark, f"{home_path}/transactions", opening, buckets)
+    request_log, key = changes.open_request_log(transactions, buckets), ["transaction_id"]
+    origins = KeyedTable(spark, f"{home_path}/opening", TRANSACTION_SCHEMA, key, bucket_by=key, buckets=buckets)
+    if not origins.exists():
+        origins.upsert(opening)
     quarantine = open_quarantine(spark, home_path)
     ranking = KeyedTable(spark, f"{home_path}/top_categories", _RANKING_SCHEMA, ["user_id", "place"])
     if not ranking.exists():
@@ -37,14 +46,15 @@ def follow_requests(
 
     def update(batch: DataFrame) -> None:
         checked = with_verdict(batch)
-        changes = checked.where(F.col("is_valid") & is_change())
-        concurrently(spark, lambda: quarantine.upsert(checked.where("not is_valid")), lambda: accepted.upsert(changes))
-        named = changes.select("transaction_id").distinct()
-        history = materialize(accepted.read(lambda rows: rows.join(named, "transaction_id", "semi")))
-        store_changes(transactions, opening, history)
-
-        users = materialize(history.select("user_id").distinct())
-        theirs = transactions.read(lambda rows: rows.join(users, "user_id", "semi"))
+        history, _ = concurrently(
+            spark,
+            lambda: changes.record_requests(request_log, checked.where("is_valid")),
+            lambda: quarantine.upsert(checked.where("not is_valid")),
+        )
+        changes.store_changes(transactions, origins.read_matching(history.select(key).distinct()), history)
+
+        users = history.select("user_id").distinct()
+        theirs = transactions.read_matching(users)
         places = users.withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(TOP_CATEGORY_COUNT))))
         ranking.upsert(top_categories(theirs), replacing=places)
 

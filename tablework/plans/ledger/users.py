@@ -1,6 +1,6 @@
 """Sign-ups: the first request for a name gets it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.times import utc_date
@@ -10,15 +10,20 @@ from tablework.sources.keyed_table import KeyedTable
 USER_SCHEMA = "username string, user_id bigint, created_at date, request_id bigint"
 
 
+def open_users(spark: SparkSession, users_path: str) -> KeyedTable:
+    """The stored table of user names, in which the earliest request for a name wins."""
+    return KeyedTable(spark, users_path, USER_SCHEMA, ["username"], precedence={"request_id": True})
+
+
 def accepted_sign_ups(requests: DataFrame) -> DataFrame:
     """For every name asked for, the request that asked first."""
     first = first_per_key(_sign_ups(requests).dropna(subset=["username"]), ["username"], ["request_id"])
     return first.select("username", "user_id", utc_date("received_at").alias("created_at"), "request_id")
 
 
-def usernames(requests: DataFrame) -> DataFrame:
-    """Each registered user's name: the first one that was accepted."""
-    return first_per_key(accepted_sign_ups(requests), ["user_id"], ["request_id"]).select("user_id", "username")
+def usernames(users: DataFrame) -> DataFrame:
+    """Each user's name among the accepted sign-ups: the first one."""
+    return first_per_key(users, ["user_id"], ["request_id"]).select("user_id", "username")
 
 
 def register_users(requests: DataFrame, users_path: str) -> DataFrame:
@@ -27,7 +32,7 @@ def register_users(requests: DataFrame, users_path: str) -> DataFrame:
     A name that an earlier run gave to an earlier request stays taken. Outcomes are matched by request, not
     by name, so a name that everybody asks for is no hot join key.
     """
-    users = KeyedTable(requests.sparkSession, users_path, USER_SCHEMA, ["username"], precedence={"request_id": True})
+    users = open_users(requests.sparkSession, users_path)
     users.upsert(accepted_sign_ups(requests))
     status = (
         F.when(F.col("username").isNull(), "no_name")

@@ -1,7 +1,6 @@
 """Keeping the monthly trend table current while archive extracts keep arriving."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablework.functions.times import utc_parts
 from tablework.plans.weather.ingest import ARCHIVE_SCHEMA, MEASURES, chosen_readings, keep_plausible
@@ -23,13 +22,17 @@ def landed_extracts(spark: SparkSession, csv_path: str) -> DataFrame:
 
 
 def follow_monthly_trends(
-    extracts: DataFrame, serving_path: str, state_path: str, interval_seconds: int = DEFAULT_INTERVAL_SECONDS
+    extracts: DataFrame,
+    serving_path: str,
+    state_path: str,
+    interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
+    city_buckets: int = 4,
 ) -> DataFrame:
     """Update the months of ``monthly_trends`` that each batch of archive rows touches.
 
     A revision can arrive at any time and can take back a minimum or a maximum, so running totals would not
-    do. The winning reading of every city and instant is kept in monthly folders, and a touched month is
-    computed afresh from its folder.
+    do. The winning reading of every city and instant is kept in ``city_buckets`` folders per month, and a city's
+    touched month is computed afresh from the one folder that holds it.
     """
     spark = extracts.sparkSession
     trends = open_trend_table(spark, serving_path, "monthly_trends")
@@ -40,17 +43,15 @@ def follow_monthly_trends(
         keys=["timestamp", *MONTH],
         precedence=dict.fromkeys(MEASURES, True),
         partition_by=["year", "month"],
+        bucket_by=["city"],
+        buckets=city_buckets,
     )
-    month_no = F.col("year") * 12 + F.col("month")
 
     def update(batch: DataFrame) -> None:
         candidates = materialize(chosen_readings(batch).withColumns(utc_parts("timestamp")))
         touched = materialize(candidates.select(*MONTH).distinct())
-        months = [row[0] for row in touched.select(month_no).distinct().collect()]
-        if not months:
-            return
         winners.upsert(candidates)
-        current = winners.read(lambda rows: rows.where(month_no.isin(months)).join(touched, list(MONTH), "semi"))
+        current = winners.read_matching(touched)
         trends.upsert(monthly_trends(totals_by_month(keep_plausible(current))), replacing=touched)
 
     for_each_batch(extracts, update, f"{state_path}/progress", interval_seconds)

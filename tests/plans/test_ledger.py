@@ -58,6 +58,13 @@ def test_merging_equals_applying_requests_one_by_one(frame, tmp_path, seed):
         assert tuples(merged) == one_by_one(so_far)
 
 
+def test_successive_logs_equal_their_concatenation(frame, tmp_path):
+    log, opening = sorted(random_log(4), key=lambda row: row[0]), frame(OPENING, TRANSACTION_SCHEMA)
+    for start, end in ((0, 200), (200, 203), (203, len(log))):
+        merged = changes.merge_requests(opening, frame(log[start:end], REQUEST_SCHEMA), str(tmp_path))
+        assert tuples(merged) == one_by_one(log[:end])
+
+
 def test_the_stream_copes_with_late_requests_and_a_stop(spark, frame, land, tmp_path, stop_before_writing):
     log, home, opening = random_log(3), f"{tmp_path}/home", frame(OPENING, TRANSACTION_SCHEMA)
     follow_requests(opening, land(log[:120], REQUEST_SCHEMA), home, CATCH_UP)

@@ -64,6 +64,19 @@ def test_merging_keeps_the_rows_and_removes_only_its_own_folders(spark, frame, t
     assert (tmp_path / "v0000002").exists() and not (tmp_path / "v0000003").exists()
 
 
+def test_matching_rows_are_read_from_their_buckets_alone(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], bucket_by=["k"], buckets=16)
+    table.upsert(frame([(k, "old") for k in range(200)], SCHEMA))
+    table.upsert(frame([(7, "new")], SCHEMA))
+    (bucket,) = (tmp_path / "v0000002").glob("bucket_no=*")
+    others = [file for file in tmp_path.glob("*/*/*.parquet") if file.parent.name != bucket.name]
+    # All other buckets are corrupted on purpose, so that reading one would fail.
+    for file in others:
+        file.write_bytes(b"unreadable")
+    assert len(others) == 15
+    assert tuples(KeyedTable.find(spark, table.root).read_matching(frame([(7,)], "k bigint"))) == [(7, "new")]
+
+
 def test_another_declaration_is_refused(spark, frame, tmp_path):
     KeyedTable(spark, str(tmp_path), SCHEMA, ["k"]).upsert(frame([], SCHEMA))
     with pytest.raises(ValueError, match="holds"):
