@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import seeded_uniform
@@ -39,14 +39,13 @@ def random_pairs(sizes: DataFrame, seed: int, upper: float = 100.0) -> DataFrame
 
 
 def multiply(left: DataFrame, right: DataFrame, block_size: int | None = None) -> DataFrame:
-    """The product of each pair's matrices. It has a cell wherever both factors of some term are present.
+    """The product of each pair's sparse matrices. It has a cell wherever both factors of some term are present.
 
     Joining cells would shuffle ``n³`` terms. Instead the square blocks ``(i, k)`` and ``(k, j)`` meet, and each
     meeting is one dense product in NumPy. All meetings for a block ``(i, j)`` of the result take place in one
-    task, one after another, so their partial sums are added before the last shuffle. By default the blocks
-    are small enough for the largest pair to occupy all cores.
+    task, one after another, so their partial sums are added before the last shuffle.
     """
-    block_size = block_size or _block_size(left)
+    block_size = block_size or block_size_for(left.sparkSession, (left.agg(F.max("row_no")).first()[0] or 0) + 1)
     a, b = _row_strips(left, "i", "k", block_size), _row_strips(right, "k", "j", block_size)
 
     def copies(strips: DataFrame, partners: DataFrame, partner_axis: str, side: str) -> DataFrame:
@@ -64,9 +63,9 @@ def multiply(left: DataFrame, right: DataFrame, block_size: int | None = None) -
     )
 
 
-def _block_size(cells: DataFrame) -> int:
-    size = (cells.agg(F.max("row_no")).first()[0] or 0) + 1
-    blocks_per_side = math.ceil(math.sqrt(2 * cells.sparkSession.sparkContext.defaultParallelism))
+def block_size_for(spark: SparkSession, size: int) -> int:
+    """Blocks small enough for a product of this size to occupy all cores, and for three of them to fit a task."""
+    blocks_per_side = math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism))
     return min(max(math.ceil(size / blocks_per_side), _SMALLEST_BLOCK), _LARGEST_BLOCK)
 
 

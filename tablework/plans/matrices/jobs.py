@@ -2,13 +2,15 @@
 
 import logging
 import time
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.operators.matrices import multiply, random_pairs
-from tablework.session import concurrently, materialize, materialize_as_table
-from tablework.sources.matrix_files import read_matrices, write_matrices
+from tablework.operators.dense_products import multiply_patches
+from tablework.operators.matrices import block_size_for, matrix_sizes, multiply, random_pairs
+from tablework.session import ScratchTable, concurrently, materialize, materialize_as_table
+from tablework.sources.matrix_files import part_rows, read_matrices, read_patches, write_matrices, write_patches
 from tablework.sources.tables import small_table
 from tablework.sources.versions import publishing
 
@@ -38,35 +40,48 @@ def generate_pair(spark: SparkSession, size: int, pairs_path: str, seed: int = 4
 
 def multiply_pairs(sizes: DataFrame, pairs_folder: str, product_path: str) -> DataFrame:
     """Multiply every pair in a folder and publish the products."""
-    left, right = (read_matrices(sizes.withColumn("path", _path(F.lit(side))), pairs_folder) for side in "ab")
-    return _publish_products(left, right, sizes, product_path)
+    return _publish_products(sizes, [(pairs_folder, _path(F.lit(side))) for side in "ab"], product_path)
 
 
 def multiply_files(spark: SparkSession, left_path: str, right_path: str, size: int, product_path: str) -> DataFrame:
     """Multiply two square matrices, given as row-major binary doubles, and publish the product likewise."""
-    sizes = _single_pair(spark, size)
+    parts = [path.rstrip("/").rpartition("/") for path in (left_path, right_path)]
+    factors = [(folder or ".", F.lit(name)) for folder, _, name in parts]
+    return _publish_products(_single_pair(spark, size), factors, product_path)
 
-    def read(path: str) -> DataFrame:
-        folder, _, name = path.rstrip("/").rpartition("/")
-        return read_matrices(sizes.withColumn("path", F.lit(name)), folder or ".")
 
-    return _publish_products(read(left_path), read(right_path), sizes, product_path)
+def multiply_cells(cells: DataFrame, product_path: str) -> DataFrame:
+    """Multiply pairs that are given as a table of cells with a ``side``, which may have gaps, and publish the products.
 
+    The result has a cell wherever both factors of some term are present. In the files all other cells are 0.
+    """
+    factors = cells.where(F.col("side").isin("a", "b"))
+    products = materialize_as_table(multiply(factors.where("side = 'a'"), factors.where("side = 'b'")), "products")
+    with publishing(cells.sparkSession, product_path) as folder:
+        write_matrices(products, matrix_sizes(factors).withColumn("path", _path(F.lit("product"))), folder)
+    return products
+
+
+def _publish_products(sizes: DataFrame, factors: list[tuple[str, Column]], product_path: str) -> DataFrame:
+    """``factors`` has the folder and the path below it of the left and the right matrices."""
+    spark, path = sizes.sparkSession, _path(F.lit("product"))
+    block_size = block_size_for(spark, sizes.agg(F.max("size")).first()[0] or 1)
+
+    def read_factor(folder: str, factor_path: Column) -> ScratchTable:
+        return ScratchTable(read_patches(sizes.withColumn("path", factor_path), folder, block_size), "factor")
 
-def _publish_products(left: DataFrame, right: DataFrame, sizes: DataFrame, product_path: str) -> DataFrame:
-    spark = sizes.sparkSession
     started = time.perf_counter()
-    factors = concurrently(
-        spark, lambda: materialize_as_table(left, "matrix"), lambda: materialize_as_table(right, "matrix")
-    )
+    left, right = concurrently(spark, *[partial(read_factor, *factor) for factor in factors])
     read = time.perf_counter()
-    products = materialize(multiply(*factors))
+    products = ScratchTable(multiply_patches(left.rows, right.rows, block_size, part_rows), "product")
     multiplied = time.perf_counter()
     with publishing(spark, product_path) as folder:
-        write_matrices(products, sizes.withColumn("path", _path(F.lit("product"))), folder)
+        write_patches(products.rows.withColumn("path", path), folder)
     seconds = (read - started, multiplied - read, time.perf_counter() - multiplied)
     log.info("Reading took %.2f s, multiplying %.2f s and writing %.2f s; see %s.", *seconds, folder)
-    return products
+    for table in (left, right, products):
+        table.release()
+    return read_matrices(sizes.withColumn("path", path), folder)
 
 
 def _single_pair(spark: SparkSession, size: int) -> DataFrame:

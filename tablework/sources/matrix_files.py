@@ -1,17 +1,20 @@
 """Square matrices as row-major files of little-endian doubles, without a header.
 
 A matrix is one such file, or a folder of parts of whole rows that form that file when joined in name order.
-Both functions take a table with one row per matrix: its ``path`` below a root folder, its ``size``, and any
+The functions take a table with one row per matrix: its ``path`` below a root folder, its ``size``, and any
 columns that identify it.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tablework.operators.dense_products import DOUBLE, PATCHES, cut_into_patches, paste
 from tablework.operators.joins import join_per_key
 from tablework.operators.reshaping import explode_range
 from tablework.session import task_count
@@ -23,7 +26,6 @@ BAND_CELLS = 2**21
 _BANDS_PER_MATRIX = 64
 _FEWEST_BAND_CELLS = 2**13
 _CELL = ("row_no", "col_no", "cell")
-_DOUBLE = np.dtype("<f8")
 
 
 def read_matrices(matrices: DataFrame, root: str, band_cells: int = BAND_CELLS) -> DataFrame:
@@ -52,7 +54,7 @@ def write_matrices(cells: DataFrame, matrices: DataFrame, root: str, band_cells:
 
     def write(bands: pa.Table, found: pa.Table) -> pa.Table:
         (band,) = bands.to_pylist()
-        values = np.zeros((band["end_row"] - band["first_row"], band["size"]), _DOUBLE)
+        values = np.zeros((band["end_row"] - band["first_row"], band["size"]), DOUBLE)
         row_no, col_no, cell = (found.column(name).to_numpy() for name in _CELL)
         values[row_no - band["first_row"], col_no] = cell
         TaskFolder(uri).write(f"{band['path']}/part-{band['band']:010d}.bin", [values.tobytes()])
@@ -67,6 +69,41 @@ def write_matrices(cells: DataFrame, matrices: DataFrame, root: str, band_cells:
     sides[0].cogroup(sides[1]).applyInArrow(write, "band bigint").count()
 
 
+def read_patches(matrices: DataFrame, root: str, block_size: int) -> DataFrame:
+    """The matrices, which a ``pair_id`` identifies, as patches that do not cross multiples of ``block_size``."""
+    uri = Location(matrices.sparkSession, root).uri()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = TaskFolder(uri)
+        for band in (band for batch in batches for band in batch.to_pylist()):
+            size, first_row = band["size"], band["first_row"]
+            cells = _read_cells(folder, band["path"], size, first_row * size, (band["end_row"] - first_row) * size)
+            yield cut_into_patches(band["pair_id"], size, (first_row, 0), cells.reshape(-1, size), (block_size,) * 2)
+
+    return _bands(matrices, BAND_CELLS).mapInArrow(read, from_arrow_schema(PATCHES))
+
+
+def part_rows(size: int) -> int:
+    """The rows in each part that :func:`write_patches` writes."""
+    return math.ceil(BAND_CELLS / size)
+
+
+def write_patches(patches: DataFrame, root: str) -> None:
+    """Write patches, none of which crosses a multiple of :func:`part_rows`, as the matrix at their ``path``."""
+    uri = Location(patches.sparkSession, root).uri()
+
+    def write(band: pa.Table) -> pa.Table:
+        found = band.to_pylist()
+        path, size, part = (found[0][name] for name in ("path", "size", "part"))
+        first_row = part * part_rows(size)
+        values = paste(found, (first_row, 0), (min(part_rows(size), size - first_row), size))
+        TaskFolder(uri).write(f"{path}/part-{part:010d}.bin", [values.tobytes()])
+        return pa.table({"part": [part]})
+
+    banded = patches.withColumn("part", F.floor(F.col("first_row") / F.ceil(BAND_CELLS / F.col("size"))))
+    banded.groupBy("path", "part").applyInArrow(write, "part bigint").count()
+
+
 def _band_rows(band_cells: int) -> Column:
     """Bands have about ``band_cells`` cells at most, and fewer where that keeps a matrix from being one task."""
     size = F.col("size")
@@ -82,12 +119,12 @@ def _bands(matrices: DataFrame, band_cells: int) -> DataFrame:
 
 def _read_cells(folder: TaskFolder, path: str, size: int, first: int, count: int) -> np.ndarray:
     parts = {name: length for name, length in folder.files(path).items() if name.rpartition("/")[2][0] not in "._"}
-    if sum(parts.values()) != size * size * _DOUBLE.itemsize:
+    if sum(parts.values()) != size * size * DOUBLE.itemsize:
         raise ValueError(f"{path} has {sum(parts.values())} bytes, which is no matrix of size {size}.")
-    start, stop = int(first) * _DOUBLE.itemsize, int(first + count) * _DOUBLE.itemsize
+    start, stop = int(first) * DOUBLE.itemsize, int(first + count) * DOUBLE.itemsize
     pieces = []
     for name, length in sorted(parts.items()):
         if start < length and stop > 0:
             pieces.append(folder.read(name, max(start, 0), min(stop, length) - max(start, 0)))
         start, stop = start - length, stop - length
-    return np.frombuffer(b"".join(pieces), _DOUBLE)
+    return np.frombuffer(b"".join(pieces), DOUBLE)

@@ -1,6 +1,6 @@
 import numpy as np
 
-from tablework.operators.matrices import matrix_sizes
+from tablework.operators.matrices import CELL_SCHEMA, matrix_sizes
 from tablework.plans.matrices import jobs, sql
 from tablework.sources.tables import load_table
 from tests.support import assert_matches_sql, tuples
@@ -17,3 +17,20 @@ def test_generated_files_hold_the_returned_cells(spark, tmp_path):
     cells = tuples(jobs.generate_pair(spark, 120, str(tmp_path)))
     parts = sorted(tmp_path.glob("v0000001/1/[ab]/part-*"))
     assert len(parts) > 2 and np.concatenate([np.fromfile(part) for part in parts]).tolist() == [c[-1] for c in cells]
+
+
+def test_a_product_of_several_parts_and_uneven_blocks_equals_numpy(spark, tmp_path):
+    a, b = np.random.default_rng(0).random((2, 1_501, 1_501))
+    a.tofile(tmp_path / "a")
+    b.tofile(tmp_path / "b")
+    jobs.multiply_files(spark, f"{tmp_path}/a", f"{tmp_path}/b", len(a), f"{tmp_path}/out")
+    parts = sorted(tmp_path.glob("out/v0000001/1/product/part-*"))
+    assert len(parts) == 2
+    np.testing.assert_allclose(np.concatenate([np.fromfile(part) for part in parts]), (a @ b).ravel())
+
+
+def test_a_pair_with_gaps_gets_its_file_too(frame, tmp_path):
+    cells = frame([(3, 0, 1, 2.0, "a"), (3, 1, 0, 5.0, "b"), (3, 1, 1, 7.0, "b")], f"{CELL_SCHEMA}, side string")
+    assert tuples(jobs.multiply_cells(cells, str(tmp_path))) == [(3, 0, 0, 10.0), (3, 0, 1, 14.0)]
+    (part,) = tmp_path.glob("v0000001/3/product/part-*")
+    assert np.fromfile(part).tolist() == [10, 14, 0, 0]
