@@ -1,7 +1,10 @@
 """Proof of work: the smallest nonce that makes the SHA-1 digest of a text end in given bytes."""
 
 import hashlib
+from collections.abc import Iterator
+from functools import cache, partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from tablework.session import materialize_as_table, task_count
 
 RANGE_SIZE = 2**16
 _GROWTH = 4
+_HIT = pa.struct({"nonce": pa.int64(), "nonce_sha1": pa.string()})
 
 
 def nonce_bytes(nonce: int) -> bytes:
@@ -21,30 +25,41 @@ def search_nonces(texts: DataFrame, key: str, text: str, suffix: bytes, range_si
 
     Each text first tries one range of nonces where it is read. For the texts still unsolved, ever more of
     the following ranges are searched side by side by all tasks until none is left, so that a hard suffix
-    occupies the whole cluster rather than one task.
+    occupies the whole cluster rather than one task. Equal texts share these further searches.
     """
 
-    @F.udf("struct<nonce: bigint, nonce_sha1: string>", useArrow=True)
-    def first_hit(message: str, range_no: int) -> tuple[int, str] | None:
-        absorbed = hashlib.sha1(message.encode())
-        for nonce in range(range_no * range_size, (range_no + 1) * range_size):
-            attempt = absorbed.copy()
-            attempt.update(nonce_bytes(nonce))
-            if attempt.digest().endswith(suffix):
-                return nonce, attempt.hexdigest()
-        return None
-
-    pending = texts.select(key, text).dropna()
-    digest = F.sha1(text).alias("text_sha1")
-    tried = materialize_as_table(pending.select(key, digest, first_hit(text, F.lit(0)).alias("hit")), "nonces")
-    solved = tried.dropna(subset=["hit"])
-    searched = 1
-    while not (unsolved := tried.where(F.col("hit").isNull())).isEmpty():
-        pending = materialize_as_table(pending.join(unsolved, key, "semi"), "unsolved")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first_hit = cache(partial(_first_hit, suffix, range_size))
+            hits = list(map(first_hit, batch["message"].to_pylist(), batch["range_no"].to_pylist()))
+            yield batch.drop_columns(["message", "range_no"]).append_column("hit", pa.array(hits, _HIT))
+
+    def with_hit(ranges: DataFrame) -> DataFrame:
+        kept = ranges.drop("message", "range_no").schema.toDDL()
+        return ranges.mapInArrow(search, f"{kept}, hit struct<nonce: bigint, nonce_sha1: string>")
+
+    message = F.col(text).cast("binary").alias("message")
+    messages = texts.select(key, message, F.sha1(text).alias("text_sha1")).dropna()
+    first_tries = materialize_as_table(with_hit(messages.withColumn("range_no", F.lit(0))), "nonces")
+    solved, unsolved = first_tries.dropna(subset=["hit"]), first_tries.where("hit is null").drop("hit")
+    searched, pending = 1, messages.drop(key)
+    while not unsolved.isEmpty():
+        pending = materialize_as_table(pending.join(unsolved, "text_sha1", "semi").distinct(), "unsolved")
         ranges = pending.withColumn("range_no", F.explode(F.sequence(F.lit(searched), F.lit(searched * _GROWTH - 1))))
-        dealt = ranges.repartition(task_count(texts.sparkSession), key, "range_no")
-        hits = dealt.select(key, digest, first_hit(text, "range_no").alias("hit"))
-        tried = materialize_as_table(hits.groupBy(key, "text_sha1").agg(F.min("hit").alias("hit")), "nonces")
-        solved = solved.union(tried.dropna(subset=["hit"]))
+        hits = with_hit(ranges.repartition(task_count(texts.sparkSession), "text_sha1", "range_no"))
+        best = materialize_as_table(hits.groupBy("text_sha1").agg(F.min("hit").alias("hit")), "nonces")
+        tried = materialize_as_table(unsolved.join(best, "text_sha1"), "nonces")
+        solved, unsolved = solved.unionByName(tried.dropna(subset=["hit"])), tried.where("hit is null").drop("hit")
         searched *= _GROWTH
     return solved.select(key, "text_sha1", "hit.*")
+
+
+def _first_hit(suffix: bytes, range_size: int, message: bytes, range_no: int) -> tuple[int, str] | None:
+    """The message is absorbed once; Spark's own ``sha1`` would read it again for every nonce."""
+    absorbed = hashlib.sha1(message)
+    for nonce in range(range_no * range_size, (range_no + 1) * range_size):
+        attempt = absorbed.copy()
+        attempt.update(nonce_bytes(nonce))
+        if attempt.digest().endswith(suffix):
+            return nonce, attempt.hexdigest()
+    return None
