@@ -99,12 +99,13 @@ def publish_curated(readings: DataFrame, curated_path: str) -> DataFrame:
     return publish_parquet(with_trailing_features(readings), curated_path, partition_by=["year", "month"])
 
 
-def ingest_archive(spark: SparkSession, csv_path: str, curated_path: str) -> DataFrame:
+def ingest_archive(spark: SparkSession, csv_path: str, curated_path: str, multiline: bool = False) -> DataFrame:
     """Clean the archive's CSV files into the curated table.
 
     A malformed line is read as a row without a date and dropped. A rerun replaces the whole table.
+    ``multiline`` allows line breaks in quoted fields, at the price that a file is no longer split for reading.
     """
-    archive = read_csv(spark, csv_path, ARCHIVE_SCHEMA)
+    archive = read_csv(spark, csv_path, ARCHIVE_SCHEMA, multiline)
     curated = publish_curated(clean_readings(archive), curated_path)
     log.info("Read %d archive rows and kept %d.", archive.count(), curated.count())
     return curated

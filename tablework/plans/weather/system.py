@@ -10,7 +10,9 @@ from tablework.plans.weather.trends import open_trend_table, refresh_trend_table
 from tablework.streaming.runner import CATCH_UP
 
 
-def run_weather_system(csv_path: str, messages: DataFrame, home_path: str, trees: int = BOOSTING.trees) -> DataFrame:
+def run_weather_system(
+    csv_path: str, messages: DataFrame, home_path: str, trees: int = BOOSTING.trees, multiline: bool = False
+) -> DataFrame:
     """Run ingest, trends, training and live scoring in turn, and return each city's current rain alert.
 
     Every stage reads what the earlier ones stored below ``home_path``: ``curated``, ``rain_amount_model``
@@ -20,7 +22,7 @@ def run_weather_system(csv_path: str, messages: DataFrame, home_path: str, trees
     curated, model, serving, progress = (
         f"{home_path}/{name}" for name in ("curated", "rain_amount_model", "serving", "live_progress")
     )
-    ingest_archive(spark, csv_path, curated)
+    ingest_archive(spark, csv_path, curated, multiline)
     refresh_trend_tables(spark, curated, serving)
     train_amount_model(read_curated(spark, curated), model, trees)
     predictions = store_and_score_readings(messages, model, serving, progress, CATCH_UP)

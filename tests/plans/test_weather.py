@@ -2,11 +2,12 @@ import json
 import math
 import shutil
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablework.operators.metrics import ranking_metrics
+from tablework.operators.metrics import ranking_metrics, regression_metrics
 from tablework.plans.weather import ingest, live, queries, rain_models, sql, trends
 from tablework.plans.weather.rain_bands import rain_alert
 from tablework.plans.weather.system import run_weather_system
@@ -116,6 +117,34 @@ def test_a_topic_is_chosen_by_its_address():
     assert open_topic("/topics/weather") == FolderTopic("/topics/weather")
 
 
+def test_kafka_is_asked_for_the_right_records_and_sent_the_right_columns(frame):
+    topic, session, messages = KafkaTopic("broker:9092", "weather"), Mock(), Mock()
+    session.readStream.load.return_value = frame([(b"a", b"{}", 3, 7)], "key binary, value binary, partition int, offset long")
+    assert records(topic.subscribe(session)) == [{"key": "a", "value": "{}", "offset": 7}]
+    servers = {"kafka.bootstrap.servers": "broker:9092"}
+    session.readStream.load.assert_called_once_with(
+        format="kafka", subscribe="weather", startingOffsets="latest", failOnDataLoss=False, **servers
+    )
+
+    topic.writer(messages)
+    messages.select.assert_called_once_with("key", "value")
+    choose_format = messages.select.return_value.writeStream.format
+    choose_format.assert_called_once_with("kafka")
+    choose_format.return_value.options.assert_called_once_with(topic="weather", **servers, **{"kafka.acks": "all"})
+
+
+def test_a_line_break_in_a_quoted_city_survives_the_ingest(spark, frame, tmp_path):
+    write_csv(frame([reading("01-01 00", 1.0, city="a\nb")], ingest.ARCHIVE_SCHEMA), f"{tmp_path}/in")
+    curated = ingest.ingest_archive(spark, f"{tmp_path}/in", f"{tmp_path}/out", multiline=True)
+    assert tuples(curated.select("city")) == [("a\nb",)]
+
+
+def test_a_hundred_trees_estimate_held_out_rain_amounts(spark, data_folder):
+    scored = queries.rain_amount_model_training(spark, str(data_folder / "sf0.1"))
+    test, train = records(regression_metrics(scored, "rain", 4, ["split"]), "split")
+    assert train["row_count"] >= 20_000 and test["r2"] >= 0.45
+
+
 def test_scoring_loses_nothing_when_stopped_between_its_writes(spark, frame, land, tmp_path, stop_before_writing):
     model, serving = f"{tmp_path}/model", f"{tmp_path}/serving"
 
