@@ -1,16 +1,21 @@
 """Order lines from their two sources, in the one form that the customer jobs take."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablework.sources.file_stores import FileStore
 from tablework.sources.versions import publish_parquet
 from tablework.sources.workbooks import read_workbooks
 
+log = logging.getLogger(__name__)
+
 # Each heading of a sales workbook with the column it becomes.
 WORKBOOK_COLUMNS = {
     "InvoiceNo": ("order_id", "string"),
-    "LineNo": ("line_no", "int"),
     "StockCode": ("stock_code", "string"),
+    "Description": ("description", "string"),
     "Quantity": ("quantity", "double"),
     "InvoiceDate": ("ordered_at", "timestamp_ntz"),
     "UnitPrice": ("unit_price", "double"),
@@ -19,10 +24,18 @@ WORKBOOK_COLUMNS = {
 }
 
 
-def import_workbooks(spark: SparkSession, workbook_path: str, lines_path: str) -> DataFrame:
-    """Read sales workbooks into a typed table of order lines, each with its total price."""
+def import_workbooks(workbooks: FileStore, lines_path: str, report_path: str) -> DataFrame:
+    """Read all sheets of sales workbooks into a typed table of order lines, each with its total price.
+
+    A line's ``line_no`` is its row in the sheet. The table at ``report_path`` names the damaged files and says of every
+    sheet how many lines it gave and which headings it lacks.
+    """
     schema = ", ".join(f"{heading} {kind}" for heading, (_, kind) in WORKBOOK_COLUMNS.items())
-    lines = read_workbooks(spark, workbook_path, schema).toDF(*[name for name, _ in WORKBOOK_COLUMNS.values()])
+    rows, report = read_workbooks(workbooks, schema)
+    damaged, lacking = F.col("status") == "damaged", F.size("missing_headings") > 0
+    faults = publish_parquet(report, report_path).agg(F.count_if(damaged), F.count_if(lacking)).first()
+    log.info("%d workbooks are damaged and %d sheets lack headings; see %s.", *faults, report_path)
+    lines = rows.toDF("file_path", "sheet_no", "line_no", *[name for name, _ in WORKBOOK_COLUMNS.values()])
     return publish_parquet(lines.withColumn("total_price", F.col("quantity") * F.col("unit_price")), lines_path)
 
 

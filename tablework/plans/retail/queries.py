@@ -1,11 +1,14 @@
-"""Retail results from a folder with the tables ``lineitem``, ``orders``, ``supplier`` and ``nation``."""
+"""Retail results from the tables ``lineitem``, ``orders``, ``supplier``, ``nation`` and ``retail_workbooks``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablework.operators.profiling import correlation_matrix
 from tablework.plans.retail import customers
-from tablework.plans.retail.order_lines import from_warehouse
+from tablework.plans.retail.order_lines import from_warehouse, import_workbooks
+from tablework.session import scratch_folder
+from tablework.sources.file_stores import TableStore
 from tablework.sources.tables import load_table
+from tablework.sources.versions import read_published
 
 
 def customer_totals(spark: SparkSession, tables: str) -> DataFrame:
@@ -23,5 +26,26 @@ def feature_correlation(spark: SparkSession, tables: str) -> DataFrame:
     return correlation_matrix(customer_totals(spark, tables), customers.FEATURES)
 
 
+def workbook_import(spark: SparkSession, tables: str) -> DataFrame:
+    """The order lines of all sheets of all intact sales workbooks."""
+    return _import(spark, tables, scratch_folder(spark, "workbook-import"))
+
+
+def workbook_report(spark: SparkSession, tables: str) -> DataFrame:
+    """What the import made of every sheet, and which workbooks are damaged."""
+    home = scratch_folder(spark, "workbook-import")
+    _import(spark, tables, home)
+    return read_published(spark, f"{home}/report")
+
+
+def workbook_customer_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Quantity, spending and first country of every customer in the sales workbooks."""
+    return customers.customer_totals(workbook_import(spark, tables))
+
+
+def _import(spark: SparkSession, tables: str, home: str) -> DataFrame:
+    return import_workbooks(TableStore(load_table(spark, tables, "retail_workbooks")), f"{home}/lines", f"{home}/report")
+
+
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
     return from_warehouse(*[load_table(spark, tables, name) for name in ("lineitem", "orders", "supplier", "nation")])

@@ -2,75 +2,127 @@
 
 import io
 import posixpath
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Sequence
 from itertools import islice
+from typing import NamedTuple
 from xml.etree import ElementTree
-from zipfile import ZipFile
+from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType, StructField, StructType, TimestampNTZType
 
-from tablework.session import task_count
+from tablework.functions.text import has_suffix
+from tablework.session import materialize_as_table
+from tablework.sources.file_stores import FileStore
 
 _ROWS_PER_BATCH = 10_000
 _MILLISECONDS_PER_DAY = 86_400_000
+_DAMAGE = (BadZipFile, ElementTree.ParseError, EOFError, LookupError, ValueError, zlib.error)
 
 # Dates are stored as days since one of two origins, which the workbook names.
 _DAY_ZERO = {False: "1899-12-30", True: "1904-01-01"}
 
+# A parsed row is either a row of cells or, with a status, the report on a sheet or a file.
+_PARSED = pa.schema(
+    {
+        "file_path": pa.string(),
+        "sheet_no": pa.int32(),
+        "row_no": pa.int32(),
+        "day_zero": pa.string(),
+        "cells": pa.list_(pa.string()),
+        "status": pa.string(),
+        "row_count": pa.int64(),
+        "missing_headings": pa.list_(pa.string()),
+    }
+)
+
+
+class Workbooks(NamedTuple):
+    """The rows of all sheets, and a report on every sheet and every damaged file.
+
+    ``rows`` has ``file_path``, ``sheet_no``, ``row_no`` and the requested columns. ``report`` has the first two, and
+    ``row_count``, ``missing_headings`` and a ``status``: ``read``, ``no_headings`` or ``damaged``.
+    """
+
+    rows: DataFrame
+    report: DataFrame
+
 
-def read_workbooks(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The first sheet of every workbook at ``path``, whose first row holds the column names.
+def read_workbooks(store: FileStore, schema: str) -> Workbooks:
+    """Read every sheet whose first filled row has one of the schema's names, in all ``.xlsx`` files of the store.
 
-    Columns are matched by name. An absent column, an empty cell or a cell that does not fit its type is null.
-    Columns of type ``timestamp_ntz`` take spreadsheet dates as well as ISO text.
+    Columns are matched by name and texts are stripped. An absent column, an empty cell or a cell that does not fit its
+    type is null. Columns of type ``timestamp_ntz`` take spreadsheet dates as well as ISO text. A damaged workbook gives
+    no rows, however far it could be read.
     """
     fields = StructType.fromDDL(schema)
-    texts = pa.schema([(name, pa.string()) for name in [*fields.names, "_day_zero"]])
+    headings = fields.names
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch.column("content"):
-                records = _records(ZipFile(io.BytesIO(content.as_py())))
-                while chunk := list(islice(records, _ROWS_PER_BATCH)):
-                    yield pa.RecordBatch.from_pylist(chunk, texts)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("content")
-    # Parsing costs far more than the zipped bytes suggest, so the workbooks are dealt out evenly.
-    dealt = files.repartition(max(task_count(spark), files.rdd.getNumPartitions()))
-    cells = dealt.mapInArrow(parse, ", ".join(f"`{name}` string" for name in texts.names))
-    return cells.select([_typed(field).alias(field.name) for field in fields])
-
-
-def _typed(field: StructField) -> Column:
-    text = F.col(f"`{field.name}`")
+            for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
+                try:
+                    yield from list(_parse_workbook(path, ZipFile(io.BytesIO(content.as_py())), headings))
+                except _DAMAGE:
+                    yield pa.RecordBatch.from_pylist([{"file_path": path, "status": "damaged", "row_count": 0}], _PARSED)
+
+    files = store.with_bytes(store.paths().where(has_suffix("file_path", [".xlsx"])))
+    parsed = materialize_as_table(files.mapInArrow(parse, from_arrow_schema(_PARSED)), "workbooks")
+    typed = [_typed(F.col("cells")[position], field).alias(field.name) for position, field in enumerate(fields)]
+    return Workbooks(
+        parsed.where("status is null").select("file_path", "sheet_no", "row_no", *typed),
+        parsed.where("status is not null").select("file_path", "sheet_no", "status", "row_count", "missing_headings"),
+    )
+
+
+def _typed(text: Column, field: StructField) -> Column:
     number = text.try_cast("decimal(38,15)")
     if isinstance(field.dataType, TimestampNTZType):
         days = F.when(number.between(0, 3_000_000), number.cast("double"))
         elapsed = F.round(days * _MILLISECONDS_PER_DAY).cast("long")
-        from_serial = F.timestamp_add("MILLISECOND", elapsed, F.col("_day_zero").cast("timestamp_ntz"))
+        from_serial = F.timestamp_add("MILLISECOND", elapsed, F.col("day_zero").cast("timestamp_ntz"))
         return F.coalesce(from_serial, text.try_cast("timestamp_ntz"))
     if isinstance(field.dataType, IntegralType):
         return F.when(number % 1 == 0, number.try_cast(field.dataType))
     return text.try_cast(field.dataType)
 
 
-def _records(workbook: ZipFile) -> Iterator[dict[str, str]]:
-    """The non-empty rows below the heading, as cell texts by column name."""
+def _parse_workbook(path: str, workbook: ZipFile, headings: Sequence[str]) -> Iterator[pa.RecordBatch]:
     book = ElementTree.fromstring(workbook.read("xl/workbook.xml"))
-    sheet_id = next(value for name, value in book.find(".//{*}sheet").items() if name.endswith("}id"))
     links = ElementTree.fromstring(workbook.read("xl/_rels/workbook.xml.rels"))
-    sheet = posixpath.join("xl", links.find(f"*[@Id='{sheet_id}']").get("Target")).lstrip("/")
+    parts = {link.attrib["Id"]: posixpath.join("xl", link.attrib["Target"]).lstrip("/") for link in links}
     day_zero = _DAY_ZERO[any(part.get("date1904") in ("1", "true") for part in book)]
     has_shared = "xl/sharedStrings.xml" in workbook.namelist()
     shared = [_text(item) for item in _elements(workbook, "xl/sharedStrings.xml", "si")] if has_shared else []
 
-    rows = filter(None, (_cells(row, shared) for row in _elements(workbook, sheet, "row")))
-    heading = next(rows, {})
-    for cells in rows:
-        yield {heading.get(column): text for column, text in cells.items()} | {"_day_zero": day_zero}
+    for sheet_no, sheet in enumerate(book.iterfind(".//{*}sheet"), start=1):
+        (link,) = [value for name, value in sheet.items() if name.endswith("}id")]
+        rows = _filled_rows(workbook, parts[link], shared)
+        named = {heading: column for column, heading in next(rows, (0, {}))[1].items()}
+        missing = [heading for heading in headings if heading not in named]
+        place, columns, row_count = {"file_path": path, "sheet_no": sheet_no}, list(map(named.get, headings)), 0
+        while any(columns) and (chunk := list(islice(rows, _ROWS_PER_BATCH))):
+            records = [
+                {**place, "row_no": row_no, "day_zero": day_zero, "cells": list(map(cells.get, columns))}
+                for row_no, cells in chunk
+            ]
+            row_count += len(records)
+            yield pa.RecordBatch.from_pylist(records, _PARSED)
+        report = {"status": "read" if any(columns) else "no_headings", "row_count": row_count, "missing_headings": missing}
+        yield pa.RecordBatch.from_pylist([place | report], _PARSED)
+
+
+def _filled_rows(workbook: ZipFile, sheet: str, shared: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
+    """The number and the cells of every row that has any. A row without a number follows the last one."""
+    row_no = 0
+    for row in _elements(workbook, sheet, "row"):
+        row_no = int(row.get("r", row_no + 1))
+        if cells := _cells(row, shared):
+            yield row_no, cells
 
 
 def _elements(workbook: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
@@ -97,7 +149,7 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, str]:
             value = "".join(map(_text, cell))
         elif kind == "s" and value:
             value = shared[int(value)]
-        if value and kind != "e":
+        if value and kind != "e" and (value := value.strip()):
             texts[column] = value
     return texts
 

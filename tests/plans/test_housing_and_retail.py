@@ -1,10 +1,15 @@
+import io
+from zipfile import is_zipfile
+
 import numpy as np
+import pytest
 
 from tablework.plans.housing import prices
 from tablework.plans.housing import queries as housing
 from tablework.plans.housing.sites import assign_to_sites
 from tablework.plans.retail import queries as retail
 from tablework.plans.retail.customers import segment_customers
+from tablework.sources.tables import load_table
 from tests.support import records, tuples
 
 
@@ -72,3 +77,16 @@ def test_customers_who_are_each_their_own_segment_have_no_axes(frame):
     )
     segments = records(segment_customers(lines))
     assert len({row["cluster"] for row in segments}) == 4 and {row["ld1"] for row in segments} == {None}
+
+
+def test_imported_workbooks_are_accounted_for_and_feed_the_customer_totals(spark, tables):
+    files = {path: data for path, data in tuples(load_table(spark, tables, "retail_workbooks")) if path[-5:].lower() == ".xlsx"}
+    report, lines = retail.workbook_report(spark, tables).toPandas(), retail.workbook_import(spark, tables)
+    assert set(report.file_path) == set(files) and report.row_count.sum() == lines.count() and report.sheet_no.max() > 1
+    damaged = {path for path, data in files.items() if not is_zipfile(io.BytesIO(data))}
+    assert damaged and set(report.file_path[report.status == "damaged"]) == damaged
+
+    known = records(lines.dropna(subset=["customer_id", "country"]))
+    totals = records(retail.workbook_customer_totals(spark, tables))
+    assert len(totals) == len({row["customer_id"] for row in known}) > 10
+    assert sum(row["quantity"] for row in totals) == pytest.approx(sum(row["quantity"] or 0 for row in known))

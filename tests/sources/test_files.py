@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tablework.sources.csv_files import normalize_column_names, read_csv, write_csv
+from tablework.sources.file_stores import FolderStore
 from tablework.sources.matrix_files import read_matrices, write_matrices
 from tablework.sources.named_files import TaskFolder, list_files, with_file_bytes, write_files
 from tablework.sources.text_files import read_numbered_lines
@@ -26,22 +27,32 @@ def test_column_names_are_normalised(spark):
     assert normalize_column_names(headings).columns == ["Weight_kg", "days_week"]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 50, 10**6])
-def test_line_numbers_do_not_depend_on_splits(spark, configure, tmp_path, whole_file_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": "61", "spark.sql.files.openCostInBytes": "1"})
+@pytest.mark.parametrize("split_bytes", [3, 61, 10**6])
+def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, split_bytes):
     draw = random.Random(3)
     files = {
         "long.txt": "".join(draw.choices(["é", "word ", "\n", "\r", "\r\n", "x" * 150], [9, 9, 4, 4, 4, 1], k=300)),
         "a b+%20.txt": "one\n\nthree\r\n",
         "break.txt": "\n",
         "empty.txt": "",
+        "_notes.txt": "\ufeffthe byte-order mark stays\n" * 9,
+        ".hidden": "read too",
     }
+    (tmp_path / "_SUCCESS").write_text("a job's marker")
     expected = []
     for name, content in files.items():
         (tmp_path / name).write_bytes(content.encode())
         lines = re.findall(r"([^\r\n]*)(?:\r\n|\r|\n)|([^\r\n]+)", content)
         expected += [(name, number, "".join(line)) for number, line in enumerate(lines, start=1)]
-    assert tuples(read_numbered_lines(spark, str(tmp_path), whole_file_bytes)) == sorted(expected)
+    assert tuples(read_numbered_lines(spark, str(tmp_path), split_bytes)) == sorted(expected)
+
+
+def test_a_line_may_be_longer_than_many_splits(spark, tmp_path):
+    lines = ["a" * (100_000 + 2**16 - 2), "b" * 300_000, "c"]
+    (tmp_path / "long.txt").write_bytes("\r\n".join(lines).encode())
+    assert [row[2] for row in tuples(read_numbered_lines(spark, str(tmp_path), 100_000))] == lines
+    with pytest.raises(FileNotFoundError, match="no folder"):
+        read_numbered_lines(spark, f"{tmp_path}/absent")
 
 
 def test_named_files_are_written_listed_and_read(spark, frame, tmp_path):
@@ -81,7 +92,7 @@ def test_a_matrix_file_of_another_size_is_refused(frame, tmp_path):
         read_matrices(frame([(1, "short", 3)], "id int, path string, size int"), str(tmp_path)).count()
 
 
-def write_workbook(path, rows: str, shared: str = "", properties: str = "") -> None:
+def write_workbook(path, rows: str, shared: str = "", properties: str = "", further_rows: str = "") -> None:
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     sheets = '<sheets xmlns:r="urn:links"><sheet r:id="second"/><sheet r:id="first"/></sheets>'
     links = '<Relationship Id="first" Target="other.xml"/><Relationship Id="second" Target="/xl/sales.xml"/>'
@@ -90,6 +101,7 @@ def write_workbook(path, rows: str, shared: str = "", properties: str = "") -> N
         workbook.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         workbook.writestr("xl/sharedStrings.xml", f"<sst {main}>{shared}</sst>")
         workbook.writestr("xl/sales.xml", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>")
+        workbook.writestr("xl/other.xml", f"<worksheet {main}><sheetData>{further_rows}</sheetData></worksheet>")
 
 
 def test_workbook_cells_are_matched_by_heading_and_typed(spark, tmp_path):
@@ -103,13 +115,28 @@ def test_workbook_cells_are_matched_by_heading_and_typed(spark, tmp_path):
         shared=names + "<si><r><t>Tea &amp; </t></r><r><t>cups</t></r></si>",
     )
     write_workbook(
-        tmp_path / "b.xlsx",
+        tmp_path / "b.XLSX",
         heading + '<row><c><v>2</v></c><c><v>1</v></c><c r="AA9" t="inlineStr"><is><t>é</t></is></c></row>',
         shared=names,
         properties='<workbookPr date1904="1"/>',
+        further_rows='<row><c t="s"><v>0</v></c></row><row r="7"><c t="str"><v> 3 </v></c></row>',
     )
-    assert tuples(read_workbooks(spark, str(tmp_path), "id bigint, at timestamp_ntz, item string, absent double")) == [
-        (2, datetime(1904, 1, 2), "é", None),
-        (17850, datetime(2010, 12, 1, 8, 26), "Tea & cups", None),
-        (None, None, None, None),
+    # Two workbooks that are damaged on purpose, one of them only after its first sheet.
+    write_workbook(tmp_path / "c.xlsx", heading + "<row><c><v>4</v></c></row>", shared=names, further_rows="<row>")
+    (tmp_path / "d.xlsx").write_bytes((tmp_path / "a.xlsx").read_bytes()[:-30])
+
+    rows, report = read_workbooks(FolderStore(spark, str(tmp_path)), "id bigint, at timestamp_ntz, item string, x double")
+    assert tuples(rows) == [
+        ("a.xlsx", 1, 3, 17850, datetime(2010, 12, 1, 8, 26), "Tea & cups", None),
+        ("a.xlsx", 1, 4, None, None, None, None),
+        ("b.XLSX", 1, 3, 2, datetime(1904, 1, 2), "é", None),
+        ("b.XLSX", 2, 7, 3, None, None, None),
+    ]
+    assert tuples(report) == [
+        ("a.xlsx", 1, "read", 2, ["x"]),
+        ("a.xlsx", 2, "no_headings", 0, ["id", "at", "item", "x"]),
+        ("b.XLSX", 1, "read", 1, ["x"]),
+        ("b.XLSX", 2, "read", 1, ["at", "item", "x"]),
+        ("c.xlsx", None, "damaged", 0, None),
+        ("d.xlsx", None, "damaged", 0, None),
     ]
