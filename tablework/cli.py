@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from tablework.operators.cycles import find_deadlocks
 from tablework.operators.nonces import search_nonces
 from tablework.plans.calories import jobs as calories
 from tablework.plans.calories.dataset import CalorieData
-from tablework.plans.crops import countries, merge
+from tablework.plans.crops import countries, merge, totals
 from tablework.plans.documents import inverted_index
 from tablework.plans.events.series import series_features
 from tablework.plans.experience import importance, levels, tuning
@@ -20,10 +20,12 @@ from tablework.plans.exploration import analyses
 from tablework.plans.gym import members, reports
 from tablework.plans.housing import prices, sites
 from tablework.plans.journal import entries, views
-from tablework.plans.ledger import changes, request_stream, users, validation
+from tablework.plans.ledger import changes, request_stream, users, validation, waits
+from tablework.plans.ledger.reports import top_categories
 from tablework.plans.matrices import jobs as matrices
+from tablework.plans.reports import delivery
 from tablework.plans.retail import customers, order_lines
-from tablework.plans.weather import ingest, live, rain_models, system, trend_stream, trends
+from tablework.plans.weather import dashboard, ingest, live, rain_models, system, trend_stream, trends
 from tablework.plans.xray import conversion, evolution, manifest, pixel_store, training
 from tablework.session import build_session
 from tablework.sources.csv_files import normalize_column_names, read_untyped_csv
@@ -115,14 +117,21 @@ JOBS = {
     "weather-store": Job(live.store_readings, messages=_messages),
     "weather-score": Job(live.store_and_score_readings, messages=_messages),
     "weather-system": Job(system.run_weather_system, messages=_messages),
+    "weather-panels": Job(dashboard.panels),
+    "weather-recent": Job(dashboard.most_recent),
     "rain-train-amount": Job(rain_models.train_amount_model),
     "rain-train-occurrence": Job(rain_models.train_occurrence_model),
     "crops-merge": Job(merge.merge_export_files),
     "crops-map": Job(countries.country_year_totals),
+    "crops-ranking": Job(totals.item_ranking),
+    "crops-group-totals": Job(totals.group_year_totals),
     "ledger-validate": Job(validation.validate_submissions),
     "ledger-register": Job(users.register_users),
     "ledger-apply": Job(changes.merge_requests),
     "ledger-follow": Job(request_stream.follow_requests, requests=_landing(changes.REQUEST_SCHEMA)),
+    "ledger-top-categories": Job(top_categories),
+    "ledger-statements": Job(delivery.user_statements),
+    "ledger-deadlocks": Job(waits.deadlocked_users),
     "journal-ingest": Job(entries.ingest_requests),
     "journal-list": Job(views.list_entries),
     "journal-details": Job(views.entry_details),
@@ -137,9 +146,13 @@ JOBS = {
     "find-deadlocks": Job(find_deadlocks),
     "matrix-generate": Job(matrices.generate_pair),
     "matrix-multiply": Job(matrices.multiply_files),
+    "matrix-multiply-cells": Job(matrices.multiply_cells),
     "xray-resize": Job(conversion.resize_images),
     "xray-store": Job(pixel_store.build_pixel_store),
     "xray-manifest": Job(manifest.build_manifest),
+    "xray-evaluate": Job(delivery.score_evaluation),
+    "xray-classify": Job(delivery.score_classification),
+    "xray-augment": Job(training.epoch_input),
     "xray-train": Job(training.train_network),
     "xray-evolve": Job(evolution.evolve),
     "xray-infer": Job(training.run_network),
@@ -149,9 +162,12 @@ JOBS = {
     "calories-knn": Job(calories.train_knn),
     "calories-boosting": Job(calories.train_boosting),
     "calories-compare": Job(calories.compare_models),
+    "calories-residuals": Job(calories.diagnose_residuals),
     "calories-score": Job(calories.score_members),
     "experience-ordinal": Job(levels.predict_by_proportional_odds),
     "experience-logits": Job(levels.predict_by_binary_logits),
+    "experience-logit-metrics": Job(levels.binary_logit_quality),
+    "experience-logit-explain": Job(levels.explain_binary_logits),
     "experience-explain": Job(levels.explain_test_members),
     "experience-bounds": Job(tuning.search_outer_bounds),
     "experience-penalty": Job(tuning.search_penalty),
@@ -163,6 +179,7 @@ JOBS = {
     "housing-sites": Job(sites.assign_to_sites),
     "retail-import": Job(order_lines.import_workbooks),
     "retail-segments": Job(customers.segment_customers),
+    "reports-export": Job(delivery.export_reports),
     "csv-profile": Job(reports.profile_csv),
     "table-show": Job(_select),
     "table-statistics": Job(analyses.describe_table),
@@ -173,22 +190,27 @@ JOBS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tablework", description=__doc__)
+def build_parser(jobs: Mapping[str, Job], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         job.add_parser(commands, name)
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Job] = JOBS,
+    program: str = "tablework",
+) -> None:
     """Run the job that the arguments name, in a new session unless one is given."""
-    parser = build_parser()
+    parser = build_parser(jobs, program)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tablework").setLevel(logging.INFO)
     try:
-        result = JOBS[arguments.job].run(spark or build_session(f"tablework {arguments.job}"), arguments)
+        result = jobs[arguments.job].run(spark or build_session(f"{program} {arguments.job}"), arguments)
     except FileNotFoundError as missing:
         parser.exit(1, f"{missing}\n")
     if result is not None and arguments.result:

@@ -12,6 +12,7 @@ from tablework.session import scratch_folder, spread
 from tablework.sources.tables import load_table
 
 SAMPLE_SIZE = 100
+CURVE_POINTS = 200
 
 
 def load_members(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,6 +42,11 @@ def feature_histograms(spark: SparkSession, tables: str) -> DataFrame:
     return histograms.equal_width_histograms(rows, histograms.fit_equal_bins(rows, NUMERIC, HISTOGRAM_BINS))
 
 
+def density_curves(spark: SparkSession, tables: str) -> DataFrame:
+    """Smooth density curves of the numeric attributes, to lay over their histograms."""
+    return histograms.density_curves(load_members(spark, tables), NUMERIC, CURVE_POINTS)
+
+
 def pair_grid_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Two-dimensional bin counts for every pair of numeric attributes."""
     rows = load_members(spark, tables)

@@ -1,3 +1,6 @@
+import numpy as np
+import pytest
+
 from tablework.plans.gym import queries, reports, sql
 from tablework.sources.csv_files import write_csv
 from tests.support import assert_matches_sql, records, run_sql
@@ -31,3 +34,12 @@ def test_the_sample_keeps_its_members_values_and_adds_jitter(spark, tables):
     jitter = [row.pop("jitter") for row in sample]
     assert len(set(jitter)) == 100 and -1 <= min(jitter) < -0.8 and 0.8 < max(jitter) < 1
     assert all(row.items() <= members[row["member_id"]].items() for row in sample)
+
+
+def test_a_density_curve_equals_the_sum_of_its_kernels(spark, tables):
+    ages = queries.load_members(spark, tables).toPandas().age.dropna().to_numpy()
+    width = ages.std(ddof=1) * len(ages) ** -0.2
+    offsets = (np.linspace(ages.min(), ages.max(), 200)[:, None] - ages) / width
+    expected = np.exp(-(offsets**2) / 2).mean(axis=1) / (width * np.sqrt(2 * np.pi))
+    curve = records(queries.density_curves(spark, tables).where("column_name = 'age'"), "point_no")
+    assert [row["density"] for row in curve] == pytest.approx(expected)
