@@ -6,17 +6,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablework.operators.blocks import numeric_blocks
+from tablework.operators.cycles import find_deadlocks
 from tablework.operators.ordering import with_row_number
 from tablework.plans.crops import queries as crops
 from tablework.plans.documents import inverted_index
 from tablework.plans.documents import queries as documents
 from tablework.plans.gym import queries as gym
 from tablework.plans.ledger import queries as ledger
+from tablework.plans.ledger.reports import answer_fetches
+from tablework.plans.ledger.waits import lock_waits
 from tablework.plans.matrices import queries as matrices
+from tablework.plans.retail.order_lines import from_warehouse
 from tablework.plans.weather import ingest
 from tablework.plans.weather import queries as weather
 from tablework.sources.keyed_table import KeyedTable
 from tablework.sources.named_files import TaskFolder
+from tablework.sources.tables import load_table
 from tests.support import tuples
 
 
@@ -87,6 +92,54 @@ def test_a_hot_keys_rows_are_limited_before_the_shuffle(spark, tables, plan_of,
     assert re.search(r"row_number\(\), (100|3), Partial", plan_of(query(spark, tables)))
 
 
+@pytest.fixture
+def splits_a_hot_key(spark, configure, plan_of):
+    """Whether computing a result makes Spark split a skewed join, which here it does from 20 kB on."""
+    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    configure({f"spark.sql.adaptive.{name}": "20k" for name in sizes} | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    executions = spark._jsparkSession.sharedState().statusStore()
+
+    def recent() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = executions.executionsList().takeRight(30)
+        return [found.apply(position) for position in range(found.size())]
+
+    def check(compute) -> bool:
+        earlier = {execution.executionId() for execution in recent()}
+        result = compute()
+        result.toArrow()
+        steps = [run.physicalPlanDescription() for run in recent() if run.executionId() not in earlier]
+        return any("skew=true" in plan for plan in [*steps, plan_of(result)])
+
+    return check
+
+
+def with_hot_key(spark, name: str):
+    """Rows numbered by ``id``, a third of which share one key."""
+    hot = F.when(F.xxhash64("id") % 3 == 0, 1).otherwise(F.col("id"))
+    return spark.range(90_000, numPartitions=8).withColumn(name, hot)
+
+
+def test_a_hot_order_is_split_in_the_retail_join(spark, tables, splits_a_hot_key):
+    others = dict.fromkeys(["l_linenumber", "l_quantity", "l_extendedprice"], F.col("id"))
+    lines = with_hot_key(spark, "l_orderkey").withColumns({**others, "l_suppkey": F.col("id") % 100})
+    dimensions = [load_table(spark, tables, name) for name in ("orders", "supplier", "nation")]
+    assert splits_a_hot_key(lambda: from_warehouse(lines, *dimensions))
+
+
+def test_a_node_that_many_wait_for_is_split_in_the_cycle_search(spark, splits_a_hot_key):
+    assert splits_a_hot_key(lambda: find_deadlocks(with_hot_key(spark, "whom"), "id", "whom"))
+
+
+@pytest.mark.parametrize("job, kind", [(answer_fetches, "get"), (lock_waits, "update")])
+def test_a_hot_transaction_is_split_in_the_ledger_joins(spark, tables, splits_a_hot_key, job, kind):
+    user = F.col("transaction_id" if kind == "get" else "id")
+    columns = {"request_id": F.xxhash64("id"), "request_kind": F.lit(kind), "user_id": user}
+    requests = with_hot_key(spark, "transaction_id").withColumns(columns)
+    assert splits_a_hot_key(lambda: job(load_table(spark, tables, "ledger_transactions"), requests))
+
+
 def test_few_changes_are_broadcast_past_a_large_keyed_table(spark, frame, tmp_path, plan_of):
     table = KeyedTable(spark, str(tmp_path), "k bigint, v bigint", ["k"])
     table.upsert(spark.range(50_000).select(F.col("id").alias("k"), F.xxhash64("id").alias("v")))
