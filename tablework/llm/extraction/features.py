@@ -26,6 +26,8 @@ ROLE_WORDS = {
 _ROLES = {word: number for number, words in enumerate(ROLE_WORDS.values()) for word in words.split()}
 _ARTICLE = _ROLES["article"]
 _TAGS = {tag: number for number, tag in enumerate([ROOT, TEXT, *BLOCK_TAGS])}
+# A name such as "has-sidebar" says what lies near an element, not what it is.
+_LAYOUT_REMARK = re.compile(r"\b(?:has|no|with|without)[-_][\w-]+")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SENTENCE_ENDS = tuple(".!?…。\"”»)")
 _LENGTH_STEPS = (1, 15, 40, 100, 250, 800)
@@ -76,10 +78,12 @@ class Forest:
         def share_step(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
             return np.digitize(part / np.maximum(whole, 1), _SHARE_STEPS)
 
-        # A wrapper such as class="has-sidebar" is told from real furniture by holding the headline and most prose.
+        # A wrapper such as class="nav-open" is told from real furniture by holding the headline and most prose,
+        # or else by holding a whole page with further named parts.
         prose = chars - link_chars
         has_landmark = self.subtree_sums(np.isin(tag, [_TAGS["h1"], _TAGS["main"]])) > 0
-        is_wrapper = has_landmark & (2 * prose > self.of_page(prose)) | (20 * chars > 19 * self.of_page(chars))
+        is_whole_page = (chars == self.of_page(chars)) & (self.subtree_sums(role > 0) > 1)
+        is_wrapper = has_landmark & (2 * prose > self.of_page(prose)) | is_whole_page
         heads_article = (role == _ROLES["header"]) & has_landmark & self._within(role == _ARTICLE)
         in_furniture = self._within((role > _ARTICLE) & ~is_wrapper & ~heads_article)
 
@@ -120,5 +124,5 @@ def levels_of(parent: np.ndarray) -> list[np.ndarray]:
 
 def _role(tag: str, names: str) -> int:
     """An article or main element keeps its role whatever else its classes say, unless it is a comment or an advert."""
-    role = max(_ROLES.get(word.lower(), 0) for word in (tag, *_NAME_WORDS.findall(names)))
+    role = max(_ROLES.get(word.lower(), 0) for word in (tag, *_NAME_WORDS.findall(_LAYOUT_REMARK.sub("", names))))
     return _ARTICLE if tag in ("article", "main") and role not in (_ROLES["comment"], _ROLES["ad"]) else role
