@@ -45,7 +45,7 @@ def is_complete_jpeg(data: bytes) -> bool:
 
 
 def _entropy_coded(levels: np.ndarray) -> bytes:
-    """One code word per DC level and non-zero AC level: the zeros before it, its size, its value, and the block's end."""
+    """A code word per DC level and non-zero AC level: the zeros before it, its size and value, and the block's end."""
     places = np.flatnonzero((levels != 0) | (np.arange(len(levels)) % 64 == 0))
     values, is_dc = levels[places], places % 64 == 0
     sizes = np.frexp(values)[1].astype(np.int64)

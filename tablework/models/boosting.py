@@ -132,10 +132,11 @@ def _grow_trees(blocks: Blocks, how: Boosting, feature_count: int) -> Iterator[t
     for _ in range(how.trees):
         offered = np.sort(random.permutation(feature_count)[: max(1, int(how.feature_share * feature_count))])
         # Multiplied by an odd number, the rows' random keys fall into a new random order.
-        draw = random.integers(2**32, dtype=np.uint32) | 1
+        sampling = random.integers(2**32, dtype=np.uint32) | 1, how.row_share
         features, thresholds, gains, histograms = [], [], [], None
         for _ in range(how.depth):
-            sums = blocks.sum(partial(_left_histograms, features, thresholds, offered, draw, how.row_share, how.classify))
+            # Tasks get plain values; a class would be pickled anew for every pass.
+            sums = blocks.sum(partial(_left_histograms, features, thresholds, offered, sampling, how.classify))
             left = sums[1:].reshape(2, -1, len(offered), _BINS)
             # A right child has what its parent has beyond the left one.
             children = left if histograms is None else np.stack([left, histograms - left], axis=2)
@@ -176,11 +177,11 @@ def _leaves(features: list[int], thresholds: list[float], columns: np.ndarray) -
 
 
 def _left_histograms(
-    features: list[int], thresholds: list[int], offered: np.ndarray, draw: int, share: float, classify: bool, block: _Block
+    features: list[int], thresholds: list[int], offered: np.ndarray, sampling: tuple, classify: bool, block: _Block
 ) -> np.ndarray:
     """The squared error of all rows, then the drawn rows' weights and residuals by left leaf, feature and bin."""
     bins, labels, scores, row_keys = block
-    estimates = logistic(scores) if classify else scores
+    (draw, share), estimates = sampling, logistic(scores) if classify else scores
     residuals, leaves = labels - estimates, _leaves(features, thresholds, bins)
     rows = np.flatnonzero((row_keys * draw < share * 2**32) & (leaves & 1 == 0))
     amounts = estimates[rows] * (1 - estimates[rows]) if classify else None, residuals[rows]

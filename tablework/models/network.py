@@ -95,7 +95,12 @@ class Network:
 
 
 def train_epoch(
-    blocks: Blocks, prepare: Callable[[Examples], np.ndarray], network: Network, settings: Settings, rate: float, epoch: int
+    blocks: Blocks,
+    prepare: Callable[[Examples], np.ndarray],
+    network: Network,
+    settings: Settings,
+    rate: float,
+    epoch: int,
 ) -> tuple[Network, float]:
     """The network after it has seen every row once, as ``prepare`` presents it, and the mean loss on the way."""
     rows_seen, loss_sum = 0, 0.0

@@ -16,9 +16,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablework.session import task_count
 
-PATCHES = pa.schema(
-    [*[(name, pa.int64()) for name in ("pair_id", "size", "first_row", "first_column", "width")], ("doubles", pa.binary())]
-)
+_PLACE = ("pair_id", "size", "first_row", "first_column", "width")
+PATCHES = pa.schema({**dict.fromkeys(_PLACE, pa.int64()), "doubles": pa.binary()})
 DOUBLE = np.dtype("<f8")
 
 
@@ -56,13 +55,14 @@ def multiply_patches(left: DataFrame, right: DataFrame, block_size: int, band_ro
     """
     row_block, column_block = (F.expr(f"{name} div {block_size}") for name in ("first_row", "first_column"))
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(size - 1) div {block_size}")))
-    lefts = left.withColumns({"i": row_block, "k": column_block, "is_left": F.lit(True)}).withColumn("j", every_block)
-    rights = right.withColumns({"j": column_block, "k": row_block, "is_left": F.lit(False)}).withColumn("i", every_block)
+    lefts = left.withColumns({"i": row_block, "k": column_block, "j": every_block, "is_left": F.lit(True)})
+    rights = right.withColumns({"k": row_block, "j": column_block, "i": every_block, "is_left": F.lit(False)})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         patches = (patch for batch in batches for patch in batch.to_pylist())
         for (pair_id, size, i, j), factors in groupby(patches, itemgetter("pair_id", "size", "i", "j")):
-            block = sum(_term(list(meeting), size, block_size, i, j, k) for k, meeting in groupby(factors, itemgetter("k")))
+            meetings = groupby(factors, itemgetter("k"))
+            block = sum(_term(list(meeting), size, block_size, i, j, k) for k, meeting in meetings)
             yield cut_into_patches(pair_id, size, (i * block_size, j * block_size), block, (band_rows(size), size))
 
     return (

@@ -38,11 +38,13 @@ class Leaves:
         self._points = points
         self._members = np.split(order, np.flatnonzero(np.diff(leaf[order], prepend=-1)))[1:]
 
-    def search(self, queries: np.ndarray, k: int, radius: np.ndarray, tolerance: float, probes: int | None) -> Candidates:
+    def search(
+        self, queries: np.ndarray, k: int, radius: np.ndarray, tolerance: float, probes: int | None
+    ) -> Candidates:
         """All points that may be among a query's ``k`` nearest within its radius, or tie with them.
 
         A query takes its leaves nearest first, in waves of 1, 4, 16 ... leaves. After each wave its radius shrinks to
-        its ``k``-th candidate, and leaves beyond the radius are never opened. With ``probes`` it opens no more than these.
+        its ``k``-th candidate, and leaves beyond the radius are never opened. ``probes`` limits how many it opens.
         """
         gaps = self._gaps(queries)
         turns = np.argsort(np.argsort(gaps, axis=0, kind="stable"), axis=0)
@@ -84,7 +86,8 @@ class Selection:
 
     def radius(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
         """For each query a distance within which lie ``k`` of the points and all that tie with them."""
-        return np.concatenate([found.radius for _, found in self._search(queries, points, np.full(len(queries), np.inf))])
+        unlimited = np.full(len(queries), np.inf)
+        return np.concatenate([found.radius for _, found in self._search(queries, points, unlimited)])
 
     def closest(self, queries: pa.Table, points: pa.Table) -> pa.Table:
         """Each query's nearest points, as far as they lie within its ``radius`` if it has one."""
@@ -103,7 +106,9 @@ class Selection:
         candidates = [gathered[name].combine_chunks().flatten() for name in ("ids", "labels", "distances")]
         return self._best(gathered, query, *candidates)
 
-    def _search(self, queries: np.ndarray, points: np.ndarray, radius: np.ndarray) -> Iterator[tuple[slice, Candidates]]:
+    def _search(
+        self, queries: np.ndarray, points: np.ndarray, radius: np.ndarray
+    ) -> Iterator[tuple[slice, Candidates]]:
         leaves = Leaves(points)
         for start in range(0, len(queries), _QUERIES_PER_SEARCH):
             rows = slice(start, start + _QUERIES_PER_SEARCH)

@@ -7,7 +7,7 @@ from tablework.operators.cycles import find_deadlocks
 
 
 def lock_waits(transactions: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each ``user_id``, the owner of the last row of somebody else's that they asked to change, as ``waits_for``."""
+    """Each ``user_id`` ``waits_for`` the owner of the last row of somebody else's that they asked to change."""
     owners = transactions.select("transaction_id", F.col("user_id").alias("owner"))
     return (
         requests.where(F.col("request_kind").isin("update", "delete"))

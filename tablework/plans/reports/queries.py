@@ -1,5 +1,7 @@
 """The report export, from a folder with the weather, ledger, crop and image tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablework.plans.crops.merge import merge_exports
@@ -17,17 +19,14 @@ from tablework.sources.versions import publish_parquet
 def stored_reports_export(spark: SparkSession, tables: str) -> DataFrame:
     """Fill the live, transaction, user and merged crop tables, and export all reports from what is stored."""
     home = scratch_folder(spark, "reports")
-    opening, requests, crops, lookups, entries, files = (
-        load_table(spark, tables, name)
-        for name in ("ledger_transactions", "ledger_requests", "crop_stats", "lookup_entries", "xray_entries", "xray_files")
-    )
+    table = partial(load_table, spark, tables)
     realtime, users = open_live_table(spark, home, "weather_realtime"), open_users(spark, f"{home}/users")
     transactions, merged, *_ = concurrently(
         spark,
-        lambda: open_transactions(spark, f"{home}/transactions", opening),
-        lambda: publish_parquet(merge_exports(crops), f"{home}/crops"),
+        lambda: open_transactions(spark, f"{home}/transactions", table("ledger_transactions")),
+        lambda: publish_parquet(merge_exports(table("crop_stats")), f"{home}/crops"),
         lambda: realtime.upsert(decode_messages(spread(load_messages(spark, tables)))),
-        lambda: users.upsert(accepted_sign_ups(requests)),
+        lambda: users.upsert(accepted_sign_ups(table("ledger_requests"))),
     )
-    stored = realtime.read(), transactions.read(), users.read(), merged
-    return export_reports(*stored, lookups, entries, TableStore(files), f"{home}/reports")
+    stored = realtime.read(), transactions.read(), users.read(), merged, table("lookup_entries")
+    return export_reports(*stored, table("xray_entries"), TableStore(table("xray_files")), f"{home}/reports")

@@ -44,7 +44,8 @@ def workbook_customer_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _import(spark: SparkSession, tables: str, home: str) -> DataFrame:
-    return import_workbooks(TableStore(load_table(spark, tables, "retail_workbooks")), f"{home}/lines", f"{home}/report")
+    workbooks = TableStore(load_table(spark, tables, "retail_workbooks"))
+    return import_workbooks(workbooks, f"{home}/lines", f"{home}/report")
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:

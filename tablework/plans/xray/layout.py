@@ -24,4 +24,5 @@ def source_images(paths: DataFrame) -> DataFrame:
 def list_members(store: FileStore) -> DataFrame:
     """Each ``image_index`` that a ``train_val`` or ``test`` list file names, once per ``list_name``."""
     lines = store.lines(F.col("file_path").rlike(_LIST_FILE))
-    return lines.select("line", F.regexp_extract("file_path", _LIST_FILE, 1)).toDF("image_index", "list_name").distinct()
+    list_name = F.regexp_extract("file_path", _LIST_FILE, 1).alias("list_name")
+    return lines.select(F.col("line").alias("image_index"), list_name).distinct()

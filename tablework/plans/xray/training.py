@@ -149,8 +149,8 @@ def run_network(spark: SparkSession, pixel_store_path: str, run_path: str, thres
     pictures = resize_pictures(stored.where("failure is null"), math.isqrt(network.sizes[0] // 3), bilinear)
     scored = _with_scores(pictures, network).unionByName(stored.where("failure is not null"), allowMissingColumns=True)
     flagged = F.zip_with("scores", F.lit(list(FINDINGS)), lambda value, name: F.when(value >= threshold, name))
-    status, findings = F.coalesce("failure", F.lit("scored")).alias("status"), F.array_compact(flagged).alias("findings")
-    return scored.select("file_name", "file_path", status, "scores", findings)
+    status = F.coalesce("failure", F.lit("scored")).alias("status")
+    return scored.select("file_name", "file_path", status, "scores", F.array_compact(flagged).alias("findings"))
 
 
 def best_epoch(history: list[Epoch]) -> Epoch:

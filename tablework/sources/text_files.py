@@ -72,7 +72,8 @@ def with_split_text(splits: DataFrame, folder: str, line_end: str = LINE_END) ->
                     texts, held = [], 0
 
     dealt = splits.repartition(task_count(spark), "file_path", "start")
-    return dealt.mapInArrow(read, f"{splits.schema.toDDL()}, text binary").withColumn("text", F.col("text").cast("string"))
+    raw = dealt.mapInArrow(read, f"{splits.schema.toDDL()}, text binary")
+    return raw.withColumn("text", F.col("text").cast("string"))
 
 
 def number_lines(splits: DataFrame, folder: str) -> DataFrame:

@@ -68,7 +68,8 @@ def read_workbooks(store: FileStore, schema: str) -> Workbooks:
                 try:
                     yield from list(_parse_workbook(path, ZipFile(io.BytesIO(content.as_py())), headings))
                 except _DAMAGE:
-                    yield pa.RecordBatch.from_pylist([{"file_path": path, "status": "damaged", "row_count": 0}], _PARSED)
+                    report = {"file_path": path, "status": "damaged", "row_count": 0}
+                    yield pa.RecordBatch.from_pylist([report], _PARSED)
 
     files = store.with_bytes(store.paths().where(has_suffix("file_path", [".xlsx"])))
     parsed = materialize_as_table(files.mapInArrow(parse, from_arrow_schema(_PARSED)), "workbooks")
@@ -112,7 +113,8 @@ def _parse_workbook(path: str, workbook: ZipFile, headings: Sequence[str]) -> It
             ]
             row_count += len(records)
             yield pa.RecordBatch.from_pylist(records, _PARSED)
-        report = {"status": "read" if any(columns) else "no_headings", "row_count": row_count, "missing_headings": missing}
+        status = "read" if any(columns) else "no_headings"
+        report = {"status": status, "row_count": row_count, "missing_headings": missing}
         yield pa.RecordBatch.from_pylist([place | report], _PARSED)
 
 

@@ -69,8 +69,11 @@ def large(spark, data_folder):
 
 def test_the_exact_search_compares_a_falling_share_of_the_pairs(large):
     (x, _), (test_x, _) = arrays(large, "train"), arrays(large, "test")
-    found = {size: Leaves(x[:size]).search(test_x[:500], 30, np.full(500, np.inf), 0, None) for size in (1000, 4000, 16000)}
-    shares = [candidates.comparisons / (500 * size) for size, candidates in found.items()]
+
+    def share(size: int) -> float:
+        return Leaves(x[:size]).search(test_x[:500], 30, np.full(500, np.inf), 0, None).comparisons / (500 * size)
+
+    shares = list(map(share, (1_000, 4_000, 16_000)))
     assert shares == sorted(shares, reverse=True) and shares[-1] < 0.4
 
 

@@ -80,7 +80,7 @@ def test_customers_who_are_each_their_own_segment_have_no_axes(frame):
 
 
 def test_imported_workbooks_are_accounted_for_and_feed_the_customer_totals(spark, tables):
-    files = {path: data for path, data in tuples(load_table(spark, tables, "retail_workbooks")) if path[-5:].lower() == ".xlsx"}
+    files = dict(tuples(load_table(spark, tables, "retail_workbooks").where("file_path ilike '%.xlsx'")))
     report, lines = retail.workbook_report(spark, tables).toPandas(), retail.workbook_import(spark, tables)
     assert set(report.file_path) == set(files) and report.row_count.sum() == lines.count() and report.sheet_no.max() > 1
     damaged = {path for path, data in files.items() if not is_zipfile(io.BytesIO(data))}

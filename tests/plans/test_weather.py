@@ -119,7 +119,8 @@ def test_a_topic_is_chosen_by_its_address():
 
 def test_kafka_is_asked_for_the_right_records_and_sent_the_right_columns(frame):
     topic, session, messages = KafkaTopic("broker:9092", "weather"), Mock(), Mock()
-    session.readStream.load.return_value = frame([(b"a", b"{}", 3, 7)], "key binary, value binary, partition int, offset long")
+    delivered = frame([(b"a", b"{}", 3, 7)], "key binary, value binary, partition int, offset long")
+    session.readStream.load.return_value = delivered
     assert records(topic.subscribe(session)) == [{"key": "a", "value": "{}", "offset": 7}]
     servers = {"kafka.bootstrap.servers": "broker:9092"}
     session.readStream.load.assert_called_once_with(

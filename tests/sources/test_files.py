@@ -125,7 +125,8 @@ def test_workbook_cells_are_matched_by_heading_and_typed(spark, tmp_path):
     write_workbook(tmp_path / "c.xlsx", heading + "<row><c><v>4</v></c></row>", shared=names, further_rows="<row>")
     (tmp_path / "d.xlsx").write_bytes((tmp_path / "a.xlsx").read_bytes()[:-30])
 
-    rows, report = read_workbooks(FolderStore(spark, str(tmp_path)), "id bigint, at timestamp_ntz, item string, x double")
+    store = FolderStore(spark, str(tmp_path))
+    rows, report = read_workbooks(store, "id bigint, at timestamp_ntz, item string, x double")
     assert tuples(rows) == [
         ("a.xlsx", 1, 3, 17850, datetime(2010, 12, 1, 8, 26), "Tea & cups", None),
         ("a.xlsx", 1, 4, None, None, None, None),
