@@ -15,7 +15,9 @@ ROLE_WORDS = {
     "article": "article articlebody content entry main post prose story",
     "heading": "header masthead",
     "navigation": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination skip toc toolbar topbar",
-    "margin": "aside complementary popular rail recommended related share sharing side sidebar social tags trending widget",
+    "margin": (
+        "aside complementary popular rail recommended related share sharing side sidebar social tags trending widget"
+    ),
     "footer": "colophon contentinfo copyright foot footer legal",
     "notice": "alert banner consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
     "advert": "ad ads adsbygoogle adv advert advertisement advertising adverts promo promotion sponsor sponsored",

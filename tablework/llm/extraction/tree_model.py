@@ -51,8 +51,8 @@ def fit_weights(trees: Trees, labels: np.ndarray, feature_count: int, ridge: flo
     """The weights under which the labelled trees are most likely, less a ridge penalty."""
 
     def feature_totals(cases: np.ndarray) -> np.ndarray:
-        per_case = [sum(np.bincount(column, case, feature_count) for column in trees.features.T) for case in cases.T[1:]]
-        return np.column_stack(per_case).ravel()
+        totals = [sum(np.bincount(column, case, feature_count) for column in trees.features.T) for case in cases.T[1:]]
+        return np.column_stack(totals).ravel()
 
     observed = feature_totals(np.eye(4)[2 * np.append(labels, 0)[trees.parent] + labels])
 

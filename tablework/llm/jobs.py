@@ -49,7 +49,9 @@ def deduplicate(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     return drop_near_duplicates(docs, similarity)
 
 
-def mix(docs: DataFrame, weights_file: str, budget_share: float = 1.0, most_epochs: int = 1, seed: int = 0) -> DataFrame:
+def mix(
+    docs: DataFrame, weights_file: str, budget_share: float = 1.0, most_epochs: int = 1, seed: int = 0
+) -> DataFrame:
     """Draw a budget of words by the weights in a JSON file that maps each level's column to its weights, root first."""
     levels = [Level(*level) for level in Location(docs.sparkSession, weights_file).read_json().items()]
     return mix_sources(docs, Mixture(levels, None, budget_share, most_epochs), stages.word_count(), seed=seed)

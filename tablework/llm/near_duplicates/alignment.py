@@ -31,7 +31,8 @@ def within_edits(left: pa.Array, right: pa.Array, bands: np.ndarray) -> np.ndarr
     left_tokens, right_tokens = lefts.hashes(), rights.hashes()
     possible = np.abs(lefts.counts - rights.counts) <= bands
     for pair in np.flatnonzero(possible & (bands >= _WIDE_BAND)):
-        one, other = left_tokens[slice(*lefts.first[pair : pair + 2])], right_tokens[slice(*rights.first[pair : pair + 2])]
+        one = left_tokens[lefts.first[pair] : lefts.first[pair + 1]]
+        other = right_tokens[rights.first[pair] : rights.first[pair + 1]]
         possible[pair] = max(len(one), len(other)) - _common_words(one, other) <= bands[pair]
 
     aligned = np.zeros(len(bands), bool)

@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from tablework.llm import arrays
 
-MATCHES = "query_id bigint, vec_id bigint, score double"
+MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 _PRODUCT_CELLS = 2**21
 # More than a matrix product can differ from the cosine as it is finally computed.
@@ -71,4 +71,4 @@ def _rank(queries: Vectors, candidates: Vectors, units: np.ndarray, count: int)
         candidate_squares += right * right
     scores = products / (np.sqrt(query_squares) * np.sqrt(candidate_squares))
     best = np.lexsort([candidates.ids[candidate], -scores, query])[arrays.ranges(0, np.bincount(query)) < count]
-    return pa.table({"query_id": queries.ids[query[best]], "vec_id": candidates.ids[candidate[best]], "score": scores[best]})
+    return pa.table([queries.ids[query[best]], candidates.ids[candidate[best]], scores[best]], schema=MATCHES)

@@ -105,7 +105,8 @@ def _train(sample: np.ndarray, labels: np.ndarray, partitions: int, random: np.r
     """Minimise the cross-entropy with each row's several labels, by Adam with a falling rate."""
     centre, width = sample.mean(axis=0), sample.shape[1] + 1
     hidden = random.standard_normal((width, _HIDDEN_UNITS)) / math.sqrt(width)
-    router = Router(centre, 1 / max((sample - centre).std(), 1e-6), hidden, np.zeros((width + _HIDDEN_UNITS, partitions)))
+    output = np.zeros((width + _HIDDEN_UNITS, partitions))
+    router = Router(centre, 1 / max((sample - centre).std(), 1e-6), hidden, output)
     layers = router.hidden, router.output
     means, squares = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
     for step in range(1, _TRAINING_STEPS + 1):

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablework.llm import arrays
 from tablework.llm.frames import store
@@ -31,7 +32,7 @@ _TILE = ("partition", "row_block", "query_block")
 
 
 class VectorIndex(NamedTuple):
-    """The stored rows with ``id``, ``vector`` and ``partition``, the rows per partition, and the router, if any rows."""
+    """The stored ``id``, ``vector`` and ``partition``, the rows per partition, and the router; None without rows."""
 
     rows: DataFrame
     sizes: np.ndarray
@@ -97,13 +98,14 @@ def calibrate_probes(
             homes = pa.table({"vec_id": batch["id"], "partition": batch["partition"]})
             yield from best_matches(trial, Vectors.of(batch, width), count).join(homes, "vec_id").to_batches()
 
-    truth = _ranked(index.rows.mapInArrow(brute_force, f"{MATCHES}, partition int"), count).toArrow()
+    located = from_arrow_schema(MATCHES).add("partition", "integer")
+    truth = _ranked(index.rows.mapInArrow(brute_force, located), count).toArrow()
     if not len(truth):
         return 1
     turns = np.argsort(router.rankings(trial.units()), axis=1) + 1
     needed = np.sort(turns[np.searchsorted(trial.ids, truth["query_id"]), truth["partition"].to_numpy()])
     probes = int(needed[math.ceil(recall * len(needed)) - 1])
-    log.info("Probing %d of %d partitions gives a recall of %.3f.", probes, router.partitions, np.mean(needed <= probes))
+    log.info("%d of %d partitions give a recall of %.3f.", probes, router.partitions, np.mean(needed <= probes))
     return probes
 
 
@@ -125,7 +127,7 @@ def search(
     """
     spark, router, sizes, width = queries.sparkSession, index.router, index.sizes, index.width
     if router is None:
-        return _ranked(small_table(spark, [], MATCHES), count)
+        return _ranked(small_table(spark, [], from_arrow_schema(MATCHES)), count)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +139,7 @@ def search(
 
     def rerank(asking: pa.Table, candidates: pa.Table) -> pa.Table:
         if not len(asking) or not len(candidates):
-            return pa.table({"query_id": np.zeros(0, int), "vec_id": np.zeros(0, int), "score": np.zeros(0)})
+            return MATCHES.empty_table()
         return best_matches(Vectors.of(asking, width), Vectors.of(candidates, width), count)
 
     usable = _usable(queries, id_column, vector_column).where(F.size("vector") <= width)
@@ -150,7 +152,7 @@ def search(
         index.rows.withColumn("row_block", _one_of(row_blocks)).withColumn("query_block", _each_of(query_blocks)),
     ]
     asking, candidates = (side.repartition(task_count(spark), *_TILE).groupBy(*_TILE) for side in sides)
-    return _ranked(asking.cogroup(candidates).applyInArrow(rerank, MATCHES), count)
+    return _ranked(asking.cogroup(candidates).applyInArrow(rerank, from_arrow_schema(MATCHES)), count)
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:

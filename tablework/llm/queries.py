@@ -81,7 +81,7 @@ def shard_assignment(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
-    """The nearest embeddings of those whose id is divisible by 50, probing as far as a measured recall of 0.95 needs."""
+    """The nearest embeddings of those whose id is divisible by 50, at a measured recall of 0.95."""
     embeddings = load_table(spark, tables, "embeddings")
     index, asking = build_index(embeddings), embeddings.where("vec_id % 50 = 0")
     return search(index, asking, NEIGHBOURS, calibrate_probes(index, asking, NEIGHBOURS))

@@ -1,8 +1,8 @@
 """A toxicity classifier that is trained not to care which group of people a sentence names.
 
-A passage's log-odds are an intercept plus a weight for each of its terms: the lower-cased words, and the stems that they
-share with their inflections. A text is as toxic as its worst passage, and weights are sparse and never negative. So a
-long text neither adds up stray ambiguous words nor dilutes an insult.
+A passage's log-odds are an intercept plus a weight for each of its terms: the lower-cased words, and the stems that
+they share with their inflections. A text is as toxic as its worst passage, and weights are sparse and never negative.
+So a long text neither adds up stray ambiguous words nor dilutes an insult.
 """
 
 from collections.abc import Iterator, Sequence
@@ -71,7 +71,7 @@ def train_toxicity_model(
     sample = store(labelled_sample(docs, labels, label_column, most_rows, seed, id_column, text_column), "labelled")
     terms = _telling_terms(sample, most_terms)
     schema = "block array<bigint>, term array<bigint>, count array<bigint>"
-    examples = with_batch_columns(sample, [F.col("text")], lambda texts: _Mentions.in_texts(texts, terms).lists(), schema)
+    examples = with_batch_columns(sample, [F.col("text")], lambda part: _Mentions.in_texts(part, terms).lists(), schema)
     documents = examples.drop("text").toArrow().sort_by("id")
     swaps = _swap_differences(sample, terms, IdentitySwaps(identity_terms)).toArrow()
     return ToxicityModel(terms, *_fit(documents, swaps, len(terms), swap_penalty, lasso))
@@ -104,7 +104,8 @@ class _Mentions(NamedTuple):
         term = pc.index_in(pa.array(hashes), pa.array(terms)).fill_null(-1).to_numpy()
         known = np.flatnonzero(term >= 0)
         shape = len(texts), place.max(initial=0) // _BLOCK_WORDS + 1, max(len(terms), 1)
-        cells, count = np.unique_counts(np.ravel_multi_index((text[known], place[known] // _BLOCK_WORDS, term[known]), shape))
+        mentioned = np.ravel_multi_index((text[known], place[known] // _BLOCK_WORDS, term[known]), shape)
+        cells, count = np.unique_counts(mentioned)
         text, block, term = np.unravel_index(cells, shape)
         return cls(np.searchsorted(text, np.arange(len(texts) + 1)), block, term, np.minimum(count, _MOST_MENTIONS))
 

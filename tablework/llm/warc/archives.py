@@ -110,9 +110,11 @@ def coalesce_extents(extents: Iterable[Extent], gap_bytes: int, read_bytes: int)
     """Group sorted (file, offset, length) into runs that one read each can fetch."""
     run: list[Extent] = []
     for file, offset, length in extents:
-        if run and (file != run[0][0] or offset - sum(run[-1][1:]) > gap_bytes or offset + length - run[0][1] > read_bytes):
-            yield run
-            run = []
+        if run:
+            (run_file, start, _), (_, last, last_length) = run[0], run[-1]
+            if file != run_file or offset - last - last_length > gap_bytes or offset + length - start > read_bytes:
+                yield run
+                run = []
         run.append((file, offset, length))
     if run:
         yield run

@@ -51,7 +51,8 @@ def test_samples_follow_the_law_of_drawing_without_replacement(frame, processor,
     chances, trials = all_segmentations(processor, vocabulary, "in a", 0.2), 20_000
     docs = frame([(number, "in a") for number in range(trials)], DOCUMENTS)
     rows = records(sample_segmentations(docs, vocabulary, samples=3, alpha=0.2))
-    seconds = {path: sum(p * q / (1 - q) for first, q in chances.items() if first != path) for path, p in chances.items()}
+    odds = {path: chance / (1 - chance) for path, chance in chances.items()}
+    seconds = {path: chance * (sum(odds.values()) - odds[path]) for path, chance in chances.items()}
     for sample, expected in enumerate([chances, seconds]):
         drawn = Counter(tuple(row["piece_ids"]) for row in rows if row["sample"] == sample)
         assert {path: drawn[path] / trials for path in chances} == pytest.approx(expected, abs=0.012)

@@ -34,7 +34,8 @@ def test_probabilities_are_calibrated_under_label_noise(frame):
     texts = [prose(number, 60).upper() if number % 2 else prose(number, 60) for number in range(2_200)]
     labels = [(number, int(generator.random() < (0.2 if number % 2 else 0.9))) for number in range(2_000)]
     docs = frame(enumerate(texts), DOCUMENTS)
-    rows = records(assess_quality(docs.where("doc_id >= 2000"), train_quality_model(docs, frame(labels, LABELS))), "doc_id")
+    model = train_quality_model(docs, frame(labels, LABELS))
+    rows = records(assess_quality(docs.where("doc_id >= 2000"), model), "doc_id")
     chances = np.array([row["quality_probability"] for row in rows])
     assert [chances[::2].mean(), chances[1::2].mean()] == pytest.approx([0.9, 0.2], abs=0.1)
 

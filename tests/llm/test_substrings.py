@@ -47,9 +47,9 @@ def test_odd_rows(frame):
     long_text, twice = prose(1, 300_000), prose(2, 40)
     rows = [(1, None), (2, ""), (None, twice), (None, twice), (3, f"{long_text} {twice}"), (3, prose(3, 40))]
     docs = frame([(*row, "own", "own") for row in rows], f"{DOCUMENTS}, found_key string, n_words string")
-    assert tuples(remove_repeated_passages(docs).drop("removed_spans")) == sorted(
-        [(1, None, "own", 0, 0), (2, "", "own", 0, 0), (3, long_text, "own", 300_040, 40), (3, prose(3, 40), "own", 40, 0)]
-    ) + [(None, "", "own", 40, 40)] * 2
+    unchanged = [(1, None, "own", 0, 0), (2, "", "own", 0, 0), (3, prose(3, 40), "own", 40, 0)]
+    expected = sorted([*unchanged, (3, long_text, "own", 300_040, 40)]) + [(None, "", "own", 40, 40)] * 2
+    assert tuples(remove_repeated_passages(docs).drop("removed_spans")) == expected
 
 
 def test_empty_table_and_impossible_window(frame):

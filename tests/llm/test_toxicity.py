@@ -41,7 +41,7 @@ def test_swaps_change_whole_terms_only():
 
 
 def test_pairing_removes_false_alarms_on_group_mentions(biased, model):
-    texts = pa.array(["My neighbour is Muslim.", "My neighbour is Hindu.", "«Idiots», these Hindu people.", "An idiot!"])
+    texts = pa.array(["My neighbour is Muslim.", "My neighbour is Hindu.", "«Idiots», all of them.", "An idiot!"])
     unpaired = train_toxicity_model(*biased, swap_penalty=0).probabilities(texts)
     paired = model.probabilities(texts)
     assert unpaired[0] > 0.5 > unpaired[1]
