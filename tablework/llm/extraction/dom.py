@@ -40,6 +40,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Leading zeros, and digits beyond any character's number, of which Python refuses to convert very many.
+_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 _NAMING_ATTRIBUTES = ("class", "id", "itemprop", "role")
 
 
@@ -101,7 +103,8 @@ class _TreeBuilder:
 
     def add_text(self, raw: str) -> None:
         if not self._stack[-1].hidden and (self._pending or raw.strip()):
-            self._pending.append((unescape(raw), self._stack[-1]))
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+            self._pending.append((text, self._stack[-1]))
 
     def end_block(self) -> None:
         pending, self._pending = self._pending, []

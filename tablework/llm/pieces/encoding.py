@@ -42,7 +42,8 @@ def sample_segmentations(
 
     The draws follow from the seed and the row's id alone, so retries and repeated rows give the same samples; null is
     an id like any other. A text with fewer segmentations returns them all. A null or empty text has one, without
-    pieces. Nothing is shuffled.
+    pieces. Texts of any length are encoded whole; in an unbroken word, a piece ends every 4,096 bytes at the latest.
+    Nothing is shuffled.
     """
     if samples < 1:
         raise ValueError(f"At least one sample must be drawn, not {samples}.")

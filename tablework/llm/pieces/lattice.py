@@ -8,6 +8,8 @@ from tablework.llm import arrays
 from tablework.llm.pieces.vocabulary import Vocabulary
 
 NO_EDGE = -1
+# A part is worked through byte by byte, so one that goes on without a natural cut is ended after this many bytes.
+LONGEST_PART = 4096
 
 
 class Lattice:
@@ -20,10 +22,7 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary, texts: pa.Array, alpha: float):
         data, self.text_offsets = arrays.flat_bytes(texts)
-        cuts = np.ones(len(data) + 1, bool)
-        cuts[1:-1] = ~vocabulary.joinable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        cuts[self.text_offsets] = True
-        part_offsets = np.flatnonzero(cuts)
+        part_offsets = _cuts(vocabulary, data, self.text_offsets)
         parts = arrays.binary_array(data, part_offsets).dictionary_encode()
         data, offsets = arrays.flat_bytes(parts.dictionary)
         self._part_places, self._part_nodes = part_offsets[:-1], offsets[parts.indices.to_numpy()]
@@ -69,7 +68,7 @@ class Lattice:
 
     def sample_path(self, draws: np.ndarray) -> np.ndarray:
         """A path through all texts, in which the uniform draw at a byte chooses the edge that starts there."""
-        path = np.full(len(draws), NO_EDGE)
+        path = np.full(len(draws), NO_EDGE, np.int32)
         nodes, places = self._part_nodes, self._part_places
         while len(nodes):
             edges, drawn = self.first_edge[nodes], draws[places]
@@ -95,8 +94,21 @@ class Lattice:
 
     def alternatives(self, edge: int) -> list[int]:
         """The other edges that leave the same node."""
-        node = self.source[edge]
-        return [other for other in range(self.first_edge[node], self.first_edge[node] + self.degree[node]) if other != edge]
+        first, count = self.first_edge[self.source[edge]], self.degree[self.source[edge]]
+        return [other for other in range(first, first + count) if other != edge]
+
+
+def _cuts(vocabulary: Vocabulary, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Where the parts begin and end, which is never within a character."""
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = ~vocabulary.joinable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    is_cut[text_offsets] = True
+    natural = np.flatnonzero(is_cut)
+    further = (np.diff(natural) - 1) // LONGEST_PART
+    forced = np.repeat(natural[:-1], further) + LONGEST_PART * arrays.ranges(1, further)
+    while (within_character := data[forced] & 0xC0 == 0x80).any():
+        forced -= within_character
+    return np.insert(natural, np.searchsorted(natural, forced), forced)
 
 
 def _matches(vocabulary: Vocabulary, data: np.ndarray, bytes_left: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -76,4 +76,5 @@ class Vocabulary:
         known = np.where((ids >= 0) & (ids < len(self.lengths)), ids, self.unknown_id)
         data, piece_offsets = arrays.flat_bytes(self.spellings.take(known))
         texts = arrays.binary_array(data, piece_offsets[offsets])
-        return pc.if_else(pc.starts_with(texts, self.prefix), pc.binary_replace_slice(texts, 0, len(self.prefix), b""), texts)
+        shortened = pc.binary_replace_slice(texts, 0, len(self.prefix), b"")
+        return pc.if_else(pc.starts_with(texts, self.prefix), shortened, texts)

@@ -126,7 +126,8 @@ def _with_references(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     The repeated payloads are found from digests and stored before the join, so that Spark can split a hot one.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = spread(pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload")))
+    url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
+    rows = spread(pages.select(F.col("page_id").cast("long"), url, payload.alias("payload")))
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     groups = rows.where(F.length("payload") >= revisit_bytes).groupBy("content")
     repeated = groups.agg(F.max("page_id").alias("holder"), F.count("*").alias("copies")).where("copies > 1")

@@ -47,6 +47,7 @@ def model(frame):
         ("<div title='a > b'>1 < 2<p>inner</p>tail</div></div></span>end", ["1 < 2", "inner", "tail", "end"]),
         ("<p hidden>a<p style='display: none'>b<p>c<svg><text>d</text></svg><svg/>e<script>open", ["ce"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul><a href='cut", ["a", "b", "c", "d", "e"]),
+        pytest.param(f"&#{'0' * 5_000}65;&#{'9' * 5_000};", ["A\ufffd"], id="endless references"),
     ],
 )
 def test_blocks(html, blocks):

@@ -79,7 +79,8 @@ def test_samples_depend_on_the_row_key_alone(frame, vocabulary):
 
 
 def test_odd_rows(frame, vocabulary):
-    texts = [None, "", " ", "▁ <s> <0x41>\0\r\n\t😀𒀀 ﬁ  ", "a" * 3_000, prose(1, 200_000), "twice", "twice"]
+    endless_word = "a" * 2_000_000 + "н" * 9_000
+    texts = [None, "", " ", "▁ <s> <0x41>\0\r\n\t😀𒀀 ﬁ  ", endless_word, prose(1, 200_000), "twice", "twice"]
     docs = frame([(None, text, "own", "own") for text in texts], f"{DOCUMENTS}, drawn string, sample string")
     rows = records(decode_pieces(sample_segmentations(docs, vocabulary), vocabulary, text_column="decoded"))
     assert [row["sample"] for row in rows] == [0, 0] + [0, 1] * 6
