@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import percentage, to_hundredths, without_nan
@@ -105,9 +105,11 @@ def ingest_archive(spark: SparkSession, csv_path: str, curated_path: str, multil
     A malformed line is read as a row without a date and dropped. A rerun replaces the whole table.
     ``multiline`` allows line breaks in quoted fields, at the price that a file is no longer split for reading.
     """
-    archive = read_csv(spark, csv_path, ARCHIVE_SCHEMA, multiline)
-    curated = publish_curated(clean_readings(archive), curated_path)
-    log.info("Read %d archive rows and kept %d.", archive.count(), curated.count())
+    archive, seen = read_csv(spark, csv_path, ARCHIVE_SCHEMA, multiline), Observation()
+    curated = publish_curated(clean_readings(archive.observe(seen, F.count("*").alias("rows"))), curated_path)
+    kept = curated.count()
+    # Spark drops the stages of an empty result from the plan, and what they observed with them.
+    log.info("Read %d archive rows and kept %d.", seen.get["rows"] if kept else archive.count(), kept)
     return curated
 
 
