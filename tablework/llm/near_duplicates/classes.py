@@ -4,15 +4,16 @@ Two texts are linked if their edit similarity, ``1 - word edits / words of the l
 class is what links connect. The search takes four steps, none of which pairs up the members of a group:
 
 1. Equal texts become one node, and nodes with a common Order MinHash sketch form a bucket.
-2. Every member of a bucket is aligned with the bucket's leader. This joins a group of near copies of any size.
-3. A bucket that still spans several classes may hide links that pass its leader by. The members of all such buckets
+2. Each node is aligned with the few bucket leaders that it shares most sketches with, and with its partner in any
+   bucket of two. This joins a group of near copies of any size.
+3. A larger bucket that still spans several classes may hide further links. The members of all such buckets
    go through the exact search of :mod:`.segments`, so that no bucket is capped and no link in one is lost.
 4. The links are resolved into connected components.
 
 Per-key results are stored before they are joined back, which lets Spark split the join of a hot bucket or class.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablework.llm.frames import store, text_or_empty, unused_name, with_batch_columns
@@ -25,6 +26,7 @@ from tablework.session import spread
 
 SIMILARITY = 0.8
 
+_LEADERS_TRIED = 3
 _SKETCH_BATCH_BYTES = 2**18
 _ALIGNMENT_BATCH_BYTES = 2**21
 
@@ -100,8 +102,7 @@ def _roots(docs: DataFrame, nodes: DataFrame, similarity: float, id_column: str,
     fetched = rows.join(wanted.select("key", "node", "n_words").hint("merge"), "key").dropDuplicates(["key"])
     texts = store(fetched.drop("key"), "candidate-texts")
 
-    with_leaders = members.where("node <> leader").select("node", F.col("leader").alias("other")).distinct()
-    roots = component_roots(_links(with_leaders, texts, similarity))
+    roots = component_roots(_links(_pairs_with_leaders(members), texts, similarity))
 
     crowded = store(_with_roots(members.where("size > 2").select("sketch", "node"), roots), "crowded-buckets")
     spans = crowded.groupBy("sketch").agg((F.min("root") < F.max("root")).alias("unsettled"))
@@ -120,6 +121,13 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return store(postings.join(store(buckets.where("size > 1"), "buckets").hint("merge"), "sketch"), "bucket-members")
 
 
+def _pairs_with_leaders(members: DataFrame) -> DataFrame:
+    led = members.where("node <> leader").groupBy("node", F.col("leader").alias("other"))
+    pairs = led.agg(F.count("*").alias("common_sketches"), F.min("size").alias("size"))
+    turn = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("common_sketches"), "other"))
+    return pairs.withColumn("turn", turn).where(f"turn <= {_LEADERS_TRIED} or size = 2").select("node", "other")
+
+
 def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose alignment shows them to be similar.
 

@@ -15,69 +15,93 @@ from pyspark.sql import functions as F
 from tablework.llm import arrays
 from tablework.llm.frames import store
 from tablework.llm.near_duplicates.alignment import allowed_edits
-from tablework.llm.words import rolling_hashes, split_words
+from tablework.llm.words import rolling_hashes, split_words, within_texts
 
 # Long segments are rarer, but a text that is largely boilerplate has enough segments of its own only if they are short.
 SEGMENT_WORDS = (1, 2, 3)
 
-_GRAMS = "gram bigint, node bigint, root bigint, n_words bigint, width bigint, place bigint"
+# One row per text and distinct run of words: where the run first and last starts, and how many of the text's
+# consecutive segments of that width it is. ``word_bits`` has one of 64 bits set for each word of the text.
+_GRAMS = (
+    "gram bigint, width bigint, first_place bigint, last_place bigint, segments bigint, "
+    "node bigint, root bigint, n_words bigint, word_bits bigint"
+)
 
 
 def pairs_across_classes(texts: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``other`` of pairs that include every similar pair of texts with different roots.
 
-    ``texts`` has the columns ``node``, ``root`` and ``text``.
+    ``texts`` has the columns ``node``, ``root`` and ``text``. A gram's holders are joined in two parts, the class of a
+    random one of them and the rest, so the members of a large class never meet each other.
     """
     grams = texts.mapInArrow(_word_grams, _GRAMS)
-    spread = grams.groupBy("gram").agg(F.count("*").alias("cost"), (F.min("root") < F.max("root")).alias("crosses"))
-    costs = store(spread.where("crosses").drop("crosses"), "gram-costs")
-    shared = store(grams.join(costs.hint("merge"), "gram"), "shared-grams")
-
-    longer, shorter = store(_rarest_segments(shared, similarity), "segments").alias("longer"), shared.alias("shorter")
-    missing_words = F.col("longer.n_words") - F.col("shorter.n_words")
-    shift = F.col("longer.place") - F.col("shorter.place")
-    least_edits = F.abs(shift) + F.abs(missing_words - shift)
-    matches = shorter.join(
-        longer.hint("merge"),
-        (F.col("longer.gram") == F.col("shorter.gram"))
-        & (F.col("longer.root") != F.col("shorter.root"))
-        & (missing_words >= 0)
-        & (least_edits <= allowed_edits(F.col("longer.n_words"), similarity)),
+    spread = grams.groupBy("gram").agg(
+        F.count("*").alias("cost"),
+        F.min_by("root", F.xxhash64("node")).alias("usual_root"),
+        (F.min("root") < F.max("root")).alias("crosses"),
     )
-    return matches.select("shorter.node", F.col("longer.node").alias("other")).distinct()
+    costs = store(spread.where("crosses").drop("crosses"), "gram-costs")
+    marked = grams.join(costs.hint("merge"), "gram").withColumn("is_usual", F.col("root") == F.col("usual_root"))
+    shared = store(marked.drop("usual_root"), "shared-grams")
+
+    parts = F.explode(F.when(F.col("is_usual"), F.lit([False])).otherwise(F.lit([False, True])))
+    lookups = store(_rarest_segments(shared, similarity).withColumn("is_usual", parts), "segments")
+    matches = shared.alias("shorter").join(lookups.alias("longer").hint("merge"), ["gram", "is_usual"])
+    pairs = matches.where(_may_be_linked(similarity)).select("shorter.node", F.col("longer.node").alias("other"))
+    return pairs.distinct()
+
+
+def _may_be_linked(similarity: float) -> Column:
+    """Whether the lengths, the places of the common segment and the sets of words all leave room for a link."""
+    missing_words = F.expr("longer.n_words - shorter.n_words")
+    too_late = F.expr("longer.first_place - shorter.last_place") - missing_words
+    detour = F.greatest(too_late, F.expr("shorter.first_place - longer.last_place"), F.lit(0))
+    dropped_words = F.expr("bit_count(longer.word_bits & ~shorter.word_bits)")
+    new_words = F.expr("bit_count(shorter.word_bits & ~longer.word_bits)")
+    least_edits = F.greatest(missing_words + 2 * detour, missing_words + new_words, dropped_words)
+    is_near = least_edits <= allowed_edits(F.col("longer.n_words"), similarity)
+    return F.expr("longer.root <> shorter.root") & (missing_words >= 0) & is_near
 
 
 def _word_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.size_bounded_batches(batches, "text"):
         words = split_words(batch["text"])
-        tokens = words.hashes()
+        tokens, word_bits = words.hashes(), np.zeros(len(batch), np.uint64)
+        np.bitwise_or.at(word_bits, arrays.owners(words.counts), 1 << (tokens & 63))
         for width in SEGMENT_WORDS:
             starts, counts = words.windows(width)
-            text = arrays.owners(counts)
+            grams, places = rolling_hashes(tokens, starts, width), arrays.ranges(0, counts)
+            _, first, distinct = np.unique(within_texts(grams, counts), return_index=True, return_inverse=True)
+            text, last_places = arrays.owners(counts)[first], places[first]
+            np.maximum.at(last_places, distinct, places)
             yield pa.record_batch(
                 {
-                    "gram": rolling_hashes(tokens, starts, width).view(np.int64),
+                    "gram": grams[first].view(np.int64),
+                    "width": np.full(len(first), width),
+                    "first_place": places[first],
+                    "last_place": last_places,
+                    "segments": np.bincount(distinct[places % width == 0], minlength=len(first)),
                     "node": batch["node"].take(text),
                     "root": batch["root"].take(text),
                     "n_words": words.counts[text],
-                    "width": np.full(len(text), width),
-                    "place": starts - words.first[text],
+                    "word_bits": word_bits[text].view(np.int64),
                 }
             )
 
 
 def _rarest_segments(shared: DataFrame, similarity: float) -> DataFrame:
-    """The segments that each text must look up, in the width at which they have the fewest occurrences.
+    """The segments that each text must look up, in the width at which they have the fewest holders.
 
     Segments that no other class has count towards the number needed, but need no look-up.
     """
     needed = allowed_edits(F.col("n_words"), similarity) + 1
-    segments = shared.where("place % width = 0")
+    entry = F.struct("cost", "gram", "first_place", "last_place", "is_usual")
+    entries = F.array_repeat(entry, F.col("segments").cast("int"))
     by_rarity = [
-        F.sort_array(F.collect_list(F.when(F.col("width") == width, F.struct("cost", "gram", "place"))))
-        for width in SEGMENT_WORDS
+        F.sort_array(F.flatten(F.collect_list(F.when(F.col("width") == width, entries)))) for width in SEGMENT_WORDS
     ]
-    per_text = segments.groupBy("node", "root", "n_words").agg(F.array(*by_rarity).alias("by_width"))
+    text = ["node", "root", "n_words", "word_bits"]
+    per_text = shared.where("segments > 0").groupBy(text).agg(F.array(*by_rarity).alias("by_width"))
 
     def option(number: int, width: int) -> Column:
         found, available = F.col("by_width")[number], F.expr(f"n_words div {width}")
@@ -86,4 +110,4 @@ def _rarest_segments(shared: DataFrame, similarity: float) -> DataFrame:
         return F.when(available >= needed, F.struct(cost.alias("cost"), lookups.alias("lookups")))
 
     cheapest = F.least(*[option(number, width) for number, width in enumerate(SEGMENT_WORDS)])
-    return per_text.select("node", "root", "n_words", F.inline(cheapest["lookups"])).drop("cost")
+    return per_text.select(*text, F.inline(cheapest["lookups"])).drop("cost").distinct()
