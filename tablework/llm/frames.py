@@ -1,6 +1,7 @@
 """What the corpus operators share on the DataFrame side: stored steps, row keys and columns computed in batches."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,18 +10,37 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablework.llm.arrays import BATCH_BYTES, size_bounded_slices
-from tablework.session import materialize_as_table
+from tablework.session import ScratchTable
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Keep = Callable[[DataFrame, str], DataFrame]
+
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write a step's result to the shared folder, and let Spark drop the shuffle files that led to it."""
+    return _write_step(rows, label).rows
+
+
+@contextmanager
+def intermediate_tables() -> Iterator[Keep]:
+    """Yields a function like :func:`store` whose tables are removed again when the block ends."""
+    with ExitStack() as written:
+
+        def keep(rows: DataFrame, label: str) -> DataFrame:
+            table = _write_step(rows, label)
+            written.callback(table.release)
+            return table.rows
+
+        yield keep
+
+
+def _write_step(rows: DataFrame, label: str) -> ScratchTable:
     settings = rows.sparkSession.conf
     earlier = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize_as_table(rows, label)
+        return ScratchTable(rows, label)
     finally:
         settings.set(_SHUFFLE_CLEANUP, earlier)
 

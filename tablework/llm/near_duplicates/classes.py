@@ -16,7 +16,7 @@ Per-key results are stored before they are joined back, which lets Spark split t
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablework.llm.frames import store, text_or_empty, unused_name, with_batch_columns
+from tablework.llm.frames import Keep, intermediate_tables, store, text_or_empty, with_batch_columns
 from tablework.llm.near_duplicates.alignment import allowed_edits, within_edits
 from tablework.llm.near_duplicates.components import component_roots
 from tablework.llm.near_duplicates.segments import pairs_across_classes
@@ -42,13 +42,12 @@ def near_duplicate_classes(
 
     Whole texts are compared, at any length, and only by their words. Null and empty texts have none and form one
     class. Repeated rows are copies and each get a row. Ids may be null or shared; a class with only null ids has a
-    null id. Other columns are not read.
+    null id. Other columns are not read, and no rows give none.
     """
-    nodes = _distinct_texts(docs, sketcher, id_column, text_column)
-    rooted = store(_with_roots(nodes.drop("sketches"), _roots(docs, nodes, similarity, id_column, text_column)), "nodes")
-    totals = rooted.groupBy("root").agg(F.min("id").alias("class_id"), F.sum("copies").alias("class_size"))
-    classes = rooted.join(store(totals, "classes"), "root").select("digest", "class_id", "class_size")
-    rows = docs.select(F.col(id_column).alias("id"), _digest(text_column).alias("digest"))
+    rows = _with_digests(docs, id_column, text_column)
+    nodes = _classified_texts(rows, similarity, sketcher)
+    totals = nodes.groupBy("root").agg(F.min("id").alias("class_id"), F.sum("copies").alias("class_size"))
+    classes = nodes.join(store(totals, "classes"), "root").select("digest", "class_id", "class_size")
     return rows.join(classes, "digest", "left").select(F.col("id").alias(id_column), "class_id", "class_size")
 
 
@@ -61,64 +60,59 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one whole row of each of the :func:`near_duplicate_classes`: that with the least id, null coming last.
 
-    Rows that tie in their id are told apart by their content.
+    Rows that tie in their id are told apart by their content. All columns come back as they are.
     """
-    nodes = _distinct_texts(docs, sketcher, id_column, text_column)
-    rooted = _with_roots(nodes, _roots(docs, nodes, similarity, id_column, text_column))
-    first = first_per_key(rooted.select("root", "id", "digest"), ["root"], [F.asc_nulls_last("id"), "digest"])
-    key = unused_name(docs, "key")
-    staying = store(first.select(F.struct("id", "digest").alias(key)), "staying")
-    rows = docs.select(_row_key(id_column, text_column).alias(key), F.struct("*").alias("row"))
-    return first_per_key(rows.join(staying, key, "semi"), [key], [F.xxhash64(F.to_json("row"))]).select("row.*")
+    rows = _with_digests(docs, id_column, text_column)
+    first = first_per_key(_classified_texts(rows, similarity, sketcher), ["root"], [F.asc_nulls_last("id"), "digest"])
+    staying = rows.select(_row_key(), "row").join(first.select(_row_key()), "key", "semi")
+    return first_per_key(staying, ["key"], [F.xxhash64(F.to_json("row"))]).select("row.*")
 
 
-def _digest(text_column: str) -> Column:
-    return F.substring(F.unhex(F.sha2(text_or_empty(text_column), 256)), 1, 16)
+def _with_digests(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    rows = docs.select(F.col(id_column), text_or_empty(text_column), F.struct("*")).toDF("id", "text", "row")
+    return rows.withColumn("digest", F.substring(F.unhex(F.sha2("text", 256)), 1, 16))
 
 
-def _row_key(id_column: str, text_column: str) -> Column:
+def _row_key() -> Column:
     """Finds a node's row without gathering its copies. As fields of a struct, null ids match each other."""
-    return F.struct(F.col(id_column).alias("id"), _digest(text_column).alias("digest"))
+    return F.struct("id", "digest").alias("key")
 
 
-def _distinct_texts(docs: DataFrame, sketcher: OrderMinHash, id_column: str, text_column: str) -> DataFrame:
-    """One row per text. Nodes are numbered in the order of their digests, which no partitioning changes."""
-    rows = spread(docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text")))
-    schema = "n_words bigint, sketches array<bigint>"
-    sketched = with_batch_columns(rows, [F.col("text")], sketcher.sketch, schema, _SKETCH_BATCH_BYTES)
-    texts = sketched.groupBy(_digest("text").alias("digest"), "n_words", "sketches").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies")
-    )
-    return store(texts.orderBy("digest").withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
-
-
-def _roots(docs: DataFrame, nodes: DataFrame, similarity: float, id_column: str, text_column: str) -> DataFrame:
-    """``node`` and ``root`` of every node that is linked to a lesser one, directly or not."""
+def _classified_texts(rows: DataFrame, similarity: float, sketcher: OrderMinHash) -> DataFrame:
+    """Per distinct text: its ``digest``, least ``id`` and ``copies``, and the ``root`` that its whole class has."""
     if not 0 < similarity <= 1:
         raise ValueError(f"A similarity lies above 0 and at most at 1, not at {similarity}.")
-    members = _bucket_members(nodes)
-    wanted = nodes.join(members.select("node").distinct(), "node").select(F.struct("id", "digest").alias("key"), "*")
-    rows = docs.select(_row_key(id_column, text_column).alias("key"), text_or_empty(text_column).alias("text"))
-    fetched = rows.join(wanted.select("key", "node", "n_words").hint("merge"), "key").dropDuplicates(["key"])
-    texts = store(fetched.drop("key"), "candidate-texts")
+    with intermediate_tables() as keep:
+        nodes = keep(_sketched_texts(rows, sketcher), "distinct-texts")
+        members = keep(_bucket_members(nodes, keep), "bucket-members")
+        texts = keep(_texts_of(nodes.join(members.select("node").distinct(), "node"), rows), "candidate-texts")
+        roots = component_roots(keep(_links(_pairs_with_leaders(members), texts, similarity), "links"))
 
-    roots = component_roots(_links(_pairs_with_leaders(members), texts, similarity))
+        unsettled = keep(texts.join(_in_unsettled_buckets(members, roots, keep), "node"), "unsettled-texts")
+        if not unsettled.isEmpty():
+            further = _links(pairs_across_classes(unsettled, similarity, keep), unsettled, similarity)
+            roots = component_roots(keep(further, "links").union(roots))
+        return store(_with_roots(nodes, roots).select("digest", "id", "copies", "root"), "classified-texts")
 
-    crowded = store(_with_roots(members.where("size > 2").select("sketch", "node"), roots), "crowded-buckets")
-    spans = crowded.groupBy("sketch").agg((F.min("root") < F.max("root")).alias("unsettled"))
-    unsettled = crowded.join(store(spans.where("unsettled"), "unsettled-buckets"), "sketch", "semi")
-    searched = store(texts.join(unsettled.select("node", "root").distinct(), "node"), "unsettled-texts")
-    if searched.isEmpty():
-        return roots
-    further = _links(pairs_across_classes(searched, similarity), searched.drop("root"), similarity)
-    return component_roots(further.union(roots))
+
+def _sketched_texts(rows: DataFrame, sketcher: OrderMinHash) -> DataFrame:
+    """One row per text. Nodes are numbered in the order of their digests, which no partitioning changes."""
+    schema = "n_words bigint, sketches array<bigint>"
+    sketched = with_batch_columns(spread(rows), [F.col("text")], sketcher.sketch, schema, _SKETCH_BATCH_BYTES)
+    texts = sketched.groupBy("digest", "n_words", "sketches").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    return texts.orderBy("digest").withColumn("node", F.monotonically_increasing_id())
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
+def _bucket_members(nodes: DataFrame, keep: Keep) -> DataFrame:
     """``sketch``, ``node``, ``leader`` and ``size`` for the members of all buckets that have several."""
     postings = nodes.select(F.explode("sketches").alias("sketch"), "node")
     buckets = postings.groupBy("sketch").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    return store(postings.join(store(buckets.where("size > 1"), "buckets").hint("merge"), "sketch"), "bucket-members")
+    return postings.join(keep(buckets.where("size > 1"), "buckets").hint("merge"), "sketch")
+
+
+def _texts_of(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    wanted = nodes.select(_row_key(), "node", "n_words").hint("merge")
+    return rows.select(_row_key(), "text").join(wanted, "key").dropDuplicates(["key"]).drop("key")
 
 
 def _pairs_with_leaders(members: DataFrame) -> DataFrame:
@@ -128,13 +122,20 @@ def _pairs_with_leaders(members: DataFrame) -> DataFrame:
     return pairs.withColumn("turn", turn).where(f"turn <= {_LEADERS_TRIED} or size = 2").select("node", "other")
 
 
+def _in_unsettled_buckets(members: DataFrame, roots: DataFrame, keep: Keep) -> DataFrame:
+    crowded = keep(_with_roots(members.where("size > 2").select("sketch", "node"), roots), "crowded-buckets")
+    spans = crowded.groupBy("sketch").agg((F.min("root") < F.max("root")).alias("unsettled"))
+    unsettled = keep(spans.where("unsettled"), "unsettled-buckets")
+    return crowded.join(unsettled, "sketch", "semi").select("node", "root").distinct()
+
+
 def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose alignment shows them to be similar.
 
     ``other`` may be in very many pairs. It is joined last, when the rows' size shows Spark how far to split it.
     """
-    own = texts.select("node", "n_words", "text")
-    both = pairs.join(own.hint("merge"), "node").join(own.toDF("other", "other_words", "other_text").hint("merge"), "other")
+    own = texts.select("node", "n_words", "text").hint("merge")
+    both = pairs.join(own, "node").join(own.toDF("other", "other_words", "other_text"), "other")
     band = allowed_edits(F.greatest("n_words", "other_words"), similarity)
     compared = with_batch_columns(
         both.where(F.abs(F.col("n_words") - F.col("other_words")) <= band),
@@ -143,7 +144,7 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
         "similar boolean",
         _ALIGNMENT_BATCH_BYTES,
     )
-    return store(compared.where("similar").select("node", "other"), "links")
+    return compared.where("similar").select("node", "other")
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.llm import arrays
-from tablework.llm.frames import store
+from tablework.llm.frames import Keep, store
 from tablework.llm.near_duplicates.alignment import allowed_edits
 from tablework.llm.words import rolling_hashes, split_words, within_texts
 
@@ -28,7 +28,7 @@ _GRAMS = (
 )
 
 
-def pairs_across_classes(texts: DataFrame, similarity: float) -> DataFrame:
+def pairs_across_classes(texts: DataFrame, similarity: float, keep: Keep = store) -> DataFrame:
     """``node`` and ``other`` of pairs that include every similar pair of texts with different roots.
 
     ``texts`` has the columns ``node``, ``root`` and ``text``. A gram's holders are joined in two parts, the class of a
@@ -40,12 +40,12 @@ def pairs_across_classes(texts: DataFrame, similarity: float) -> DataFrame:
         F.min_by("root", F.xxhash64("node")).alias("usual_root"),
         (F.min("root") < F.max("root")).alias("crosses"),
     )
-    costs = store(spread.where("crosses").drop("crosses"), "gram-costs")
+    costs = keep(spread.where("crosses").drop("crosses"), "gram-costs")
     marked = grams.join(costs.hint("merge"), "gram").withColumn("is_usual", F.col("root") == F.col("usual_root"))
-    shared = store(marked.drop("usual_root"), "shared-grams")
+    shared = keep(marked.drop("usual_root"), "shared-grams")
 
     parts = F.explode(F.when(F.col("is_usual"), F.lit([False])).otherwise(F.lit([False, True])))
-    lookups = store(_rarest_segments(shared, similarity).withColumn("is_usual", parts), "segments")
+    lookups = keep(_rarest_segments(shared, similarity).withColumn("is_usual", parts), "segments")
     matches = shared.alias("shorter").join(lookups.alias("longer").hint("merge"), ["gram", "is_usual"])
     pairs = matches.where(_may_be_linked(similarity)).select("shorter.node", F.col("longer.node").alias("other"))
     return pairs.distinct()
