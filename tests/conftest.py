@@ -107,3 +107,49 @@ def reports(caplog):
     """What the jobs report through their loggers."""
     caplog.set_level(logging.INFO, "tablework")
     return caplog
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows) -> str:
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def lose_executor(spark):
+    """Drops all that an executor holds: its cached blocks and its shuffle files."""
+    context = spark.sparkContext._jsc
+
+    def lose() -> None:
+        environment = context.env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in context.getPersistentRDDs().keySet().toArray():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+
+    return lose
+
+
+@pytest.fixture
+def splits_a_hot_key(spark, configure, plan_of):
+    """Whether computing a result makes Spark split a skewed join, which here it does from 20 kB on."""
+    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    configure({f"spark.sql.adaptive.{name}": "20k" for name in sizes} | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    executions = spark._jsparkSession.sharedState().statusStore()
+
+    def recent() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = executions.executionsList().takeRight(30)
+        return [found.apply(position) for position in range(found.size())]
+
+    def check(compute) -> bool:
+        earlier = {execution.executionId() for execution in recent()}
+        result = compute()
+        result.toArrow()
+        steps = [run.physicalPlanDescription() for run in recent() if run.executionId() not in earlier]
+        return any("skew=true" in plan for plan in [*steps, plan_of(result)])
+
+    return check

@@ -19,35 +19,14 @@ from tablework.plans.matrices import queries as matrices
 from tablework.plans.retail.order_lines import from_warehouse
 from tablework.plans.weather import ingest
 from tablework.plans.weather import queries as weather
+from tablework.plans.xray.manifest import build_manifest
+from tablework.sources.file_stores import TableStore
 from tablework.sources.keyed_table import KeyedTable
 from tablework.sources.named_files import TaskFolder
 from tablework.sources.tables import load_table
 from tests.support import tuples
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows) -> str:
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
-@pytest.fixture
-def lose_executor(spark):
-    """Drops all that an executor holds: its cached blocks and its shuffle files."""
-    context = spark.sparkContext._jsc
-
-    def lose() -> None:
-        environment = context.env()
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for rdd_id in context.getPersistentRDDs().keySet().toArray():
-            environment.blockManager().master().removeRdd(rdd_id, True)
-
-    return lose
-
-
 def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
@@ -92,29 +71,6 @@ def test_a_hot_keys_rows_are_limited_before_the_shuffle(spark, tables, plan_of,
     assert re.search(r"row_number\(\), (100|3), Partial", plan_of(query(spark, tables)))
 
 
-@pytest.fixture
-def splits_a_hot_key(spark, configure, plan_of):
-    """Whether computing a result makes Spark split a skewed join, which here it does from 20 kB on."""
-    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
-    configure({f"spark.sql.adaptive.{name}": "20k" for name in sizes} | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    configure({"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    executions = spark._jsparkSession.sharedState().statusStore()
-
-    def recent() -> list:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        found = executions.executionsList().takeRight(30)
-        return [found.apply(position) for position in range(found.size())]
-
-    def check(compute) -> bool:
-        earlier = {execution.executionId() for execution in recent()}
-        result = compute()
-        result.toArrow()
-        steps = [run.physicalPlanDescription() for run in recent() if run.executionId() not in earlier]
-        return any("skew=true" in plan for plan in [*steps, plan_of(result)])
-
-    return check
-
-
 def with_hot_key(spark, name: str):
     """Rows numbered by ``id``, a third of which share one key."""
     hot = F.when(F.xxhash64("id") % 3 == 0, 1).otherwise(F.col("id"))
@@ -140,6 +96,13 @@ def test_a_hot_transaction_is_split_in_the_ledger_joins(spark, tables, splits_a_
     assert splits_a_hot_key(lambda: job(load_table(spark, tables, "ledger_transactions"), requests))
 
 
+def test_a_patient_with_very_many_pictures_is_split_in_the_manifest(spark, splits_a_hot_key):
+    name = F.xxhash64("id").cast("string")
+    entries = with_hot_key(spark, "patient_id").withColumns({"image_index": name, "finding_labels": F.lit("Mass")})
+    lists = entries.select(F.lit("source/a/train_val_list.txt"), name.cast("binary")).toDF("file_path", "file_bytes")
+    assert splits_a_hot_key(lambda: build_manifest(entries, TableStore(lists)))
+
+
 def test_few_changes_are_broadcast_past_a_large_keyed_table(spark, frame, tmp_path, plan_of):
     table = KeyedTable(spark, str(tmp_path), "k bigint, v bigint", ["k"])
     table.upsert(spark.range(50_000).select(F.col("id").alias("k"), F.xxhash64("id").alias("v")))
