@@ -1,13 +1,20 @@
-"""Deciding by banded alignment whether two texts are within a number of word edits of each other."""
+"""Deciding whether two texts are near duplicates: few word edits apart, and not merely padded alike."""
 
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablework.llm.words import split_words
+from tablework.llm import arrays
+from tablework.llm.words import rolling_hashes, split_words, within_texts
+
+# A phrase is a run of this many words. Of every so many distinct phrases, linked texts have one in common. Editing a
+# fifth of the words leaves more than that, unless what the texts share is one filler repeated over and over.
+PHRASE_WORDS = 3
+PHRASES_PER_COMMON_ONE = 3
 
 _UNREACHED = -(2**40)
 _CELLS_PER_STEP = 2**20
@@ -21,6 +28,26 @@ def allowed_edits(longer_words: Column, similarity: float) -> Column:
     return F.call_function("div", longer_words * slack.numerator, F.lit(slack.denominator))
 
 
+def are_linked(left: pa.Array, right: pa.Array, bands: np.ndarray) -> np.ndarray:
+    """For each pair, whether it is :func:`within_edits` and has enough of either text's distinct phrases in common."""
+
+    def distinct_phrases(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = split_words(texts.filter(linked))
+        starts, counts = words.windows(PHRASE_WORDS)
+        phrases = within_texts(rolling_hashes(words.hashes(), starts, PHRASE_WORDS), counts)
+        order = np.argsort(phrases)
+        firsts = order[arrays.run_starts(phrases[order])]
+        return phrases[firsts], arrays.owners(counts)[firsts]
+
+    linked = within_edits(left, right, bands)
+    (left_phrases, left_pairs), (right_phrases, right_pairs) = distinct_phrases(left), distinct_phrases(right)
+    is_common = arrays.is_repeated(np.append(left_phrases, right_phrases))[: len(left_phrases)]
+    per_pair = partial(np.bincount, minlength=linked.sum())
+    most_phrases = np.maximum(per_pair(left_pairs), per_pair(right_pairs))
+    linked[np.flatnonzero(linked)] = PHRASES_PER_COMMON_ONE * per_pair(left_pairs[is_common]) >= most_phrases
+    return linked
+
+
 def within_edits(left: pa.Array, right: pa.Array, bands: np.ndarray) -> np.ndarray:
     """For each pair, whether at most its band's number of word insertions, deletions and replacements join the texts.
 

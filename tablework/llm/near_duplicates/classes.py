@@ -1,7 +1,8 @@
 """Classes of near-duplicate documents.
 
-Two texts are linked if their edit similarity, ``1 - word edits / words of the longer text``, reaches a threshold, and a
-class is what links connect. The search takes four steps, none of which pairs up the members of a group:
+Two texts are linked if their edit similarity, ``1 - word edits / words of the longer text``, reaches a threshold, and
+they have a third of their distinct three-word phrases in common; the latter keeps apart unrelated texts that are padded
+with the same repeated filler. A class is what links connect. None of the four steps pairs up the members of a group:
 
 1. Equal texts become one node, and nodes with a common Order MinHash sketch form a bucket.
 2. Each node is aligned with the few bucket leaders that it shares most sketches with, and with its partner in any
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablework.llm.frames import Keep, intermediate_tables, store, text_or_empty, with_batch_columns
-from tablework.llm.near_duplicates.alignment import allowed_edits, within_edits
+from tablework.llm.near_duplicates.alignment import allowed_edits, are_linked
 from tablework.llm.near_duplicates.components import component_roots
 from tablework.llm.near_duplicates.segments import pairs_across_classes
 from tablework.llm.near_duplicates.sketches import OrderMinHash
@@ -140,7 +141,7 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     compared = with_batch_columns(
         both.where(F.abs(F.col("n_words") - F.col("other_words")) <= band),
         [F.col("text"), F.col("other_text"), band],
-        lambda left, right, bands: [within_edits(left, right, bands.to_numpy())],
+        lambda left, right, bands: [are_linked(left, right, bands.to_numpy())],
         "similar boolean",
         _ALIGNMENT_BATCH_BYTES,
     )

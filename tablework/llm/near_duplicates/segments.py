@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 
 from tablework.llm import arrays
 from tablework.llm.frames import Keep, store
-from tablework.llm.near_duplicates.alignment import allowed_edits
+from tablework.llm.near_duplicates.alignment import PHRASE_WORDS, PHRASES_PER_COMMON_ONE, allowed_edits
 from tablework.llm.words import rolling_hashes, split_words, within_texts
 
 # Long segments are rarer, but a text that is largely boilerplate has enough segments of its own only if they are short.
-SEGMENT_WORDS = (1, 2, 3)
+SEGMENT_WORDS = (1, 2, PHRASE_WORDS)
 
 # One row per text and distinct run of words: where the run first and last starts, and how many of the text's
-# consecutive segments of that width it is. ``word_bits`` has one of 64 bits set for each word of the text.
+# consecutive segments of that width it is. ``word_bits`` has one of 64 bits set for each word of the text, and
+# ``distinct_grams`` counts the text's rows of that width.
 _GRAMS = (
     "gram bigint, width bigint, first_place bigint, last_place bigint, segments bigint, "
-    "node bigint, root bigint, n_words bigint, word_bits bigint"
+    "node bigint, root bigint, n_words bigint, word_bits bigint, distinct_grams bigint"
 )
 
 
@@ -85,6 +86,7 @@ def _word_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "root": batch["root"].take(text),
                     "n_words": words.counts[text],
                     "word_bits": word_bits[text].view(np.int64),
+                    "distinct_grams": np.bincount(text)[text],
                 }
             )
 
@@ -92,16 +94,19 @@ def _word_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _rarest_segments(shared: DataFrame, similarity: float) -> DataFrame:
     """The segments that each text must look up, in the width at which they have the fewest holders.
 
-    Segments that no other class has count towards the number needed, but need no look-up.
+    Segments that no other class has count towards the number needed, but need no look-up. Nor does a text need any if
+    all other classes together have too few of its phrases.
     """
     needed = allowed_edits(F.col("n_words"), similarity) + 1
     entry = F.struct("cost", "gram", "first_place", "last_place", "is_usual")
-    entries = F.array_repeat(entry, F.col("segments").cast("int"))
+    entries = F.when(F.col("segments") > 0, F.array_repeat(entry, F.col("segments").cast("int")))
     by_rarity = [
         F.sort_array(F.flatten(F.collect_list(F.when(F.col("width") == width, entries)))) for width in SEGMENT_WORDS
     ]
     text = ["node", "root", "n_words", "word_bits"]
-    per_text = shared.where("segments > 0").groupBy(text).agg(F.array(*by_rarity).alias("by_width"))
+    phrases = F.when(F.col("width") == PHRASE_WORDS, F.col("distinct_grams"))
+    enough = (PHRASES_PER_COMMON_ONE * F.count(phrases) >= F.max(phrases)) | (F.col("n_words") < PHRASE_WORDS)
+    per_text = shared.groupBy(text).agg(F.array(*by_rarity).alias("by_width"), enough.alias("enough")).where("enough")
 
     def option(number: int, width: int) -> Column:
         found, available = F.col("by_width")[number], F.expr(f"n_words div {width}")

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tablework.llm import queries
-from tablework.llm.near_duplicates.alignment import within_edits
+from tablework.llm.near_duplicates.alignment import are_linked, within_edits
 from tablework.llm.near_duplicates.classes import drop_near_duplicates, near_duplicate_classes
 from tablework.llm.near_duplicates.components import component_roots
 from tablework.llm.near_duplicates.segments import pairs_across_classes
@@ -91,6 +91,15 @@ def test_segment_search_loses_no_pair_and_forms_few_others(frame, crowd):
     assert expected <= found and len(found) < 3 * len(expected)
 
 
+def test_unrelated_texts_with_the_same_filler_are_neither_paired_nor_linked(frame):
+    padded = [prose(seed, 60) + " click here" * 300 for seed in range(20)]
+    left, right = pa.array([padded[0]] * 2), pa.array([padded[1], edited(padded[0], 5, 0)])
+    assert within_edits(left, right, np.full(2, 132)).all()
+    assert are_linked(left, right, np.full(2, 132)).tolist() == [False, True]
+    rows = frame([(node, node, text) for node, text in enumerate(padded)], "node bigint, root bigint, text string")
+    assert tuples(pairs_across_classes(rows, 0.8)) == []
+
+
 def test_classes_equal_brute_force(frame, crowd, as_if_large):
     texts, pairs = crowd
     copies = [(0, len(texts) + number) for number in range(50)]
