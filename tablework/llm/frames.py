@@ -12,14 +12,16 @@ from pyspark.sql.types import StructType
 from tablework.llm.arrays import BATCH_BYTES, size_bounded_slices
 from tablework.session import ScratchTable
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Intermediate steps work on a few megabytes at a time, so larger batches would only occupy memory outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 Keep = Callable[[DataFrame, str], DataFrame]
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write a step's result to the shared folder, and let Spark drop the shuffle files that led to it."""
-    return _write_step(rows, label).rows
+    return _write_step(rows, label, _SHUFFLE_CLEANUP).rows
 
 
 @contextmanager
@@ -28,21 +30,20 @@ def intermediate_tables() -> Iterator[Keep]:
     with ExitStack() as written:
 
         def keep(rows: DataFrame, label: str) -> DataFrame:
-            table = _write_step(rows, label)
+            table = _write_step(rows, label, _SHUFFLE_CLEANUP | _SMALL_BATCHES)
             written.callback(table.release)
             return table.rows
 
         yield keep
 
 
-def _write_step(rows: DataFrame, label: str) -> ScratchTable:
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+def _write_step(rows: DataFrame, label: str, settings: dict[str, str]) -> ScratchTable:
+    session = rows.sparkSession.conf
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(session.set, name, session.get(name))
+            session.set(name, value)
         return ScratchTable(rows, label)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, earlier)
 
 
 def text_or_empty(name: str) -> Column:
