@@ -5,7 +5,9 @@ they share with their inflections. A text is as toxic as its worst passage, and
 So a long text neither adds up stray ambiguous words nor dilutes an insult.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +19,10 @@ from pyspark.sql import functions as F
 from tablework.functions.numbers import logistic, sum_or_zero
 from tablework.llm import arrays
 from tablework.llm.fitting import SparseRows, labelled_sample, log_loss, minimise
-from tablework.llm.frames import store, text_or_empty, with_batch_columns
+from tablework.llm.frames import intermediate_tables, text_or_empty, with_batch_columns
 from tablework.llm.identities import IDENTITY_TERMS, IdentitySwaps
 from tablework.llm.words import span_hashes, split_words
+from tablework.operators.blocks import cached_blocks
 
 THRESHOLD = 0.3
 
@@ -32,7 +35,10 @@ _WORD_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(25
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}]"
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+# In a large sample even slight differences are significant, so a term must also be this much commoner in toxic texts.
+_LEAST_RATIO = 2
 _INTERCEPT_RIDGE = 0.01
+_ROWS_PER_TASK = 5_000
 
 
 class ToxicityModel(NamedTuple):
@@ -68,13 +74,13 @@ def train_toxicity_model(
 
     Rows with a null id or label are not learned from. Without toxic examples, no text is called toxic.
     """
-    sample = store(labelled_sample(docs, labels, label_column, most_rows, seed, id_column, text_column), "labelled")
-    terms = _telling_terms(sample, most_terms)
-    schema = "block array<bigint>, term array<bigint>, count array<bigint>"
-    examples = with_batch_columns(sample, [F.col("text")], lambda part: _Mentions.in_texts(part, terms).lists(), schema)
-    documents = examples.drop("text").toArrow().sort_by("id")
-    swaps = _swap_differences(sample, terms, IdentitySwaps(identity_terms)).toArrow()
-    return ToxicityModel(terms, *_fit(documents, swaps, len(terms), swap_penalty, lasso))
+    with intermediate_tables() as keep:
+        sample = keep(labelled_sample(docs, labels, label_column, most_rows, seed, id_column, text_column), "labelled")
+        terms = _telling_terms(sample, most_terms)
+        swaps = _swap_differences(sample, terms, IdentitySwaps(identity_terms)).toArrow()
+        tasks = max(math.ceil(sample.count() / _ROWS_PER_TASK), 1)
+        with cached_blocks(sample.repartition(tasks), partial(_labelled_mentions, terms)) as blocks:
+            return ToxicityModel(terms, *_fit(blocks.sum, swaps, len(terms), swap_penalty, lasso))
 
 
 def score_toxicity(
@@ -109,14 +115,6 @@ class _Mentions(NamedTuple):
         text, block, term = np.unravel_index(cells, shape)
         return cls(np.searchsorted(text, np.arange(len(texts) + 1)), block, term, np.minimum(count, _MOST_MENTIONS))
 
-    @classmethod
-    def from_lists(cls, table: pa.Table) -> "_Mentions":
-        parts = [arrays.flat_lists(table[name]) for name in cls._fields[1:]]
-        return cls(parts[0][1], *[values.to_numpy() for values, _ in parts])
-
-    def lists(self) -> list[pa.Array]:
-        return [arrays.list_array(values, self.offsets) for values in self[1:]]
-
     def texts(self) -> np.ndarray:
         return arrays.owners(np.diff(self.offsets))
 
@@ -165,7 +163,8 @@ def _telling_terms(sample: DataFrame, most_terms: int) -> np.ndarray:
     counts = sample.mapInArrow(count, "term bigint, docs bigint, toxic bigint")
     docs, toxic = F.sum("docs"), F.sum("toxic")
     gain = likelihood(toxic, docs) + likelihood(all_toxic - toxic, all_docs - docs) - likelihood(all_toxic, all_docs)
-    evidence = counts.groupBy("term").agg(F.when(toxic * all_docs > docs * all_toxic, 2 * gain).alias("evidence"))
+    is_commoner = toxic * (all_docs - all_toxic) > _LEAST_RATIO * (docs - toxic) * all_toxic
+    evidence = counts.groupBy("term").agg(F.when(is_commoner, 2 * gain).alias("evidence"))
     best = evidence.where(F.col("evidence") >= _SIGNIFICANT).orderBy(F.desc("evidence"), "term").limit(most_terms)
     return best.toArrow()["term"].to_numpy()
 
@@ -191,23 +190,37 @@ def _swap_differences(sample: DataFrame, terms: np.ndarray, swaps: IdentitySwaps
     return found.groupBy("columns", "values").count()
 
 
-def _fit(documents: pa.Table, swaps: pa.Table, width: int, swap_penalty: float, lasso: float) -> tuple:
+def _labelled_mentions(terms: np.ndarray, rows: pa.Table) -> list[tuple]:
+    parts = arrays.size_bounded_batches(rows.to_batches(), "text", 4 * arrays.BATCH_BYTES)
+    return [(*_Mentions.in_texts(part["text"], terms), part["label"].to_numpy()) for part in parts]
+
+
+def _document_loss(weights: np.ndarray, intercept: float, parts: list[tuple]) -> np.ndarray:
+    """The cross-entropy of labelled texts, followed by its derivatives by the intercept and the weights."""
+    total = np.zeros(2 + len(weights))
+    for *entries, labels in parts:
+        mentions = _Mentions(*entries)
+        heaviest, counted = mentions.worst_passages(weights)
+        losses, slopes = log_loss(heaviest + intercept, labels)
+        total[:2] += losses.sum(), slopes.sum()
+        total[2:] += np.bincount(mentions.term, slopes[mentions.texts()] * mentions.count * counted, len(weights))
+    return total
+
+
+def _fit(sum_over_sample: Callable, swaps: pa.Table, width: int, swap_penalty: float, lasso: float) -> tuple:
     """Each weight is the square of a parameter, which keeps it positive and makes the lasso smooth."""
-    mentions, targets = _Mentions.from_lists(documents), documents["label"].to_numpy()
     differences, strengths = SparseRows.of(swaps), swap_penalty * swaps["count"].to_numpy()
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        roots, intercept = parameters[:-1], parameters[-1]
+        intercept, roots = parameters[0], parameters[1:]
         weights = roots**2
-        heaviest, counted = mentions.worst_passages(weights)
         # One further, harmless example without terms settles the intercept when there are no labels.
-        losses, slopes = log_loss(np.append(heaviest, 0) + intercept, np.append(targets, 0))
+        total = np.append(log_loss(intercept, 0), np.full(width, lasso))
+        total += sum_over_sample(partial(_document_loss, weights, intercept))
         gaps, pulls = log_loss(differences.times(weights), 0.5)
+        by_weight = total[2:] + differences.transposed_times(strengths * pulls, width)
         penalties = strengths @ (gaps - np.log(2)) + lasso * weights.sum() + _INTERCEPT_RIDGE / 2 * intercept**2
-        by_weight = np.bincount(mentions.term, slopes[mentions.texts()] * mentions.count * counted, width)
-        by_weight = by_weight + differences.transposed_times(strengths * pulls, width)
-        gradient = np.append(2 * roots * (by_weight + lasso), slopes.sum() + _INTERCEPT_RIDGE * intercept)
-        return losses.sum() + penalties, gradient
+        return total[0] + penalties, np.append(total[1] + _INTERCEPT_RIDGE * intercept, 2 * roots * by_weight)
 
-    parameters = minimise(objective, np.append(np.full(width, 0.1), -1.0), most_steps=1_000)
-    return parameters[:-1] ** 2, float(parameters[-1])
+    parameters = minimise(objective, np.append(-1.0, np.full(width, 0.1)), tolerance=1e-5)
+    return parameters[1:] ** 2, float(parameters[0])
