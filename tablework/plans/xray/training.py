@@ -90,7 +90,7 @@ def training_data(manifest: DataFrame, pixel_store_path: str, size: int) -> Iter
 
 
 def fit(data: TrainingData, run_path: str, settings: Settings, epochs: int, patience: int) -> list[Epoch]:
-    """Train until ``epochs`` are done or the validation ROC area has not risen for ``patience`` epochs.
+    """Train until ``epochs`` are done or ``patience`` epochs have passed since the best one.
 
     Every epoch is saved below ``run_path/epochs`` and the best one also below ``run_path/best``. A run that
     was stopped continues after its last saved epoch and ends as it would have without the stop.
@@ -154,8 +154,8 @@ def run_network(spark: SparkSession, pixel_store_path: str, run_path: str, thres
 
 
 def best_epoch(history: list[Epoch]) -> Epoch:
-    """The first epoch with the highest validation ROC area."""
-    return max(history, key=lambda epoch: epoch.val_auc)
+    """The epoch with the highest validation ROC area; of several, that with the lowest loss."""
+    return max(history, key=lambda epoch: (epoch.val_auc, -epoch.val_loss))
 
 
 def save_network(spark: SparkSession, root: str, network: Network, run: dict) -> None:
