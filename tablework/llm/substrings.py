@@ -26,14 +26,12 @@ WINDOW_WORDS = 35
 
 # Beyond this width, texts can be built that collide under every polynomial hash modulo 2**64.
 _WIDEST_WINDOW = 256
-_BUCKET_TEXT_BYTES = 8 * 2**20
-_BUCKETS_PER_TASK = 4
 
 # One packet of each chunk carries the chunk's directory: the key and the first word of each document, and a bit for
 # each word at which a window starts that repeats within the chunk.
 _DIRECTORY = pa.struct({"keys": pa.list_(pa.binary()), "first_words": pa.list_(pa.int64()), "repeats": pa.binary()})
 _REPLIES = pa.schema({"chunk": pa.binary(), "places": pa.binary(), "directory": _DIRECTORY})
-_PACKETS = pa.schema([("bucket", pa.int64()), ("fingerprints", pa.binary()), *_REPLIES])
+_PACKETS = pa.schema([("bucket", pa.int32()), ("fingerprints", pa.binary()), *_REPLIES])
 _SPANS = "array<struct<start_word: bigint, end_word: bigint>>"
 
 
@@ -43,6 +41,7 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
     chunk_bytes: int = 8 * 2**20,
+    bucket_bytes: int = 16 * 2**20,
 ) -> DataFrame:
     """Cut out each word that lies in a ``window`` of words which also starts anywhere else, in any document.
 
@@ -52,11 +51,14 @@ def remove_repeated_passages(
 
     Null, empty and short texts have no window and stay as they are. A text of any length is read whole. Repeated
     rows repeat each other and are emptied. Ids only spread the rows and may be null or shared.
+
+    A task hashes ``chunk_bytes`` of text at a time and counts the windows of ``bucket_bytes`` at a time, in some
+    fifteen and five times as much memory. Raise both for terabytes of text, so that a row still packs many windows.
     """
     if not 1 <= window <= _WIDEST_WINDOW:
         raise ValueError(f"A window has 1 to {_WIDEST_WINDOW} words, not {window}.")
     key, text = _row_key(id_column, text_column), text_or_empty(text_column)
-    spans = _repeated_spans(docs.select(key.alias("key"), text.alias("text")), window, chunk_bytes)
+    spans = _repeated_spans(docs.select(key, text).toDF("key", "text"), window, chunk_bytes, bucket_bytes)
 
     found_key, found_spans = unused_name(docs, "found_key"), unused_name(docs, "found_spans")
     marked = (
@@ -73,10 +75,11 @@ def _row_key(id_column: str, text_column: str) -> Column:
     return F.unhex(F.md5(F.concat_ws(":", F.col(id_column).cast("string"), F.xxhash64(text_column))))
 
 
-def _repeated_spans(texts: DataFrame, window: int, chunk_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window: int, chunk_bytes: int, bucket_bytes: int) -> DataFrame:
     """``key`` and ``spans`` of the texts that lose words."""
     corpus_bytes = texts.agg(sum_or_zero(F.octet_length("text"))).first()[0]
-    buckets = max(_BUCKETS_PER_TASK * task_count(texts.sparkSession), corpus_bytes // _BUCKET_TEXT_BYTES)
+    tasks = task_count(texts.sparkSession)
+    buckets = tasks * (corpus_bytes // (tasks * bucket_bytes) + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.size_bounded_batches(batches, "text", chunk_bytes):
@@ -87,7 +90,8 @@ def _repeated_spans(texts: DataFrame, window: int, chunk_bytes: int) -> DataFram
 
     # The sort makes a retried task form the same chunks as the attempt whose packets were already counted.
     packets = spread(texts).sortWithinPartitions("key").mapInArrow(send, from_arrow_schema(_PACKETS))
-    replies = packets.groupBy("bucket").applyInArrow(_count_bucket, from_arrow_schema(_REPLIES))
+    dealt = packets.repartitionById(tasks, "bucket")
+    replies = dealt.groupBy("bucket").applyInArrow(_count_bucket, from_arrow_schema(_REPLIES))
     spans = replies.groupBy("chunk").applyInArrow(merge, f"key binary, spans {_SPANS}")
     return store(spans.distinct(), "repeated-spans")
 
