@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablework.llm.arrays import size_bounded_batches
-from tablework.llm.frames import store
+from tablework.llm.frames import intermediate_tables, store
 from tablework.llm.warc import records
 from tablework.session import spread, task_count
 from tablework.sources.filesystem import Location
@@ -123,17 +123,20 @@ def coalesce_extents(extents: Iterable[Extent], gap_bytes: int, read_bytes: int)
 def _with_references(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     """``page_id``, ``url``, ``payload`` and ``refers_to``.
 
-    The repeated payloads are found from digests and stored before the join, so that Spark can split a hot one.
+    Revisits are found from ids and digests alone, and joined back by both. Equal payloads therefore never gather in
+    one task, where they would compress so well that Spark would not notice the skew.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
     rows = spread(pages.select(F.col("page_id").cast("long"), url, payload.alias("payload")))
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    groups = rows.where(F.length("payload") >= revisit_bytes).groupBy("content")
-    repeated = groups.agg(F.max("page_id").alias("holder"), F.count("*").alias("copies")).where("copies > 1")
-    joined = rows.join(store(repeated, "repeated-payloads"), "content", "left")
-    refers_to = F.when(~F.col("holder").eqNullSafe(F.col("page_id")), F.col("holder"))
-    return joined.select("page_id", "url", "payload", refers_to.alias("refers_to"))
+    key = F.struct("page_id", "content").alias("key")
+    with intermediate_tables() as keep:
+        digests = keep(rows.where(F.length("payload") >= revisit_bytes).select("page_id", "content"), "payload-digests")
+        groups = digests.groupBy("content").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
+        copies = digests.join(keep(groups.where("copies > 1"), "repeated-payloads"), "content")
+        revisits = store(copies.where("not page_id <=> refers_to").select(key, "refers_to").distinct(), "revisits")
+    return rows.withColumn("key", key).join(revisits, "key", "left").select("page_id", "url", "payload", "refers_to")
 
 
 def _write_file(folder: TaskFolder, pending: Iterator[records.Record], date: str, file_bytes: int) -> pa.RecordBatch:
