@@ -5,7 +5,8 @@ nearly in place. Each text therefore looks up the ``d + 1`` of its segments that
 rarely. For most texts nobody else has them, and no pair is formed at all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,21 +36,34 @@ def pairs_across_classes(texts: DataFrame, similarity: float, keep: Keep = store
     ``texts`` has the columns ``node``, ``root`` and ``text``. A gram's holders are joined in two parts, the class of a
     random one of them and the rest, so the members of a large class never meet each other.
     """
-    grams = texts.mapInArrow(_word_grams, _GRAMS)
+    contenders = keep(_with_enough_shared_phrases(texts, keep), "contenders")
+    shared = keep(_shared_grams(contenders, SEGMENT_WORDS, keep).drop("distinct_grams"), "shared-grams")
+    parts = F.explode(F.when(F.col("is_usual"), F.lit([False])).otherwise(F.lit([False, True])))
+    lookups = keep(_rarest_segments(shared, similarity).withColumn("is_usual", parts), "segments")
+    matches = shared.alias("shorter").join(lookups.alias("longer").hint("merge"), ["gram", "is_usual"])
+    pairs = matches.where(_may_be_linked(similarity)).select("shorter.node", F.col("longer.node").alias("other"))
+    return pairs.distinct()
+
+
+def _shared_grams(texts: DataFrame, widths: Sequence[int], keep: Keep) -> DataFrame:
+    """The texts' grams that several classes have, with their holders as ``cost`` and whether the class ``is_usual``."""
+    grams = texts.select("node", "root", "text").mapInArrow(partial(_word_grams, widths), _GRAMS)
     spread = grams.groupBy("gram").agg(
         F.count("*").alias("cost"),
         F.min_by("root", F.xxhash64("node")).alias("usual_root"),
         (F.min("root") < F.max("root")).alias("crosses"),
     )
     costs = keep(spread.where("crosses").drop("crosses"), "gram-costs")
-    marked = grams.join(costs.hint("merge"), "gram").withColumn("is_usual", F.col("root") == F.col("usual_root"))
-    shared = keep(marked.drop("usual_root"), "shared-grams")
+    shared = grams.join(costs.hint("merge"), "gram")
+    return shared.withColumn("is_usual", F.col("root") == F.col("usual_root")).drop("usual_root")
 
-    parts = F.explode(F.when(F.col("is_usual"), F.lit([False])).otherwise(F.lit([False, True])))
-    lookups = keep(_rarest_segments(shared, similarity).withColumn("is_usual", parts), "segments")
-    matches = shared.alias("shorter").join(lookups.alias("longer").hint("merge"), ["gram", "is_usual"])
-    pairs = matches.where(_may_be_linked(similarity)).select("shorter.node", F.col("longer.node").alias("other"))
-    return pairs.distinct()
+
+def _with_enough_shared_phrases(texts: DataFrame, keep: Keep) -> DataFrame:
+    """Leave out the texts of whose phrases all other classes together have too few for any link."""
+    counted = _shared_grams(texts, [PHRASE_WORDS], keep).groupBy("node", "distinct_grams").count()
+    enough = PHRASES_PER_COMMON_ONE * F.col("count") >= F.col("distinct_grams")
+    has_phrase = F.col("text").rlike(rf"^\s*+(?:\S++\s*+){{{PHRASE_WORDS}}}")
+    return texts.join(counted, "node", "left").where(enough | ~has_phrase).select(texts.columns)
 
 
 def _may_be_linked(similarity: float) -> Column:
@@ -64,12 +78,12 @@ def _may_be_linked(similarity: float) -> Column:
     return F.expr("longer.root <> shorter.root") & (missing_words >= 0) & is_near
 
 
-def _word_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_grams(widths: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.size_bounded_batches(batches, "text"):
         words = split_words(batch["text"])
         tokens, word_bits = words.hashes(), np.zeros(len(batch), np.uint64)
         np.bitwise_or.at(word_bits, arrays.owners(words.counts), 1 << (tokens & 63))
-        for width in SEGMENT_WORDS:
+        for width in widths:
             starts, counts = words.windows(width)
             grams, places = rolling_hashes(tokens, starts, width), arrays.ranges(0, counts)
             _, first, distinct = np.unique(within_texts(grams, counts), return_index=True, return_inverse=True)
@@ -94,19 +108,16 @@ def _word_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _rarest_segments(shared: DataFrame, similarity: float) -> DataFrame:
     """The segments that each text must look up, in the width at which they have the fewest holders.
 
-    Segments that no other class has count towards the number needed, but need no look-up. Nor does a text need any if
-    all other classes together have too few of its phrases.
+    Segments that no other class has count towards the number needed, but need no look-up.
     """
     needed = allowed_edits(F.col("n_words"), similarity) + 1
     entry = F.struct("cost", "gram", "first_place", "last_place", "is_usual")
-    entries = F.when(F.col("segments") > 0, F.array_repeat(entry, F.col("segments").cast("int")))
+    entries = F.array_repeat(entry, F.col("segments").cast("int"))
     by_rarity = [
         F.sort_array(F.flatten(F.collect_list(F.when(F.col("width") == width, entries)))) for width in SEGMENT_WORDS
     ]
     text = ["node", "root", "n_words", "word_bits"]
-    phrases = F.when(F.col("width") == PHRASE_WORDS, F.col("distinct_grams"))
-    enough = (PHRASES_PER_COMMON_ONE * F.count(phrases) >= F.max(phrases)) | (F.col("n_words") < PHRASE_WORDS)
-    per_text = shared.groupBy(text).agg(F.array(*by_rarity).alias("by_width"), enough.alias("enough")).where("enough")
+    per_text = shared.where("segments > 0").groupBy(text).agg(F.array(*by_rarity).alias("by_width"))
 
     def option(number: int, width: int) -> Column:
         found, available = F.col("by_width")[number], F.expr(f"n_words div {width}")
