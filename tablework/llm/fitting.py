@@ -41,13 +41,13 @@ class SparseRows(NamedTuple):
     values: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table) -> "SparseRows":
+    def of(cls, table: pa.Table | pa.RecordBatch) -> "SparseRows":
         """From the list columns ``columns`` and ``values``."""
         columns, offsets = flat_lists(table["columns"])
-        return cls(offsets, columns.to_numpy().astype(np.intp), flat_lists(table["values"])[0].to_numpy())
+        return cls(offsets, columns.to_numpy(), flat_lists(table["values"])[0].to_numpy())
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        terms = weights[self.columns]
+        terms = weights.take(self.columns)
         terms *= self.values
         return row_sums(terms, self.offsets, np.float64)
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tablework.functions.numbers import logistic, seeded_uniform
 from tablework.llm import arrays
 from tablework.llm.fitting import SparseRows, labelled_sample, log_loss, minimise
-from tablework.llm.frames import text_or_empty, with_batch_columns
-from tablework.llm.words import Words, rolling_hashes, split_words, span_hashes, within_texts
+from tablework.llm.frames import intermediate_tables, text_or_empty, with_batch_columns
+from tablework.llm.words import Words, rolling_hashes, span_hashes, split_words, within_texts
 
 SYMBOLS = b"#*$%&|<>"
 WORD_GRAMS = (1, 2)
@@ -20,6 +20,7 @@ CHARACTER_GRAMS = (2, 3)
 
 _REPEAT_WINDOW = 3
 _CALIBRATION_SHARE = 0.25
+_ROWS_PER_BLOCK = 250
 _MEASURES = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
 
 
@@ -37,11 +38,11 @@ class QualityModel(NamedTuple):
     weights: np.ndarray
     intercept: float
 
-    def probabilities(self, words: Words) -> np.ndarray:
+    def logits(self, words: Words) -> np.ndarray:
         logits = np.full(len(words.counts), self.intercept)
         for columns, counts in _hashed_grams(words, len(self.weights).bit_length() - 1):
             logits += arrays.row_sums(self.weights[columns], arrays.offsets_of(counts), float) / np.maximum(counts, 1)
-        return logistic(logits)
+        return logits
 
 
 def train_quality_model(
@@ -57,21 +58,20 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit a logistic regression to the relative frequencies of hashed word and character n-grams.
 
-    Tasks turn at most ``most_rows`` labelled documents into sparse rows of ``2**hash_bits`` columns. Three quarters of
-    them give the weights. The others, which share no text with those, calibrate the scores by Platt's method.
+    Of at most ``most_rows`` labelled documents, tasks turn three quarters into sparse rows of ``2**hash_bits`` columns,
+    which give the weights. The others, which share no text with those, calibrate the scores by Platt's method.
     Rows with a null id or label are not learned from. Without any labels, every text gets a probability of 0.5.
     """
-    sample = labelled_sample(docs, labels, label_column, most_rows, seed, id_column, text_column)
-    examples = with_batch_columns(
-        sample, [F.col("text")], lambda texts: _frequencies(texts, hash_bits), "columns array<int>, values array<float>"
-    )
-    calibrates = seeded_uniform(seed, "calibration", "text") < _CALIBRATION_SHARE
-    table = examples.select("id", "label", "columns", "values", calibrates.alias("calibrates")).toArrow().sort_by("id")
-    held_out, targets = table["calibrates"].to_numpy(), table["label"].to_numpy()
-
-    weights, intercept = _fit_ridge(SparseRows.of(table.filter(~held_out)), targets[~held_out], 2**hash_bits, ridge)
-    slope, shift = _calibrate(SparseRows.of(table.filter(held_out)).times(weights) + intercept, targets[held_out])
-    return QualityModel((slope * weights).astype(np.float32), float(slope * intercept + shift))
+    calibrates, text = seeded_uniform(seed, "calibration", "text") < _CALIBRATION_SHARE, [F.col("text")]
+    with intermediate_tables() as keep:
+        sample = keep(labelled_sample(docs, labels, label_column, most_rows, seed, id_column, text_column), "labelled")
+        model = _fit_ridge(sample.where(~calibrates), hash_bits, ridge)
+        scored = with_batch_columns(
+            sample.where(calibrates), text, lambda texts: [model.logits(split_words(texts))], "logit double"
+        )
+        held_out = scored.select("logit", "label").toArrow()
+    slope, shift = _calibrate(held_out["logit"].to_numpy(), held_out["label"].to_numpy())
+    return QualityModel((slope * model.weights).astype(np.float32), float(slope * model.intercept + shift))
 
 
 def assess_quality(
@@ -91,7 +91,7 @@ def assess_quality(
 
     def measure_and_score(texts: pa.Array) -> tuple:
         words = split_words(texts)
-        return *_measures(words), model.probabilities(words)
+        return *_measures(words), logistic(model.logits(words))
 
     schema = f"{_MEASURES}, quality_probability double"
     scored = with_batch_columns(docs, [text_or_empty(text_column)], measure_and_score, schema)
@@ -152,7 +152,7 @@ def _hashed_grams(words: Words, bits: int) -> Iterator[tuple[np.ndarray, np.ndar
         yield np.delete(hashes, unfinished) >> 32 - bits, counts
 
 
-def _frequencies(texts: pa.Array, bits: int) -> tuple[pa.Array, pa.Array]:
+def _frequencies(texts: pa.Array, bits: int) -> list[pa.Array]:
     """Each text's columns and their values: the share that a column has among the n-grams of a kind."""
     cells, shares = [], []
     for columns, counts in _hashed_grams(split_words(texts), bits):
@@ -162,17 +162,27 @@ def _frequencies(texts: pa.Array, bits: int) -> tuple[pa.Array, pa.Array]:
     distinct, cell = np.unique(np.concatenate(cells), return_inverse=True)
     values = np.bincount(cell, np.concatenate(shares)).astype(np.float32)
     offsets = np.searchsorted(distinct >> bits, np.arange(len(texts) + 1))
-    return arrays.list_array((distinct % 2**bits).astype(np.int32), offsets), arrays.list_array(values, offsets)
+    return [arrays.list_array(part, offsets) for part in ((distinct % 2**bits).astype(np.int32), values)]
 
 
-def _fit_ridge(rows: SparseRows, targets: np.ndarray, width: int, ridge: float) -> tuple[np.ndarray, float]:
-    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        losses, slopes = log_loss(rows.times(parameters) + parameters[-1], targets)
-        gradient = np.append(rows.transposed_times(slopes, width), slopes.sum())
-        return losses.sum() + ridge / 2 * (parameters @ parameters), gradient + ridge * parameters
+def _fit_ridge(sample: DataFrame, bits: int, ridge: float) -> QualityModel:
+    """The sparse rows are used where they arrive, a few at a time, so that the fit needs little memory beside them."""
+    schema = "columns array<int>, values array<float>"
+    examples = with_batch_columns(sample, [F.col("text")], lambda texts: _frequencies(texts, bits), schema)
+    batches = examples.select("label", "columns", "values").toArrow().to_batches(_ROWS_PER_BLOCK)
+    blocks = [(SparseRows.of(batch), batch["label"].to_numpy()) for batch in batches]
 
-    parameters = minimise(objective, np.zeros(width + 1), tolerance=1e-4)
-    return parameters[:-1], parameters[-1]
+    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, gradient = ridge / 2 * (parameters @ parameters), ridge * parameters
+        for rows, labels in blocks:
+            losses, slopes = log_loss(rows.times(parameters) + parameters[-1], labels)
+            loss += losses.sum()
+            gradient += rows.transposed_times(slopes, len(parameters))
+            gradient[-1] += slopes.sum()
+        return loss, gradient
+
+    parameters = minimise(objective, np.zeros(2**bits + 1), tolerance=1e-4)
+    return QualityModel(parameters[:-1], parameters[-1])
 
 
 def _calibrate(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
