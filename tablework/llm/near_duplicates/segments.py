@@ -36,8 +36,8 @@ def pairs_across_classes(texts: DataFrame, similarity: float, keep: Keep = store
     ``texts`` has the columns ``node``, ``root`` and ``text``. A gram's holders are joined in two parts, the class of a
     random one of them and the rest, so the members of a large class never meet each other.
     """
-    contenders = keep(_with_enough_shared_phrases(texts, keep), "contenders")
-    shared = keep(_shared_grams(contenders, SEGMENT_WORDS, keep).drop("distinct_grams"), "shared-grams")
+    contenders = keep(texts.join(_mostly_unique(texts), "node", "anti"), "contenders")
+    shared = keep(_shared_grams(contenders, keep), "shared-grams")
     parts = F.explode(F.when(F.col("is_usual"), F.lit([False])).otherwise(F.lit([False, True])))
     lookups = keep(_rarest_segments(shared, similarity).withColumn("is_usual", parts), "segments")
     matches = shared.alias("shorter").join(lookups.alias("longer").hint("merge"), ["gram", "is_usual"])
@@ -45,9 +45,13 @@ def pairs_across_classes(texts: DataFrame, similarity: float, keep: Keep = store
     return pairs.distinct()
 
 
-def _shared_grams(texts: DataFrame, widths: Sequence[int], keep: Keep) -> DataFrame:
+def _grams(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    return texts.select("node", "root", "text").mapInArrow(partial(_word_grams, widths), _GRAMS)
+
+
+def _shared_grams(texts: DataFrame, keep: Keep) -> DataFrame:
     """The texts' grams that several classes have, with their holders as ``cost`` and whether the class ``is_usual``."""
-    grams = texts.select("node", "root", "text").mapInArrow(partial(_word_grams, widths), _GRAMS)
+    grams = _grams(texts, SEGMENT_WORDS)
     spread = grams.groupBy("gram").agg(
         F.count("*").alias("cost"),
         F.min_by("root", F.xxhash64("node")).alias("usual_root"),
@@ -58,12 +62,12 @@ def _shared_grams(texts: DataFrame, widths: Sequence[int], keep: Keep) -> DataFr
     return shared.withColumn("is_usual", F.col("root") == F.col("usual_root")).drop("usual_root")
 
 
-def _with_enough_shared_phrases(texts: DataFrame, keep: Keep) -> DataFrame:
-    """Leave out the texts of whose phrases all other classes together have too few for any link."""
-    counted = _shared_grams(texts, [PHRASE_WORDS], keep).groupBy("node", "distinct_grams").count()
-    enough = PHRASES_PER_COMMON_ONE * F.col("count") >= F.col("distinct_grams")
-    has_phrase = F.col("text").rlike(rf"^\s*+(?:\S++\s*+){{{PHRASE_WORDS}}}")
-    return texts.join(counted, "node", "left").where(enough | ~has_phrase).select(texts.columns)
+def _mostly_unique(texts: DataFrame) -> DataFrame:
+    """The nodes that are the sole holders of too many of their phrases to have any link. This takes no join."""
+    holder = [F.min(name).alias(name) for name in ("node", "distinct_grams")]
+    phrases = _grams(texts, [PHRASE_WORDS]).groupBy("gram").agg(F.count("*").alias("holders"), *holder)
+    own = phrases.where("holders = 1").groupBy("node", "distinct_grams").count()
+    return own.where(f"{PHRASES_PER_COMMON_ONE} * (distinct_grams - count) < distinct_grams")
 
 
 def _may_be_linked(similarity: float) -> Column:
@@ -108,16 +112,19 @@ def _word_grams(widths: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Ite
 def _rarest_segments(shared: DataFrame, similarity: float) -> DataFrame:
     """The segments that each text must look up, in the width at which they have the fewest holders.
 
-    Segments that no other class has count towards the number needed, but need no look-up.
+    Segments that no other class has count towards the number needed, but need no look-up. Nor does a text need any if
+    all other classes together have too few of its phrases.
     """
     needed = allowed_edits(F.col("n_words"), similarity) + 1
     entry = F.struct("cost", "gram", "first_place", "last_place", "is_usual")
-    entries = F.array_repeat(entry, F.col("segments").cast("int"))
+    entries = F.when(F.col("segments") > 0, F.array_repeat(entry, F.col("segments").cast("int")))
     by_rarity = [
         F.sort_array(F.flatten(F.collect_list(F.when(F.col("width") == width, entries)))) for width in SEGMENT_WORDS
     ]
     text = ["node", "root", "n_words", "word_bits"]
-    per_text = shared.where("segments > 0").groupBy(text).agg(F.array(*by_rarity).alias("by_width"))
+    phrases = F.when(F.col("width") == PHRASE_WORDS, F.col("distinct_grams"))
+    enough = (PHRASES_PER_COMMON_ONE * F.count(phrases) >= F.max(phrases)) | (F.col("n_words") < PHRASE_WORDS)
+    per_text = shared.groupBy(text).agg(F.array(*by_rarity).alias("by_width"), enough.alias("enough")).where("enough")
 
     def option(number: int, width: int) -> Column:
         found, available = F.col("by_width")[number], F.expr(f"n_words div {width}")
