@@ -32,15 +32,23 @@ def resize(pixels: np.ndarray, size: int, weigh: Filter = lanczos) -> np.ndarray
 
 def rotate(pictures: np.ndarray, degrees: np.ndarray) -> np.ndarray:
     """Turn each of a stack of square pictures anticlockwise about its centre, by nearest pixels; black outside."""
-    count, size = pictures.shape[:2]
-    down, across = np.indices((size, size)) - (size - 1) / 2
+    count, size, _, channels = pictures.shape
+    across = np.arange(size) - (size - 1) / 2
+    down = across[:, None]
     cosine, sine = (function(np.radians(degrees))[:, None, None] for function in (np.cos, np.sin))
-    rows, columns = (
-        np.floor(offsets + size / 2).astype(np.intp).clip(-1, size)
-        for offsets in (cosine * down + sine * across, cosine * across - sine * down)
-    )
-    framed = np.pad(pictures, ((0, 0), (0, 1), (0, 1), (0, 0)))
-    return framed[np.arange(count)[:, None, None], rows, columns]
+    rows, columns = cosine * down + sine * across, cosine * across - sine * down
+    for offsets in (rows, columns):
+        offsets += size / 2
+        np.floor(offsets, out=offsets)
+    # At no angle does a corner reach beyond this black margin.
+    margin = size // 4 + 1
+    side = size + 2 * margin
+    framed = np.zeros((count, side, side, channels), pictures.dtype)
+    framed[:, margin:-margin, margin:-margin] = pictures
+    sources = rows * side
+    sources += columns
+    sources += (np.arange(count) * side**2 + margin * (side + 1.0))[:, None, None]
+    return framed.reshape(-1, channels).take(sources.astype(np.intp), axis=0)
 
 
 def _weights(source: int, target: int, weigh: Filter) -> np.ndarray:

@@ -18,6 +18,9 @@ from tablework.operators.blocks import Blocks
 
 _ADAM_DECAYS = (0.9, 0.999)
 _BATCH_DRAWS, _DROPOUT_DRAWS = 1, 2
+# So many inputs in floating point stay in the processor's cache.
+_VALUES_AT_ONCE = 2**16
+_FEWEST_ROWS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -77,7 +80,7 @@ class Network:
     def predictor(self) -> Callable[[np.ndarray], np.ndarray]:
         """The function from inputs to probabilities, which carries the parameters but not the optimiser's moments."""
         layers = _layers(self.state[0], self.sizes)
-        return lambda inputs: logistic(_signals(layers, inputs, [1] * (len(layers) - 1))[-1])
+        return lambda inputs: logistic(_signals(layers, inputs, [None] * (len(layers) - 1))[-1])
 
     def stepped(self, gradient: np.ndarray, settings: Settings, rate: float) -> Self:
         """The network after one Adam update."""
@@ -102,7 +105,10 @@ def train_epoch(
     rate: float,
     epoch: int,
 ) -> tuple[Network, float]:
-    """The network after it has seen every row once, as ``prepare`` presents it, and the mean loss on the way."""
+    """The network after it has seen every row once, as ``prepare`` presents it, and the mean loss on the way.
+
+    Each block is a sequence of :class:`Examples`, whose raw inputs may differ in shape.
+    """
     rows_seen, loss_sum = 0, 0.0
     for batch in range(settings.batches):
         choice = epoch, batch, settings.batches
@@ -122,8 +128,8 @@ def loss_and_gradient(
     masks = [(drawn >= dropout) / (1 - dropout) for drawn in draws]
     *signals, logits = _signals(layers, batch.inputs, masks)
     error = (logistic(logits) - batch.labels) / sizes[-1]
-    for depth, (slope, mask) in reversed(list(enumerate(zip(_layers(gradient, sizes), [1, *masks])))):
-        slope[:-1], slope[-1] = (signals[depth] * mask).T @ error, error.sum(axis=0)
+    for depth, (slope, mask) in reversed(list(enumerate(zip(_layers(gradient, sizes), [None, *masks])))):
+        slope[:-1], slope[-1] = _masked(signals[depth], mask).T @ error, error.sum(axis=0)
         if depth:
             error = error @ layers[depth][:-1].T * mask * (1 - signals[depth] ** 2)
     return (np.logaddexp(0, logits) - logits * batch.labels).sum() / sizes[-1], gradient
@@ -138,21 +144,35 @@ def _layers(parameters: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
 def _signals(layers: list[np.ndarray], inputs: np.ndarray, masks: list) -> list[np.ndarray]:
     """Every layer's values before dropout. Rows are centred and scaled first, so exposure and size do not matter."""
     centred = inputs - inputs.mean(axis=1, keepdims=True)
-    signals = [centred / (np.linalg.norm(centred, axis=1, keepdims=True) + 1)]
-    for layer, mask in zip(layers, [1, *masks]):
-        sums = (signals[-1] * mask) @ layer[:-1] + layer[-1]
+    centred *= 1 / (np.sqrt(np.vecdot(centred, centred))[:, None] + 1)
+    signals = [centred]
+    for layer, mask in zip(layers, [None, *masks]):
+        sums = _masked(signals[-1], mask) @ layer[:-1] + layer[-1]
         signals.append(sums if layer is layers[-1] else np.tanh(sums))
     return signals
 
 
+def _masked(signal: np.ndarray, mask: np.ndarray | None) -> np.ndarray:
+    return signal if mask is None else signal * mask
+
+
 def _batch_sums(
-    parameters: np.ndarray, sizes: Sequence[int], prepare: Callable, choice: tuple, dropout: float, block: Examples
+    parameters: np.ndarray,
+    sizes: Sequence[int],
+    prepare: Callable,
+    choice: tuple,
+    dropout: float,
+    block: Sequence[Examples],
 ) -> np.ndarray:
-    """The number, the loss and the gradient of a block's rows in one batch of an epoch."""
+    """The number, the loss and the gradient of a block's rows in one batch of an epoch, a few rows at a time."""
     epoch, batch, batches = choice
-    drawn = np.floor(keyed_uniforms(block.keys, 1, _BATCH_DRAWS, epoch)[:, 0] * batches) == batch
-    if not drawn.any():
-        return np.zeros(2 + len(parameters))
-    rows = Examples(*[part[drawn] for part in block])
-    loss, gradient = loss_and_gradient(parameters, sizes, rows._replace(inputs=prepare(rows)), dropout, epoch)
-    return np.concatenate([[drawn.sum(), loss], gradient])
+    sums = np.zeros(2 + len(parameters))
+    for examples in block:
+        drawn = np.flatnonzero(np.floor(keyed_uniforms(examples.keys, 1, _BATCH_DRAWS, epoch)[:, 0] * batches) == batch)
+        step = max(_VALUES_AT_ONCE // examples.inputs[0].size, _FEWEST_ROWS_AT_ONCE)
+        for start in range(0, len(drawn), step):
+            rows = Examples(*[part[drawn[start : start + step]] for part in examples])
+            loss, gradient = loss_and_gradient(parameters, sizes, rows._replace(inputs=prepare(rows)), dropout, epoch)
+            sums[:2] += len(rows.keys), loss
+            sums[2:] += gradient
+    return sums

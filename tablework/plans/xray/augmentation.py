@@ -43,16 +43,25 @@ class Variations(NamedTuple):
         """Mirror, rotate, and change brightness and contrast in either order."""
         flipped, _, brightness, contrast, brightness_first = (values[:, None, None, None] for values in self)
         turned = rotate(np.where(flipped, pictures[:, :, ::-1], pictures), self.angle)
-        values = np.minimum(turned * np.where(brightness_first, brightness, 1), 255)
-        grey = (values @ GREY_WEIGHTS).mean(axis=(1, 2))[:, None, None, None]
-        values = (values * contrast + grey * (1 - contrast)).clip(0, 255)
-        return np.minimum(values * np.where(brightness_first, 1, brightness), 255)
+        values = turned.astype(float)
+        values *= np.where(brightness_first, brightness, 1)
+        values.clip(0, 255, out=values)
+        channel_means = np.einsum("nyxc->nc", values) / pictures.shape[1] ** 2
+        grey = (channel_means * GREY_WEIGHTS).sum(axis=1)[:, None, None, None]
+        values *= contrast
+        values += grey * (1 - contrast)
+        values.clip(0, 255, out=values)
+        values *= np.where(brightness_first, 1, brightness)
+        return values.clip(0, 255, out=values)
 
 
 def normalised(pictures: np.ndarray) -> np.ndarray:
-    """One row per picture, channel by channel."""
-    planes = pictures.reshape(len(pictures), -1, 3).transpose(0, 2, 1).astype(float, "C")
-    return ((planes / 255 - np.c_[list(CHANNEL_MEANS)]) / np.c_[list(CHANNEL_SPREADS)]).reshape(len(pictures), -1)
+    """One row per picture, channel by channel. A single channel stands for red, green and blue alike."""
+    planes = pictures.reshape(len(pictures), -1, pictures.shape[-1]).transpose(0, 2, 1)
+    means, spreads = np.array([CHANNEL_MEANS, CHANNEL_SPREADS])[:, :, None]
+    values = np.ascontiguousarray(planes, float) * (1 / (255 * spreads))
+    values -= means / spreads
+    return values.reshape(len(pictures), -1)
 
 
 def picture_stack(pixels: pa.Array | pa.ChunkedArray) -> np.ndarray:

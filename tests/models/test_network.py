@@ -1,7 +1,9 @@
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
-from tablework.models.network import Examples, Network, Settings, loss_and_gradient
+from tablework.models.network import Examples, Network, Settings, loss_and_gradient, train_epoch
 
 
 @pytest.mark.parametrize("dropout", [0.0, 0.3])
@@ -23,3 +25,20 @@ def test_a_network_survives_saving():
     network = Network.untrained(4, np.full(2, 0.2), Settings(), seed=1)
     inputs = np.arange(8).reshape(2, 4) ** 2
     assert np.array_equal(Network.from_bytes(network.to_bytes()).predictor()(inputs), network.predictor()(inputs))
+
+
+def test_a_large_batch_is_prepared_in_small_parts_and_still_makes_one_step():
+    random, settings = np.random.default_rng(12), Settings(batches=1)
+    rows = Examples(np.arange(3000), random.integers(256, size=(3000, 1024)), random.integers(2, size=(3000, 3)))
+    network, prepared = Network.untrained(1024, np.full(3, 0.2), settings, seed=1), []
+
+    def prepare(part: Examples) -> np.ndarray:
+        prepared.append(len(part.keys))
+        return part.inputs
+
+    one_block = SimpleNamespace(sum=lambda statistic: statistic([rows]))
+    trained, mean_loss = train_epoch(one_block, prepare, network, settings, 0.01, epoch=1)
+    loss, gradient = loss_and_gradient(network.state[0], network.sizes, rows, 0.0, epoch=1)
+    assert sum(prepared) == 3000 and max(prepared) <= 256
+    assert mean_loss == pytest.approx(loss / 3000, rel=1e-12)
+    np.testing.assert_allclose(trained.state, network.stepped(gradient / 3000, settings, 0.01).state, atol=1e-10)

@@ -2,6 +2,7 @@ import json
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablework.functions.jpeg import encode_jpeg
@@ -9,6 +10,7 @@ from tablework.functions.png import decode_png, encode_png
 from tablework.functions.resampling import bilinear, resize
 from tablework.operators.images import decode_pictures
 from tablework.plans.xray import queries, training
+from tablework.plans.xray.augmentation import Variations, normalised
 from tablework.plans.xray.conversion import resize_images
 from tablework.plans.xray.evaluation import evaluate_findings
 from tablework.plans.xray.evolution import evolve
@@ -187,3 +189,14 @@ def test_evolution_changes_one_setting_of_the_best_and_resumes(spark, data_set,
         leader = max(straight[:done], key=lambda row: row[2])
         assert improved == (auc > leader[2]) and sum(new != old for new, old in zip(settings, leader[4:])) == 1
     assert training.run_network(spark, data_set[1], f"{tmp_path}/stopped").count() == 1026
+
+
+def test_grey_pictures_are_cached_with_one_channel_and_give_the_same_input():
+    pictures = np.random.default_rng(16).integers(256, size=(6, 9, 9, 3), dtype=np.uint8)
+    pictures[:4] = pictures[:4, :, :, :1]
+    pictures[3, 8, 8, 2] ^= 1
+    rows = pa.table({"key": range(6), "label_flags": [[n] for n in range(6)], "pixels": list(map(bytes, pictures))})
+    grey, coloured = training._to_examples(rows)
+    assert (grey.inputs.shape, coloured.labels.tolist()) == ((3, 9, 9, 1), [[3], [4], [5]])
+    vary = Variations.draw(grey.keys, epoch=1).apply
+    np.testing.assert_allclose(normalised(vary(grey.inputs)), normalised(vary(pictures[:3])), atol=1e-12)
