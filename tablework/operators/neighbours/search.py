@@ -3,7 +3,10 @@
 The points are partitioned into cells of feature space. A query first looks into its own cell, which gives a
 radius that is sure to hold its neighbours. It then visits only the cells that come within that radius, and
 the candidates they return are merged. Crowded cells are cut into tiles, so no task sees more than a bounded
-number of queries and points. Within a tile the same pruning is repeated on leaves of about a hundred points.
+number of queries and points. Within a tile the same pruning is repeated on leaves of some hundred points.
+
+Every visit is a shuffled row, and in many dimensions a radius touches very many small cells. An exact search
+therefore takes cells as large as a task can hold and leaves the finer pruning to the tiles.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,6 +24,10 @@ from tablework.operators.ordering import top_per_key
 from tablework.session import materialize, task_count
 
 CELL_ROWS = 8192
+MOST_CELL_ROWS = 2**18
+
+# The cells of an exact search grow with the points, so that there are about this many until they are full.
+_FEW_CELLS = 8
 
 # The number of cells is limited, which bounds the sample they are fitted to and every table about them.
 _MAX_CELLS = 2**15
@@ -41,7 +48,7 @@ def nearest_neighbours(
     k: int,
     tie_tolerance: float = 1e-9,
     probes: Probes | None = None,
-    cell_rows: int = CELL_ROWS,
+    cell_rows: int | None = None,
 ) -> DataFrame:
     """The ``k`` nearest points of every query, or all points if there are fewer.
 
@@ -50,7 +57,7 @@ def nearest_neighbours(
     first. Distances within ``tie_tolerance`` are tied, and the lower id wins.
 
     The search is exact unless ``probes`` limits it. Each query's work is then bounded whatever the number of points,
-    and a few of its neighbours may not be the nearest.
+    and a few of its neighbours may not be the nearest. ``cell_rows`` sets the cells' size instead of the search.
     """
     identity = queries.drop("vector")
     selection = Selection(k, tie_tolerance, identity.columns, probes and probes.leaves)
@@ -62,6 +69,8 @@ def nearest_neighbours(
     spots = points.withColumn("spot", F.xxhash64("vector"))
     eligible = materialize(top_per_key(spots, ["spot", "vector"], ["id"], k, "copy").select("id", "label", "vector"))
     point_count = eligible.count()
+    if cell_rows is None:
+        cell_rows = CELL_ROWS if probes else min(max(point_count // _FEW_CELLS, CELL_ROWS), MOST_CELL_ROWS)
     if point_count <= cell_rows:
         shared = queries.sparkSession.sparkContext.broadcast(eligible.toArrow())
         return _per_batch(queries, lambda batch: selection.closest(batch, shared.value), schema)
@@ -107,22 +116,28 @@ class _PartitionedPoints:
         cells, boxes, columns = self.cells, self.boxes, queries.columns
 
         def plan(residents: pa.Table, local_points: pa.Table) -> pa.Table:
-            vectors, home = vectors_of(residents["vector"]), residents["cell"].to_numpy()
-            radius = selection.radius(vectors, vectors_of(local_points["vector"]))
-            query, cell = cells.within_reach(boxes, vectors, radius, most_cells)
-            away = cell != home[query]
-            query, cell = np.append(np.arange(len(home)), query[away]), np.append(home, cell[away])
-            return residents.select(columns).append_column("radius", [radius]).take(query).append_column("cell", [cell])
-
-        at_home = queries.withColumn("cell", _cell_of(cells))
-        return self.meet(at_home, plan, f"{queries.schema.toDDL()}, radius double, cell int", all_parts=False)
+            vectors = vectors_of(residents["vector"])
+            radius, reached = selection.radius(vectors, vectors_of(local_points["vector"])), []
+            for start in range(0, len(vectors), CELL_ROWS):
+                rows = slice(start, start + CELL_ROWS)
+                query, cell = cells.within_reach(boxes, vectors[rows], radius[rows], most_cells)
+                offsets = np.append(0, np.bincount(query, minlength=len(radius[rows])).cumsum()).astype(np.int32)
+                reached.append(pa.ListArray.from_arrays(offsets, cell[np.argsort(query)]))
+            return residents.select([*columns, "cell"]).append_column("radius", [radius]).append_column("near", reached)
+
+        at_home = materialize(queries.withColumn("cell", _cell_of(cells)))
+        schema = f"{queries.schema.toDDL()}, cell int, radius double, near array<int>"
+        planned = materialize(self.meet(at_home, plan, schema, all_parts=False))
+        return planned.select(*columns, "radius", F.explode(F.array_union(F.array("cell"), "near")).alias("cell"))
 
     def meet(
         self, queries: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str, all_parts: bool = True
     ) -> DataFrame:
-        """Call ``work`` with each part of a cell's queries and each part of its points, or just the first."""
-        queries = materialize(queries)
-        loads = queries.groupBy("cell").agg(F.ceil(F.count("*") / (self.cell_rows / 2)).alias("query_parts"))
+        """Call ``work`` with each part of a cell's queries and each part of its points, or just the first.
+
+        The queries are read twice, so they should be cheap to compute.
+        """
+        loads = queries.groupBy("cell").agg(F.ceil(F.count("*") / self.cell_rows).alias("query_parts"))
         parts = F.broadcast(loads.join(self.point_parts, "cell", "left").fillna(1))
 
         def every(part_count: str) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,12 @@ from tablework.operators.neighbours.cells import SpaceCells
 LEAF_POINTS = 96
 
 _QUERIES_PER_SEARCH = 2048
+_QUERIES_PER_DESCENT = 2**15
+_TREE_LEAF_POINTS = 256
+_TREE_SAMPLE_STEP = 8
+_NEARBY_POINTS = 4096
+_PAIRS_AT_ONCE = 2**17
+_MOST_CANDIDATES = 2**20
 
 
 def vectors_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -75,6 +82,90 @@ class Leaves:
         return np.sqrt(gaps) * (1 - 1e-12)
 
 
+class PointTree:
+    """A tile's points in nested boxes, so that a query's work depends on the points near it, not on the tile's size."""
+
+    def __init__(self, points: np.ndarray):
+        self._cells = SpaceCells.fit(points[::_TREE_SAMPLE_STEP], _TREE_LEAF_POINTS / _TREE_SAMPLE_STEP)
+        leaf, below = self._cells.locate(points), self._cells.below
+        inner = np.flatnonzero(below > 0)
+        self._sizes = np.bincount(leaf, minlength=len(below))
+        self._starts, self._parents = np.zeros((2, len(below)), int)
+        for node in inner[::-1]:
+            self._sizes[node] = self._sizes[below[node]] + self._sizes[below[node] + 1]
+        for node in inner:
+            children = slice(below[node], below[node] + 2)
+            self._starts[children] = self._starts[node], self._starts[node] + self._sizes[below[node]]
+            self._parents[children] = node
+        # In this order the points below any node are consecutive.
+        self._order = np.argsort(self._starts[leaf], kind="stable")
+        self._points = points[self._order]
+        filled = np.unique(leaf)
+        filled = filled[np.argsort(self._starts[filled])]
+        bounds = (bound.reduceat(self._points, self._starts[filled]) for bound in (np.minimum, np.maximum))
+        self._low, self._high = self._cells.boxes(filled, *bounds)
+
+    def radius(self, queries: np.ndarray, k: int, tolerance: float) -> np.ndarray:
+        """A little more than each query's ``k``-th distance among the few thousand points around its leaf."""
+        radius, wanted = np.full(len(queries), np.inf), max(k, _NEARBY_POINTS)
+        if len(self._points) < k:
+            return radius
+        around = self._cells.locate(queries)
+        while (small := (self._sizes[around] < wanted) & (around > 0)).any():
+            around[small] = self._parents[around[small]]
+        for node in np.unique(around):
+            nearby = self._points[self._starts[node] :][: min(self._sizes[node], 4 * wanted)]
+            for rows, partial_squares, norms, error in _products(queries, np.flatnonzero(around == node), nearby):
+                partial_squares.partition(k - 1)
+                radius[rows] = np.sqrt(partial_squares[:, k - 1] + norms + error) + tolerance
+        return radius
+
+    def search(self, queries: np.ndarray, k: int, radius: np.ndarray, tolerance: float) -> Candidates:
+        """All points that may be among a query's ``k`` nearest within its radius, or tie with them.
+
+        The queries descend together, each only into boxes within its radius, which shrinks when candidates pile up.
+        """
+        radius, unlimited = radius.copy(), np.isinf(radius)
+        radius[unlimited] = self.radius(queries[unlimited], k, tolerance)
+        found, room, comparisons = [(np.empty(0, int), np.empty(0, int), np.empty(0))], _MOST_CANDIDATES, 0
+        for asking, first, points in self._leaves_in_reach(queries, radius):
+            for rows, partial_squares, norms, error in _products(queries, asking, points, radius):
+                limit = np.nextafter((radius[rows] ** 2 + error - norms).astype(partial_squares.dtype), np.inf)
+                inside = np.flatnonzero(partial_squares <= limit[:, None])
+                comparisons += partial_squares.size
+                if len(inside):
+                    row, member = np.divmod(inside, len(points))
+                    distance = np.linalg.norm(queries[rows[row]] - points[member], axis=1)
+                    found.append((rows[row], first + member, distance))
+                    room -= len(inside)
+                if room < 0:
+                    found = [_nearest_so_far(found, k, radius, tolerance)]
+                    room = max(_MOST_CANDIDATES, len(found[0][0]))
+        query, point, _ = _nearest_so_far(found, k, radius, tolerance)
+        return Candidates(query, self._order[point], radius, comparisons)
+
+    def _leaves_in_reach(self, queries: np.ndarray, radius: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """The queries that reach a run of a leaf's points, the position of its first point, and the points."""
+        # With one row per axis, every step runs along all queries at once.
+        waiting = [(0, np.arange(len(queries)), np.ascontiguousarray(queries.T))]
+        while waiting:
+            node, rows, axes = waiting.pop()
+            outside = np.maximum(axes, self._low[node, :, None])
+            np.minimum(outside, self._high[node, :, None], out=outside)
+            outside -= axes
+            near = np.flatnonzero(np.sqrt(np.einsum("ij,ij->j", outside, outside)) * (1 - 1e-12) <= radius[rows])
+            if not len(near):
+                continue
+            rows = rows[near]
+            if (child := self._cells.below[node]) > 0:
+                axes = axes.take(near, axis=1)
+                waiting += [(child, rows, axes), (child + 1, rows, axes)]
+                continue
+            end = self._starts[node] + self._sizes[node]
+            for first in range(self._starts[node], end, _NEARBY_POINTS):
+                yield rows, first, self._points[first : min(first + _NEARBY_POINTS, end)]
+
+
 @dataclass(frozen=True)
 class Selection:
     """Picks the ``k`` nearest candidates of each query, which the ``identity`` columns tell apart."""
@@ -86,6 +177,8 @@ class Selection:
 
     def radius(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
         """For each query a distance within which lie ``k`` of the points and all that tie with them."""
+        if len(points) and not self.leaf_probes:
+            return PointTree(points).radius(queries, self.k, self.tie_tolerance)
         unlimited = np.full(len(queries), np.inf)
         return np.concatenate([found.radius for _, found in self._search(queries, points, unlimited)])
 
@@ -96,7 +189,7 @@ class Selection:
         radius = queries["radius"].to_numpy() if "radius" in queries.column_names else np.full(len(q), np.inf)
         results = []
         for rows, (query, point, _, _) in self._search(q, p, radius):
-            distances = pa.array(np.linalg.norm(q[rows][query] - p[point].reshape(-1, q.shape[1]), axis=1))
+            distances = pa.array(_distances(q[rows], p, query, point))
             results.append(self._best(queries[rows], query, ids.take(point), labels.take(point), distances))
         return pa.concat_tables(results)
 
@@ -109,10 +202,13 @@ class Selection:
     def _search(
         self, queries: np.ndarray, points: np.ndarray, radius: np.ndarray
     ) -> Iterator[tuple[slice, Candidates]]:
-        leaves = Leaves(points)
-        for start in range(0, len(queries), _QUERIES_PER_SEARCH):
-            rows = slice(start, start + _QUERIES_PER_SEARCH)
-            yield rows, leaves.search(queries[rows], self.k, radius[rows], self.tie_tolerance, self.leaf_probes)
+        if len(points) and not self.leaf_probes:
+            search, step = PointTree(points).search, min(_QUERIES_PER_DESCENT, _MOST_CANDIDATES // self.k + 1)
+        else:
+            search, step = partial(Leaves(points).search, probes=self.leaf_probes), _QUERIES_PER_SEARCH
+        for start in range(0, len(queries), step):
+            rows = slice(start, start + step)
+            yield rows, search(queries[rows], self.k, radius[rows], self.tie_tolerance)
 
     def _best(
         self, queries: pa.Table, query: np.ndarray, ids: pa.Array, labels: pa.Array, distances: pa.Array
@@ -132,6 +228,47 @@ class Selection:
         return result
 
 
+def _products(
+    queries: np.ndarray, rows: np.ndarray, points: np.ndarray, radius: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """A few of the ``rows`` at a time, their squared distances to the points less a norm, that norm, and the error."""
+    centre = points.mean(axis=0)
+    p = points - centre
+    p_norms = np.einsum("ij,ij->i", p, p)
+    factors, step = np.vstack([-2 * p.T, p_norms]), _PAIRS_AT_ONCE // len(points) + 1
+    for start in range(0, len(rows), step):
+        some = rows[start : start + step]
+        extended = np.ones((len(some), len(factors)))
+        q = np.subtract(queries.take(some, axis=0), centre, out=extended[:, :-1])
+        q_norms = np.einsum("ij,ij->i", q, q)
+        magnitude = q_norms + p_norms.max()
+        # Single precision is twice as fast. It serves where its error widens no radius by much.
+        error = 4 * (len(factors) + 2) * np.finfo(np.float32).eps.item() * magnitude + 1e-30
+        if radius is not None and magnitude.max() < 1e30 and (error < 0.01 * radius[some] ** 2).all():
+            yield some, extended.astype(np.float32) @ factors.astype(np.float32), q_norms, error
+        else:
+            yield some, extended @ factors, q_norms, 1e-13 * magnitude
+
+
+def _nearest_so_far(found: list[tuple], k: int, radius: np.ndarray, tolerance: float) -> tuple[np.ndarray, ...]:
+    """Shrink each ``radius`` to the ``k``-th candidate; query, point and distance of those left, by query."""
+    query, point, distance = map(np.concatenate, zip(*found))
+    order = _by_query_and_distance(query, distance)
+    query, point, distance = query[order], point[order], distance[order]
+    kth = np.flatnonzero(_places(query) == k - 1)
+    radius[query[kth]] = np.minimum(radius[query[kth]], distance[kth] + tolerance)
+    kept = distance * (1 - 1e-12) <= radius[query]
+    return query[kept], point[kept], distance[kept]
+
+
+def _distances(queries: np.ndarray, points: np.ndarray, query: np.ndarray, point: np.ndarray) -> np.ndarray:
+    distances = np.empty(len(query))
+    for start in range(0, len(query), _NEARBY_POINTS):
+        pairs = slice(start, start + _NEARBY_POINTS)
+        distances[pairs] = np.linalg.norm(queries[query[pairs]] - points[point[pairs]], axis=1)
+    return distances
+
+
 def _by_query_and_distance(query: np.ndarray, distance: np.ndarray) -> np.ndarray:
     order = np.argsort(distance)
     return order[np.argsort(query[order].astype(np.min_scalar_type(query.max(initial=0))), kind="stable")]

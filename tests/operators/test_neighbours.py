@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
 
+from tablework.operators.neighbours import search as searching
+from tablework.operators.neighbours import tiles
 from tablework.operators.neighbours.cells import SpaceCells
 from tablework.operators.neighbours.search import Probes, nearest_neighbours
 from tablework.operators.neighbours.tiles import LEAF_POINTS, Leaves
@@ -80,3 +82,33 @@ def test_a_query_reaches_only_a_few_of_many_cells():
 def test_cells_that_nobody_visits_are_skipped(search, query_count):
     points = CLOUDS["smooth"]
     assert [row["ids"] for row in search(points[:query_count], points, 1, cell_rows=16)] == [[0]] * query_count
+
+
+def test_more_points_do_not_send_a_query_to_more_cells(search, monkeypatch):
+    plan_visits, visits = searching._PartitionedPoints.plan_visits, []
+
+    def counted(*arguments):
+        planned = plan_visits(*arguments)
+        visits.append(planned.count())
+        return planned
+
+    monkeypatch.setattr(searching._PartitionedPoints, "plan_visits", counted)
+    points = np.random.default_rng(9).normal(size=(280_000, 14))
+    for count in (70_000, 280_000):
+        found = search(points[:50], points[:count], 30)
+        assert found[7]["ids"] == np.argsort(np.linalg.norm(points[:count] - points[7], axis=1))[:30].tolist()
+    assert visits[1] < 1.5 * visits[0]
+
+
+@pytest.mark.parametrize("cloud", ["smooth", "lattice", "outliers"])
+def test_a_large_tile_is_searched_exactly_with_few_comparisons(cloud, monkeypatch):
+    monkeypatch.setattr(tiles, "_MOST_CANDIDATES", 500)
+    random, shape = np.random.default_rng(10), (30_000, 4)
+    clouds = random.normal(size=shape), random.integers(12, size=shape) / 3, random.standard_cauchy(size=shape) + 1e6
+    points = dict(zip(["smooth", "lattice", "outliers"], clouds))[cloud]
+    found = tiles.PointTree(points[200:]).search(points[:200], 9, np.full(200, np.inf), 1e-9)
+    for number, query in enumerate(points[:200]):
+        distances = np.linalg.norm(points[200:] - query, axis=1)
+        nearest_and_tied = np.flatnonzero(distances <= np.sort(distances)[8] + 1e-9)
+        assert sorted(found.point[found.query == number]) == nearest_and_tied.tolist()
+    assert found.comparisons < 200 * len(points) / 10
