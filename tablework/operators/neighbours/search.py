@@ -21,7 +21,7 @@ from tablework.functions.numbers import seeded_uniform
 from tablework.operators.neighbours.cells import SpaceCells
 from tablework.operators.neighbours.tiles import Selection, vectors_of
 from tablework.operators.ordering import top_per_key
-from tablework.session import materialize, task_count
+from tablework.session import materialize, task_count, tasks_for
 
 CELL_ROWS = 8192
 MOST_CELL_ROWS = 2**18
@@ -32,6 +32,7 @@ _FEW_CELLS = 8
 # The number of cells is limited, which bounds the sample they are fitted to and every table about them.
 _MAX_CELLS = 2**15
 _SAMPLE_PER_CELL = 64
+_NEIGHBOURS_PER_TASK = 10**6
 _TILE = ("cell", "query_part", "point_part")
 
 
@@ -76,10 +77,15 @@ def nearest_neighbours(
         return _per_batch(queries, lambda batch: selection.closest(batch, shared.value), schema)
 
     partitioned = _PartitionedPoints(eligible, point_count, cell_rows)
-    visits = partitioned.plan_visits(queries, selection, probes and probes.cells)
+    # Named anew, the queries' columns can be told from the points' even if both come from one table.
+    at_home = materialize(queries.toDF(*queries.columns).withColumn("cell", _cell_of(partitioned.cells)))
+    visits = partitioned.plan_visits(at_home, selection, probes and probes.cells)
+    # A query's candidates come from different tasks, so gathering them before the shuffle would only sort them twice.
+    merging_tasks = tasks_for(queries.sparkSession, at_home.count() * k, _NEIGHBOURS_PER_TASK)
     gathered = (
         partitioned.meet(visits, selection.closest, schema)
         .where(F.size("ids") > 0)
+        .repartition(merging_tasks, *identity.columns)
         .groupBy(identity.columns)
         .agg(F.flatten(F.collect_list(F.arrays_zip("ids", "labels", "distances"))).alias("candidates"))
         .select(*identity.columns, "candidates.ids", "candidates.labels", "candidates.distances")
@@ -111,9 +117,9 @@ class _PartitionedPoints:
         self.boxes = self.cells.boxes(extents["cell"].to_numpy(), lows, highs)
         self.point_parts = points.sparkSession.createDataFrame(extents.select(["cell", "point_parts"]))
 
-    def plan_visits(self, queries: DataFrame, selection: Selection, most_cells: int | None) -> DataFrame:
+    def plan_visits(self, at_home: DataFrame, selection: Selection, most_cells: int | None) -> DataFrame:
         """Each query with its ``radius``, once for its own ``cell`` and once for every other in reach."""
-        cells, boxes, columns = self.cells, self.boxes, queries.columns
+        cells, boxes, columns = self.cells, self.boxes, at_home.drop("cell").columns
 
         def plan(residents: pa.Table, local_points: pa.Table) -> pa.Table:
             vectors = vectors_of(residents["vector"])
@@ -125,8 +131,7 @@ class _PartitionedPoints:
                 reached.append(pa.ListArray.from_arrays(offsets, cell[np.argsort(query)]))
             return residents.select([*columns, "cell"]).append_column("radius", [radius]).append_column("near", reached)
 
-        at_home = materialize(queries.withColumn("cell", _cell_of(cells)))
-        schema = f"{queries.schema.toDDL()}, cell int, radius double, near array<int>"
+        schema = f"{at_home.select(columns).schema.toDDL()}, cell int, radius double, near array<int>"
         planned = materialize(self.meet(at_home, plan, schema, all_parts=False))
         return planned.select(*columns, "radius", F.explode(F.array_union(F.array("cell"), "near")).alias("cell"))
 

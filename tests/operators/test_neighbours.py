@@ -112,3 +112,11 @@ def test_a_large_tile_is_searched_exactly_with_few_comparisons(cloud, monkeypatc
         nearest_and_tied = np.flatnonzero(distances <= np.sort(distances)[8] + 1e-9)
         assert sorted(found.point[found.query == number]) == nearest_and_tied.tolist()
     assert found.comparisons < 200 * len(points) / 10
+
+
+def test_more_neighbours_are_merged_by_more_tasks(frame, monkeypatch):
+    monkeypatch.setattr(searching, "_NEIGHBOURS_PER_TASK", 9)
+    rows = [(n, n, vector) for n, vector in enumerate(CLOUDS["smooth"].tolist())]
+    known = frame(rows, "id int, label int, vector array<double>")
+    found = nearest_neighbours(known.selectExpr("id as query", "vector"), known, 3, cell_rows=300)
+    assert found.rdd.getNumPartitions() == 300
