@@ -35,6 +35,7 @@ SEED = 42
 _PLATEAU_EPOCHS = 3
 # A task takes about as long for this many pixels as for one row of an ordinary fit.
 _PIXELS_PER_ROW = 24
+_BLOCK_BYTES = 8 * 2**20
 
 
 class Epoch(NamedTuple):
@@ -81,7 +82,7 @@ def training_data(manifest: DataFrame, pixel_store_path: str, size: int) -> Iter
         raise ValueError("No picture is held out for validation; the manifest needs more patients.")
 
     dealt = training_partitions(train, math.ceil(size**2 / _PIXELS_PER_ROW))
-    with cached_blocks(dealt, _to_examples) as blocks:
+    with cached_blocks(dealt, _to_examples, _BLOCK_BYTES) as blocks:
         rows, *positives = blocks.sum(_label_counts)
         yield TrainingData(blocks, (np.array(positives) + 0.5) / (rows + 1), validation, size)
 

@@ -200,3 +200,14 @@ def test_grey_pictures_are_cached_with_one_channel_and_give_the_same_input():
     assert (grey.inputs.shape, coloured.labels.tolist()) == ((3, 9, 9, 1), [[3], [4], [5]])
     vary = Variations.draw(grey.keys, epoch=1).apply
     np.testing.assert_allclose(normalised(vary(grey.inputs)), normalised(vary(pictures[:3])), atol=1e-12)
+
+
+def test_cached_blocks_of_pictures_are_bounded_in_bytes(data_set, monkeypatch):
+    monkeypatch.setattr(training, "training_partitions", lambda rows, _: rows.coalesce(1))
+
+    def rows_and_oversized(block) -> np.ndarray:
+        return np.array([sum(len(rows.keys) for rows in block), sum(rows.inputs.nbytes for rows in block) > 9 * 2**20])
+
+    with training.training_data(*data_set, size=128) as data:
+        rows, oversized = data.train.sum(rows_and_oversized)
+    assert (rows, oversized) == (data_set[0].where("split = 'train' and image_no is not null").count(), 0)
