@@ -21,7 +21,7 @@ from tablework.functions.numbers import seeded_uniform
 from tablework.operators.neighbours.cells import SpaceCells
 from tablework.operators.neighbours.tiles import Selection, vectors_of
 from tablework.operators.ordering import top_per_key
-from tablework.session import materialize, task_count, tasks_for
+from tablework.session import materialize, tasks_for
 
 CELL_ROWS = 8192
 MOST_CELL_ROWS = 2**18
@@ -33,6 +33,7 @@ _FEW_CELLS = 8
 _MAX_CELLS = 2**15
 _SAMPLE_PER_CELL = 64
 _NEIGHBOURS_PER_TASK = 10**6
+_TILE_ROWS_PER_TASK = 250_000
 _TILE = ("cell", "query_part", "point_part")
 
 
@@ -107,6 +108,7 @@ class _PartitionedPoints:
         extents = (
             self.points.groupBy("cell")
             .agg(
+                F.count("*").alias("point_count"),
                 F.ceil(F.count("*") / (2 * cell_rows)).alias("point_parts"),
                 F.array(*map(F.min, axes)).alias("low"),
                 F.array(*map(F.max, axes)).alias("high"),
@@ -115,7 +117,7 @@ class _PartitionedPoints:
         )
         lows, highs = vectors_of(extents["low"]), vectors_of(extents["high"])
         self.boxes = self.cells.boxes(extents["cell"].to_numpy(), lows, highs)
-        self.point_parts = points.sparkSession.createDataFrame(extents.select(["cell", "point_parts"]))
+        self.point_parts = points.sparkSession.createDataFrame(extents.select(["cell", "point_count", "point_parts"]))
 
     def plan_visits(self, at_home: DataFrame, selection: Selection, most_cells: int | None) -> DataFrame:
         """Each query with its ``radius``, once for its own ``cell`` and once for every other in reach."""
@@ -142,8 +144,12 @@ class _PartitionedPoints:
 
         The queries are read twice, so they should be cheap to compute.
         """
-        loads = queries.groupBy("cell").agg(F.ceil(F.count("*") / self.cell_rows).alias("query_parts"))
-        parts = F.broadcast(loads.join(self.point_parts, "cell", "left").fillna(1))
+        spark, query_parts = queries.sparkSession, F.ceil(F.col("count") / self.cell_rows)
+        loads = queries.groupBy("cell").count().join(self.point_parts, "cell", "left").fillna(1)
+        tile_rows = F.col("count") * F.col("point_parts") + F.col("point_count") * query_parts
+        sizes = loads.select("cell", query_parts.alias("query_parts"), "point_parts", tile_rows.alias("rows")).toArrow()
+        parts = F.broadcast(spark.createDataFrame(sizes.drop_columns("rows")))
+        tasks = tasks_for(spark, sizes["rows"].to_numpy().sum(), _TILE_ROWS_PER_TASK)
 
         def every(part_count: str) -> Column:
             return F.explode(F.sequence(F.lit(0), F.col(part_count) - 1))
@@ -164,7 +170,7 @@ class _PartitionedPoints:
         query_tiles, point_tiles = (
             (side if all_parts else side.where("point_part = 0"))
             .drop("query_parts", "point_parts")
-            .repartition(task_count(queries.sparkSession), *_TILE)
+            .repartition(tasks, *_TILE)
             .groupBy(*_TILE)
             for side in (query_side, point_side)
         )

@@ -120,3 +120,14 @@ def test_more_neighbours_are_merged_by_more_tasks(frame, monkeypatch):
     known = frame(rows, "id int, label int, vector array<double>")
     found = nearest_neighbours(known.selectExpr("id as query", "vector"), known, 3, cell_rows=300)
     assert found.rdd.getNumPartitions() == 300
+
+
+def test_more_visits_are_met_by_more_tasks(spark):
+    def tasks(visit_count: int) -> int:
+        visits = spark.range(visit_count).selectExpr("id as query", "int(id % 100) as cell")
+        return partitioned.meet(visits, lambda queries, _: queries, visits.schema.toDDL()).rdd.getNumPartitions()
+
+    points = spark.range(20_000).selectExpr("id", "id as label", "array(double(id)) as vector")
+    partitioned = searching._PartitionedPoints(points, 20_000, 8192)
+    few = tasks(100)
+    assert tasks(few * 300_000) > few
