@@ -62,7 +62,7 @@ def decode_pictures(files: DataFrame, size: int | None = None, most_pixels: int
 
 
 def resize_pictures(pictures: DataFrame, size: int, weigh: Filter = lanczos) -> DataFrame:
-    """Decoded pictures at ``size × size``."""
+    """Decoded pictures at ``size × size``. Those that have this size stay as they are."""
     packed = pictures.withColumn("picture", F.struct("width", "height", "pixels")).drop(*_PICTURE.names)
 
     def resized(picture: dict) -> dict:
@@ -75,7 +75,8 @@ def resize_pictures(pictures: DataFrame, size: int, weigh: Filter = lanczos) ->
 def _describe(pixels: np.ndarray | None, size: int | None, weigh: Filter) -> dict:
     if pixels is None:
         return {"failure": _FAILED}
-    pixels = resize(pixels, size, weigh) if size else pixels
+    if size and pixels.shape[:2] != (size, size):
+        pixels = resize(pixels, size, weigh)
     return dict(zip(_PICTURE.names, (pixels.shape[1], len(pixels), int(pixels.sum()), pixels.tobytes())))
 
 

@@ -8,7 +8,7 @@ import pytest
 from tablework.functions.jpeg import encode_jpeg
 from tablework.functions.png import decode_png, encode_png
 from tablework.functions.resampling import bilinear, resize
-from tablework.operators.images import decode_pictures
+from tablework.operators.images import decode_pictures, resize_pictures
 from tablework.plans.xray import queries, training
 from tablework.plans.xray.augmentation import Variations, normalised
 from tablework.plans.xray.conversion import resize_images
@@ -211,3 +211,13 @@ def test_cached_blocks_of_pictures_are_bounded_in_bytes(data_set, monkeypatch):
     with training.training_data(*data_set, size=128) as data:
         rows, oversized = data.train.sum(rows_and_oversized)
     assert (rows, oversized) == (data_set[0].where("split = 'train' and image_no is not null").count(), 0)
+
+
+def test_pictures_of_the_wanted_size_are_not_filtered(frame):
+    def refusing(offsets: np.ndarray) -> np.ndarray:
+        raise AssertionError("The picture was filtered.")
+
+    square = PICTURE[:10]
+    pictures = frame([("a", 10, 10, square.tobytes())], "name string, width int, height int, pixels binary")
+    assert resize_pictures(pictures, 10, refusing).first().pixels == square.tobytes()
+    assert np.array_equal(resize(square, 10), square) and np.array_equal(resize(square, 10, bilinear), square)
