@@ -2,7 +2,7 @@
 
 The model starts from the mean label and weights every tree alike, and for classes its leaves take Newton
 steps. Spark ML's boosting does none of the three. A tree gains one level in each pass over the cached, binned
-rows, and only the histograms leave the executors.
+rows that were drawn for it, and only the histograms leave the executors.
 """
 
 import math
@@ -24,11 +24,15 @@ from tablework.operators.reshaping import numeric_values
 
 _BINS = 64
 _TRACE_EVERY = 10
+# A binned row is about this many times smaller than its doubles.
+_PACKING = 3
 # Each side of a split needs about this much weight, which for squared error is one row.
 _LEAST_WEIGHT = 0.999
 
 # The bin numbers by feature, and each row's label, score so far and random key.
 _Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# What one tree sees: the offered bin numbers, labels and estimates of the drawn rows; and all rows' squared error.
+_Sample = tuple[np.ndarray, np.ndarray, np.ndarray, float]
 
 
 @dataclass(frozen=True)
@@ -58,7 +62,7 @@ class Tree(NamedTuple):
 
     def leaf_of(self, columns: np.ndarray) -> np.ndarray:
         """Each row's position in the lowest level; ``columns`` holds one array per feature."""
-        return _leaves(self.features, self.thresholds, columns)
+        return _leaves(self.features, self.thresholds, columns).astype(int)
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
         return np.take(self.values, self.leaf_of(columns))
@@ -85,11 +89,13 @@ class BoostedTrees:
         def to_block(matrix: np.ndarray) -> _Block:
             *columns, labels, row_keys = matrix.T.copy()
             bins = np.array(list(map(np.searchsorted, edges, columns)), np.uint8)
+            if np.isin(labels, (0, 1)).all():
+                labels = labels.astype(np.uint8)
             return bins, labels, np.full(len(labels), start), row_keys.astype(np.uint32)
 
         row_key = F.shiftrightunsigned(F.xxhash64(F.lit(how.seed), *keys), 32)
         gains, trees, errors = np.zeros(len(features)), [], {}
-        with numeric_blocks(train, [*features, label, row_key], to_block) as blocks:
+        with numeric_blocks(train, [*features, label, row_key], to_block, packing=_PACKING) as blocks:
             for number, (tree, split_gains, squared_error) in enumerate(_grow_trees(blocks, how, len(features))):
                 np.add.at(gains, tree.features, split_gains)
                 trees.append(tree._replace(thresholds=edges[tree.features, tree.thresholds].tolist()))
@@ -133,18 +139,27 @@ def _grow_trees(blocks: Blocks, how: Boosting, feature_count: int) -> Iterator[t
         offered = np.sort(random.permutation(feature_count)[: max(1, int(how.feature_share * feature_count))])
         # Multiplied by an odd number, the rows' random keys fall into a new random order.
         sampling = random.integers(2**32, dtype=np.uint32) | 1, how.row_share
-        features, thresholds, gains, histograms = [], [], [], None
-        for _ in range(how.depth):
-            # Tasks get plain values; a class would be pickled anew for every pass.
-            sums = blocks.sum(partial(_left_histograms, features, thresholds, offered, sampling, how.classify))
-            left = sums[1:].reshape(2, -1, len(offered), _BINS)
-            # A right child has what its parent has beyond the left one.
-            children = left if histograms is None else np.stack([left, histograms - left], axis=2)
-            histograms = children.reshape(2, -1, len(offered), _BINS)
-            chosen, last_left_bins, level_gains, steps = _best_splits(histograms, how.leaf_penalty)
-            features, thresholds = features + offered[chosen].tolist(), thresholds + last_left_bins.tolist()
-            gains += level_gains.tolist()
-        tree = Tree(features, thresholds, (how.learning_rate * steps).tolist())
+        features, thresholds, gains, histograms, known = [], [], [], None, np.zeros(1, bool)
+        # Tasks get plain values; a class would be pickled anew for every pass.
+        with blocks.derived(partial(_sample, offered, sampling, how.classify)) as samples:
+            for _ in range(how.depth):
+                if known.all():
+                    left = histograms
+                else:
+                    sums = samples.sum(partial(_left_histograms, features, thresholds, known, how.classify))
+                    left = sums[1:].reshape(2, -1, len(offered), _BINS)
+                    if known.any():
+                        left[:, known] = histograms[:, known]
+                # A right child has what its parent has beyond the left one.
+                children = left if histograms is None else np.stack([left, histograms - left], axis=2)
+                histograms = children.reshape(2, -1, len(offered), _BINS)
+                chosen, last_left_bins, level_gains, steps = _best_splits(histograms, how.leaf_penalty)
+                features, thresholds = features + chosen.tolist(), thresholds + last_left_bins.tolist()
+                gains += level_gains.tolist()
+                # An empty node, or a summed one that stays whole, hands its histograms on to its left child.
+                stays_whole = (last_left_bins == _BINS - 1) & (np.arange(len(chosen)) % 2 == 0)
+                known = stays_whole | ~histograms.any(axis=(0, 2, 3))
+        tree = Tree(offered[features].tolist(), thresholds, (how.learning_rate * steps).tolist())
         blocks.update(partial(_with_tree, *tree))
         yield tree, gains, float(sums[0])
 
@@ -167,31 +182,45 @@ def _best_splits(histograms: np.ndarray, leaf_penalty: float) -> tuple[np.ndarra
 
 def _leaves(features: list[int], thresholds: list[float], columns: np.ndarray) -> np.ndarray:
     node = np.zeros(columns.shape[1], np.min_scalar_type(len(features)))
-    splits = zip(features, thresholds)
+    splits, highest = zip(features, thresholds), columns.max(initial=0)
     for level in range(len(features).bit_length()):
         goes_right = np.zeros(len(node), bool)
         for position, (feature, threshold) in enumerate(islice(splits, 2**level)):
+            if threshold >= highest:
+                continue
             goes_right |= (node == position) & (columns[feature] > threshold)
         node += node + goes_right
-    return node.astype(int)
+    return node
 
 
-def _left_histograms(
-    features: list[int], thresholds: list[int], offered: np.ndarray, sampling: tuple, classify: bool, block: _Block
-) -> np.ndarray:
-    """The squared error of all rows, then the drawn rows' weights and residuals by left leaf, feature and bin."""
+def _sample(offered: np.ndarray, sampling: tuple, classify: bool, block: _Block) -> _Sample:
     bins, labels, scores, row_keys = block
     (draw, share), estimates = sampling, logistic(scores) if classify else scores
-    residuals, leaves = labels - estimates, _leaves(features, thresholds, bins)
-    rows = np.flatnonzero((row_keys * draw < share * 2**32) & (leaves & 1 == 0))
-    amounts = estimates[rows] * (1 - estimates[rows]) if classify else None, residuals[rows]
-    first_slot = leaves[rows] * (_BINS // 2)
-    sums = np.empty((2, len(features) // 2 + 1, len(offered), _BINS))
-    for position, feature in enumerate(offered):
-        slots = first_slot + bins[feature].take(rows)
-        for histogram, amount in zip(sums[:, :, position], amounts):
-            histogram[:] = np.bincount(slots, amount, histogram.size).reshape(histogram.shape)
-    return np.append(np.square(residuals).sum(), sums)
+    rows = np.flatnonzero(row_keys * draw < share * 2**32)
+    return bins[offered].take(rows, axis=1), labels[rows], estimates[rows], np.square(labels - estimates).sum()
+
+
+def _left_histograms(
+    features: list[int], thresholds: list[int], known: np.ndarray, classify: bool, sample: _Sample
+) -> np.ndarray:
+    """The squared error of all rows, then the drawn rows' weights and residuals by left leaf, feature and bin.
+
+    The left leaves whose sums are ``known`` already get zeros.
+    """
+    bins, labels, estimates, squared_error = sample
+    leaves = _leaves(features, thresholds, bins)
+    wanted = leaves & 1 == 0
+    for parent in np.flatnonzero(known).tolist():
+        wanted &= leaves != 2 * parent
+    rows = np.flatnonzero(wanted)
+    estimates, first_slot = estimates.take(rows), leaves.take(rows).astype(np.intp) * (_BINS // 2)
+    # As the two parts of a complex number, weight and residual are added up in one sweep.
+    amounts = np.empty(len(rows), complex)
+    amounts.real, amounts.imag = estimates * (1 - estimates) if classify else 1, labels.take(rows) - estimates
+    sums = np.zeros((len(bins), len(features) // 2 + 1, _BINS), complex)
+    for histogram, column in zip(sums, bins):
+        np.add.at(histogram.reshape(-1), first_slot + column.take(rows), amounts)
+    return np.append(squared_error, np.stack([sums.real, sums.imag]).swapaxes(1, 2))
 
 
 def _with_tree(features: list[int], thresholds: list[int], values: list[float], block: _Block) -> _Block:

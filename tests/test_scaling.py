@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tablework.models import boosting
 from tablework.operators.blocks import numeric_blocks
 from tablework.operators.cycles import find_deadlocks
 from tablework.operators.ordering import with_row_number
@@ -138,3 +139,24 @@ def test_a_task_that_dies_leaves_no_half_written_file(tmp_path):
     assert not (tmp_path / "picture.png").exists()
     folder.write("picture.png", [b"first half", b", second half"])
     assert folder.read("picture.png") == b"first half, second half"
+
+
+def test_boosting_applies_a_tree_to_a_block_once_however_deep_the_next(spark, monkeypatch):
+    applied, with_tree = spark.sparkContext.accumulator(0), boosting._with_tree
+
+    def counted(*arguments):
+        applied.add(1)
+        return with_tree(*arguments)
+
+    monkeypatch.setattr(boosting, "_with_tree", counted)
+    rows = spark.range(500).selectExpr("id", "id % 97 as x", "int(id % 97 % 3 = 0) as y")
+    boosting.BoostedTrees.fit(rows, ["x"], "y", ["id"], boosting.Boosting(trees=2, depth=6, classify=True))
+    # The first tree before the second is grown, and both for the final error.
+    assert applied.value == 3
+
+
+def test_derived_blocks_are_rebuilt_after_an_executor_is_lost(spark, lose_executor):
+    with numeric_blocks(spark.range(50_000), ["id"]) as blocks, blocks.derived(lambda block: 2 * block) as doubled:
+        for _ in range(2):
+            assert doubled.sum(lambda block: block.sum()) == 2 * sum(range(50_000))
+            lose_executor()
