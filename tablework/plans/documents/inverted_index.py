@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablework.functions.numbers import sum_or_zero
 from tablework.functions.text import fold, strip, words
 from tablework.operators.ordering import with_running_sums
-from tablework.session import task_count
+from tablework.session import task_count, tasks_for
 from tablework.sources.keyed_table import KeyedTable
 from tablework.sources.named_files import write_files
 from tablework.sources.text_files import SPLIT_BYTES, file_splits, list_text_files, number_lines, split_lines
@@ -15,10 +16,17 @@ from tablework.streaming.runner import DEFAULT_INTERVAL_SECONDS, for_each_batch
 DOCUMENT_SCHEMA = "doc_id bigint, text string"
 POSTINGS_SCHEMA = "word string, doc_id bigint, line_numbers array<bigint>"
 
-SEGMENT_BYTES = 32 * 2**20
+# A task sorts the words of so much text, which take about ten times its size, in memory.
+SEGMENT_BYTES = 16 * 2**20
 _FILES_PER_TASK = 4
 
 
+def text_tasks(documents: DataFrame) -> int:
+    """Enough tasks for each to get a segment's worth of the column ``text`` at most."""
+    text_bytes = documents.agg(sum_or_zero(F.octet_length("text"))).first()[0]
+    return tasks_for(documents.sparkSession, text_bytes, SEGMENT_BYTES)
+
+
 def occurrences(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
     """Replace each ``line`` by its distinct words, without case or accents and without stop words.
 
@@ -39,7 +47,11 @@ def segmented_lines(spark: SparkSession, text_folder: str, segment_bytes: int =
     Segments are cut from the listing alone. Each has about ``segment_bytes`` of text at most, and less where that
     gives every task one.
     """
-    splits = file_splits(list_text_files(spark, text_folder), min(SPLIT_BYTES, segment_bytes))
+    return _segmented_lines(list_text_files(spark, text_folder), text_folder, segment_bytes)
+
+
+def _segmented_lines(files: DataFrame, text_folder: str, segment_bytes: int) -> DataFrame:
+    spark, splits = files.sparkSession, file_splits(files, min(SPLIT_BYTES, segment_bytes))
     length = F.col("end") - F.col("start")
     summed = with_running_sums(splits, {"bytes": length}, ["file_path", "start"], by=[])
     step = F.least(F.ceil(F.col("bytes_total") / task_count(spark)), F.lit(segment_bytes))
@@ -47,7 +59,7 @@ def segmented_lines(spark: SparkSession, text_folder: str, segment_bytes: int =
     return number_lines(summed.select(*splits.columns, segment_no), text_folder)
 
 
-def postings_segments(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
+def postings_segments(lines: DataFrame, stop_list: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every word's postings within each of the :func:`segmented_lines`' segments, with its first and last file.
 
     A task indexes whole segments. So the text is shuffled rather than its many words, and what is gathered for a
@@ -60,7 +72,7 @@ def postings_segments(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
         return F.concat_ws("", lead_in, entry.line_no.cast("string"))
 
     return (
-        occurrences(lines.repartitionById(task_count(lines.sparkSession), "segment_no"), stop_list)
+        occurrences(lines.repartitionById(tasks or task_count(lines.sparkSession), "segment_no"), stop_list)
         .groupBy("word", "segment_no")
         .agg(F.sort_array(F.collect_list(F.struct("file_name", "line_no"))).alias("entries"))
         .select(
@@ -73,13 +85,13 @@ def postings_segments(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
     )
 
 
-def publish_index(segments: DataFrame, index_path: str) -> None:
+def publish_index(segments: DataFrame, index_path: str, tasks: int | None = None) -> None:
     """Publish text files with one line per word, such as ``rain<TAB>(a.txt, 1, 5) (b.txt, 3)``.
 
     A word's segments are streamed into its line, so the line may be longer than any task's memory.
     """
     spark = segments.sparkSession
-    tasks = task_count(spark)
+    tasks = tasks or task_count(spark)
     part = F.format_string("part-%05d.txt", F.pmod(F.xxhash64("word"), F.lit(tasks * _FILES_PER_TASK)))
     in_line = Window.partitionBy("file_path", "word").orderBy("segment_no")
     previous_file = F.lag("last_file").over(in_line)
@@ -92,7 +104,7 @@ def publish_index(segments: DataFrame, index_path: str) -> None:
     )
     fragments = segments.withColumn("file_path", part).repartition(tasks, "file_path").withColumn("content", content)
     with publishing(spark, index_path) as folder:
-        write_files(fragments, folder, order_by=["word", "segment_no"])
+        write_files(fragments, folder, order_by=["word", "segment_no"], tasks=tasks)
 
 
 def read_index(spark: SparkSession, index_path: str) -> DataFrame:
@@ -103,9 +115,14 @@ def read_index(spark: SparkSession, index_path: str) -> DataFrame:
 
 
 def build_index(spark: SparkSession, text_folder: str, stop_word_file: str, index_path: str) -> DataFrame:
-    """Index a folder of UTF-8 text files, leaving out the words that the stop-word file lists."""
-    segments = postings_segments(segmented_lines(spark, text_folder), spark.read.text(stop_word_file))
-    publish_index(segments, index_path)
+    """Index a folder of UTF-8 text files, leaving out the words that the stop-word file lists.
+
+    Each step has a task per segment, so more text means more tasks and not larger sorts.
+    """
+    files = list_text_files(spark, text_folder)
+    tasks = tasks_for(spark, files.agg(sum_or_zero("size")).first()[0], SEGMENT_BYTES)
+    lines = _segmented_lines(files, text_folder, SEGMENT_BYTES)
+    publish_index(postings_segments(lines, spark.read.text(stop_word_file), tasks), index_path, tasks)
     return read_index(spark, index_path)
 
 

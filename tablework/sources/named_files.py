@@ -115,10 +115,11 @@ def with_file_bytes(rows: DataFrame, root: str, batch_bytes: int = 32 * 2**20) -
     return rows.mapInArrow(read, f"{rows.schema.toDDL()}, file_bytes binary")
 
 
-def write_files(fragments: DataFrame, root: str, order_by: Order = ()) -> int:
+def write_files(fragments: DataFrame, root: str, order_by: Order = (), tasks: int | None = None) -> int:
     """Write each ``file_path`` below ``root`` as its rows' ``content`` in order; return the file count.
 
-    Fragments are streamed to their file, which is therefore never held in memory.
+    Fragments are streamed to their file, which is therefore never held in memory. They are sorted first, which
+    takes no disk space if there are enough ``tasks``.
     """
     spark = fragments.sparkSession
     uri = Location(spark, root).uri()
@@ -133,7 +134,7 @@ def write_files(fragments: DataFrame, root: str, order_by: Order = ()) -> int:
         yield pa.record_batch({"files": [written]})
 
     in_order = (
-        fragments.repartition(task_count(spark), "file_path")
+        fragments.repartition(tasks or task_count(spark), "file_path")
         .sortWithinPartitions("file_path", *order_by)
         .select("file_path", F.col("content").cast("binary"))
     )

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablework.plans.documents import inverted_index, queries, sql
+from tablework.session import task_count
 from tablework.sources.text_files import read_numbered_lines
 from tablework.streaming.runner import CATCH_UP
 from tests.support import assert_matches_sql, tuples
@@ -68,3 +69,15 @@ def test_words_agree_with_pythons_unicode_tables(frame):
     documents = frame(enumerate(texts), inverted_index.DOCUMENT_SCHEMA)
     found = inverted_index.document_postings(documents, frame([], "entry string"))
     assert set(tuples(found.drop("line_numbers"))) == expected
+
+
+def test_more_text_is_indexed_by_more_tasks(spark, tmp_path, monkeypatch):
+    (tmp_path / "texts").mkdir()
+    text = "".join(f"w{number:04d} rain\n" for number in range(2000))
+    (tmp_path / "texts/a.txt").write_text(text)
+    (tmp_path / "stop.txt").write_text("w0000")
+    monkeypatch.setattr(inverted_index, "SEGMENT_BYTES", len(text) // (2 * task_count(spark)))
+    index = inverted_index.build_index(spark, f"{tmp_path}/texts", f"{tmp_path}/stop.txt", f"{tmp_path}/index")
+    expected = {f"w{number:04d}": f"(a.txt, {number + 1})" for number in range(1, 2000)}
+    assert dict(tuples(index)) == expected | {"rain": f"(a.txt, {', '.join(map(str, range(1, 2001)))})"}
+    assert len(list(tmp_path.glob("index/*/part-*"))) > 6 * task_count(spark)
