@@ -131,7 +131,7 @@ def document_postings(documents: DataFrame, stop_list: DataFrame) -> DataFrame:
 
     The texts are partitioned by document up front, which spares their far more numerous words a shuffle.
     """
-    texts = documents.select("doc_id", "text").repartition(task_count(documents.sparkSession), "doc_id")
+    texts = documents.select("doc_id", "text").repartition(text_tasks(documents), "doc_id")
     found = occurrences(split_lines(texts), stop_list)
     return found.groupBy("word", "doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("line_numbers"))
 
@@ -144,7 +144,8 @@ def follow_documents(
     interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
 ) -> DataFrame:
     """Add the postings of each batch of new documents to the stored table, never reading old ones again."""
-    postings = KeyedTable(documents.sparkSession, postings_path, POSTINGS_SCHEMA, ["word", "doc_id"])
+    spark = documents.sparkSession
+    postings = KeyedTable(spark, postings_path, POSTINGS_SCHEMA, ["word", "doc_id"], arrives_by=["doc_id"])
 
     def add(batch: DataFrame) -> None:
         postings.upsert(document_postings(batch, stop_list))

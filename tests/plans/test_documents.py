@@ -81,3 +81,14 @@ def test_more_text_is_indexed_by_more_tasks(spark, tmp_path, monkeypatch):
     expected = {f"w{number:04d}": f"(a.txt, {number + 1})" for number in range(1, 2000)}
     assert dict(tuples(index)) == expected | {"rain": f"(a.txt, {', '.join(map(str, range(1, 2001)))})"}
     assert len(list(tmp_path.glob("index/*/part-*"))) > 6 * task_count(spark)
+
+
+def test_only_postings_of_documents_that_came_again_are_merged(frame, land, tmp_path, plan_of):
+    def follow(*documents: tuple):
+        stream, paths = land(documents, inverted_index.DOCUMENT_SCHEMA), (f"{tmp_path}/table", f"{tmp_path}/progress")
+        return inverted_index.follow_documents(stream, frame([], "entry string"), *paths, CATCH_UP)
+
+    follow((1, "a b"), (None, "a"))
+    assert "Exchange" not in plan_of(follow((2, "a")))
+    revised = follow((1, "\na"), (None, "\n\na"))
+    assert tuples(revised) == [("a", 1, [2]), ("a", 2, [1]), ("a", None, [3]), ("b", 1, [1])]
