@@ -22,7 +22,7 @@ _PICTURE = pa.schema(
 )
 _FAILED = "failed"
 _STAGED = "jpeg-"
-_BATCH_BYTES = 32 * 2**20
+_BATCH_BYTES = 2 * 2**20
 
 
 def decode_pictures(files: DataFrame, size: int | None = None, most_pixels: int = MOST_PIXELS) -> DataFrame:

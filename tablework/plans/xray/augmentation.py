@@ -20,7 +20,7 @@ GREY_WEIGHTS = (0.299, 0.587, 0.114)
 MOST_DEGREES = 10
 MOST_SHADING = 0.1
 
-_VALUES_PER_STEP = 2**22
+_VALUES_PER_STEP = 2**18
 _VARIED = "flipped boolean, angle double, brightness double, contrast double, brightness_first boolean"
 
 
@@ -85,6 +85,8 @@ def augment(examples: DataFrame, epoch: int) -> DataFrame:
         for batch in few_at_a_time(batches):
             variations = Variations.draw(batch["key"].to_numpy(), epoch)
             inputs = normalised(variations.apply(picture_stack(batch["pixels"]))).astype(np.float32)
-            yield pa.record_batch({"image_index": batch["image_index"], **variations._asdict(), "pixels": list(inputs)})
+            offsets = np.arange(len(inputs) + 1, dtype=np.int32) * inputs.shape[1]
+            pixels = pa.ListArray.from_arrays(offsets, inputs.ravel())
+            yield pa.record_batch({"image_index": batch["image_index"], **variations._asdict(), "pixels": pixels})
 
     return examples.mapInArrow(vary, f"image_index string, {_VARIED}, pixels array<float>")

@@ -1,5 +1,6 @@
 import json
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from tablework.functions.png import decode_png, encode_png
 from tablework.functions.resampling import bilinear, resize
 from tablework.operators.images import decode_pictures, resize_pictures
 from tablework.plans.xray import queries, training
-from tablework.plans.xray.augmentation import Variations, normalised
+from tablework.plans.xray.augmentation import Variations, few_at_a_time, normalised, picture_stack
 from tablework.plans.xray.conversion import resize_images
 from tablework.plans.xray.evaluation import evaluate_findings
 from tablework.plans.xray.evolution import evolve
@@ -221,3 +222,15 @@ def test_pictures_of_the_wanted_size_are_not_filtered(frame):
     pictures = frame([("a", 10, 10, square.tobytes())], "name string, width int, height int, pixels binary")
     assert resize_pictures(pictures, 10, refusing).first().pixels == square.tobytes()
     assert np.array_equal(resize(square, 10), square) and np.array_equal(resize(square, 10, bilinear), square)
+
+
+def test_a_full_batch_of_pictures_is_varied_in_little_memory():
+    batch, varied = pa.record_batch({"key": range(3000), "pixels": [bytes(32 * 32 * 3)] * 3000}), 0
+    tracemalloc.start()
+    try:
+        for part in few_at_a_time(iter([batch])):
+            varied += len(normalised(Variations.draw(part["key"].to_numpy(), 1).apply(picture_stack(part["pixels"]))))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert varied == 3000 and peak < 16 * 2**20
