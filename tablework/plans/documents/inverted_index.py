@@ -22,9 +22,9 @@ _FILES_PER_TASK = 4
 
 
 def text_tasks(documents: DataFrame) -> int:
-    """Enough tasks for each to get a segment's worth of the column ``text`` at most."""
-    text_bytes = documents.agg(sum_or_zero(F.octet_length("text"))).first()[0]
-    return tasks_for(documents.sparkSession, text_bytes, SEGMENT_BYTES)
+    """Enough tasks for each to get a segment's worth of the column ``text`` at most; 0 if there are no rows."""
+    rows, text_bytes = documents.agg(F.count("*"), sum_or_zero(F.octet_length("text"))).first()
+    return tasks_for(documents.sparkSession, text_bytes, SEGMENT_BYTES) if rows else 0
 
 
 def occurrences(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
@@ -126,12 +126,12 @@ def build_index(spark: SparkSession, text_folder: str, stop_word_file: str, inde
     return read_index(spark, index_path)
 
 
-def document_postings(documents: DataFrame, stop_list: DataFrame) -> DataFrame:
+def document_postings(documents: DataFrame, stop_list: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per word and ``doc_id``, with the ascending numbers of the lines that hold the word.
 
     The texts are partitioned by document up front, which spares their far more numerous words a shuffle.
     """
-    texts = documents.select("doc_id", "text").repartition(text_tasks(documents), "doc_id")
+    texts = documents.select("doc_id", "text").repartition(tasks or max(text_tasks(documents), 1), "doc_id")
     found = occurrences(split_lines(texts), stop_list)
     return found.groupBy("word", "doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("line_numbers"))
 
@@ -148,9 +148,10 @@ def follow_documents(
     postings = KeyedTable(spark, postings_path, POSTINGS_SCHEMA, ["word", "doc_id"], arrives_by=["doc_id"])
 
     def add(batch: DataFrame) -> None:
-        postings.upsert(document_postings(batch, stop_list))
+        if tasks := text_tasks(batch):
+            postings.upsert(document_postings(batch, stop_list, tasks), arrivals=batch)
 
-    for_each_batch(documents, add, progress_path, interval_seconds)
+    for_each_batch(documents, add, progress_path, interval_seconds, skip_empty=False)
     return postings.read()
 
 

@@ -28,16 +28,21 @@ def run_stream(writer: DataStreamWriter, progress_path: str, interval_seconds: i
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame], None], progress_path: str, interval_seconds: int
+    stream: DataFrame,
+    handle: Callable[[DataFrame], None],
+    progress_path: str,
+    interval_seconds: int,
+    skip_empty: bool = True,
 ) -> None:
     """Call ``handle`` with every batch that has rows, cached so that it can feed several writes.
 
     A failed batch stops the stream and is given again on the next run, so ``handle`` must be repeatable.
+    If it measures its batch anyway, ``skip_empty=False`` spares the count and hands it the empty ones too.
     """
 
     def handle_unless_empty(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):
-            if batch.count():
+            if not skip_empty or batch.count():
                 handle(batch)
 
     run_stream(stream.writeStream.foreachBatch(handle_unless_empty), progress_path, interval_seconds)

@@ -92,3 +92,34 @@ def test_only_postings_of_documents_that_came_again_are_merged(frame, land, tmp_
     assert "Exchange" not in plan_of(follow((2, "a")))
     revised = follow((1, "\na"), (None, "\n\na"))
     assert tuples(revised) == [("a", 1, [2]), ("a", 2, [1]), ("a", None, [3]), ("b", 1, [1])]
+
+
+@pytest.fixture
+def add_batch(frame, land, tmp_path):
+    """Lands documents as one more batch and returns the postings once the stream has caught up."""
+
+    def add(*documents: tuple):
+        stream, paths = land(documents, inverted_index.DOCUMENT_SCHEMA), (f"{tmp_path}/table", f"{tmp_path}/progress")
+        return inverted_index.follow_documents(stream, frame([("the",), (None,)], "entry string"), *paths, CATCH_UP)
+
+    return add
+
+
+def test_documents_that_came_again_are_found_without_reading_postings(add_batch, tmp_path):
+    add_batch((1, "a b"), (2, "a"))
+    stored = {file: file.read_bytes() for file in tmp_path.glob("table/*/*.parquet")}
+    # The stored postings are corrupted on purpose for a while, so that reading them would fail.
+    for file, content in stored.items():
+        file.write_bytes(bytes(len(content)))
+    postings = add_batch((1, "\na"))
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert stored and tuples(postings) == [("a", 1, [2]), ("a", 2, [1]), ("b", 1, [1])]
+
+
+def test_the_stream_takes_empty_batches_missing_values_and_repeated_ids(add_batch, tmp_path):
+    assert tuples(add_batch()) == [] and not (tmp_path / "table").exists()
+    assert tuples(add_batch((1, None), (2, ""))) == [] and (tmp_path / "table").exists()
+    add_batch((1, "a"), (1, "a\na"), (2, "b"), (None, "c"), (3, "d"))
+    postings = add_batch((2, None), (3, "The"), (None, "\nc"))
+    assert tuples(postings) == [("a", 1, [1, 1, 2]), ("b", 2, [1]), ("c", None, [2]), ("d", 3, [1])]

@@ -64,6 +64,19 @@ def test_merging_keeps_the_rows_and_removes_only_its_own_folders(spark, frame, t
     assert (tmp_path / "v0000002").exists() and not (tmp_path / "v0000003").exists()
 
 
+def test_layers_with_and_without_listed_arrivals_are_read_and_merged(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], arrives_by=["k"])
+    table.upsert(frame([(1, "a"), (2, "a"), (None, "a")], SCHEMA))
+    table.upsert(frame([(1, "b"), (3, "b")], SCHEMA), arrivals=frame([(1,), (1,), (2,), (3,)], "k bigint"))
+    assert tuples(table.read()) == [(1, "b"), (2, "a"), (3, "b"), (None, "a")]
+
+    table.compact()
+    revised = frame([(3, "c"), (None, "c")], SCHEMA)
+    table.upsert(revised, arrivals=revised)
+    expected = [(1, "b"), (2, "a"), (3, "c"), (None, "c")]
+    assert tuples(table.read()) == tuples(KeyedTable.find(spark, table.root).read()) == expected
+
+
 def test_matching_rows_are_read_from_their_buckets_alone(spark, frame, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], bucket_by=["k"], buckets=16)
     table.upsert(frame([(k, "old") for k in range(200)], SCHEMA))
