@@ -1,12 +1,12 @@
 """The inverted index: for every word, the files and lines in which it occurs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import sum_or_zero
 from tablework.functions.text import fold, strip, words
 from tablework.operators.ordering import with_running_sums
-from tablework.session import task_count, tasks_for
+from tablework.session import materialize, task_count, tasks_for
 from tablework.sources.keyed_table import KeyedTable
 from tablework.sources.named_files import write_files
 from tablework.sources.text_files import SPLIT_BYTES, file_splits, list_text_files, number_lines, split_lines
@@ -47,16 +47,23 @@ def segmented_lines(spark: SparkSession, text_folder: str, segment_bytes: int =
     Segments are cut from the listing alone. Each has about ``segment_bytes`` of text at most, and less where that
     gives every task one.
     """
-    return _segmented_lines(list_text_files(spark, text_folder), text_folder, segment_bytes)
+    sizes = Observation()
+    files = list_text_files(spark, text_folder, sizes)
+    return _segmented_lines(files, sizes.get["largest"], text_folder, segment_bytes)
 
 
-def _segmented_lines(files: DataFrame, text_folder: str, segment_bytes: int) -> DataFrame:
-    spark, splits = files.sparkSession, file_splits(files, min(SPLIT_BYTES, segment_bytes))
+def _segmented_lines(files: DataFrame, largest_size: int, text_folder: str, segment_bytes: int) -> DataFrame:
+    split_bytes = min(SPLIT_BYTES, segment_bytes)
+    spark, splits = files.sparkSession, file_splits(files, split_bytes)
     length = F.col("end") - F.col("start")
     summed = with_running_sums(splits, {"bytes": length}, ["file_path", "start"], by=[])
     step = F.least(F.ceil(F.col("bytes_total") / task_count(spark)), F.lit(segment_bytes))
     segment_no = F.call_function("div", F.col("bytes_so_far") - length, step).cast("int").alias("segment_no")
-    return number_lines(summed.select(*splits.columns, segment_no), text_folder)
+    segmented = summed.select(*splits.columns, segment_no)
+    if largest_size <= split_bytes:
+        return number_lines(segmented, text_folder, all_whole=True)
+    # Whole files and parts of files are read in separate steps, each of which would cut the segments again.
+    return number_lines(materialize(segmented), text_folder)
 
 
 def postings_segments(lines: DataFrame, stop_list: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -119,9 +126,10 @@ def build_index(spark: SparkSession, text_folder: str, stop_word_file: str, inde
 
     Each step has a task per segment, so more text means more tasks and not larger sorts.
     """
-    files = list_text_files(spark, text_folder)
-    tasks = tasks_for(spark, files.agg(sum_or_zero("size")).first()[0], SEGMENT_BYTES)
-    lines = _segmented_lines(files, text_folder, SEGMENT_BYTES)
+    sizes = Observation()
+    files = list_text_files(spark, text_folder, sizes)
+    tasks = tasks_for(spark, sizes.get["total"], SEGMENT_BYTES)
+    lines = _segmented_lines(files, sizes.get["largest"], text_folder, SEGMENT_BYTES)
     publish_index(postings_segments(lines, spark.read.text(stop_word_file), tasks), index_path, tasks)
     return read_index(spark, index_path)
 

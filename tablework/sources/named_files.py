@@ -72,11 +72,18 @@ class TaskFolder:
         return self._prefix + ("" if relative == "." else relative)
 
 
-def list_files(spark: SparkSession, root: str, below: str = ".", fan_out_levels: int = 2) -> DataFrame:
+def list_files(
+    spark: SparkSession,
+    root: str,
+    below: str = ".",
+    fan_out_levels: int = 2,
+    before_storing: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """``file_path``, relative to ``root``, and ``size`` of all files in its subfolder ``below``, at any depth.
 
     The folders found on each of the upper levels are dealt out to the tasks, which list them side by side.
     The listing is stored, so it stays as it is while files are added, and Spark knows how large it is.
+    ``before_storing`` can filter or observe it on the way, which takes no pass of its own.
     """
     uri = Location(spark, root).uri()
     schema = pa.schema({"file_path": pa.string(), "size": pa.int64()})
@@ -93,7 +100,8 @@ def list_files(spark: SparkSession, root: str, below: str = ".", fan_out_levels:
     for _ in range(fan_out_levels):
         opened = entries.mapInArrow(partial(open_folders, TaskFolder.children), entries.schema)
         entries = opened.repartition(task_count(spark), "file_path")
-    return materialize_as_table(entries.mapInArrow(partial(open_folders, TaskFolder.files), entries.schema), "listing")
+    files = entries.mapInArrow(partial(open_folders, TaskFolder.files), entries.schema)
+    return materialize_as_table(before_storing(files) if before_storing else files, "listing")
 
 
 def with_file_bytes(rows: DataFrame, root: str, batch_bytes: int = 32 * 2**20) -> DataFrame:

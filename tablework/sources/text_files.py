@@ -4,9 +4,10 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablework.functions.numbers import sum_or_zero
 from tablework.session import materialize_as_table, task_count
 from tablework.sources.filesystem import Location
 from tablework.sources.named_files import TaskFolder, list_files
@@ -39,11 +40,20 @@ def read_numbered_lines(spark: SparkSession, folder: str, split_bytes: int = SPL
     return number_lines(file_splits(list_text_files(spark, folder), split_bytes), folder)
 
 
-def list_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``size`` of all files below a folder, whatever their names, except the markers of jobs."""
+def list_text_files(spark: SparkSession, folder: str, sizes: Observation | None = None) -> DataFrame:
+    """``file_path`` and ``size`` of all files below a folder, whatever their names, except the markers of jobs.
+
+    ``sizes`` is told their ``total`` and ``largest`` size while they are listed; both are 0 if there are no files.
+    """
     if not Location(spark, folder).exists():
         raise FileNotFoundError(f"There is no folder of text files at {folder}.")
-    return list_files(spark, folder).where(~F.col("file_path").rlike(_JOB_MARKERS))
+
+    def text_files(listing: DataFrame) -> DataFrame:
+        files = listing.where(~F.col("file_path").rlike(_JOB_MARKERS))
+        total, largest = sum_or_zero("size"), F.coalesce(F.max("size"), F.lit(0))
+        return files.observe(sizes, total.alias("total"), largest.alias("largest")) if sizes else files
+
+    return list_files(spark, folder, before_storing=text_files)
 
 
 def file_splits(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -76,15 +86,16 @@ def with_split_text(splits: DataFrame, folder: str, line_end: str = LINE_END) ->
     return raw.withColumn("text", F.col("text").cast("string"))
 
 
-def number_lines(splits: DataFrame, folder: str) -> DataFrame:
+def number_lines(splits: DataFrame, folder: str, all_whole: bool = False) -> DataFrame:
     """Read every split once: ``file_name``, ``line_no`` and ``line``, followed by any columns added to the splits.
 
     The splits of a file that has several are stored and then told how many lines lie before them.
+    ``all_whole`` says that there is no such file, which spares the search for one.
     """
     added = splits.drop("file_path", "size", "start", "end").columns
     is_whole_file = F.col("end") - F.col("start") == F.col("size")
     lines = split_lines(with_split_text(splits.where(is_whole_file), folder))
-    if not splits.where(~is_whole_file).isEmpty():
+    if not (all_whole or splits.where(~is_whole_file).isEmpty()):
         parts = materialize_as_table(split_lines(with_split_text(splits.where(~is_whole_file), folder)), "lines")
         before = F.sum("count").over(Window.partitionBy("file_path").orderBy("start")) - F.col("count")
         shifts = parts.groupBy("file_path", "start").count().select("file_path", "start", before.alias("before"))

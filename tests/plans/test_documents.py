@@ -42,6 +42,44 @@ def test_a_word_in_every_line_is_joined_from_bounded_segments(spark, frame, tmp_
     ]
 
 
+@pytest.mark.parametrize("segment_bytes", [20, 10_000])
+def test_segments_are_cut_once_with_or_without_large_files(spark, tmp_path, monkeypatch, segment_bytes):
+    (tmp_path / "a.txt").write_text("rain\n" * 12)
+    (tmp_path / "b.txt").write_text("snow")
+    last_split_seen, running_sums = spark.sparkContext.accumulator(0), inverted_index.with_running_sums
+
+    @F.udf("bigint")
+    def watched(so_far, total):
+        last_split_seen.add(so_far == total)
+        return so_far
+
+    def watched_sums(*arguments, **options):
+        summed = running_sums(*arguments, **options)
+        return summed.where(watched.asNondeterministic()("bytes_so_far", "bytes_total") > 0)
+
+    monkeypatch.setattr(inverted_index, "with_running_sums", watched_sums)
+    assert len(tuples(inverted_index.segmented_lines(spark, str(tmp_path), segment_bytes))) == 13
+    assert last_split_seen.value == 1
+
+
+@pytest.mark.parametrize(
+    "files, expected", [
+        ({}, []),
+        ({"empty.txt": "", "blank.txt": "\n", "_SUCCESS": "a marker longer than a split"}, []),
+        ({"a.txt": "the\nrain\n", "in/b.txt": "the\nrain\n"}, [("rain", "(a.txt, 2) (in/b.txt, 2)")]),
+        ({"a.txt": "the\nrain\nx", "b.txt": "x"}, [("rain", "(a.txt, 2)"), ("x", "(a.txt, 3) (b.txt, 1)")]),
+    ]
+)
+def test_empty_files_and_files_about_as_long_as_a_split_are_indexed(spark, tmp_path, monkeypatch, files, expected):
+    (tmp_path / "texts/in").mkdir(parents=True)
+    for name, text in files.items():
+        (tmp_path / "texts" / name).write_text(text)
+    (tmp_path / "stop.txt").write_text("the")
+    monkeypatch.setattr(inverted_index, "SEGMENT_BYTES", len("the\nrain\n"))
+    index = inverted_index.build_index(spark, f"{tmp_path}/texts", f"{tmp_path}/stop.txt", f"{tmp_path}/index")
+    assert tuples(index) == expected
+
+
 def test_the_stream_resumes_without_doubled_postings(frame, land, tmp_path):
     def follow(*documents: tuple, stop_at: int = -1) -> list[tuple]:
         stream = land(documents, inverted_index.DOCUMENT_SCHEMA)
