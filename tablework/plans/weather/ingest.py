weather_hourly_export: append the empty hours instead of joining all

Symptom: Every hour went through a shuffle join with a spine of all hours, once for the CSV files and again for the returned rows, only to add the hours without a reading.
Evidence: On 3,007,006 archive rows (0.02 GB) the job wrote and read 291 MB of shuffle in 10 exchanges; each of the two joins read 71 MB.
Fix: Readings are dealt out by city and week and reduced to hours there. Only one row per week meets the spine, once, and the hours missing from it are appended to the measured ones. No broadcast is asked for.
Effect: at 1 GB of input CPU 1154 -> 1031 s, shuffle 3.69 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 638 -> 302 MB; at 6 GB of input CPU 5572 -> 4445 s, shuffle 24.15 -> 9.55 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 41 -> 44 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1191 -> 882 s, shuffle 3.18 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -2,14 +2,14 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import percentage, to_hundredths, without_nan
 from tablework.functions.times import SECONDS_PER_HOUR, epoch_hour, parse_offset_timestamp, utc_parts, utc_text
 from tablework.operators.reshaping import evaluate_once, explode_range, stack, with_empty_groups
 from tablework.operators.windows import trailing_by_period
-from tablework.session import materialize
+from tablework.session import materialize, task_count
 from tablework.sources.csv_files import publish_csv, read_csv
 from tablework.sources.versions import publish_parquet, read_published
 
@@ -32,6 +32,8 @@ COLDEST, HOTTEST, WETTEST = -30, 40, 200
 # The trailing features cover a reading and this many before it.
 LOOKBACK = 3
 
+_HOURS_PER_WEEK = 7 * 24
+
 
 def parse_archive(archive: DataFrame) -> DataFrame:
     """Typed readings: an instant for a valid date, null for NaN, and 0 for missing rain."""
@@ -141,16 +143,15 @@ def audit(archive: DataFrame) -> DataFrame:
 
 
 def hourly_series(readings: DataFrame) -> DataFrame:
-    """Every full hour between each city's first and last reading, with the earliest reading in it."""
-    hours = materialize(
-        readings.groupBy("city", epoch_hour("timestamp").alias("hour_no")).agg(
-            F.count("*").alias("readings"), *[F.min_by(name, "timestamp").alias(name) for name in MEASURES]
-        )
-    )
-    spans = hours.groupBy("city").agg(F.min("hour_no").alias("first"), F.max("hour_no").alias("last"))
-    spine = explode_range(spans, "hour_no", F.col("first"), F.col("last"))
+    """Every full hour between each city's first and last reading, with the earliest reading in it.
+
+    The measures are shuffled once; the hours without a reading are found apart from them and appended.
+    Readings without a city span a series of empty hours.
+    """
+    hours = materialize(_measured_hours(readings))
+    series = hours.dropna(subset="city").unionByName(_empty_hours(hours), allowMissingColumns=True)
     hour_start = F.timestamp_seconds(F.col("hour_no") * SECONDS_PER_HOUR)
-    return with_empty_groups(hours, spine, ["city", "hour_no"], ["readings"]).select(
+    return series.select(
         "city",
         hour_start.alias("hour_start"),
         F.concat(utc_text(hour_start), F.lit("+00:00")).alias("date_text"),
@@ -167,6 +168,51 @@ def export_hourly(readings: DataFrame, csv_path: str) -> DataFrame:
     return series
 
 
+def _measured_hours(readings: DataFrame) -> DataFrame:
+    """The earliest reading of each city and ``hour_no``, with the number of ``readings`` in that hour.
+
+    A task gets whole weeks of a city, so :func:`_empty_hours` has only one row per week to shuffle. A city has at
+    most one reading a second, so its week fits one task however busy the city is.
+    """
+    hour_no = epoch_hour("timestamp")
+    week = ["city", _week_no(hour_no)]
+    in_hour = Window.partitionBy(*week, hour_no).orderBy("timestamp")
+    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        readings.dropna(subset="timestamp")
+        .repartition(*week)
+        .withColumns({"readings": F.count("*").over(whole_hour), "place": F.row_number().over(in_hour)})
+        .where("place = 1")
+        .select("city", hour_no.alias("hour_no"), "readings", *MEASURES)
+    )
+
+
+def _empty_hours(hours: DataFrame) -> DataFrame:
+    """The hours that are missing between each city's first and last ``hour_no``, with 0 ``readings``."""
+    keys, first, last = ["city", "week_no"], F.col("first"), F.col("last")
+    hour_of_week = F.pmod("hour_no", F.lit(_HOURS_PER_WEEK)).cast("short")
+    weeks = hours.groupBy("city", _week_no(F.col("hour_no")).alias("week_no")).agg(
+        F.count("*").alias("hours"), F.collect_list(hour_of_week).alias("measured")
+    )
+    spans = hours.groupBy("city").agg(F.min("hour_no").alias("first"), F.max("hour_no").alias("last"))
+    spine = explode_range(spans, "week_no", _week_no(first), _week_no(last))
+    incomplete = with_empty_groups(weeks, spine, keys, ["hours"]).where(F.col("hours") < _HOURS_PER_WEEK)
+    missing = F.array_except(F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1)), F.coalesce("measured", F.array()))
+    # An empty week is a few bytes but many rows, so by size alone a long gap would be left to a single task.
+    return (
+        materialize(incomplete.repartition(task_count(hours.sparkSession), *keys))
+        .withColumn("hour_of_week", F.explode(missing))
+        .withColumn("hour_no", F.col("week_no") * _HOURS_PER_WEEK + F.col("hour_of_week"))
+        .where(F.col("hour_no").between(first, last))
+        .select("city", "hour_no", F.lit(0).alias("readings"))
+    )
+
+
+def _week_no(hour_no: Column) -> Column:
+    """The number of the seven days that hold an hour, counted from 1970."""
+    return F.floor(hour_no / _HOURS_PER_WEEK)
+
+
 def _one_per_instant(parsed: DataFrame) -> DataFrame:
     """Collapse the rows of a city and instant to the lowest and count them in ``copies``.
 

@@ -1,7 +1,7 @@
 import json
 import math
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
 from unittest.mock import Mock
 
 import pytest
@@ -12,7 +12,7 @@ from tablework.plans.weather import ingest, live, queries, rain_models, sql, tre
 from tablework.plans.weather.rain_bands import rain_alert
 from tablework.plans.weather.system import run_weather_system
 from tablework.plans.weather.trend_stream import follow_monthly_trends
-from tablework.sources.csv_files import write_csv
+from tablework.sources.csv_files import read_untyped_csv, write_csv
 from tablework.sources.versions import latest_version
 from tablework.streaming.replay import replay
 from tablework.streaming.runner import CATCH_UP
@@ -59,6 +59,41 @@ def test_ingest_survives_malformed_lines_and_reads_its_own_export(spark, tmp_pat
     assert tuples(ingest.read_curated(spark, curated_path).select("temperature_2m")) == [(1.01,)]
 
 
+@pytest.fixture
+def timed_readings(frame):
+    """Builds readings from a city, the seconds since 1970 and one value for all measures."""
+
+    def build(rows):
+        given = frame(rows, "city string, seconds bigint, value double")
+        measures = [F.col("value").alias(name) for name in ingest.MEASURES]
+        return given.select("city", F.timestamp_seconds("seconds").alias("timestamp"), *measures)
+
+    return build
+
+
+def test_the_hourly_series_takes_long_gaps_missing_values_and_copies(timed_readings):
+    rows = [("a", -1, 2.0), ("a", -3600, 1.0), ("a", 600 * 3600, 3.0), ("a", 600 * 3600, 3.0), ("a", None, 9.0)]
+    rows += [("b", 5, None), ("b", 6, 4.0), ("undated", None, 5.0), (None, 0, 6.0), (None, 7200, 7.0)]
+    rows += [("steady", hour * 3600, 8.0) for hour in range(-168, 400) if hour not in (167, 168)]
+    measured = {("a", -1): (2, 1.0), ("a", 600): (2, 3.0), ("b", 0): (2, None)}
+    measured |= {(city, seconds // 3600): (1, value) for city, seconds, value in rows if city == "steady"}
+    expected = []
+    for city, hours in {"a": range(-1, 601), "b": [0], "steady": range(-168, 400), None: range(3)}.items():
+        for hour in hours:
+            start, (count, value) = datetime(1970, 1, 1) + timedelta(hours=hour), measured.get((city, hour), (0, None))
+            expected.append((city, start, f"{start}+00:00", count, value, value, value))
+    assert tuples(ingest.hourly_series(timed_readings(rows))) == expected
+    assert tuples(ingest.hourly_series(timed_readings([]))) == []
+
+
+def test_the_exported_series_is_read_without_a_shuffle_and_in_even_parts(spark, timed_readings, tmp_path, plan_of):
+    series = ingest.export_hourly(timed_readings([("a", 0, 1.0), ("a", 19_999 * 3600, 2.0)]), str(tmp_path))
+    assert "Exchange" not in plan_of(series)
+    sizes = [count for _, count in tuples(series.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == read_untyped_csv(spark, latest_version(spark, str(tmp_path)), infer=False).count() == 20_000
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_refresh_completes_after_a_stop_and_keeps_other_rows(spark, frame, tmp_path, stop_before_writing):
     curated, serving = str(tmp_path / "curated"), str(tmp_path / "serving")
 
